@@ -16,7 +16,8 @@ LAST_EPOCH = 4_000_000_000
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = r"\d\d:\d\d:\d\d"
 _WALL_CLOCK_TEXT = rf"\A{_DATE} {_TIME}\z"
-_RESULT_TEXT = rf"\A{_DATE}[T ]{_TIME}(\.\d+)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?\z"
+_LOCAL_TEXT = rf"\A{_DATE}[T ]{_TIME}(\.\d+)?\z"
+_ZONED_TEXT = rf"\A{_DATE}[T ]{_TIME}(\.\d+)?(Z|[+-]\d\d:\d\d)\z"
 
 
 def plausible(unix: Column) -> Column:
@@ -49,34 +50,26 @@ def is_weekend(unix: Column, utc_offset: int = UTC_OFFSET) -> Column:
     return F.weekday(local_date(unix, utc_offset)) >= 5
 
 
-def wall_clock_seconds(text: Column) -> Column:
-    """Read exactly a real `yyyy-MM-dd HH:mm:ss` as if it were UTC; anything else gives null."""
-    instant = F.concat(text, F.lit("Z")).try_cast("timestamp_ltz")
-    return F.when(text.rlike(_WALL_CLOCK_TEXT), F.unix_seconds(instant))
+def wall_clock_time(text: Column, utc_offset: int = UTC_OFFSET) -> Column:
+    """The epoch of exactly a real `yyyy-MM-dd HH:mm:ss`. Any other text gives null."""
+    return F.when(text.rlike(_WALL_CLOCK_TEXT), _epoch(text, F.lit(_zone(utc_offset))))
 
 
 def camera_time(unix: Column, text: Column, utc_offset: int = UTC_OFFSET) -> Column:
     """An event's epoch: the one it carries, else that of its local text, else null."""
-    return F.coalesce(plausible(unix), plausible(wall_clock_seconds(text) - utc_offset))
-
-
-def result_wall_clock(text: Column) -> Column:
-    """The date and time that a result's text shows, its offset discarded; null if unreadable."""
-    shown = _shown_time(text)
-    return F.when(wall_clock_seconds(shown).isNotNull(), shown)
+    return F.coalesce(plausible(unix), plausible(wall_clock_time(text, utc_offset)))
 
 
 def result_text_time(text: Column, utc_offset: int = UTC_OFFSET) -> Column:
     """The epoch of a result's ISO 8601 or local text; null if unreadable."""
-    sign, hours, minutes = text.substr(-6, 1), text.substr(-5, 2), text.substr(-2, 2)
-    stated = hours.try_cast("long") * HOUR + minutes.try_cast("long") * MINUTE
-    offset = (
-        F.when(text.endswith("Z"), 0)
-        .when(sign == "+", stated)
-        .when(sign == "-", -stated)
-        .otherwise(utc_offset)
-    )
-    return wall_clock_seconds(_shown_time(text)) - offset
+    missing_zone = F.when(text.rlike(_ZONED_TEXT), "").when(text.rlike(_LOCAL_TEXT), _zone(utc_offset))
+    return _epoch(text, missing_zone)
+
+
+def result_wall_clock(text: Column) -> Column:
+    """The date and time that a result's text shows, its offset discarded; null if unreadable."""
+    shown = F.concat_ws(" ", text.substr(1, 10), text.substr(12, 8))
+    return F.when(result_text_time(text).isNotNull(), shown)
 
 
 def wall_clock_text(unix: Column, utc_offset: int = UTC_OFFSET) -> Column:
@@ -87,12 +80,14 @@ def wall_clock_text(unix: Column, utc_offset: int = UTC_OFFSET) -> Column:
 
 def iso_text(unix: Column, utc_offset: int = UTC_OFFSET) -> Column:
     """An epoch as results carry it: `2025-03-04T09:05:07.000+07:00`."""
-    hours, minutes = divmod(abs(utc_offset) // MINUTE, 60)
-    suffix = f".000{'-' if utc_offset < 0 else '+'}{hours:02d}:{minutes:02d}"
     local = F.replace(wall_clock_text(unix, utc_offset), F.lit(" "), F.lit("T"))
-    return F.concat(local, F.lit(suffix))
+    return F.concat(local, F.lit(f".000{_zone(utc_offset)}"))
 
 
-def _shown_time(text: Column) -> Column:
-    date, time = text.substr(1, 10), text.substr(12, 8)
-    return F.when(text.rlike(_RESULT_TEXT), F.concat_ws(" ", date, time))
+def _epoch(text: Column, zone: Column) -> Column:
+    return F.unix_seconds(F.concat(text, zone).try_cast("timestamp_ltz"))
+
+
+def _zone(utc_offset: int) -> str:
+    hours, minutes = divmod(abs(utc_offset) // MINUTE, 60)
+    return f"{'-' if utc_offset < 0 else '+'}{hours:02d}:{minutes:02d}"

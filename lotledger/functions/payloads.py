@@ -21,13 +21,17 @@ def with_body(messages: DataFrame, fields: str = "") -> DataFrame:
     items = F.col("_parsed.items")
     is_whole = (F.size(items) == 2) & F.get(items, 1)[_END]
     return (
-        # Filters are not pushed through a generator, so each payload is parsed only once.
-        messages.withColumn("_parsed", F.explode(F.array(parsed)))
+        messages.withColumn("_parsed", computed_once(parsed))
         .withColumn("body", F.when(is_whole, F.get(items, 0)))
         .drop("_parsed")
     )
 
 
+def computed_once(value: Column) -> Column:
+    """The value as a generated column, so that Spark does not copy its expression into filters."""
+    return F.explode(F.array(value))
+
+
 def json_object(*fields: Column | str) -> Column:
     """The fields as one JSON object on one line, in the given order, nulls included."""
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})

@@ -1,6 +1,8 @@
 """The stored table of visits, brought up to date with each day's events."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.domain import EVENT_ORDER, PLATE, STANDARD_TARIFF, Tariff
@@ -29,6 +31,16 @@ class VisitTable:
         """Replace the table by the visits in the valid events."""
         self.table.replace(self._visits(events))
 
+    def load_day(self, events: DataFrame, day: Column | date) -> DataFrame:
+        """Merge the valid events that arrived on or after a local day, and report as `merge` does.
+
+        A table that does not exist yet is first built from the days before.
+        """
+        arrived = local_date(F.unix_seconds("received_at"))
+        if not self.table.versions():
+            self.build(events.where(arrived < day))
+        return self.merge(events, load=events.where(arrived >= day))
+
     def merge(self, events: DataFrame, load: DataFrame) -> DataFrame:
         """Absorb a `load` of valid events, and report on each visit stored before or after.
 

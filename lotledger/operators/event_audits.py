@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.domain import ARRIVAL_ORDER, EVENT_ORDER, LATENESS, MINUTE, PLATE, UTC_OFFSET, Status
-from lotledger.functions.clock import plausible, wall_clock_seconds
+from lotledger.functions.clock import plausible, wall_clock_time
 from lotledger.functions.plates import names_one_vehicle
 from lotledger.operators.timeline import Greatest, Nearest, Timeline, Total
 from lotledger.sources.scratch import materialize
@@ -124,7 +124,7 @@ def arrival_delay_report(events: DataFrame) -> DataFrame:
 def clock_offset_audit(raw_events: DataFrame, utc_offset: int = UTC_OFFSET) -> DataFrame:
     """The offsets between each site's text times and epochs. A wrong one makes the text unsafe."""
     unix = F.col("timestamp_unix")
-    offset = wall_clock_seconds(F.col("timestamp_text")) - plausible(unix)
+    offset = wall_clock_time(F.col("timestamp_text"), utc_offset=0) - plausible(unix)
     return (
         raw_events.groupBy("site_id", offset.alias("offset_seconds"))
         .agg(

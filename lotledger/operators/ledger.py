@@ -79,7 +79,13 @@ class Ledger:
 
     def changelog(self, *event_columns: str) -> DataFrame:
         """One result for each accepted event, with any further columns of that event."""
-        return self._event_results(F.col("parked_blocks"), *event_columns)
+        result = {
+            "status": F.col("status_code"),
+            "event_type": F.lit(EventType.VEHICLE),
+            **measures(F.col("elapsed"), F.col("parked_blocks"), self.tariff),
+        }
+        events = self.entries.rows.where("is_new")
+        return events.withColumns(result).select(*CHANGELOG_COLUMNS, *event_columns)
 
     def ticks(self, as_of: Column | int, since: int = 0) -> DataFrame:
         """One result for each tick of a parked vehicle from `since` to `as_of`, both included.
@@ -105,8 +111,8 @@ class Ledger:
         numbered = expand_range(stretches, "tick_no", first, last)
         return tick_results(numbered, F.col("tick_no") * period, self.tariff)
 
-    def full_changelog(self, as_of: Column | int, since: int = 0) -> DataFrame:
-        """Event results and ticks together. A move carries the price of a tick just before it."""
+    def with_tick_prices(self, as_of: Column | int) -> Ledger:
+        """The ledger as it is when ticks run up to `as_of`: a move carries a newer tick's price."""
         start = F.col("spell.start_unix")
         ticking = F.least(F.col("left_slot_unix") - 1, F.lit(as_of)) - start
         last_tick = ticking - ticking % self.tariff.tick_seconds
@@ -117,19 +123,24 @@ class Ledger:
             & (start + last_tick >= F.col("priced.event_unix"))
         )
         blocks = F.when(priced_by_tick, billing_blocks(last_tick, self.tariff))
-        events = self._event_results(blocks.otherwise(F.col("parked_blocks")))
-        return events.unionByName(self.ticks(as_of, since))
+        charged = blocks.otherwise(F.col("parked_blocks"))
+        return Ledger(self.entries.with_columns(parked_blocks=charged), self.tariff)
+
+    def full_changelog(self, as_of: Column | int, since: int = 0) -> DataFrame:
+        """Event results and ticks together."""
+        return self.with_tick_prices(as_of).changelog().unionByName(self.ticks(as_of, since))
 
     def exit_bills(self, *event_columns: str) -> DataFrame:
         """What each departing vehicle paid, with any further columns of its exit event."""
-        return self.entries.rows.where(F.col("action") == Action.EXITING).select(
+        blocks = billing_blocks(F.col("elapsed"), self.tariff)
+        return self.entries.rows.where(F.col("status_code") == Status.EXITING).select(
             "seq",
             *SLOT,
             *PLATE,
             F.col("event_unix").alias("exit_unix"),
             F.col("elapsed").alias("billed_seconds"),
-            "parked_blocks",
-            self._total_cost(),
+            blocks.alias("parked_blocks"),
+            parking_cost(blocks, self.tariff).alias("total_cost"),
             *event_columns,
         )
 
@@ -211,15 +222,6 @@ class Ledger:
         entries = self.entries.rows.select(*PLATE, "status_code", *columns, position)
         return latest(entries, PLATE, ["position"]).where(F.col("status_code") != Status.EXITING)
 
-    def _event_results(self, blocks: Column, *event_columns: str) -> DataFrame:
-        result = {
-            "status": F.col("status_code"),
-            "event_type": F.lit(EventType.VEHICLE),
-            **measures(F.col("elapsed"), blocks, self.tariff),
-        }
-        events = self.entries.rows.where("is_new")
-        return events.withColumns(result).select(*CHANGELOG_COLUMNS, *event_columns)
-
     def _total_cost(self) -> Column:
         return parking_cost(F.col("parked_blocks"), self.tariff).alias("total_cost")
 
@@ -285,7 +287,7 @@ def _with_actions(events: DataFrame, order: Sequence[str], is_balance: Column) -
         .when(exits & was_inside, Action.EXITING)
     )
     return (
-        Timeline.of(events, PLATE, order)
+        Timeline.of(events, PLATE, order, resets=exits)
         .before(
             was_inside=Nearest(F.when(enters | parks | is_balance, True).when(exits, False)),
             was_parked=Nearest(F.when(parks, True).when(moves | exits, False)),

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotledger.operators.timeline import shuffle_partitions
+from lotledger.operators.slicing import shuffle_partitions
 
 _NUMBERS_PER_CHUNK = 1024
 

@@ -85,7 +85,7 @@ def tick_gaps(changes: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> DataFrame
     """The periodic updates that came at least one whole tick later than they were due."""
     period, action = tariff.tick_seconds, F.col("action")
     beats = Timeline.of(
-        changes.where(action != Action.UPDATED), [*SLOT, *PLATE], EVENT_ORDER, drop_copies=True
+        changes.where(action != Action.UPDATED), [*SLOT, *PLATE], EVENT_ORDER, has_copies=True
     ).before(previous=Nearest(F.struct(action, "event_unix")))
     gap = F.col("event_unix") - F.col("previous.event_unix")
     was_ticking = F.col("previous.action").isin(Action.PARKED, Action.TICK)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lotledger.domain import MEASURES, SLOT, UTC_OFFSET, Action, EventType, Op
 from lotledger.functions.clock import iso_text, plausible, result_text_time, result_wall_clock
-from lotledger.functions.payloads import json_object, with_body
+from lotledger.functions.payloads import computed_once, json_object, with_body
 from lotledger.functions.plates import clean_plate
 from lotledger.functions.pricing import is_finite
 
@@ -139,15 +139,15 @@ def valid_results(results: DataFrame, utc_offset: int = UTC_OFFSET) -> DataFrame
         .when(action == Action.EXITING, Op.DELETE)
     )
     repaired = {
-        "license_plate": clean_plate(F.col("license_plate")),
         "event_unix": _result_time(result_text_time(F.col("timestamp_text"), utc_offset)),
         "op": op,
         "is_tick": is_tick(),
         **_usable_measures(),
     }
     return (
-        results.withColumns(repaired)
+        results.withColumn("license_plate", computed_once(clean_plate(F.col("license_plate"))))
         .where((F.col("location") != "") & (F.col("license_plate") != ""))
+        .withColumns(repaired)
         .select(*CHANGE_COLUMNS, "is_tick", "received_at")
     )
 

@@ -8,7 +8,8 @@ from lotledger.functions.clock import local_date, local_day
 from lotledger.functions.plates import names_one_vehicle
 from lotledger.functions.pricing import billing_blocks, parking_cost
 from lotledger.operators.relational import top
-from lotledger.operators.timeline import Nearest, Timeline, Total, shuffle_partitions
+from lotledger.operators.slicing import shuffle_partitions
+from lotledger.operators.timeline import Nearest, Timeline, Total
 from lotledger.sources.scratch import materialize
 
 

@@ -47,7 +47,10 @@ class SlotHistory:
         order: Sequence[str] = EVENT_ORDER,
         slot_map: DataFrame | None = None,
     ) -> SlotHistory:
-        """Apply changes in the given order to empty slots, or to the `slot_map` of a past run."""
+        """Apply changes in the given order to empty slots, or to the `slot_map` of a past run.
+
+        A change that was stored twice counts once.
+        """
         rows = changes.withColumns({"is_new": F.lit(True), "start_unix": F.col("event_unix")})
         if slot_map is not None:
             opening = _as_changes(slot_map).withColumnRenamed("last_update_unix", "event_unix")
@@ -58,9 +61,11 @@ class SlotHistory:
         tenancy = F.struct(
             F.col("seq").alias("open_seq"), "start_unix", F.col("license_plate").alias("first_plate")
         )
+        position = F.struct(*order)
         return cls(
-            Timeline.of(rows, SLOT, order, drop_copies=True)
-            .before(found=Nearest(left))
+            Timeline.of(rows, SLOT, order, resets=op == Op.DELETE, has_copies=True)
+            .before(found=Nearest(left), previous_position=Nearest(position))
+            .where(~position.eqNullSafe(F.col("previous_position")))
             .through(tenancy=Nearest(F.when(opens, tenancy)))
         )
 

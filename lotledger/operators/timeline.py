@@ -5,8 +5,7 @@ can hold a third of a feed. A `Timeline` therefore cuts the history of such a ke
 slices and windows each slice on its own. What a slice must know about the others is one
 aggregated row per slice, which is folded across the slices and broadcast back.
 
-The cuts come from a sample, as those of a range partitioning do. They decide only how the work
-is spread: any cuts give the same result. Without busy keys, a timeline is one plain window.
+Without busy keys, a timeline is one plain window.
 """
 
 from __future__ import annotations
@@ -18,18 +17,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from lotledger.operators.slicing import Cuts
 from lotledger.sources.scratch import materialize
 
-# A key is cut if it has more rows than this setting and than an average shuffle partition.
-BUSY_KEY_ROWS_SETTING = "spark.lotledger.busyKeyRows"
-DEFAULT_BUSY_KEY_ROWS = 50_000
-
-_SAMPLES_PER_BUSY_KEY = 32
-_SAMPLES_PER_SLICE = 4
-# Bounds the cuts, and with them every broadcast here, whatever the size of the input.
-_MAX_SAMPLES = 250_000
-_MAX_SAMPLING_TASKS = 32
-
 
 @dataclass(frozen=True)
 class Fold(ABC):
@@ -91,29 +81,34 @@ class Timeline:
     rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    is_sliced: bool
+    is_sliced: bool = False
+    needs_summaries: bool = False
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], drop_copies: bool = False
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        resets: Column | None = None,
+        has_copies: bool = False,
     ) -> Timeline:
-        """Sample the rows for busy keys and lay them out.
+        """Look for busy keys and lay the rows out. Materialize rows that are costly to re-read.
 
-        The rows are read more than once, so materialize those that are costly to compute.
-        `drop_copies` keeps one of the rows that agree in key and order.
+        `resets` marks rows after which the key starts afresh, so that no scan has to look from
+        one side of them to the other. Slices that end at such rows need no summaries.
+
+        `has_copies` says that rows equal in key and order are copies, of which the caller needs
+        just one. A flood of them is then collapsed before the shuffle; a few are left in.
         """
-        identity = [*keys, *order]
-        cuts = _sample_cuts(rows, keys, order).toArrow()
-        if not cuts.num_rows:
-            if drop_copies:
-                rows = rows.repartition(*keys).dropDuplicates(identity)
-            return cls(rows, keys, order, is_sliced=False)
-        if drop_copies:
-            # No cut can part equal rows, so these have to collapse before the shuffle.
-            rows = rows.dropDuplicates(identity)
-        most_cuts = max(len(of_key) for of_key in cuts["_cuts"])
-        rows = rows.join(F.broadcast(rows.sparkSession.createDataFrame(cuts)), list(keys), "left")
-        return cls(_number_slices(rows, F.struct(*order), most_cuts), keys, order, is_sliced=True)
+        cuts = Cuts.find(rows, keys, order)
+        if cuts is None:
+            return cls(rows, keys, order)
+        if has_copies and cuts.repeat_a_position():
+            return cls.of(materialize(rows.dropDuplicates([*keys, *order])), keys, order, resets)
+        clean_cuts = None if resets is None else cuts.moved_to(rows.where(resets))
+        sliced = (clean_cuts or cuts).number_slices(rows)
+        return cls(sliced, keys, order, is_sliced=True, needs_summaries=clean_cuts is None)
 
     def before(self, **folds: Fold) -> Timeline:
         """Add a column for each fold, over the key's earlier rows."""
@@ -139,9 +134,10 @@ class Timeline:
         rows, group = self.rows, list(self.keys)
         beyond = dict.fromkeys(folds, F.lit(None))
         if self.is_sliced:
-            rows = rows.join(self._beyond_slices(folds, backwards), [*group, "_slice"], "left")
             # With `_is_busy` in the partitioning, later summaries scan the busy keys only.
             group += ["_is_busy", "_slice"]
+        if self.needs_summaries:
+            rows = rows.join(self._beyond_slices(folds, backwards), [*self.keys, "_slice"], "left")
             beyond = {name: F.col("_beyond")[name] for name in folds}
         frame = _frame(group, self.order, inclusive, backwards)
         columns = {
@@ -167,44 +163,9 @@ class Timeline:
         return F.broadcast(materialize(carried))
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """How many partitions the session gives a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _frame(
     group: Sequence[str], order: Sequence[str], inclusive: bool, backwards: bool
 ) -> WindowSpec:
     ordering = map(F.desc if backwards else F.asc, order)
     end = Window.currentRow if inclusive else -1
     return Window.partitionBy(*group).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, end)
-
-
-def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """For each busy key, the sorted positions at which a new slice begins."""
-    busy_rows = int(rows.sparkSession.conf.get(BUSY_KEY_ROWS_SETTING, str(DEFAULT_BUSY_KEY_ROWS)))
-    partitions = shuffle_partitions(rows)
-    sample = (
-        rows.select(*keys, F.struct(*order).alias("_position"), F.rand(seed=1).alias("_draw"))
-        .where(F.col("_draw") < _SAMPLES_PER_BUSY_KEY / busy_rows)
-        .repartition(min(partitions, _MAX_SAMPLING_TASKS), "_draw")
-        .orderBy("_draw")
-        .limit(min(partitions * _SAMPLES_PER_BUSY_KEY, _MAX_SAMPLES))
-    )
-    spaced = F.sequence(F.lit(_SAMPLES_PER_SLICE), F.size("_seen") - 1, F.lit(_SAMPLES_PER_SLICE))
-    return (
-        sample.groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("_position")).alias("_seen"))
-        .where(F.size("_seen") >= _SAMPLES_PER_BUSY_KEY)
-        .select(*keys, F.transform(spaced, lambda index: F.get("_seen", index)).alias("_cuts"))
-    )
-
-
-def _number_slices(rows: DataFrame, position: Column, most_cuts: int) -> DataFrame:
-    """Count the cuts at or before each row, by a binary search unrolled into projections."""
-    rows = rows.withColumns({"_is_busy": F.col("_cuts").isNotNull(), "_slice": F.lit(0)})
-    for bit in reversed(range(most_cuts.bit_length())):
-        further = F.col("_slice") + (1 << bit)
-        is_passed = F.get("_cuts", further - 1) <= position
-        rows = rows.withColumn("_slice", F.when(is_passed, further).otherwise(F.col("_slice")))
-    return rows.drop("_cuts")

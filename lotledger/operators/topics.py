@@ -48,7 +48,7 @@ def first_messages(messages: DataFrame, count: int = 10) -> DataFrame:
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """The runs of offsets missing between retained messages, which readers skip in silence."""
     offset, previous = F.col("offset_no"), F.col("previous_offset")
-    offsets = Timeline.of(messages, PARTITION, ["offset_no"], drop_copies=True)
+    offsets = Timeline.of(messages, PARTITION, ["offset_no"], has_copies=True)
     return (
         offsets.before(previous_offset=Nearest(offset))
         .rows.where(offset - previous > 1)

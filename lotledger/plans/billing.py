@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.functions.clock import local_day
+from lotledger.functions.clock import local_date
 from lotledger.jobs.topics import rebuild_results
 from lotledger.jobs.visit_table import VisitTable
 from lotledger.operators.events import latest_per_batch
@@ -67,9 +67,6 @@ def billing_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def visits_daily_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the last day's load does to a visit table stored from all earlier days."""
-    events = inputs.events(spark, data_dir)
-    last_day = local_day(inputs.events_as_of(spark, data_dir))
-    is_new = local_day(F.unix_seconds("received_at")) == last_day
+    last_day = local_date(inputs.events_as_of(spark, data_dir))
     table = VisitTable(spark, new_folder(spark, "visits"))
-    table.build(events.where(~is_new))
-    return table.merge(events, load=events.where(is_new))
+    return table.load_day(inputs.events(spark, data_dir), last_day)

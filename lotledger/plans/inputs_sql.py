@@ -32,8 +32,11 @@ def wall_clock_seconds(text: str) -> str:
 
 
 def with_body(messages: str) -> str:
-    return f"""(
-        SELECT *, CASE WHEN json_valid(payload) AND regexp_matches(payload, '^\\s*[{{]')
+    """DuckDB also accepts NaN, Infinity and trailing commas, which JSON does not."""
+    outside_strings = r"""regexp_replace(payload, '"([^"\\]|\\.)*"', '0', 'g')"""
+    return rf"""(
+        SELECT *, CASE WHEN json_valid(payload) AND regexp_matches(payload, '^\s*[{{]')
+                        AND NOT regexp_matches({outside_strings}, '(?i)nan|inf|,\s*[]}}]')
                        THEN payload END AS body
         FROM {messages}
     )"""
@@ -184,7 +187,7 @@ def full_changelog(entries: str, now: str) -> str:
 
 
 def timed_results(results: str) -> str:
-    shape = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?"
+    shape = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]((0\d|1[0-7]):[0-5]\d|18:00))?"
     return f"""(
         WITH shown AS (
             SELECT DISTINCT *,

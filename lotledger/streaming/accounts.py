@@ -55,7 +55,7 @@ class OverstayAlertStream(LedgerJob):
 
     def emit(self, ledger: Ledger, step: Step) -> None:
         alert = F.col("start_unix") + self.limit_seconds
-        is_due = alert.between(step.since, min(step.until - 1, step.clock))
+        is_due = alert.between(step.since, step.as_of)
         still_parked = F.isnull("end_unix") | (F.col("end_unix") > alert)
         overstays = ledger.spells().where(is_due & still_parked)
         columns = ("spell_seq", *SLOT, *PLATE, "start_unix", alert.alias("alert_unix"))

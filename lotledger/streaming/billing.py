@@ -57,12 +57,8 @@ class LedgerJob(OrderedJob):
         """Write the job's output for one step."""
 
 
-class BillingStream(LedgerJob):
-    """The main job: events in, keyed JSON results out, with a tick for each minute parked.
-
-    `output` is the address of a feed. Ticks follow the arrival clock, so that a backlog is billed
-    as it would have been live. They need no timers, as a balance says when its spell began.
-    """
+class ResultFeedJob(LedgerJob):
+    """Sends its results as JSON messages keyed by plate. `output` is the address of a feed."""
 
     def __init__(
         self, spark: SparkSession, output: str, checkpoint: str, tariff: Tariff = STANDARD_TARIFF
@@ -70,9 +66,6 @@ class BillingStream(LedgerJob):
         self.feed = open_feed(output)
         super().__init__(spark, checkpoint, tariff, *self.feed.stored_tables(spark))
 
-    def emit(self, ledger: Ledger, step: Step) -> None:
-        self.send(ledger.full_changelog(min(step.until - 1, step.clock), step.since), step)
-
     def send(self, results: DataFrame, step: Step) -> None:
         sent_at = F.timestamp_seconds(F.lit(step.clock))
         self.feed.write(encode_results(results).withColumn("received_at", sent_at), step.number)
@@ -81,7 +74,21 @@ class BillingStream(LedgerJob):
         return decode_changelog(self.feed.read(self.spark))
 
 
-class WallClockBillingStream(BillingStream):
+class BillingStream(ResultFeedJob):
+    """The main job: events in, results out, with a tick for each minute parked.
+
+    Ticks follow the arrival clock, so that a backlog is billed as it would have been live. They
+    need no timers of their own: a balance says when its spell began.
+    """
+
+    def closing_balances(self, ledger: Ledger, step: Step) -> DataFrame:
+        return ledger.with_tick_prices(step.as_of).balances()
+
+    def emit(self, ledger: Ledger, step: Step) -> None:
+        self.send(ledger.full_changelog(step.as_of, step.since), step)
+
+
+class WallClockBillingStream(ResultFeedJob):
     """Billing on the machine's clock: events apply on arrival, and ticks come in real time.
 
     A parked vehicle is re-priced in the first batch a whole tick after it parked or last ticked,

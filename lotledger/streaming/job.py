@@ -99,6 +99,11 @@ class Step:
     clock: int  # The latest arrival so far.
     wall_clock: int  # The machine's time when the batch was first run.
 
+    @property
+    def as_of(self) -> int:
+        """The last second that has both passed and been settled. Timers fire up to it."""
+        return min(self.until - 1, self.clock)
+
 
 class OrderedJob(StreamingJob):
     """A job that applies a feed in event-time order, however it falls into micro-batches.
