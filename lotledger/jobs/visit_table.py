@@ -9,7 +9,8 @@ from lotledger.domain import EVENT_ORDER, PLATE, STANDARD_TARIFF, Tariff
 from lotledger.functions.clock import local_date
 from lotledger.operators.events import EVENT_COLUMNS
 from lotledger.operators.ledger import Ledger
-from lotledger.sources.scratch import materialize
+from lotledger.operators.relational import lookup
+from lotledger.sources.scratch import write_out
 from lotledger.sources.stored import DailyTable
 
 _SCHEMA = """
@@ -49,10 +50,10 @@ class VisitTable:
         is replayed only from there, and only days with a changed visit are rewritten.
         """
         stored = self.table.read()
-        earliest = load.groupBy(*PLATE).agg(F.min("event_unix").alias("event_unix"))
+        earliest = write_out(load.groupBy(*PLATE).agg(F.min("event_unix").alias("event_unix")))
         may_change = F.isnull("exit_unix") | (F.col("exit_unix") >= F.col("event_unix"))
-        reopened = stored.join(earliest, list(PLATE)).where(may_change).select(*stored.columns)
-        reopened = materialize(reopened)
+        affected = lookup(stored, earliest, PLATE, spread_by=["visit_seq"])
+        reopened = write_out(affected.where(may_change).select(*stored.columns))
 
         replay_from = (
             earliest.withColumn("seq", F.lit(_BEFORE_ALL_EVENTS))
@@ -60,11 +61,10 @@ class VisitTable:
             .groupBy(*PLATE)
             .agg(F.min(F.struct(*EVENT_ORDER)).alias("replay_from"))
         )
-        replayed = events.join(replay_from, list(PLATE)).where(
-            F.struct(*EVENT_ORDER) >= F.col("replay_from")
-        )
-        rebuilt = self._visits(materialize(replayed.select(*EVENT_COLUMNS)))
-        changes = materialize(_differences(reopened, rebuilt))
+        is_replayed = F.struct(*EVENT_ORDER) >= F.col("replay_from")
+        replayed = lookup(events, replay_from, PLATE).where(is_replayed)
+        rebuilt = self._visits(write_out(replayed.select(*EVENT_COLUMNS)))
+        changes = write_out(_differences(reopened, rebuilt))
 
         days = self.table.days_of(changes)
         if days:

@@ -18,10 +18,12 @@ from lotledger.domain import PLATE
 from lotledger.functions.clock import local_hour
 from lotledger.functions.plates import names_one_vehicle
 from lotledger.models.evaluation import HELD_OUT_SECONDS, Backtest
-from lotledger.sources.scratch import materialize
+from lotledger.operators.relational import lookup
+from lotledger.sources.scratch import write_out
 
 # The features of each term, and the number of examples at which it is trusted by half.
 _TERMS = ((["license_plate"], 1), (["site_kind", "hour"], 20))
+_SPELL = ["spell_seq"]
 
 
 @dataclass(frozen=True)
@@ -33,8 +35,8 @@ class StayModel:
     def fit(cls, stays: DataFrame, sites: DataFrame) -> StayModel:
         """Learn from ended spells."""
         length = F.log1p(F.col("end_unix") - F.col("start_unix")).alias("unexplained")
-        examples = materialize(
-            _with_features(stays, sites).select(*PLATE, "site_kind", "hour", length)
+        examples = write_out(
+            _with_features(stays, sites).select(*_SPELL, *PLATE, "site_kind", "hour", length)
         )
         median, count = F.percentile_approx("unexplained", 0.5), F.count("*")
         (typical,) = examples.agg(F.zeroifnull(median)).first()
@@ -42,7 +44,7 @@ class StayModel:
         terms = []
         for features, half_trust in _TERMS:
             effect = (median * count / (count + half_trust)).alias("effect")
-            terms.append(materialize(examples.groupBy(features).agg(effect)))
+            terms.append(write_out(examples.groupBy(features).agg(effect)))
             examples = _add_term(examples, terms[-1], "unexplained", sign=-1)
         return cls(typical, terms)
 
@@ -58,7 +60,7 @@ class StayModel:
 def backtest(spells: DataFrame, sites: DataFrame, as_of: Column | int) -> Backtest:
     """Train on stays that ended before the held-out days, and predict those that began in them."""
     cut = F.lit(as_of) - HELD_OUT_SECONDS
-    stays = materialize(
+    stays = write_out(
         spells.where(F.isnotnull("end_unix") & names_one_vehicle(F.col("license_plate"))).select(
             "spell_seq", "site_id", *PLATE, "start_unix", "end_unix", cut.alias("cut")
         )
@@ -76,11 +78,11 @@ def backtest(spells: DataFrame, sites: DataFrame, as_of: Column | int) -> Backte
 
 
 def _with_features(spells: DataFrame, sites: DataFrame) -> DataFrame:
-    placed = spells.join(sites.select("site_id", "site_kind"), "site_id", "left")
+    placed = lookup(spells, sites.select("site_id", "site_kind"), ["site_id"], "left", _SPELL)
     hour = F.floor(local_hour(F.col("start_unix")))
     return placed.fillna({"site_kind": ""}).withColumn("hour", hour)
 
 
 def _add_term(rows: DataFrame, term: DataFrame, column: str, sign: int) -> DataFrame:
-    joined = rows.join(term, term.drop("effect").columns, "left")
+    joined = lookup(rows, term, term.drop("effect").columns, "left", _SPELL)
     return joined.withColumn(column, F.col(column) + sign * F.zeroifnull("effect")).drop("effect")

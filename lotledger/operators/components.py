@@ -1,46 +1,48 @@
 """Connected components of an undirected graph.
 
 This is the alternation of large and small stars from Kiveris et al., "Connected Components in
-MapReduce and Beyond" (2014). It needs a logarithmic number of passes even on long chains, and
-the number of edges never grows.
+MapReduce and Beyond" (2014). It needs few passes even on long chains, and the number of edges
+never grows. An edge always points from a `node` to a lesser `parent`.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.sources.scratch import materialize
+from lotledger.operators.relational import lookup
+from lotledger.sources.scratch import write_out
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """From a table of two columns, each linked `node` with the least node of its `component`."""
     ends = links.columns
-    edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
-    edges = materialize(_tidy(edges))
+    edges = _edges(links.select(F.greatest(*ends), F.least(*ends)))
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = _large_star(_small_star(edges))
     roots = edges.select(F.col("parent").alias("node"), "parent").distinct()
     return edges.unionByName(roots).withColumnRenamed("parent", "component")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Hand each node's children on to its least parent."""
-    handed_on = edges.join(_least_parents(edges).toDF("parent", "least"), "parent", "left")
-    return handed_on.select("node", F.coalesce("least", "parent").alias("parent"))
-
-
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each node, and its other parents, under its least parent."""
+    joined = lookup(edges, _least_parents(edges), ["node"], spread_by=["parent"])
     moved = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-    joined = edges.join(_least_parents(edges), "node")
-    return _tidy(joined.select(moved.alias("node"), F.col("least").alias("parent")))
+    return _edges(joined.select(moved, "least"))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Hand each node's children on to its least parent."""
+    grandparents = _least_parents(edges).toDF("parent", "least")
+    joined = lookup(edges, grandparents, ["parent"], "left", spread_by=["node"])
+    return _edges(joined.select("node", F.coalesce("least", "parent")))
 
 
 def _least_parents(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("parent").alias("least"))
 
 
-def _tidy(edges: DataFrame) -> DataFrame:
-    return edges.where(F.col("node") != F.col("parent")).distinct()
+def _edges(pairs: DataFrame) -> DataFrame:
+    edges = pairs.toDF("node", "parent")
+    return write_out(edges.where(F.col("node") != F.col("parent")).distinct())
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotledger.operators.slicing import shuffle_partitions
+from lotledger.operators.slicing import busy_keys, shuffle_partitions
 
 _NUMBERS_PER_CHUNK = 1024
 
@@ -37,6 +37,32 @@ def top(
     return rows.withColumn(rank, numbered).where(F.col(rank) <= count)
 
 
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    spread_by: Sequence[str] = ("seq",),
+) -> DataFrame:
+    """Join rows, which may pile up on a key, to a table of any size with few entries per key.
+
+    The rows of a busy key are salted by the columns `spread_by`, and only that key's entries are
+    copied to meet them. Spark's own skew handling cannot be relied on here: it leaves a join
+    alone if an aggregation before or after it shares its partitioning.
+    """
+    keys, busy = list(keys), busy_keys(rows, keys)
+    if busy is None:
+        return rows.join(table, keys, how)
+    salts = F.coalesce("_slices", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(busy, keys, "left").withColumn("_salt", salt).drop("_slices")
+
+    spread = salted(rows, F.pmod(F.hash(*spread_by), salts))
+    copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
 def expand_range(rows: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
     """Repeat each row for every whole number from `first` to `last`, given in the column `name`.
 

@@ -15,14 +15,16 @@ from lotledger.domain import (
     Tariff,
 )
 from lotledger.functions.pricing import is_finite, parking_cost
+from lotledger.operators.relational import lookup
 from lotledger.operators.slots import SlotHistory, last_changes, reported_slot_map
 from lotledger.operators.timeline import Nearest, Timeline
+from lotledger.sources.scratch import write_out
 
 
 def ghost_slots(changes: DataFrame) -> DataFrame:
     """Slots still shown as taken although their vehicle has since been reported elsewhere."""
     is_readable = F.col("license_plate") != UNREADABLE_PLATE
-    shown = reported_slot_map(changes).where(is_readable)
+    shown = write_out(reported_slot_map(changes).where(is_readable))
     newest = last_changes(changes.where(is_readable), PLATE).select(
         *PLATE,
         F.col("site_id").alias("latest_site_id"),
@@ -33,7 +35,7 @@ def ghost_slots(changes: DataFrame) -> DataFrame:
     is_elsewhere = (F.col("site_id") != F.col("latest_site_id")) | (
         F.col("location") != F.col("latest_location")
     )
-    ghosts = shown.join(newest, list(PLATE)).where(is_elsewhere)
+    ghosts = lookup(shown, newest, PLATE, spread_by=SLOT).where(is_elsewhere)
     return ghosts.select(*SLOT, *PLATE, "last_update_unix", "total_cost", *newest.columns[1:])
 
 

@@ -7,10 +7,10 @@ from lotledger.domain import DAY, PLATE, SLOT, STANDARD_TARIFF, UTC_OFFSET, WEEK
 from lotledger.functions.clock import local_date, local_day
 from lotledger.functions.plates import names_one_vehicle
 from lotledger.functions.pricing import billing_blocks, parking_cost
-from lotledger.operators.relational import top
+from lotledger.operators.relational import lookup, top
 from lotledger.operators.slicing import shuffle_partitions
 from lotledger.operators.timeline import Nearest, Timeline, Total
-from lotledger.sources.scratch import materialize
+from lotledger.sources.scratch import write_out
 
 
 def takings() -> list[Column]:
@@ -24,7 +24,7 @@ def takings() -> list[Column]:
 
 def revenue_rollup(bills: DataFrame, slots: DataFrame) -> DataFrame:
     """Settled revenue by site, local day and floor, with subtotals and a grand total."""
-    placed = bills.join(slots, list(SLOT), "left").withColumns(
+    placed = lookup(write_out(bills), slots, SLOT, "left").withColumns(
         {
             "exit_date": local_date(F.col("exit_unix")),
             "floor_code": F.coalesce("floor_code", F.lit("unknown")),
@@ -82,7 +82,7 @@ def plate_statements(bills: DataFrame, recent_seconds: int = WEEK) -> DataFrame:
         mark(unix, False, cost), mark(unix, True, cost * 0), mark(unix + recent_seconds, False, -cost)
     )
     columns = ("seq", *PLATE, "site_id", "exit_unix", "total_cost")
-    marked = materialize(bills.select(*columns)).select("*", F.inline(marks))
+    marked = write_out(bills.select(*columns)).select("*", F.inline(marks))
     lines = (
         Timeline.of(marked, PLATE, ["at", "is_line", "seq"])
         .before(

@@ -99,6 +99,15 @@ class Cuts:
         return [len(cuts) for cuts in self.table["_cuts"]]
 
 
+def busy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The busy keys, each with the number of `_slices` that it needs, or None if there are none."""
+    cuts = Cuts.find(rows, keys, order=keys)
+    if cuts is None:
+        return None
+    table = rows.sparkSession.createDataFrame(cuts.table)
+    return F.broadcast(table.select(*keys, (F.size("_cuts") + 1).alias("_slices")))
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """How many partitions the session gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.functions.payloads import with_body
-from lotledger.operators.relational import latest, top
+from lotledger.operators.relational import latest, lookup, top
 from lotledger.operators.timeline import Nearest, Timeline
+from lotledger.sources.scratch import write_out
 
 PARTITION = ["site_id", "topic", "partition_no"]
 
@@ -72,7 +73,7 @@ def consumer_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
     positions = committed_positions(commits)
     is_unread = F.col("offset_no") >= F.col("next_offset")
     backlog = (
-        messages.join(positions, PARTITION)
+        lookup(messages, positions, PARTITION)
         .groupBy("group_name", *PARTITION)
         .agg(
             (F.max("offset_no") + 1).alias("high_water_mark"),
@@ -110,7 +111,7 @@ def messages_after_restart(
         committed_positions(commits), ["group_name", *PARTITION], "left"
     ).select("group_name", *PARTITION, resume_at.alias("resume_at"))
     return (
-        messages.join(readers, PARTITION)
+        lookup(messages, write_out(readers), PARTITION)
         .where(F.col("offset_no") >= F.col("resume_at"))
         .select("group_name", "seq", *PARTITION, "offset_no", "payload")
     )

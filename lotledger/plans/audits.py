@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from lotledger.operators import event_audits, ledger, misreads, result_audits, revenue, usage
 from lotledger.operators.events import on_time
 from lotledger.plans import inputs
-from lotledger.sources.scratch import materialize
 from lotledger.sources.tables import read_table
 
 
@@ -77,7 +76,7 @@ def misread_plate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bills_after_plate_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exit bills once every misread plate is replaced by its most seen reading."""
-    groups = materialize(misread_plate_groups(spark, data_dir))
+    groups = misread_plate_groups(spark, data_dir)
     return misreads.bills_after_repair(inputs.events(spark, data_dir), groups)
 
 

@@ -70,12 +70,12 @@ class KafkaFeed:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All retained messages as a table."""
-        options = self.reader_options() | {"startingOffsets": "earliest"}
+        options = self.reader_options(spark) | {"startingOffsets": "earliest"}
         return self.from_records(spark.read.format("kafka").options(**options).load())
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream, which a new checkpoint joins at `start`."""
-        reader = spark.readStream.format("kafka").options(**self.reader_options())
+        reader = spark.readStream.format("kafka").options(**self.reader_options(spark))
         return self.from_records(reader.load())
 
     def write(self, messages: DataFrame, version: int | None = None) -> None:
@@ -85,13 +85,15 @@ class KafkaFeed:
     def stored_tables(self, spark: SparkSession) -> list[LogTable]:
         return []
 
-    def reader_options(self) -> dict[str, str]:
+    def reader_options(self, spark: SparkSession) -> dict[str, str]:
         options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.topic,
             "startingOffsets": self.start,
             "failOnDataLoss": "false",
             "includeHeaders": "true",
+            # Otherwise one task would read all of a partition, however busy it is.
+            "minPartitions": str(spark.sparkContext.defaultParallelism),
         }
         if self.max_per_trigger:
             options["maxOffsetsPerTrigger"] = str(self.max_per_trigger)

@@ -8,6 +8,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotledger.sources.folders import Folder
+
 _SETTING = "spark.checkpoint.dir"
 
 
@@ -21,15 +23,30 @@ def shared_folder(spark: SparkSession) -> str:
         folder = tempfile.mkdtemp(prefix="lotledger-")
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    return folder
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path, within a folder made here that is removed when the application ends."""
+    own = Folder(spark, shared_folder(spark)) / f"lotledger-{uuid.uuid4().hex}"
+    own.create()
+    own.remove_at_exit()
+    return (own / purpose).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage, for plans that read them several times."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def write_out(rows: DataFrame) -> DataFrame:
+    """Materialize the rows as a Parquet table, from which Spark also learns their true size.
+
+    A checkpoint inherits its plan's size estimate. After joins that is far too high to allow a
+    broadcast, and in a loop it grows without bound.
+    """
+    spark = rows.sparkSession
+    path = new_folder(spark, "rows")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -10,7 +10,6 @@ A writer tidies away only the versions that it wrote itself.
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -18,55 +17,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Replaced snapshots stay this long, for readers that are still at work on one.
-_SNAPSHOTS_KEPT = 5
+from lotledger.sources.folders import Folder
 
-
-class Folder:
-    """A folder on any file system that Spark can reach."""
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.path = path.rstrip("/")
-        self._spark = spark
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        self._system = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
-
-    def __truediv__(self, name: str) -> Folder:
-        return Folder(self._spark, f"{self.path}/{name}")
-
-    def exists(self) -> bool:
-        return self._system.exists(self._hadoop_path)
-
-    def values_of(self, column: str) -> list[str]:
-        """The values in the names of the folders `column=value` directly below this one."""
-        entries = self._system.listStatus(self._hadoop_path) if self.exists() else []
-        names = (entry.getPath().getName().partition("=") for entry in entries)
-        return [value for name, _, value in names if name == column]
-
-    def create(self) -> None:
-        self._system.mkdirs(self._hadoop_path)
-
-    def rename(self, target: Folder) -> None:
-        if not self._system.rename(self._hadoop_path, target._hadoop_path):
-            raise OSError(f"could not rename {self.path} to {target.path}")
-
-    def remove(self) -> None:
-        self._system.delete(self._hadoop_path, True)
-
-    def write_note(self, note: dict) -> None:
-        """Keep a few values beside the data, in a file that Spark's readers skip."""
-        stream = self._system.create((self / "_note.json")._hadoop_path)
-        try:
-            stream.write(json.dumps(note).encode())
-        finally:
-            stream.close()
-
-    def read_note(self) -> dict:
-        stream = self._system.open((self / "_note.json")._hadoop_path)
-        try:
-            return json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
+# A table stays readable as it was after this many writes, for readers that are still at work.
+_STATES_KEPT = 5
 
 
 class StoredTable:
@@ -76,6 +30,7 @@ class StoredTable:
         self.spark = spark
         self.schema = schema
         self.folder = Folder(spark, path)
+        self._own_versions: set[int] = set()
 
     def versions(self, before: int | None = None) -> list[int]:
         """The numbers of the finished writes, oldest first."""
@@ -96,12 +51,16 @@ class StoredTable:
             yield staging
             if not target.exists():
                 staging.rename(target)
-                self._published(target)
+                self._own_versions.add(version)
         finally:
             staging.remove()
 
-    def _published(self, folder: Folder) -> None:
-        """Called with each version that this object has added."""
+    def _tidy(self, in_use: Callable[[int], Iterable[int]]) -> None:
+        """Remove own versions that no recent state needs, given those `in_use` before a version."""
+        recent = self.versions()[-_STATES_KEPT:]
+        for version in self._own_versions.difference(recent, in_use(recent[0] + 1)):
+            self.version_folder(version).remove()
+            self._own_versions.remove(version)
 
     def _read(self, folders: Iterable[Folder]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*(folder.path for folder in folders))
@@ -130,10 +89,6 @@ class LogTable(StoredTable):
 class SnapshotTable(StoredTable):
     """A table that each write replaces: the newest version."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
-        super().__init__(spark, path, schema)
-        self._own_versions: list[Folder] = []
-
     def replace(
         self, rows: DataFrame, version: int | None = None, note: Callable[[], dict] | None = None
     ) -> DataFrame:
@@ -143,16 +98,20 @@ class SnapshotTable(StoredTable):
             rows.write.parquet(staging.path)
             if note:
                 staging.write_note(note())
+        self._tidy(self._newest)
         return self._read([self.version_folder(version)])
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was before the given version."""
-        return self._read(map(self.version_folder, self.versions(before)[-1:]))
+        return self._read(map(self.version_folder, self._newest(before)))
 
-    def _published(self, folder: Folder) -> None:
-        self._own_versions.append(folder)
-        if len(self._own_versions) > _SNAPSHOTS_KEPT:
-            self._own_versions.pop(0).remove()
+    def note(self, before: int | None = None) -> dict | None:
+        """The note that goes with what `read` returns, if anything has been stored."""
+        newest = self._newest(before)
+        return self.version_folder(newest[0]).read_note() if newest else None
+
+    def _newest(self, before: int | None) -> list[int]:
+        return self.versions(before)[-1:]
 
 
 class DailyTable(StoredTable):
@@ -168,8 +127,9 @@ class DailyTable(StoredTable):
 
     def read(self, days: Iterable[date] | None = None, before: int | None = None) -> DataFrame:
         """All days or only the given ones, as they are or as they were before a version."""
-        stored = self._day_folders(before)
-        folders = [stored[day] for day in (stored if days is None else days) if day in stored]
+        stored = self._newest_by_day(before)
+        wanted = stored.keys() if days is None else stored.keys() & days
+        folders = [self._day_folder(self.version_folder(stored[day]), day) for day in wanted]
         if not folders:
             return self._read([])
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
@@ -177,7 +137,7 @@ class DailyTable(StoredTable):
 
     def replace(self, rows: DataFrame) -> None:
         """Let the rows be the whole table."""
-        self.replace_days(rows, self._day_folders())
+        self.replace_days(rows, self._newest_by_day())
 
     def replace_days(
         self, rows: DataFrame, days: Iterable[date], version: int | None = None
@@ -188,7 +148,8 @@ class DailyTable(StoredTable):
             balanced = rows.hint("rebalance", self.day_column)
             balanced.write.partitionBy(self.day_column).parquet(staging.path)
             for day in days:
-                (staging / f"{self.day_column}={day}").create()
+                self._day_folder(staging, day).create()
+        self._tidy(lambda before: self._newest_by_day(before).values())
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], version: int | None = None) -> None:
         """Insert the rows in place of stored ones with the same keys, which must fix the day."""
@@ -197,10 +158,13 @@ class DailyTable(StoredTable):
             kept = self.read(days, before=version).join(rows, list(keys), "left_anti")
             self.replace_days(kept.unionByName(rows), days, version)
 
-    def _day_folders(self, before: int | None = None) -> dict[date, Folder]:
-        """For each day, its folder in the newest version that has one."""
+    def _newest_by_day(self, before: int | None = None) -> dict[date, int]:
+        """For each day, the newest version that holds it."""
         return {
-            date.fromisoformat(day): folder / f"{self.day_column}={day}"
-            for folder in map(self.version_folder, self.versions(before))
-            for day in folder.values_of(self.day_column)
+            date.fromisoformat(day): version
+            for version in self.versions(before)
+            for day in self.version_folder(version).values_of(self.day_column)
         }
+
+    def _day_folder(self, parent: Folder, day: date) -> Folder:
+        return parent / f"{self.day_column}={day}"

@@ -17,6 +17,7 @@ from lotledger.operators.ledger import (
     balances_from_saved_states,
     tick_results,
 )
+from lotledger.operators.relational import lookup
 from lotledger.operators.results import CHANGELOG_SCHEMA, decode_changelog, encode_results
 from lotledger.sources.feeds import open_feed
 from lotledger.sources.stored import LogTable, StoredTable
@@ -41,8 +42,10 @@ class LedgerJob(OrderedJob):
 
     def apply(self, step: Step) -> None:
         ledger = self.ledger(step, self.balances.read(before=step.number))
-        self.balances.replace(self.closing_balances(ledger, step), step.number)
-        self.emit(ledger, step)
+        self.together(
+            lambda: self.balances.replace(self.closing_balances(ledger, step), step.number),
+            lambda: self.emit(ledger, step),
+        )
 
     def ledger(self, step: Step, opening: DataFrame) -> Ledger:
         """The step's events applied to the balances that the previous one left."""
@@ -115,8 +118,8 @@ class WallClockBillingStream(ResultFeedJob):
         return ledger.balances().join(timers, [*PLATE, "spell"], "left").withColumns(timed)
 
     def emit(self, ledger: Ledger, step: Step) -> None:
-        closing = self.balances.read(before=step.number + 1)
-        due = closing.where("has_ticked").select(*PLATE, *SLOT, "spell.spell_seq", "spell.start_unix")
+        ticked = self.closing_balances(ledger, step).where("has_ticked")
+        due = ticked.select(*PLATE, *SLOT, "spell.spell_seq", "spell.start_unix")
         ticks = tick_results(due, step.wall_clock - F.col("start_unix"), self.tariff)
         self.send(ledger.changelog().unionByName(ticks), step)
 
@@ -171,5 +174,5 @@ class ResumedBillingStream(ChangelogStream):
             # A saved state already reflects its vehicle's earlier events.
             saved = self._restored.select(*PLATE, F.col("event_unix").alias("saved_unix"))
             is_newer = F.col("event_unix") >= F.zeroifnull("saved_unix")
-            events = events.join(saved, list(PLATE), "left").where(is_newer)
+            events = lookup(events, saved, PLATE, "left").where(is_newer)
         return Ledger.of(events, self.tariff, balances=opening if step.number else self._restored)

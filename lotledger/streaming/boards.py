@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,8 +73,10 @@ class ReceiptStream(OrderedJob):
 
     def emit(self, history: SlotHistory, step: Step) -> None:
         """Write the job's tables for one step."""
-        self.slot_map.replace(history.slot_map(), step.number)
-        self.receipts.append(history.receipts(self.tariff), step.number)
+        self.together(
+            lambda: self.slot_map.replace(history.slot_map(), step.number),
+            lambda: self.receipts.append(history.receipts(self.tariff), step.number),
+        )
 
     def result(self) -> DataFrame:
         return self.receipts.read()
@@ -99,12 +102,15 @@ class LiveBoardStream(ReceiptStream):
         self.statistics = SnapshotTable(spark, f"{output}/statistics", schema)
 
     def emit(self, history: SlotHistory, step: Step) -> None:
-        history = history.materialized()
-        super().emit(history, step)
-        self.registry.replace(history.registry(self.registry.read(step.number)), step.number)
-        counts = boards.message_counts(step.arrived).unionByName(self.counts.read(step.number))
-        self.counts.replace(_summed(counts, "messages_processed"), step.number)
-        self.statistics.replace(self.statistics_at(step.clock), step.number)
+        history, number = history.materialized(), step.number
+        registry = history.registry(self.registry.read(before=number))
+        counts = boards.message_counts(step.arrived).unionByName(self.counts.read(before=number))
+        self.together(
+            partial(super().emit, history, step),
+            lambda: self.registry.replace(registry, number),
+            lambda: self.counts.replace(_summed(counts, "messages_processed"), number),
+        )
+        self.statistics.replace(self.statistics_at(step.clock), number)
 
     def statistics_at(self, as_of: int) -> DataFrame:
         """Each site's figures from the stored tables, priced at any moment."""
@@ -198,8 +204,11 @@ class ReportedBoardStream(StreamingJob):
         merged = latest(stored.unionByName(batch), SLOT, ["messages"])
         deciding = self.deciding.replace(merged, number)
         slot_map, counts = occupants(deciding), _summed(deciding, "messages")
-        self.statistics.replace(boards.lot_statistics(self.sites, slot_map, counts), number)
-        self.details.replace(boards.vehicle_table(slot_map), number)
+        statistics = boards.lot_statistics(self.sites, slot_map, counts)
+        self.together(
+            lambda: self.statistics.replace(statistics, number),
+            lambda: self.details.replace(boards.vehicle_table(slot_map), number),
+        )
 
     def result(self) -> DataFrame:
         return boards.slot_grid(slot_dimension(self.sites), occupants(self.deciding.read()))

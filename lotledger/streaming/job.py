@@ -6,15 +6,18 @@ import logging
 import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lotledger.domain import LATENESS
-from lotledger.sources.stored import Folder, SnapshotTable, StoredTable
+from lotledger.sources.folders import Folder
+from lotledger.sources.stored import SnapshotTable, StoredTable
 
 logger = logging.getLogger(__name__)
 
@@ -86,6 +89,13 @@ class StreamingJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
+    def together(self, *writes: Callable[[], object]) -> None:
+        """Run a batch's independent writes side by side, to keep its latency down."""
+        with ThreadPoolExecutor(len(writes)) as pool:
+            running = [pool.submit(inheritable_thread_target(self.spark)(w)) for w in writes]
+        for write in running:
+            write.result()
+
 
 @dataclass(frozen=True)
 class Step:
@@ -174,9 +184,7 @@ class OrderedJob(StreamingJob):
         return {"clock": clock, "until": until, "wall_clock": int(time.time())}
 
     def _progress(self, before: int | None = None) -> dict:
-        inbox = StoredTable(self.spark, f"{self.checkpoint}/inbox", schema="")
-        versions = inbox.versions(before)
-        return inbox.version_folder(versions[-1]).read_note() if versions else {"clock": 0, "until": 0}
+        return self.state_table("inbox", schema="").note(before) or {"clock": 0, "until": 0}
 
 
 def await_all(

@@ -31,6 +31,10 @@ def play_back(job: StreamingJob | EventsToBoard, archive: DataFrame, min_legs: i
     span = last.micros + 1 - first
     bounds = [F.timestamp_micros(F.lit(first + span * leg // legs)) for leg in range(legs + 1)]
     feed = LogTable(spark, new_folder(spark, "playback"), archive.schema.toDDL())
+    cores = spark.sparkContext.defaultParallelism
+    if archive.rdd.getNumPartitions() < cores:
+        # Each file becomes a task of the job, which has the payloads to decode.
+        archive = archive.repartition(cores, "seq")
     try:
         for begin, end in pairwise(bounds):
             feed.append(archive.where((arrival >= begin) & (arrival < end)))

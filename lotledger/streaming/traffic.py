@@ -143,8 +143,11 @@ class EntryToParkStream(OrderedJob):
             match["location"].alias("park_location"),
             (match["event_unix"] - unix).alias("search_seconds"),
         )
-        self.searches.append(decided, step.number)
-        self._searching.replace(entries.where(~is_decided).select(*EVENT_COLUMNS), step.number)
+        searching = entries.where(~is_decided).select(*EVENT_COLUMNS)
+        self.together(
+            lambda: self.searches.append(decided, step.number),
+            lambda: self._searching.replace(searching, step.number),
+        )
 
     def result(self) -> DataFrame:
         return self.searches.read()
@@ -183,9 +186,11 @@ class FeedSilenceStream(StreamingJob):
             "silent_seconds", F.coalesce("resumed_unix", clock) - F.col("last_heard_unix")
         ).where(F.col("silent_seconds") > self.limit_seconds)
         is_open = F.isnull("resumed_unix")
-        self.ended.append(silences.where(~is_open), number)
-        self.ongoing.replace(silences.where(is_open), number)
-        self._last_heard.replace(pauses.where(is_open), number)
+        self.together(
+            lambda: self.ended.append(silences.where(~is_open), number),
+            lambda: self.ongoing.replace(silences.where(is_open), number),
+            lambda: self._last_heard.replace(pauses.where(is_open), number),
+        )
 
     def result(self) -> DataFrame:
         return self.ended.read().unionByName(self.ongoing.read())

@@ -95,10 +95,10 @@ def test_feed_addresses():
             open_feed(address)
 
 
-def test_kafka_reads_from_the_start_and_tolerates_lost_offsets():
+def test_kafka_reads_from_the_start_and_tolerates_lost_offsets(spark):
     topic = open_feed("kafka://a:9092/raw-events", max_per_trigger=1000)
     wanted = {"startingOffsets": "earliest", "failOnDataLoss": "false", "maxOffsetsPerTrigger": "1000"}
-    assert wanted.items() <= topic.reader_options().items()
+    assert wanted.items() <= topic.reader_options(spark).items()
     assert {"topic": "raw-events", "kafka.acks": "all"}.items() <= topic.writer_options().items()
 
 
