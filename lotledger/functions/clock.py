@@ -62,8 +62,8 @@ def camera_time(unix: Column, text: Column, utc_offset: int = UTC_OFFSET) -> Col
 
 def result_text_time(text: Column, utc_offset: int = UTC_OFFSET) -> Column:
     """The epoch of a result's ISO 8601 or local text; null if unreadable."""
-    missing_zone = F.when(text.rlike(_ZONED_TEXT), "").when(text.rlike(_LOCAL_TEXT), _zone(utc_offset))
-    return _epoch(text, missing_zone)
+    is_zoned, is_local = text.rlike(_ZONED_TEXT), text.rlike(_LOCAL_TEXT)
+    return _epoch(text, F.when(is_zoned, "").when(is_local, _zone(utc_offset)))
 
 
 def result_wall_clock(text: Column) -> Column:

@@ -45,10 +45,9 @@ class EventArchive:
 
     def read(self) -> DataFrame:
         """The events, with the span of their copies' arrivals and where those came from."""
-        origin = F.when(~F.col("in_topic"), "archive").when(~F.col("in_archive"), "topic")
-        return self.table.read().select(
-            *IDENTITY, "first_received_at", "last_received_at", origin.otherwise("both").alias("origin")
-        )
+        only_in = F.when(~F.col("in_topic"), "archive").when(~F.col("in_archive"), "topic")
+        origin = only_in.otherwise("both").alias("origin")
+        return self.table.read().select(*IDENTITY, "first_received_at", "last_received_at", origin)
 
 
 def _collapse(copies: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ def hourly_arrivals(
 
 
 def fit_rates(hours: DataFrame, is_training: Column) -> DataFrame:
-    """Expected arrivals for every kind of hour that occurs, learned from the training hours only."""
+    """Expected arrivals for every kind of hour that occurs, learned from training hours only."""
     cells = hours.groupBy(_CELL).agg(
         F.count_if(is_training).alias("hours"),
         F.sum(F.when(is_training, F.col("actual_arrivals")).otherwise(0)).alias("arrivals"),

@@ -38,8 +38,9 @@ class Backtest:
             F.try_divide(model, baseline).alias("error_ratio"),
         )
 
-    def report(self, path: str) -> None:
-        """Write the overall errors to a new JSON folder, and log them."""
-        self.errors().write.json(path)
-        written = self.rows.sparkSession.read.text(path).first()
-        logger.info("held-out error in %s, kept in %s: %s", self.target, path, written.value)
+    def report(self) -> dict:
+        """Log the overall errors, as a warning if the baseline does better, and return them."""
+        errors = self.errors().first().asDict()
+        level = logging.WARNING if (errors["error_ratio"] or 0) > 1 else logging.INFO
+        logger.log(level, "held-out error in %s: %s", self.target, errors)
+        return errors

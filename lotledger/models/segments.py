@@ -29,10 +29,11 @@ def habits(spells: DataFrame, min_spells: int = 3) -> DataFrame:
 
 
 def with_segments(plates: DataFrame, segments: int = 4) -> DataFrame:
-    """Add `segment`, from k-means over the standardized habits. Counts and lengths go in as logs."""
+    """Add `segment`, from k-means over standardized habits. Counts and lengths go in as logs."""
     plates = materialize(plates)
     features = [F.log("spells"), F.log1p("mean_seconds"), F.col("mean_start_hour")]
-    moments = plates.agg(*(F.array(F.avg(value), F.stddev_pop(value)) for value in features)).first()
+    mean_and_spread = (F.array(F.avg(value), F.stddev_pop(value)) for value in features)
+    moments = plates.agg(*mean_and_spread).first()
     scaled = [
         (value - mean) / spread
         for value, (mean, spread) in zip(features, moments, strict=True)

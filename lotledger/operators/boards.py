@@ -124,7 +124,11 @@ def snapshot_documents(sites: DataFrame, snapshot: DataFrame, counts: DataFrame)
         F.sort_array(F.collect_list(F.struct("location", occupant))).alias("entries"),
     )
     statistics = F.struct(
-        "total_locations", "occupied_count", "available_count", "total_revenue", "messages_processed"
+        "total_locations",
+        "occupied_count",
+        "available_count",
+        "total_revenue",
+        "messages_processed",
     )
     document = json_object(
         F.map_from_entries(F.coalesce("entries", F.array())).alias("parking_lot_map"),

@@ -16,6 +16,10 @@ _SAME_NAME_ON_WIRE = ("timestamp_unix", "license_plate", "location", "status_cod
 
 RAW_COLUMNS = ("seq", "site_id", "timestamp_text", *_SAME_NAME_ON_WIRE)
 EVENT_COLUMNS = ("seq", "site_id", "event_unix", "license_plate", "location", "status_code")
+EVENT_SCHEMA = """
+    seq long, site_id long, event_unix long,
+    license_plate string, location string, status_code string
+"""
 
 # Events that agree in all of these are copies of one sighting.
 IDENTITY = ("site_id", "license_plate", "location", "status_code", "event_unix")

@@ -32,7 +32,7 @@ from lotledger.domain import (
     Tariff,
 )
 from lotledger.functions.pricing import billing_blocks, measures, parking_cost
-from lotledger.operators.events import EVENT_COLUMNS
+from lotledger.operators.events import EVENT_COLUMNS, EVENT_SCHEMA
 from lotledger.operators.relational import expand_range, latest
 from lotledger.operators.results import CHANGELOG_COLUMNS
 from lotledger.operators.timeline import Nearest, Timeline
@@ -40,11 +40,9 @@ from lotledger.operators.timeline import Nearest, Timeline
 # A spell is a stretch of standing parked, named after the event that started the clock.
 _SPELL = "struct<spell_seq long, site_id long, location string, start_unix long>"
 
-# What billing remembers of a vehicle inside: its last entry and its latest spell.
-BALANCE_SCHEMA = f"""
-    seq long, site_id long, event_unix long, license_plate string, location string,
-    status_code string, parked_blocks int, spell {_SPELL}
-"""
+# What billing remembers of a vehicle inside: its last event, with the state that this left.
+_STATE = {"parked_blocks": "int", "spell": _SPELL, "slot": "struct<site_id long, location string>"}
+BALANCE_SCHEMA = ", ".join([EVENT_SCHEMA, *(f"{name} {kind}" for name, kind in _STATE.items())])
 
 
 @dataclass(frozen=True)
@@ -63,13 +61,8 @@ class Ledger:
         balances: DataFrame | None = None,
     ) -> Ledger:
         """Apply valid events in the given order, continuing from the `balances` of a past run."""
-        rows = events.withColumns(
-            {
-                "is_new": F.lit(True),
-                "parked_blocks": F.lit(None).cast("int"),
-                "spell": F.lit(None).cast(_SPELL),
-            }
-        )
+        no_state = {name: F.lit(None).cast(kind) for name, kind in _STATE.items()}
+        rows = events.withColumns({"is_new": F.lit(True), **no_state})
         if balances is not None:
             opening = balances.withColumn("is_new", F.lit(False))
             rows, order = rows.unionByName(opening, allowMissingColumns=True), ["is_new", *order]
@@ -194,36 +187,19 @@ class Ledger:
                 F.max(F.when(exits, F.col("event_unix"))).alias("exit_unix"),
                 F.max(F.when(exits, F.col("parked_blocks"))).alias("parked_blocks"),
             )
-            .select("*", self._total_cost())
-        )
-
-    def vehicle_state(self) -> DataFrame:
-        """The vehicles still inside, in the shape of the saved states table.
-
-        A move does not change the slot on record.
-        """
-        return self._inside("spell.start_unix", "slot.*", "event_unix", "parked_blocks").select(
-            *PLATE,
-            *SLOT,
-            F.col("status_code").alias("status"),
-            F.timestamp_seconds("start_unix").alias("parked_start_time"),
-            F.timestamp_seconds("event_unix").alias("last_update_time"),
-            "parked_blocks",
-            self._total_cost(),
+            .withColumn("total_cost", parking_cost(F.col("parked_blocks"), self.tariff))
         )
 
     def balances(self) -> DataFrame:
         """What a later ledger needs to continue this one: a row for each vehicle inside."""
-        inside = self._inside("seq", *SLOT, "event_unix", "parked_blocks", "spell")
-        return inside.select(*EVENT_COLUMNS, "parked_blocks", "spell")
-
-    def _inside(self, *columns: str) -> DataFrame:
         position = F.struct(*self.entries.order).alias("position")
-        entries = self.entries.rows.select(*PLATE, "status_code", *columns, position)
-        return latest(entries, PLATE, ["position"]).where(F.col("status_code") != Status.EXITING)
+        entries = self.entries.rows.select(*EVENT_COLUMNS, *_STATE, position)
+        last = latest(entries, PLATE, ["position"]).drop("position")
+        return last.where(F.col("status_code") != Status.EXITING)
 
-    def _total_cost(self) -> Column:
-        return parking_cost(F.col("parked_blocks"), self.tariff).alias("total_cost")
+    def vehicle_state(self) -> DataFrame:
+        """The vehicles still inside, in the shape of the saved states table."""
+        return saved_states_from_balances(self.balances(), self.tariff)
 
 
 def tick_results(parked: DataFrame, elapsed: Column, tariff: Tariff) -> DataFrame:
@@ -252,6 +228,19 @@ def ignored_events(events: DataFrame) -> DataFrame:
     return ignored.select(*EVENT_COLUMNS, reason.alias("reason"))
 
 
+def saved_states_from_balances(balances: DataFrame, tariff: Tariff) -> DataFrame:
+    """Balances as vehicle states, each with the slot on record, which a move does not change."""
+    return balances.select(
+        *PLATE,
+        "slot.*",
+        F.col("status_code").alias("status"),
+        F.timestamp_seconds("spell.start_unix").alias("parked_start_time"),
+        F.timestamp_seconds("event_unix").alias("last_update_time"),
+        "parked_blocks",
+        parking_cost(F.col("parked_blocks"), tariff).alias("total_cost"),
+    )
+
+
 def balances_from_saved_states(saved: DataFrame) -> DataFrame:
     """Opening balances from saved vehicle states, without those that billing could not be in."""
     status, start = F.col("status"), F.unix_seconds("parked_start_time")
@@ -267,6 +256,7 @@ def balances_from_saved_states(saved: DataFrame) -> DataFrame:
         status.alias("status_code"),
         "parked_blocks",
         F.struct(no_seq, *SLOT, start).cast(_SPELL).alias("spell"),
+        F.struct(*SLOT).alias("slot"),
     )
 
 
@@ -311,7 +301,7 @@ def _with_state(entries: Timeline, tariff: Tariff) -> Timeline:
     stated = entries.through(
         visit=Nearest(F.when(~F.col("was_inside").eqNullSafe(True), begun_here("visit_seq"))),
         spell=Nearest(spell.when(entered, no_spell)),
-        slot=Nearest(F.when(sets_price, F.struct(*SLOT))),
+        slot=Nearest(F.when(sets_price, F.coalesce("slot", F.struct(*SLOT)))),
         priced=Nearest(F.when(sets_price, F.struct(unix, flat_blocks.alias("flat_blocks")))),
         left_slot_unix=Nearest(F.when(_ends_spell(), unix)),
     )

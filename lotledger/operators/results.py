@@ -47,6 +47,11 @@ CHANGELOG_COLUMNS = (
     "event_type",
 )
 CHANGE_COLUMNS = ("seq", *SLOT, "license_plate", "event_unix", "action", "op", *MEASURES)
+VALID_RESULT_SCHEMA = """
+    seq long, site_id long, location string, license_plate string, event_unix long,
+    action string, op string, parked_duration_minutes double, parked_blocks int, total_cost long,
+    is_tick boolean, received_at timestamp_ltz
+"""
 
 
 def is_tick() -> Column:

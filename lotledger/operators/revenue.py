@@ -79,7 +79,9 @@ def plate_statements(bills: DataFrame, recent_seconds: int = WEEK) -> DataFrame:
         return F.struct(at.alias("at"), F.lit(is_line).alias("is_line"), change.alias("change"))
 
     marks = F.array(
-        mark(unix, False, cost), mark(unix, True, cost * 0), mark(unix + recent_seconds, False, -cost)
+        mark(unix, False, cost),
+        mark(unix, True, F.lit(0)),
+        mark(unix + recent_seconds, False, -cost),
     )
     columns = ("seq", *PLATE, "site_id", "exit_unix", "total_cost")
     marked = write_out(bills.select(*columns)).select("*", F.inline(marks))

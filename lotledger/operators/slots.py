@@ -59,7 +59,9 @@ class SlotHistory:
         left = F.struct((op != Op.DELETE).alias("is_taken"), *PLATE, _stored("total_cost"))
         opens = (op == Op.ENTER) | ((op == Op.UPSERT) & ~_found_taken())
         tenancy = F.struct(
-            F.col("seq").alias("open_seq"), "start_unix", F.col("license_plate").alias("first_plate")
+            F.col("seq").alias("open_seq"),
+            "start_unix",
+            F.col("license_plate").alias("first_plate"),
         )
         position = F.struct(*order)
         return cls(
@@ -69,9 +71,21 @@ class SlotHistory:
             .through(tenancy=Nearest(F.when(opens, tenancy)))
         )
 
-    def materialized(self) -> SlotHistory:
-        """The same history, computed once for several views."""
-        return SlotHistory(replace(self.changes, rows=materialize(self.changes.rows)))
+    def condensed(self, cut_unix: int) -> SlotHistory:
+        """The changes that matter to slot map, receipts and registry, computed once for them all.
+
+        A change drops out if the next one updates the same vehicle, as most minute ticks do.
+        The three views stay the same, also for the part `before` the given time.
+        """
+        stay = F.struct(*PLATE, (F.col("event_unix") < cut_unix).alias("is_before_cut"))
+        changes = self.changes.after(next=Nearest(F.struct("op", stay.alias("stay"))))
+        is_updated = (F.col("next.op") == Op.UPSERT) & (F.col("next.stay") == stay)
+        kept = changes.rows.where((F.col("op") == Op.DELETE) | ~is_updated.eqNullSafe(True))
+        return SlotHistory(replace(changes, rows=materialize(kept.drop("next"))))
+
+    def before(self, unix: int) -> SlotHistory:
+        """The history up to, but not including, an event time."""
+        return SlotHistory(self.changes.where(F.col("event_unix") < unix))
 
     def slot_map(self) -> DataFrame:
         """Who is in each occupied slot, since when, and the charge last reported."""

@@ -104,7 +104,8 @@ def messages_after_restart(
         .agg(F.min("offset_no").alias("first_offset"))
         .withColumn("group_name", F.explode(F.lit(list(starts))))
     )
-    from_earliest = F.col("group_name").isin([name for name in starts if starts[name] == "earliest"])
+    rereaders = [name for name, start in starts.items() if start == "earliest"]
+    from_earliest = F.col("group_name").isin(rereaders)
     first, committed = F.col("first_offset"), F.col("next_offset")
     resume_at = F.when(committed >= first, committed).when(from_earliest, first)
     readers = partitions.join(

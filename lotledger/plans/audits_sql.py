@@ -129,7 +129,7 @@ CLOCK_OFFSET_AUDIT = f"""
 
 
 def _one_edit(longer: str, other: str, kept: int) -> str:
-    """Whether dropping one code point of `longer`, and `kept` there of `other`, makes them equal."""
+    """Whether they are equal once `longer` drops a code point and `other` drops `kept` there."""
     return f"""(
         length({longer}) = length({other}) + 1 - {kept} AND {longer} <> {other}
         AND len(list_filter(range(length({longer})), lambda i:
@@ -195,7 +195,9 @@ GHOST_SLOTS = f"""
                op AS latest_op, event_unix AS latest_unix
         FROM {sql.RESULTS}
         WHERE op IS NOT NULL AND license_plate <> 'NOREAD'
-        QUALIFY row_number() OVER (PARTITION BY license_plate ORDER BY event_unix DESC, seq DESC) = 1
+        QUALIFY 1 = row_number() OVER (
+            PARTITION BY license_plate ORDER BY event_unix DESC, seq DESC
+        )
     )
     SELECT site_id, location, license_plate, last_update_unix, total_cost,
            latest_site_id, latest_location, latest_op, latest_unix

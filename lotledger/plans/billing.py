@@ -1,7 +1,6 @@
 """Billing over the event history."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lotledger.functions.clock import local_date
 from lotledger.jobs.topics import rebuild_results

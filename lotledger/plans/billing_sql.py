@@ -12,19 +12,7 @@ FULL_CHANGELOG = f"SELECT * FROM {sql.full_changelog(sql.LEDGER, sql.EVENTS_AS_O
 
 PERIODIC_UPDATES = f"{FULL_CHANGELOG} WHERE event_type = 'timer_event'"
 
-VEHICLE_STATE = f"""
-    SELECT license_plate,
-           last(site_id ORDER BY event_unix, seq) FILTER (status <> 'MOVING') AS site_id,
-           last(location ORDER BY event_unix, seq) FILTER (status <> 'MOVING') AS location,
-           last(status ORDER BY event_unix, seq) AS status,
-           to_timestamp(max(event_unix) FILTER (action = 'vehicle_parked')) AS parked_start_time,
-           to_timestamp(max(event_unix)) AS last_update_time,
-           last(parked_blocks ORDER BY event_unix, seq) AS parked_blocks,
-           last(total_cost ORDER BY event_unix, seq) AS total_cost
-    FROM {sql.LEDGER}
-    GROUP BY license_plate, visit_no
-    HAVING NOT bool_or(action = 'vehicle_exiting')
-"""
+VEHICLE_STATE = sql.vehicle_state(sql.LEDGER)
 
 
 def _visits(entries: str) -> str:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lotledger.models import arrivals, segments, stay_length
+from lotledger.models.evaluation import Backtest
 from lotledger.operators import sketches
 from lotledger.plans import inputs
 from lotledger.plans.billing import exit_bills, parked_spells
@@ -30,21 +31,39 @@ def approx_frequent_plates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stay_length_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stays of the last three days, as predicted by a model of the earlier ones."""
-    sites, as_of = read_table(spark, data_dir, "sites"), inputs.events_as_of(spark, data_dir)
-    backtest = stay_length.backtest(parked_spells(spark, data_dir), sites, as_of)
-    backtest.report(new_folder(spark, "stay-length-errors"))
+    backtest = _stay_backtest(spark, data_dir)
+    backtest.report()
     return backtest.predictions()
 
 
+def stay_length_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each site, the stay model's error beside that of always predicting the median."""
+    return _stay_backtest(spark, data_dir).errors("site_id")
+
+
 def arrivals_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's hourly arrivals of the last three days, as forecast from the earlier ones."""
-    archive = read_table(spark, data_dir, "camera_events")
-    events, sites = inputs.events(spark, data_dir), read_table(spark, data_dir, "sites")
-    backtest = arrivals.backtest(events, sites, first_arrival(archive), last_arrival(archive))
-    backtest.report(new_folder(spark, "arrivals-errors"))
+    backtest = _arrivals_backtest(spark, data_dir)
+    backtest.report()
     return backtest.predictions()
 
 
+def arrivals_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each site, the forecast's error beside that of always predicting its mean hour."""
+    return _arrivals_backtest(spark, data_dir).errors("site_id")
+
+
 def plate_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regular vehicles sorted into four kinds of customer."""
     return segments.with_segments(segments.habits(parked_spells(spark, data_dir)))
+
+
+def _stay_backtest(spark: SparkSession, data_dir: str) -> Backtest:
+    sites, as_of = read_table(spark, data_dir, "sites"), inputs.events_as_of(spark, data_dir)
+    return stay_length.backtest(parked_spells(spark, data_dir), sites, as_of)
+
+
+def _arrivals_backtest(spark: SparkSession, data_dir: str) -> Backtest:
+    archive = read_table(spark, data_dir, "camera_events")
+    events, sites = inputs.events(spark, data_dir), read_table(spark, data_dir, "sites")
+    return arrivals.backtest(events, sites, first_arrival(archive), last_arrival(archive))

@@ -34,11 +34,16 @@ def valid_events(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quarantined_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw messages set aside for repair, each with its verdict and its place in the topic."""
+    messages = read_table(spark, data_dir, "event_messages")
+    return topic_jobs.quarantine_messages(messages, new_folder(spark, "quarantine")).read()
+
+
 def event_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's raw messages by verdict, after putting the unusable ones in quarantine."""
     messages = read_table(spark, data_dir, "event_messages")
-    quarantine = topic_jobs.quarantine_messages(messages, new_folder(spark, "quarantine"))
-    return topic_jobs.quality_report(messages, quarantine.read())
+    return topic_jobs.quality_report(messages, quarantined_messages(spark, data_dir))
 
 
 def publish_event_messages(spark: SparkSession, data_dir: str) -> DataFrame:

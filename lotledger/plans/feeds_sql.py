@@ -10,22 +10,27 @@ VALID_EVENTS = f"""
     FROM {sql.EVENTS}
 """
 
+_JUDGED = f"""(
+    SELECT event_messages.*,
+           CASE WHEN NOT raw.is_json_object THEN 'malformed'
+                WHEN raw.license_plate IS NULL THEN 'null_plate'
+                WHEN raw.location IS NULL THEN 'null_location'
+                WHEN raw.status_code IS NULL THEN 'null_status'
+                WHEN usable.event_unix IS NULL THEN 'no_time'
+                WHEN raw.status_code NOT IN {sql.STATUSES} THEN 'unknown_status'
+                WHEN usable.delay_seconds > 600 THEN 'late'
+                ELSE 'ok' END AS verdict
+    FROM event_messages
+    JOIN {sql.DECODED_EVENTS} AS raw USING (seq)
+    LEFT JOIN {sql.TOPIC_EVENTS} AS usable USING (seq)
+)"""
+
+QUARANTINED_MESSAGES = f"SELECT * FROM {_JUDGED} WHERE verdict <> 'ok'"
+
 EVENT_QUALITY_REPORT = f"""
-    WITH judged AS (
-        SELECT raw.site_id,
-               CASE WHEN NOT raw.is_json_object THEN 'malformed'
-                    WHEN raw.license_plate IS NULL THEN 'null_plate'
-                    WHEN raw.location IS NULL THEN 'null_location'
-                    WHEN raw.status_code IS NULL THEN 'null_status'
-                    WHEN usable.seq IS NULL THEN 'no_time'
-                    WHEN raw.status_code NOT IN {sql.STATUSES} THEN 'unknown_status'
-                    WHEN usable.delay_seconds > 600 THEN 'late'
-                    ELSE 'ok' END AS verdict
-        FROM {sql.DECODED_EVENTS} AS raw LEFT JOIN {sql.TOPIC_EVENTS} AS usable USING (seq)
-    )
     SELECT site_id, verdict, count(*) AS messages,
            count(*) / sum(count(*)) OVER (PARTITION BY site_id) AS share
-    FROM judged
+    FROM {_JUDGED}
     GROUP BY site_id, verdict
 """
 
@@ -79,8 +84,9 @@ TOPIC_OFFSETS_REPORT = f"""
 
 TOPIC_FIRST_MESSAGES = f"""
     SELECT site_id, topic,
-           CAST(row_number() OVER (PARTITION BY site_id, topic ORDER BY offset_no, partition_no, seq)
-                AS INT) AS message_rank,
+           CAST(row_number() OVER (
+               PARTITION BY site_id, topic ORDER BY offset_no, partition_no, seq
+           ) AS INT) AS message_rank,
            partition_no, offset_no, payload, body IS NOT NULL AS is_json_object
     FROM {sql.with_body("result_messages")}
     QUALIFY message_rank <= 10

@@ -158,6 +158,23 @@ def spells(entries: str) -> str:
     )"""
 
 
+def vehicle_state(entries: str) -> str:
+    return f"""
+        SELECT license_plate,
+               last(site_id ORDER BY event_unix, seq) FILTER (status <> 'MOVING') AS site_id,
+               last(location ORDER BY event_unix, seq) FILTER (status <> 'MOVING') AS location,
+               last(status ORDER BY event_unix, seq) AS status,
+               to_timestamp(max(event_unix) FILTER (action = 'vehicle_parked'))
+                   AS parked_start_time,
+               to_timestamp(max(event_unix)) AS last_update_time,
+               last(parked_blocks ORDER BY event_unix, seq) AS parked_blocks,
+               last(total_cost ORDER BY event_unix, seq) AS total_cost
+        FROM {entries}
+        GROUP BY license_plate, visit_no
+        HAVING NOT bool_or(action = 'vehicle_exiting')
+    """
+
+
 def full_changelog(entries: str, now: str) -> str:
     return f"""(
         WITH entries AS MATERIALIZED {entries}, ticks AS (
@@ -197,7 +214,8 @@ def timed_results(results: str) -> str:
             FROM {results}
         )
         SELECT *, {wall_clock_seconds("shown")} - CASE zone WHEN '' THEN 25200 WHEN 'Z' THEN 0
-                   ELSE TRY_CAST(zone[1:3] AS INT) * 3600 + TRY_CAST(zone[1] || zone[5:6] AS INT) * 60
+                   ELSE TRY_CAST(zone[1:3] AS INT) * 3600
+                        + TRY_CAST(zone[1] || zone[5:6] AS INT) * 60
                END AS text_unix,
                coalesce({plausible("timestamp_unix")}, {plausible("text_unix")}, {RECEIVED})
                    AS event_unix
@@ -248,8 +266,9 @@ def slot_history(results: str, order: str = "event_unix, seq") -> str:
                           OVER (PARTITION BY site_id, location ORDER BY {order}) AS tenancy_no
             FROM stored
         )
-        SELECT *, first_value(event_unix)
-                      OVER (PARTITION BY site_id, location, tenancy_no ORDER BY {order}) AS start_unix
+        SELECT *, first_value(event_unix) OVER (
+                   PARTITION BY site_id, location, tenancy_no ORDER BY {order}
+               ) AS start_unix
         FROM numbered
     )"""
 

@@ -35,6 +35,13 @@ def billing_arrival_order_stream(spark: SparkSession, data_dir: str) -> DataFram
     return play_back(job, read_table(spark, data_dir, "camera_events"))
 
 
+def live_vehicle_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vehicles inside by live billing's checkpoint, as saved states for another job."""
+    job = billing.ChangelogStream(spark, *_locations(spark))
+    play_back(job, read_table(spark, data_dir, "event_messages"))
+    return job.saved_states()
+
+
 def settled_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of each site's hourly takings."""
     job = accounts.SettledRevenueStream(spark, *_locations(spark))

@@ -6,7 +6,8 @@ _LIVE_EVENTS = sql.on_time(sql.EVENTS)
 _LIVE_LEDGER = sql.ledger(_LIVE_EVENTS)
 _LIVE_HISTORY = sql.slot_history(sql.on_time(sql.TOPIC_RESULTS))
 _TOPIC_AS_OF = sql.as_of("event_messages")
-_BILLED = sql.full_changelog(sql.ledger(sql.on_time(sql.TOPIC_EVENTS)), _TOPIC_AS_OF)
+_TOPIC_LEDGER = sql.ledger(sql.on_time(sql.TOPIC_EVENTS))
+_BILLED = sql.full_changelog(_TOPIC_LEDGER, _TOPIC_AS_OF)
 
 BILLING_STREAM_JOB = f"SELECT * FROM {_BILLED}"
 
@@ -14,6 +15,8 @@ BILLING_ARRIVAL_ORDER_STREAM = f"""
     SELECT {sql.CHANGELOG_COLUMNS} FROM {sql.ledger(sql.EVENTS, order="received_at, seq")}
 """
 
+LIVE_VEHICLE_STATE = sql.vehicle_state(_TOPIC_LEDGER)
+
 SETTLED_REVENUE_STREAM = f"""
     SELECT site_id, exit_unix // 3600 * 3600 AS hour_unix, count(*) AS bills,
            CAST(sum(parked_blocks) AS BIGINT) AS blocks, CAST(sum(total_cost) AS BIGINT) AS revenue
@@ -53,7 +56,8 @@ ENTRY_TO_PARK_STREAM = f"""
 
 FEED_SILENCE_STREAM = f"""
     SELECT site_id, last_heard_unix,
-           lead(last_heard_unix) OVER (PARTITION BY site_id ORDER BY last_heard_unix) AS resumed_unix,
+           lead(last_heard_unix) OVER (PARTITION BY site_id ORDER BY last_heard_unix)
+               AS resumed_unix,
            coalesce(resumed_unix, {sql.EVENTS_AS_OF}) - last_heard_unix AS silent_seconds
     FROM (SELECT DISTINCT site_id, {sql.RECEIVED} AS last_heard_unix FROM camera_events)
     QUALIFY silent_seconds > 1800

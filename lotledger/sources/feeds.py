@@ -36,7 +36,10 @@ class FolderFeed:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages as a table."""
-        return self._log(spark).read()
+        log = self._log(spark)
+        if not log.folder.exists():
+            raise FileNotFoundError(f"there is no feed at {self.path}")
+        return log.read()
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream, at most `max_per_trigger` files at a time."""

@@ -79,7 +79,6 @@ class LogTable(StoredTable):
 
     def read_stream(self, max_files: int | None = None) -> DataFrame:
         """The rows as a stream, oldest files first."""
-        self.folder.create()
         reader = self.spark.readStream.schema(self.schema)
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
@@ -105,10 +104,10 @@ class SnapshotTable(StoredTable):
         """The table as it is, or as it was before the given version."""
         return self._read(map(self.version_folder, self._newest(before)))
 
-    def note(self, before: int | None = None) -> dict | None:
-        """The note that goes with what `read` returns, if anything has been stored."""
+    def note(self, before: int | None = None) -> dict:
+        """The note that goes with what `read` returns; empty if nothing has been stored."""
         newest = self._newest(before)
-        return self.version_folder(newest[0]).read_note() if newest else None
+        return self.version_folder(newest[0]).read_note() if newest else {}
 
     def _newest(self, before: int | None) -> list[int]:
         return self.versions(before)[-1:]

@@ -11,7 +11,7 @@ from lotledger.operators.revenue import takings
 from lotledger.sources.scratch import materialize
 from lotledger.sources.stored import DailyTable, LogTable
 from lotledger.streaming.billing import LedgerJob
-from lotledger.streaming.job import Step
+from lotledger.streaming.ordered import Step
 
 _TAKINGS_SCHEMA = "site_id long, hour_unix long, bills long, blocks long, revenue long, day date"
 _ALERT_SCHEMA = """

@@ -8,26 +8,37 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.domain import ARRIVAL_ORDER, EVENT_ORDER, PLATE, SLOT, STANDARD_TARIFF, Status, Tariff
+from lotledger.domain import (
+    ARRIVAL_ORDER,
+    EVENT_ORDER,
+    PLATE,
+    SLOT,
+    STANDARD_TARIFF,
+    Status,
+    Tariff,
+)
 from lotledger.functions.pricing import billing_blocks
-from lotledger.operators.events import EVENT_COLUMNS, usable_events
+from lotledger.operators.events import EVENT_COLUMNS, EVENT_SCHEMA, usable_events
 from lotledger.operators.ledger import (
     BALANCE_SCHEMA,
     Ledger,
     balances_from_saved_states,
+    saved_states_from_balances,
     tick_results,
 )
 from lotledger.operators.relational import lookup
 from lotledger.operators.results import CHANGELOG_SCHEMA, decode_changelog, encode_results
 from lotledger.sources.feeds import open_feed
 from lotledger.sources.stored import LogTable, StoredTable
-from lotledger.streaming.job import OrderedJob, Step, heartbeat
+from lotledger.streaming.job import heartbeat
+from lotledger.streaming.ordered import OrderedJob, Step
 
 
 class LedgerJob(OrderedJob):
     """Continues the billing ledger batch by batch, from raw events or their messages."""
 
     order: Sequence[str] = EVENT_ORDER
+    row_schema = f"{EVENT_SCHEMA}, received_at timestamp_ltz"
     balance_schema = BALANCE_SCHEMA
 
     def __init__(
@@ -59,6 +70,10 @@ class LedgerJob(OrderedJob):
     def emit(self, ledger: Ledger, step: Step) -> None:
         """Write the job's output for one step."""
 
+    def saved_states(self) -> DataFrame:
+        """The vehicles that the job holds inside, as `ResumedBillingStream` can take them over."""
+        return saved_states_from_balances(self.balances.read(), self.tariff)
+
 
 class ResultFeedJob(LedgerJob):
     """Sends its results as JSON messages keyed by plate. `output` is the address of a feed."""
@@ -68,6 +83,8 @@ class ResultFeedJob(LedgerJob):
     ) -> None:
         self.feed = open_feed(output)
         super().__init__(spark, checkpoint, tariff, *self.feed.stored_tables(spark))
+        for table in self.outputs:
+            table.folder.create()
 
     def send(self, results: DataFrame, step: Step) -> None:
         sent_at = F.timestamp_seconds(F.lit(step.clock))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import time
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,12 @@ from lotledger.jobs.documents import DocumentStore
 from lotledger.operators import boards
 from lotledger.operators.layout import slot_dimension
 from lotledger.operators.relational import latest
-from lotledger.operators.results import decode_results, slot_changes, valid_results
+from lotledger.operators.results import (
+    VALID_RESULT_SCHEMA,
+    decode_results,
+    slot_changes,
+    valid_results,
+)
 from lotledger.operators.slots import (
     RECEIPT_SCHEMA,
     REGISTRY_SCHEMA,
@@ -23,18 +27,19 @@ from lotledger.operators.slots import (
     occupants,
 )
 from lotledger.sources.stored import LogTable, SnapshotTable
-from lotledger.streaming.job import OrderedJob, Step, StreamingJob, heartbeat
+from lotledger.streaming.job import StreamingJob, heartbeat
+from lotledger.streaming.ordered import OrderedJob, Step
 
 # Boards redraw this often.
 REFRESH_SECONDS = 2
 
-_CHANGE_ORDER = ("event_unix", "is_tick", "seq")
-
 _COUNTS_SCHEMA = "site_id long, messages_processed long"
-_STATISTICS_SCHEMA = """
+_FIGURES = """
     site_id long, total_locations long, occupied_count long, available_count long,
-    reported_revenue long, {live_revenue} messages_processed long
+    reported_revenue long
 """
+_REPORTED_STATISTICS_SCHEMA = f"{_FIGURES}, messages_processed long"
+_LIVE_STATISTICS_SCHEMA = f"{_FIGURES}, live_revenue long, messages_processed long"
 _DECIDING_SCHEMA = """
     site_id long, location string, messages long, license_plate string, event_unix long, seq long,
     op string, parked_duration_minutes double, parked_blocks int, total_cost long
@@ -46,9 +51,10 @@ _DETAIL_SCHEMA = """
 
 
 class ReceiptStream(OrderedJob):
-    """Keeps the slot map, and appends one receipt for each exit from an occupied slot."""
+    """Appends one receipt for each exit from an occupied slot, once nothing can change it."""
 
     order = EVENT_ORDER
+    row_schema = VALID_RESULT_SCHEMA
 
     def __init__(
         self,
@@ -58,32 +64,38 @@ class ReceiptStream(OrderedJob):
         tariff: Tariff = STANDARD_TARIFF,
         lateness: int | None = LATENESS,
     ) -> None:
-        self.slot_map = SnapshotTable(spark, f"{output}/slot_map", SLOT_MAP_SCHEMA)
         self.receipts = LogTable(spark, f"{output}/receipts", RECEIPT_SCHEMA)
         self.tariff = tariff
         self.lateness = lateness
-        super().__init__(spark, checkpoint, self.slot_map, self.receipts)
+        super().__init__(spark, checkpoint, self.receipts)
+        self._settled_slots = self.state_table("slot_map", SLOT_MAP_SCHEMA)
 
     def prepare(self, batch: DataFrame) -> DataFrame:
         return valid_results(decode_results(batch))
 
     def apply(self, step: Step) -> None:
-        opening = self.slot_map.read(before=step.number)
-        self.emit(SlotHistory.of(slot_changes(step.due), self.order, opening), step)
-
-    def emit(self, history: SlotHistory, step: Step) -> None:
-        """Write the job's tables for one step."""
-        self.together(
-            lambda: self.slot_map.replace(history.slot_map(), step.number),
-            lambda: self.receipts.append(history.receipts(self.tariff), step.number),
-        )
+        self._settle(self._history(step.due, step.number), step.number)
 
     def result(self) -> DataFrame:
         return self.receipts.read()
 
+    def _history(self, results: DataFrame, number: int) -> SlotHistory:
+        opening = self._settled_slots.read(before=number)
+        return SlotHistory.of(slot_changes(results), self.order, opening)
+
+    def _settle(self, history: SlotHistory, number: int) -> None:
+        self.together(
+            lambda: self._settled_slots.replace(history.slot_map(), number),
+            lambda: self.receipts.append(history.receipts(self.tariff), number),
+        )
+
 
 class LiveBoardStream(ReceiptStream):
-    """The web board's job: slot map, receipts, vehicle registry and each site's statistics."""
+    """The web board's job: slot map, receipts, vehicle registry and each site's statistics.
+
+    The slot map and the statistics show every result at once, and are corrected if an older one
+    follows. Receipts and the registry wait until that can no longer happen.
+    """
 
     def __init__(
         self,
@@ -96,17 +108,20 @@ class LiveBoardStream(ReceiptStream):
     ) -> None:
         super().__init__(spark, output, checkpoint, tariff, lateness)
         self.sites = sites
+        self.slot_map = SnapshotTable(spark, f"{output}/slot_map", SLOT_MAP_SCHEMA)
         self.registry = SnapshotTable(spark, f"{output}/registry", REGISTRY_SCHEMA)
         self.counts = SnapshotTable(spark, f"{output}/message_counts", _COUNTS_SCHEMA)
-        schema = _STATISTICS_SCHEMA.format(live_revenue="live_revenue long,")
-        self.statistics = SnapshotTable(spark, f"{output}/statistics", schema)
+        self.statistics = SnapshotTable(spark, f"{output}/statistics", _LIVE_STATISTICS_SCHEMA)
 
-    def emit(self, history: SlotHistory, step: Step) -> None:
-        history, number = history.materialized(), step.number
-        registry = history.registry(self.registry.read(before=number))
+    def apply(self, step: Step) -> None:
+        number = step.number
+        history = self._history(step.due.union(step.waiting), number).condensed(step.until)
+        settled = history.before(step.until)
+        registry = settled.registry(self.registry.read(before=number))
         counts = boards.message_counts(step.arrived).unionByName(self.counts.read(before=number))
         self.together(
-            partial(super().emit, history, step),
+            lambda: self._settle(settled, number),
+            lambda: self.slot_map.replace(history.slot_map(), number),
             lambda: self.registry.replace(registry, number),
             lambda: self.counts.replace(_summed(counts, "messages_processed"), number),
         )
@@ -122,7 +137,7 @@ class LiveBoardStream(ReceiptStream):
         return boards.live_snapshot(self.slot_map.read(), as_of, self.tariff)
 
     def result(self) -> DataFrame:
-        return self.snapshot_at(self.clock())
+        return self.snapshot_at(self.progress().clock)
 
 
 class BilledBoardStream(LiveBoardStream):
@@ -132,7 +147,7 @@ class BilledBoardStream(LiveBoardStream):
     nothing is held back or dropped here. Ticks share their `seq` and follow a second's events.
     """
 
-    order = _CHANGE_ORDER
+    order = ("event_unix", "is_tick", "seq")
 
     def __init__(
         self,
@@ -163,7 +178,8 @@ class BoardRefresher(StreamingJob):
 
     def process(self, batch: DataFrame, number: int) -> None:
         board, now = self.board, int(time.time())
-        documents = boards.snapshot_documents(board.sites, board.snapshot_at(now), board.counts.read())
+        snapshot = board.snapshot_at(now)
+        documents = boards.snapshot_documents(board.sites, snapshot, board.counts.read())
         self.documents.publish(documents, now, number)
         self.refreshes += 1
 
@@ -184,8 +200,7 @@ class ReportedBoardStream(StreamingJob):
         self.sites = sites
         self.deciding = SnapshotTable(spark, f"{output}/slot_map", _DECIDING_SCHEMA)
         self.details = SnapshotTable(spark, f"{output}/vehicle_table", _DETAIL_SCHEMA)
-        schema = _STATISTICS_SCHEMA.format(live_revenue="")
-        self.statistics = SnapshotTable(spark, f"{output}/statistics", schema)
+        self.statistics = SnapshotTable(spark, f"{output}/statistics", _REPORTED_STATISTICS_SCHEMA)
         super().__init__(spark, checkpoint, self.deciding, self.details, self.statistics)
 
     def plan(self, source: DataFrame) -> DataFrame:

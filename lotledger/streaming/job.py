@@ -1,28 +1,20 @@
-"""What the streaming jobs share: starting a query, and putting a feed into event-time order."""
+"""What all streaming jobs share: starting, resuming and waiting for a query."""
 
 from __future__ import annotations
 
-import logging
-import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lotledger.domain import LATENESS
 from lotledger.sources.folders import Folder
 from lotledger.sources.stored import SnapshotTable, StoredTable
 
-logger = logging.getLogger(__name__)
-
-END_OF_TIME = 2**62
-
 _POLL_SECONDS = 0.1
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -89,6 +81,10 @@ class StreamingJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
+    def state_table(self, name: str, schema: str) -> SnapshotTable:
+        """A table of the job's own, kept with the checkpoint."""
+        return SnapshotTable(self.spark, f"{self.checkpoint}/{name}", schema)
+
     def together(self, *writes: Callable[[], object]) -> None:
         """Run a batch's independent writes side by side, to keep its latency down."""
         with ThreadPoolExecutor(len(writes)) as pool:
@@ -97,96 +93,6 @@ class StreamingJob(ABC):
             write.result()
 
 
-@dataclass(frozen=True)
-class Step:
-    """One micro-batch of an `OrderedJob`. Times are epoch seconds."""
-
-    number: int
-    arrived: DataFrame  # The rows that came with this batch, late ones too.
-    due: DataFrame  # The rows to apply now: all those on time from `since` to before `until`.
-    since: int
-    until: int
-    clock: int  # The latest arrival so far.
-    wall_clock: int  # The machine's time when the batch was first run.
-
-    @property
-    def as_of(self) -> int:
-        """The last second that has both passed and been settled. Timers fire up to it."""
-        return min(self.until - 1, self.clock)
-
-
-class OrderedJob(StreamingJob):
-    """A job that applies a feed in event-time order, however it falls into micro-batches.
-
-    Rows that arrive more than `lateness` seconds after their `event_unix` are dropped. The others
-    wait in an inbox until the arrival clock rules out anything older. Going by arrivals means
-    that a camera whose clock runs ahead cannot make other cameras' events late. With a `lateness`
-    of None, every row is applied in the batch that brings it.
-
-    Spark's keyed state would give all rows of a key to one task. These jobs keep their state in
-    tables within the checkpoint instead, and so can use the batch operators that split busy keys.
-    """
-
-    lateness: int | None = LATENESS
-
-    @abstractmethod
-    def prepare(self, batch: DataFrame) -> DataFrame:
-        """Decode and validate source rows. The result needs `event_unix` and `received_at`."""
-
-    @abstractmethod
-    def apply(self, step: Step) -> None:
-        """Bring the state from before `step.number` forward, and write the outputs."""
-
-    def plan(self, source: DataFrame) -> DataFrame:
-        schema = f"{self.prepare(source).schema.toDDL()}, is_fresh boolean"
-        self._inbox = self.state_table("inbox", schema)
-        return source
-
-    def state_table(self, name: str, schema: str) -> SnapshotTable:
-        """A table of the job's own, kept with the checkpoint."""
-        return SnapshotTable(self.spark, f"{self.checkpoint}/{name}", schema)
-
-    def clock(self) -> int:
-        """The latest arrival that the job has taken in, or 0 if there is none."""
-        return self._progress()["clock"]
-
-    def process(self, batch: DataFrame, number: int) -> None:
-        earlier = self._progress(before=number)
-        since = earlier["until"]
-        if since == END_OF_TIME and self.lateness is not None:
-            raise RuntimeError("the feed was declared to have ended, but more of it has arrived")
-
-        seen = Observation()
-        fresh = self.prepare(batch.observe(seen, F.max(arrival_position()).alias("last")))
-        inbox = fresh.withColumn("is_fresh", F.lit(True))
-        if self.lateness is not None:
-            waiting = self._inbox.read(before=number).where(self._is_due(since, END_OF_TIME))
-            inbox = inbox.unionByName(waiting.withColumn("is_fresh", F.lit(False)))
-        inbox = self._inbox.replace(inbox, number, lambda: self._advance(earlier, seen.get["last"]))
-
-        now = self._progress(before=number + 1)
-        due = inbox.where(self._is_due(since, now["until"]))
-        logger.info("%s batch %d: %s", type(self).__name__, number, now)
-        self.apply(Step(number, inbox.where("is_fresh"), due.drop("is_fresh"), since, **now))
-
-    def _is_due(self, since: int, until: int) -> Column:
-        if self.lateness is None:
-            return F.lit(True)
-        unix = F.col("event_unix")
-        is_on_time = F.unix_seconds("received_at") - unix <= self.lateness
-        return is_on_time & (unix >= since) & (unix < until)
-
-    def _advance(self, earlier: dict, last: tuple[int | None, int | None] | None) -> dict:
-        micros, seq = last or (None, None)
-        clock = max(earlier["clock"], (micros or 0) // 1_000_000)
-        is_complete = self.lateness is None or (micros, seq) == self.last_message
-        until = END_OF_TIME if is_complete else clock - self.lateness
-        return {"clock": clock, "until": until, "wall_clock": int(time.time())}
-
-    def _progress(self, before: int | None = None) -> dict:
-        return self.state_table("inbox", schema="").note(before) or {"clock": 0, "until": 0}
-
-
 def await_all(
     *starters: Callable[[], StreamingQuery], until: Callable[[], bool] = lambda: False
 ) -> None:
@@ -202,7 +108,8 @@ def await_all(
 
 def arrival_position() -> Column:
     """A message's place in arrival order: its arrival in epoch microseconds, and its number."""
-    return F.struct(F.unix_micros("received_at").alias("micros"), "seq")
+    position = F.struct(F.unix_micros("received_at").alias("micros"), "seq")
+    return F.when(F.isnotnull("received_at"), position)
 
 
 def heartbeat(spark: SparkSession) -> DataFrame:

@@ -14,7 +14,9 @@ from lotledger.streaming.system import EventsToBoard
 _ROWS_PER_LEG = 1_000_000_000
 
 
-def play_back(job: StreamingJob | EventsToBoard, archive: DataFrame, min_legs: int = 2) -> DataFrame:
+def play_back(
+    job: StreamingJob | EventsToBoard, archive: DataFrame, min_legs: int = 2
+) -> DataFrame:
     """Feed the archive to the job in arrival order, to its end, and return the job's result.
 
     The archive is delivered in legs of equal duration, more of them if it is very large. The job

@@ -20,7 +20,9 @@ class EventsToBoard:
         tariff: Tariff = STANDARD_TARIFF,
     ) -> None:
         self.billing = BillingStream(spark, f"{output}/results", f"{checkpoint}/billing", tariff)
-        self.board = BilledBoardStream(spark, f"{output}/board", f"{checkpoint}/board", sites, tariff)
+        self.board = BilledBoardStream(
+            spark, f"{output}/board", f"{checkpoint}/board", sites, tariff
+        )
 
     def run(
         self,
@@ -41,4 +43,4 @@ class EventsToBoard:
 
     def result(self) -> DataFrame:
         """Each site's figures, priced at the last arrival that billing has seen."""
-        return self.board.statistics_at(self.billing.clock())
+        return self.board.statistics_at(self.billing.progress().clock)

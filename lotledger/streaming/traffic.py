@@ -5,16 +5,13 @@ from pyspark.sql import functions as F
 
 from lotledger.domain import LATENESS, MINUTE, PLATE, Status
 from lotledger.functions.clock import local_date, period_start
-from lotledger.operators.events import EVENT_COLUMNS, IDENTITY, on_time, usable_events
+from lotledger.operators.events import EVENT_COLUMNS, EVENT_SCHEMA, IDENTITY, on_time, usable_events
 from lotledger.operators.timeline import Nearest, Timeline
 from lotledger.sources.scratch import materialize
 from lotledger.sources.stored import DailyTable, LogTable, SnapshotTable
-from lotledger.streaming.job import OrderedJob, Step, StreamingJob, cached
+from lotledger.streaming.job import StreamingJob, cached
+from lotledger.streaming.ordered import OrderedJob, Step
 
-_EVENT_SCHEMA = """
-    seq long, site_id long, event_unix long, license_plate string, location string,
-    status_code string
-"""
 _TRAFFIC_SCHEMA = """
     site_id long, window_unix long, entering long, parked long, moving long, exiting long,
     other_status long, net_inflow long, day date
@@ -51,7 +48,7 @@ class DedupeStream(StreamingJob):
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, output: str, checkpoint: str) -> None:
-        self.events = LogTable(spark, output, _EVENT_SCHEMA)
+        self.events = LogTable(spark, output, EVENT_SCHEMA)
         super().__init__(spark, checkpoint, self.events)
 
     def plan(self, source: DataFrame) -> DataFrame:
@@ -111,13 +108,15 @@ class EntryToParkStream(OrderedJob):
     parks. A scan finds just the next one, and only undecided entries are kept as state.
     """
 
+    row_schema = f"{EVENT_SCHEMA}, received_at timestamp_ltz"
+
     def __init__(
         self, spark: SparkSession, output: str, checkpoint: str, limit_seconds: int = 10 * MINUTE
     ) -> None:
         self.searches = LogTable(spark, output, _SEARCH_SCHEMA)
         self.limit_seconds = limit_seconds
         super().__init__(spark, checkpoint, self.searches)
-        self._searching = self.state_table("searching", _EVENT_SCHEMA)
+        self._searching = self.state_table("searching", EVENT_SCHEMA)
 
     def prepare(self, batch: DataFrame) -> DataFrame:
         is_relevant = F.col("status_code").isin(Status.ENTERING, Status.PARKED)
@@ -125,7 +124,8 @@ class EntryToParkStream(OrderedJob):
 
     def apply(self, step: Step) -> None:
         unix, parks = F.col("event_unix"), F.col("status_code") == Status.PARKED
-        events = step.due.select(*EVENT_COLUMNS).unionByName(self._searching.read(step.number))
+        earlier = self._searching.read(before=step.number)
+        events = step.due.select(*EVENT_COLUMNS).unionByName(earlier)
         timeline = Timeline.of(
             events.withColumn("parks", parks), ["site_id", *PLATE], ["event_unix", "parks", "seq"]
         ).after(park=Nearest(F.when(parks, F.struct("seq", "location", unix))))
@@ -166,8 +166,8 @@ class FeedSilenceStream(StreamingJob):
         self.ended = LogTable(spark, f"{output}/ended", schema)
         self.ongoing = SnapshotTable(spark, f"{output}/ongoing", schema)
         self.limit_seconds = limit_seconds
-        self._last_heard = SnapshotTable(spark, f"{checkpoint}/last_heard", _PAUSE_SCHEMA)
         super().__init__(spark, checkpoint, self.ended, self.ongoing)
+        self._last_heard = self.state_table("last_heard", _PAUSE_SCHEMA)
 
     def process(self, batch: DataFrame, number: int) -> None:
         heard = batch.select("site_id", F.unix_seconds("received_at").alias("unix")).union(

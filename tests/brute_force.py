@@ -52,9 +52,8 @@ class Billing:
             expiry = last["event_unix"] + self.expiry_seconds
             if expiry < min(until, self.expire_before):
                 kept = {name: last[name] for name in ("site_id", "status", "total_cost")}
-                self.write_offs.append(
-                    {"last_seq": last["seq"], "license_plate": plate, **kept, "expired_unix": expiry}
-                )
+                named = {"last_seq": last["seq"], "license_plate": plate}
+                self.write_offs.append(named | kept | {"expired_unix": expiry})
                 del self.inside[plate]
 
     def _apply(self, plate, event):

@@ -155,7 +155,8 @@ def _messages(rng, rows, topic):
         if rng.random() < 0.05:
             del row[rng.choice(list(row))]
         text = json.dumps(row, ensure_ascii=rng.random() < 0.5, indent=rng.choice([None, 1]))
-        damaged = [*BAD_PAYLOADS, text[: rng.randrange(len(text))], f"{text} x", f"[{text}]", text * 2]
+        cut_off = text[: rng.randrange(len(text))]
+        damaged = [*BAD_PAYLOADS, cut_off, f"{text} x", f"[{text}]", text * 2]
         partition = (envelope["site_id"], rng.randrange(3))
         offsets[partition] = offsets.get(partition, 10) + _mostly(rng, 1, [0, 2, 7])
         placed = {"topic": topic, "partition_no": partition[1], "offset_no": offsets[partition]}

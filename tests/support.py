@@ -1,5 +1,6 @@
 """Building small inputs and comparing results."""
 
+import json
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime, timezone
@@ -12,7 +13,7 @@ from pyspark.sql.types import StructType
 from lotledger.domain import Status
 from lotledger.operators.events import valid_events
 from lotledger.operators.results import slot_changes, valid_results
-from lotledger.sources.tables import CAMERA_EVENTS, RESULT_RECORDS, SCHEMAS
+from lotledger.sources.tables import CAMERA_EVENTS, MESSAGES, RESULT_RECORDS, SCHEMAS
 
 # Local midnight at the start of 4 March 2025. Scenarios count their seconds from here.
 T0 = 1_741_021_200
@@ -74,6 +75,14 @@ def results(spark, script):
     return valid_results(frame(spark, RESULT_RECORDS, rows))
 
 
+def result_messages(spark, script):
+    rows = [
+        row | {"payload": json.dumps(row | {"action": ACTION_OF[code]}, default=str)}
+        for code, row in steps(script)
+    ]
+    return frame(spark, MESSAGES, rows)
+
+
 def changes(spark, script):
     return slot_changes(results(spark, script))
 

@@ -85,7 +85,8 @@ def test_documents_hold_the_snapshot_and_the_statistics(spark, odd_dir):
         document = json.loads(row["document"])
         figures = document["statistics"]
         assert list(document) == ["parking_lot_map", "statistics"]
-        assert row["occupied_count"] == figures["occupied_count"] == len(document["parking_lot_map"])
+        assert row["occupied_count"] == figures["occupied_count"]
+        assert row["occupied_count"] == len(document["parking_lot_map"])
         assert row["total_revenue"] == figures["total_revenue"]
         totals.append({"site_id": row["site_id"]} | figures)
         for location, entry in document["parking_lot_map"].items():

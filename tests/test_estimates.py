@@ -1,6 +1,5 @@
 """Sketches against exact answers, and models against held-out data."""
 
-import json
 from collections import Counter, defaultdict
 from datetime import timedelta
 
@@ -85,17 +84,17 @@ def test_stay_predictions_cover_the_held_out_days(spark, data_dir):
     assert np.isfinite(rows.predicted_seconds).all() and (rows.predicted_seconds >= 0).all()
 
 
-def test_the_stay_model_beats_the_median_without_seeing_the_future(spark, medium_dir, tmp_path):
+def test_the_stay_model_beats_the_median_without_seeing_the_future(spark, medium_dir):
     _, as_of = period(medium_dir)
     spells = materialize(billing.parked_spells(spark, medium_dir))
     sites = read_table(spark, medium_dir, "sites")
     backtest = stay_length.backtest(spells, sites, as_of)
-    backtest.report(str(tmp_path / "errors"))
-    (report,) = (json.loads(file.read_text()) for file in tmp_path.glob("errors/*.json"))
+    report = backtest.report()
     assert report["model_error"] <= 0.85 * report["baseline_error"]
 
     end = F.col("end_unix")
-    altered = spells.withColumn("end_unix", F.when(end >= as_of - THREE_DAYS, end + 999).otherwise(end))
+    later_end = F.when(end >= as_of - THREE_DAYS, end + 999).otherwise(end)
+    altered = spells.withColumn("end_unix", later_end)
     first, second = (
         {row["spell_seq"]: row["predicted_seconds"] for row in dicts(run.rows)}
         for run in (backtest, stay_length.backtest(altered, sites, as_of))

@@ -5,6 +5,7 @@ from itertools import product
 import pytest
 
 from lotledger import Ledger, Tariff
+from lotledger.operators.events import EVENT_SCHEMA
 from lotledger.operators.expiry import forced_exits, write_offs
 from lotledger.operators.ledger import BALANCE_SCHEMA, ignored_events
 from lotledger.plans import inputs
@@ -12,11 +13,6 @@ from lotledger.sources.scratch import materialize
 from tests.brute_force import Billing
 from tests.support import STATUS_OF, T0, assert_same_rows, dicts, events, frame, instant, tuples
 
-EVENT_SCHEMA = """
-    seq long, site_id long, event_unix long, license_plate string, location string,
-    status_code string
-"""
-
 
 def told(changelog):
     """A changelog as `action(seconds,blocks)`, in order."""
@@ -34,7 +30,10 @@ SCENARIOS = {
         "entered(0,0) parked(0,1) updated(930,2) moving(1240,2) exiting(1840,4)",
     ),
     "never parks": ("E@0 M@10 X@30", "entered(0,0) moving(0,0) exiting(0,0)"),
-    "block edges": ("P@0 P@1 P@600 P@601", "parked(0,1) updated(1,1) updated(600,1) updated(601,2)"),
+    "block edges": (
+        "P@0 P@1 P@600 P@601",
+        "parked(0,1) updated(1,1) updated(600,1) updated(601,2)",
+    ),
     "same second": ("P@0 P@0 X@0", "parked(0,1) updated(0,0) exiting(0,0)"),
     "parks twice": (
         "P@0 M@1500 P@1600 X@1900",
@@ -42,7 +41,10 @@ SCENARIOS = {
     ),
     "orphans": ("M@0 X@10 ?@20", ""),
     "repeated entry": ("E@0 E@5 P@10 E@20 P@700", "entered(0,0) parked(0,1) updated(690,2)"),
-    "second visit": ("P@0 X@700 E@800 X@900", "parked(0,1) exiting(700,2) entered(0,0) exiting(0,0)"),
+    "second visit": (
+        "P@0 X@700 E@800 X@900",
+        "parked(0,1) exiting(700,2) entered(0,0) exiting(0,0)",
+    ),
     "lost exit": ("P@0 M@100 E@5000 P@5060", "parked(0,1) moving(100,1) parked(0,1)"),
 }
 
@@ -54,7 +56,12 @@ def test_scenario(spark, script, expected):
 
 @pytest.mark.parametrize(
     ("script", "as_of", "seconds"),
-    [("P@0", 180, [60, 120, 180]), ("P@0 X@120", 600, [60]), ("P@0 X@500", 119, [60]), ("P@9", 0, [])],
+    [
+        ("P@0", 180, [60, 120, 180]),
+        ("P@0 X@120", 600, [60]),
+        ("P@0 X@500", 119, [60]),
+        ("P@9", 0, []),
+    ],
 )
 def test_ticks_stop_before_the_end_and_at_as_of(spark, script, as_of, seconds):
     ticks = Ledger.of(events(spark, script)).ticks(T0 + as_of)

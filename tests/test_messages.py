@@ -34,8 +34,9 @@ def test_only_one_well_formed_object_is_decoded(spark):
 def test_a_mistyped_field_is_null_on_its_own(spark):
     values = ["17", '"17"', "17.0", "1e3", "9223372036854775808", "true", '{"location": "B1"}']
     texts = [f'{{"timestamp_unix": {value}, "location": 12}}' for value in values]
-    decoded = tuples(events.decode_events(payloads(spark, texts)), "seq", "timestamp_unix", "location")
-    assert [row[1:] for row in decoded] == [(17, "12"), *[(None, "12")] * 6]
+    decoded = events.decode_events(payloads(spark, texts))
+    fields = [row[1:] for row in tuples(decoded, "seq", "timestamp_unix", "location")]
+    assert fields == [(17, "12"), *[(None, "12")] * 6]
 
 
 def test_results_take_defaults(spark):
@@ -63,8 +64,8 @@ def test_published_events_decode_to_the_same_values(spark, odd_dir):
 
 def test_published_files_are_in_arrival_order(spark, odd_dir, tmp_path):
     publish_events(read_table(spark, odd_dir, "camera_events"), FolderFeed(str(tmp_path)))
-    files = sorted(tmp_path.rglob("*.parquet"))
-    order = [(row["received_at"], row["seq"]) for f in files for row in pq.read_table(f).to_pylist()]
+    files = map(pq.read_table, sorted(tmp_path.rglob("*.parquet")))
+    order = [(row["received_at"], row["seq"]) for file in files for row in file.to_pylist()]
     assert order and order == sorted(order)
 
 
@@ -97,7 +98,11 @@ def test_feed_addresses():
 
 def test_kafka_reads_from_the_start_and_tolerates_lost_offsets(spark):
     topic = open_feed("kafka://a:9092/raw-events", max_per_trigger=1000)
-    wanted = {"startingOffsets": "earliest", "failOnDataLoss": "false", "maxOffsetsPerTrigger": "1000"}
+    wanted = {
+        "startingOffsets": "earliest",
+        "failOnDataLoss": "false",
+        "maxOffsetsPerTrigger": "1000",
+    }
     assert wanted.items() <= topic.reader_options(spark).items()
     assert {"topic": "raw-events", "kafka.acks": "all"}.items() <= topic.writer_options().items()
 

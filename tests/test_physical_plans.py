@@ -56,7 +56,7 @@ def test_top_rows_are_limited_before_the_shuffle(spark, small_dir, explain):
 
 
 @pytest.mark.parametrize("query", [billing.billing_changelog, boards.exit_receipts])
-def test_sliced_plans_shuffle_by_slice_and_stay_compilable(spark, medium_dir, sliced, explain, query):
+def test_sliced_plans_shuffle_by_slice_and_compile(spark, medium_dir, sliced, explain, query):
     cluster = {"spark.sql.shuffle.partitions": "500"}
     with settings(spark, cluster):
         rows = query(spark, medium_dir)

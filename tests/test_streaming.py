@@ -12,12 +12,22 @@ from lotledger.operators import boards as views
 from lotledger.operators import events, results, slots
 from lotledger.plans import inputs, streams, streams_sql
 from lotledger.sources.stored import LogTable
-from lotledger.sources.tables import CAMERA_EVENTS
+from lotledger.sources.tables import CAMERA_EVENTS, MESSAGES, SITES
 from lotledger.streaming import accounts, billing, boards, traffic
 from lotledger.streaming.job import await_all
 from lotledger.streaming.playback import play_back
 from tests.brute_force import Billing, Vehicle
-from tests.support import T0, assert_same_rows, bag, dicts, duck, raw_events, tuples
+from tests.support import (
+    T0,
+    assert_same_rows,
+    bag,
+    dicts,
+    duck,
+    frame,
+    raw_events,
+    result_messages,
+    tuples,
+)
 
 
 @pytest.fixture
@@ -79,8 +89,9 @@ def test_dedupe_forgets_an_event_only_when_no_copy_can_come(spark, locations, se
 def test_a_new_checkpoint_refuses_a_used_output(spark, locations, send, feed):
     output, checkpoint = locations
     send(billing.ArrivalOrderBillingStream(spark, output, checkpoint), "P@0")
+    another = billing.ArrivalOrderBillingStream(spark, output, f"{checkpoint}-new")
     with pytest.raises(ValueError, match="new checkpoint"):
-        billing.ArrivalOrderBillingStream(spark, output, f"{checkpoint}-new").run(feed.read_stream())
+        another.run(feed.read_stream())
 
 
 class Restarting:
@@ -127,13 +138,14 @@ def test_billing_does_not_depend_on_batch_boundaries(spark, odd_dir, locations):
 
 
 def test_the_live_boards_tables_survive_repeated_batches(spark, odd_dir, locations):
-    topic, sites = read_table(spark, odd_dir, "result_messages"), read_table(spark, odd_dir, "sites")
+    topic = read_table(spark, odd_dir, "result_messages")
+    sites = read_table(spark, odd_dir, "sites")
     restarting = Restarting(lambda: boards.LiveBoardStream(spark, *locations, sites))
     play_back(restarting, topic)
     board, valid = restarting.make_job(), results.valid_results(results.decode_results(topic))
 
     timely = results.slot_changes(valid).where("unix_seconds(received_at) - event_unix <= 600")
-    history = SlotHistory.of(timely).materialized()
+    history = SlotHistory.of(timely)
     counts = views.message_counts(valid)
     statistics = views.lot_statistics(sites, history.slot_map(), counts, last_second(topic))
     assert_same_rows(board.receipts.read(), history.receipts())
@@ -141,8 +153,22 @@ def test_the_live_boards_tables_survive_repeated_batches(spark, odd_dir, locatio
     assert_same_rows(board.statistics.read(), statistics)
 
 
+def test_the_live_board_shows_results_at_once_but_holds_receipts_back(spark, locations):
+    board = boards.LiveBoardStream(spark, *locations, frame(spark, SITES, [{"site_id": 1}]))
+    topic = LogTable(spark, f"{locations[0]}-feed", MESSAGES)
+
+    def receive(script):
+        topic.append(result_messages(spark, script))
+        board.run(topic.read_stream())
+        return tuples(board.result(), "location"), tuples(board.receipts.read(), "license_plate")
+
+    assert receive("P@0:a:A1 P@0:b:A2 T@60:b:A2 X@100:a:A1") == ([("A2",)], [])
+    assert receive("P@50+600:c:A1 T@120+581:b:A2") == ([("A2",)], [("c",)])
+
+
 def test_the_desk_board_takes_messages_in_any_order(spark, odd_dir, locations):
-    topic, sites = read_table(spark, odd_dir, "result_messages"), read_table(spark, odd_dir, "sites")
+    topic = read_table(spark, odd_dir, "result_messages")
+    sites = read_table(spark, odd_dir, "sites")
     board = boards.ReportedBoardStream(spark, *locations, sites)
     shuffled = LogTable(spark, f"{locations[0]}-feed", topic.schema.toDDL())
     for half in (0, 1):
@@ -169,8 +195,8 @@ def test_resumed_billing_continues_the_saved_states(spark, data_dir):
             expected.inside[plate] = Vehicle(saved, start and int(start.timestamp()))
             saved_at[plate] = int(saved["last_update_time"].timestamp())
     timely = dicts(events.on_time(inputs.events(spark, data_dir)))
-    expected.run(row for row in timely if row["event_unix"] >= saved_at.get(row["license_plate"], 0))
-    assert_same_rows(streams.billing_resume_job(spark, data_dir), expected.results)
+    newer = [row for row in timely if row["event_unix"] >= saved_at.get(row["license_plate"], 0)]
+    assert_same_rows(streams.billing_resume_job(spark, data_dir), expected.run(newer).results)
 
 
 def test_silent_vehicles_are_written_off(spark, data_dir):
@@ -198,7 +224,8 @@ def test_wall_clock_ticks_come_without_messages_and_stop_at_a_move(spark, locati
     job = billing.WallClockBillingStream(spark, *locations, Tariff(tick_seconds=1))
     began = int(time.time())
     feed.append(raw_events(spark, f"P@{began - T0 - 700} E@0:entering"))
-    await_all(lambda: job.start(feed.read_stream(), 1), until=lambda: 2 in job.outputs[0].versions())
+    (batches,) = job.outputs
+    await_all(lambda: job.start(feed.read_stream(), 1), until=lambda: 2 in batches.versions())
     job.run(feed.read_stream())
 
     sent = dicts(send(job, f"M@{began - T0 + 100}"))

@@ -17,7 +17,8 @@ ORDER = ["at", "seq"]
 
 def history(seed, count=400):
     rng = random.Random(seed)
-    keys, values = ["busy"] * 6 + ["also busy"] * 3 + ["a", "b", None], [None] * 60 + [*range(-3, 4)]
+    keys = ["busy"] * 6 + ["also busy"] * 3 + ["a", "b", None]
+    values = [None] * 60 + [*range(-3, 4)]
     return [(rng.choice(keys), rng.randrange(20), seq, rng.choice(values)) for seq in range(count)]
 
 
@@ -88,7 +89,8 @@ def test_a_flood_of_copies_collapses_before_the_window(spark):
 
 
 def test_latest_and_top(spark):
-    rows = frame(spark, SCHEMA, [("a", 1, 2, 20), ("a", 1, 3, None), ("a", 0, 9, 5), ("b", 0, 1, 7)])
+    values = [("a", 1, 2, 20), ("a", 1, 3, None), ("a", 0, 9, 5), ("b", 0, 1, 7)]
+    rows = frame(spark, SCHEMA, values)
     newest = latest(rows, ["key"], ORDER, seen=F.count("*"))
     assert tuples(newest) == [("a", 1, 3, None, 3), ("b", 0, 1, 7, 1)]
     assert tuples(top(rows, ["key"], ORDER, 2, "rank"), "seq", "rank") == [(1, 1), (2, 2), (9, 1)]
