@@ -33,7 +33,7 @@ from lotledger.domain import (
 )
 from lotledger.functions.pricing import billing_blocks, measures, parking_cost
 from lotledger.operators.events import EVENT_COLUMNS, EVENT_SCHEMA
-from lotledger.operators.relational import expand_range, latest
+from lotledger.operators.relational import expand_range
 from lotledger.operators.results import CHANGELOG_COLUMNS
 from lotledger.operators.timeline import Nearest, Timeline
 
@@ -47,7 +47,19 @@ BALANCE_SCHEMA = ", ".join([EVENT_SCHEMA, *(f"{name} {kind}" for name, kind in _
 
 @dataclass(frozen=True)
 class Ledger:
-    """One entry for each event that billing accepts, with the vehicle's state after it."""
+    """One entry for each event that billing accepts, with the vehicle's state after it.
+
+    Beside the event's own columns, an entry has:
+
+        is_new          false for an opening balance, which emits nothing
+        action          what billing made of the event
+        visit, spell    the event that began the current visit, and the latest spell
+        slot            the slot on record
+        elapsed         the seconds on the clock
+        priced          when the charge was last set, and its blocks if they were not timed
+        parked_blocks   the charge
+        left_slot_unix  when a spell last ended
+    """
 
     entries: Timeline
     tariff: Tariff
@@ -88,7 +100,7 @@ class Ledger:
         """
         period, start = self.tariff.tick_seconds, F.col("start_unix")
         stretches = (
-            self.entries.after(next_unix=Nearest(F.col("event_unix")))
+            self.entries.ahead(next_unix=F.col("event_unix"))
             .rows.where(F.col("status_code") == Status.PARKED)
             .select(
                 *PLATE,
@@ -192,9 +204,7 @@ class Ledger:
 
     def balances(self) -> DataFrame:
         """What a later ledger needs to continue this one: a row for each vehicle inside."""
-        position = F.struct(*self.entries.order).alias("position")
-        entries = self.entries.rows.select(*EVENT_COLUMNS, *_STATE, position)
-        last = latest(entries, PLATE, ["position"]).drop("position")
+        last = self.entries.last_rows(*EVENT_COLUMNS, *_STATE)
         return last.where(F.col("status_code") != Status.EXITING)
 
     def vehicle_state(self) -> DataFrame:

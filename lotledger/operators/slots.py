@@ -78,7 +78,7 @@ class SlotHistory:
         The three views stay the same, also for the part `before` the given time.
         """
         stay = F.struct(*PLATE, (F.col("event_unix") < cut_unix).alias("is_before_cut"))
-        changes = self.changes.after(next=Nearest(F.struct("op", stay.alias("stay"))))
+        changes = self.changes.ahead(next=F.struct("op", stay.alias("stay")))
         is_updated = (F.col("next.op") == Op.UPSERT) & (F.col("next.stay") == stay)
         kept = changes.rows.where((F.col("op") == Op.DELETE) | ~is_updated.eqNullSafe(True))
         return SlotHistory(replace(changes, rows=materialize(kept.drop("next"))))
@@ -89,14 +89,12 @@ class SlotHistory:
 
     def slot_map(self) -> DataFrame:
         """Who is in each occupied slot, since when, and the charge last reported."""
-        changes = self.changes.rows.select(
-            *SLOT, *PLATE, "op", "event_unix", *MEASURES, "tenancy.start_unix", self._position()
-        )
-        return occupants(latest(changes, SLOT, ["position"]), "start_unix")
+        columns = (*SLOT, *PLATE, "op", "event_unix", *MEASURES, "tenancy.start_unix")
+        return occupants(self.changes.last_rows(*columns), "start_unix")
 
     def tenancies(self) -> DataFrame:
         """Every period in which a slot was held under one start."""
-        changes = self.changes.after(next=Nearest(F.struct("op", "event_unix"))).rows
+        changes = self.changes.ahead(next=F.struct("op", "event_unix")).rows
         is_last = (F.col("op") != Op.DELETE) & ~F.col("next.op").eqNullSafe(Op.UPSERT)
         return changes.where(is_last).select(
             "tenancy.open_seq",
@@ -153,7 +151,7 @@ class SlotHistory:
             *MEASURES,
             "tenancy.start_unix",
             "is_new",
-            self._position(),
+            F.struct(*self.changes.order).alias("position"),
         )
         if earlier is not None:
             entries = entries.unionByName(_as_changes(earlier), allowMissingColumns=True)
@@ -184,9 +182,6 @@ class SlotHistory:
         exits = self.changes.rows.where(F.col("op") == Op.DELETE)
         return exits.withColumn("receipt", F.when(_found_taken(), receipt))
 
-    def _position(self) -> Column:
-        return F.struct(*self.changes.order).alias("position")
-
 
 def last_changes(changes: DataFrame, keys: Sequence[str] = SLOT) -> DataFrame:
     """The deciding change of each slot, or of each plate. Deletes stay, to outrank older news."""

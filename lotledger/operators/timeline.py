@@ -17,6 +17,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from lotledger.operators.relational import latest
 from lotledger.operators.slicing import Cuts
 from lotledger.sources.scratch import materialize
 
@@ -76,7 +77,12 @@ class Greatest(Fold):
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows grouped by `keys` and ordered by `order`. Successive scans share one shuffle."""
+    """Rows grouped by `keys` and ordered by `order`. Successive scans share one shuffle.
+
+    For example, each event with the status that its plate had before:
+
+        Timeline.of(events, PLATE, EVENT_ORDER).before(was=Nearest(F.col("status_code"))).rows
+    """
 
     rows: DataFrame
     keys: Sequence[str]
@@ -122,6 +128,20 @@ class Timeline:
         """Add a column for each fold, over the key's later rows."""
         return self._scan(folds, inclusive=False, backwards=True)
 
+    def ahead(self, **values: Column) -> Timeline:
+        """Add each value, which must not be null, as it is in the key's next row."""
+        if self.needs_summaries:
+            return self.after(**{name: Nearest(value) for name, value in values.items()})
+        return self.with_columns(**{name: self._lead(value) for name, value in values.items()})
+
+    def last_rows(self, *columns: str) -> DataFrame:
+        """The given columns, which must include the keys, of each key's last row."""
+        is_last = self._lead(F.lit(True)).isNull()
+        ends = self.rows.withColumn("_ends_slice", is_last).where("_ends_slice")
+        if not self.is_sliced:
+            return ends.select(*columns)
+        return latest(ends.select(*columns, "_slice"), self.keys, ["_slice"]).drop("_slice")
+
     def where(self, condition: Column) -> Timeline:
         """Keep only some rows for the scans that follow."""
         return replace(self, rows=self.rows.where(condition))
@@ -130,16 +150,20 @@ class Timeline:
         """Add or replace columns other than the keys and the order."""
         return replace(self, rows=self.rows.withColumns(columns))
 
+    def _group(self) -> list[str]:
+        # With `_is_busy` in the partitioning, summaries can filter on it before any window.
+        return [*self.keys, "_is_busy", "_slice"] if self.is_sliced else list(self.keys)
+
+    def _lead(self, value: Column) -> Column:
+        """The value in the slice's next row, which unlike a backward scan needs no second sort."""
+        return F.lead(value).over(Window.partitionBy(*self._group()).orderBy(*self.order))
+
     def _scan(self, folds: dict[str, Fold], inclusive: bool, backwards: bool) -> Timeline:
-        rows, group = self.rows, list(self.keys)
-        beyond = dict.fromkeys(folds, F.lit(None))
-        if self.is_sliced:
-            # With `_is_busy` in the partitioning, later summaries scan the busy keys only.
-            group += ["_is_busy", "_slice"]
+        rows, beyond = self.rows, dict.fromkeys(folds, F.lit(None))
         if self.needs_summaries:
             rows = rows.join(self._beyond_slices(folds, backwards), [*self.keys, "_slice"], "left")
             beyond = {name: F.col("_beyond")[name] for name in folds}
-        frame = _frame(group, self.order, inclusive, backwards)
+        frame = _frame(self._group(), self.order, inclusive, backwards)
         columns = {
             name: fold.merge(fold.aggregate(fold.value).over(frame), beyond[name])
             for name, fold in folds.items()

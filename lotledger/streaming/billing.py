@@ -120,7 +120,13 @@ class WallClockBillingStream(ResultFeedJob):
     balance_schema = f"{BALANCE_SCHEMA}, next_tick_unix long, has_ticked boolean"
 
     def plan(self, source: DataFrame) -> DataFrame:
-        return super().plan(source.unionByName(heartbeat(self.spark), allowMissingColumns=True))
+        return source.unionByName(heartbeat(self.spark), allowMissingColumns=True)
+
+    def apply(self, step: Step) -> None:
+        ledger = self.ledger(step, self.balances.read(before=step.number))
+        # The balances go first here, because they say which vehicles tick.
+        self.balances.replace(self.closing_balances(ledger, step), step.number)
+        self.emit(ledger, step)
 
     def closing_balances(self, ledger: Ledger, step: Step) -> DataFrame:
         now, due = F.lit(step.wall_clock).cast("long"), F.col("next_tick_unix")
@@ -135,7 +141,7 @@ class WallClockBillingStream(ResultFeedJob):
         return ledger.balances().join(timers, [*PLATE, "spell"], "left").withColumns(timed)
 
     def emit(self, ledger: Ledger, step: Step) -> None:
-        ticked = self.closing_balances(ledger, step).where("has_ticked")
+        ticked = self.balances.read(before=step.number + 1).where("has_ticked")
         due = ticked.select(*PLATE, *SLOT, "spell.spell_seq", "spell.start_unix")
         ticks = tick_results(due, step.wall_clock - F.col("start_unix"), self.tariff)
         self.send(ledger.changelog().unionByName(ticks), step)

@@ -12,12 +12,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lotledger.session import temporary_settings
 from lotledger.sources.folders import Folder
 from lotledger.sources.stored import SnapshotTable, StoredTable
 
 _POLL_SECONDS = 0.1
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# Unless the session says otherwise, Spark's own state lives off the heap and commits only changes.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 class StreamingJob(ABC):
@@ -57,7 +65,8 @@ class StreamingJob(ABC):
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{interval_seconds} seconds")
-        with _rocksdb_by_default(self.spark):
+        store = {key: self.spark.conf.get(key, default) for key, default in _STATE_STORE.items()}
+        with temporary_settings(self.spark, store):
             return writer.start()
 
     def run(
@@ -125,16 +134,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
-
-
-@contextmanager
-def _rocksdb_by_default(spark: SparkSession) -> Iterator[None]:
-    """Keep streaming state off the heap, unless the session has chosen a state store."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)

@@ -6,12 +6,15 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotledger.operators.slicing import shuffle_partitions
+from lotledger.session import temporary_settings
 from lotledger.sources.scratch import new_folder
 from lotledger.sources.stored import LogTable
 from lotledger.streaming.job import StreamingJob, arrival_position
 from lotledger.streaming.system import EventsToBoard
 
 _ROWS_PER_LEG = 1_000_000_000
+_ROWS_PER_PARTITION = 50_000
 
 
 def play_back(
@@ -37,10 +40,13 @@ def play_back(
     if archive.rdd.getNumPartitions() < cores:
         # Each file becomes a task of the job, which has the payloads to decode.
         archive = archive.repartition(cores, "seq")
+    # Spark never merges the partitions of a stream's state, so give a small archive only a few.
+    partitions = min(shuffle_partitions(archive), max(cores, rows // _ROWS_PER_PARTITION))
     try:
         for begin, end in pairwise(bounds):
             feed.append(archive.where((arrival >= begin) & (arrival < end)))
-            job.run(feed.read_stream(), last_message=tuple(last))
+            with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+                job.run(feed.read_stream(), last_message=tuple(last))
     finally:
         feed.folder.remove()
     return job.result()

@@ -3,9 +3,8 @@ import os
 import pytest
 
 from lotledger.operators.slicing import BUSY_KEY_ROWS_SETTING
-from lotledger.session import build_session
+from lotledger.session import build_session, temporary_settings
 from tests import odd_tables
-from tests.support import settings
 
 
 @pytest.fixture(scope="session")
@@ -45,7 +44,7 @@ def odd_dir(tmp_path_factory):
 @pytest.fixture
 def sliced(spark):
     """Treat a key with a few dozen rows as busy, so that small inputs are cut into slices."""
-    with settings(spark, {BUSY_KEY_ROWS_SETTING: "1"}):
+    with temporary_settings(spark, {BUSY_KEY_ROWS_SETTING: "1"}):
         yield
 
 

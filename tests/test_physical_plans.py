@@ -7,7 +7,7 @@ import pytest
 from lotledger import read_table
 from lotledger.operators.events import usable_events
 from lotledger.plans import billing, boards, feeds, reports
-from tests.support import settings
+from lotledger.session import temporary_settings
 
 # The JVM does not compile a longer method to machine code.
 LONGEST_COMPILED_METHOD = 8000
@@ -58,9 +58,9 @@ def test_top_rows_are_limited_before_the_shuffle(spark, small_dir, explain):
 @pytest.mark.parametrize("query", [billing.billing_changelog, boards.exit_receipts])
 def test_sliced_plans_shuffle_by_slice_and_compile(spark, medium_dir, sliced, explain, query):
     cluster = {"spark.sql.shuffle.partitions": "500"}
-    with settings(spark, cluster):
+    with temporary_settings(spark, cluster):
         rows = query(spark, medium_dir)
-    with settings(spark, cluster | {"spark.sql.adaptive.enabled": "false"}):
+    with temporary_settings(spark, cluster | {"spark.sql.adaptive.enabled": "false"}):
         (shuffle,) = re.findall(r"Exchange hashpartitioning\(.*", explain(rows))
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", explain(rows, "codegen"))
     assert "_slice" in shuffle

@@ -1,7 +1,13 @@
-"""Every named query that has a SQL statement returns just what the statement does."""
+"""Every named query that has a SQL statement returns just what the statement does.
+
+Each is run on the sample tables, and on odd rows with every busy key cut into slices.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from lotledger.operators.slicing import BUSY_KEY_ROWS_SETTING
 from lotledger.plans import audits_sql, billing_sql, boards_sql, feeds_sql, reports_sql, streams_sql
 from lotledger.plans.catalog import named_queries
 from tests.support import assert_same_rows, duck
@@ -14,20 +20,29 @@ STATEMENTS = {
 }
 
 
-def compare(spark, data_dir, name):
-    actual = named_queries()[name](spark, data_dir).toArrow()
-    expected = duck(data_dir, STATEMENTS[name])
-    assert actual.schema.names == expected.schema.names
-    assert actual.schema.types == expected.schema.types
-    assert_same_rows(actual.to_pylist(), expected.to_pylist())
-    return actual.num_rows
+@pytest.fixture(scope="module")
+def runs(request, spark, small_dir, odd_dir):
+    """The selected cases, run ahead a few at a time: one small query leaves most cores idle."""
 
+    def run(name, tables):
+        session, data_dir = spark.newSession(), small_dir
+        if tables == "odd":
+            session.conf.set(BUSY_KEY_ROWS_SETTING, "1")
+            data_dir = odd_dir
+        return named_queries()[name](session, data_dir).toArrow(), duck(data_dir, STATEMENTS[name])
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample_tables(spark, small_dir, name):
-    compare(spark, small_dir, name)
+    cases = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, **case.callspec.params) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_rows_with_busy_keys_sliced(spark, odd_dir, sliced, name):
-    assert compare(spark, odd_dir, name) > 0
+@pytest.mark.parametrize("tables", ["sample", "odd"])
+def test_query_agrees_with_its_statement(request, runs, name, tables):
+    actual, expected = runs.pop(request.node).result()
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
+    assert_same_rows(actual.to_pylist(), expected.to_pylist())
+    if tables == "odd":
+        assert actual.num_rows > 0

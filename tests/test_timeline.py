@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotledger.operators.components import connected_components
-from lotledger.operators.relational import expand_range, latest, top
+from lotledger.operators.relational import expand_range, latest, lookup, top
 from lotledger.operators.timeline import Greatest, Nearest, Timeline, Total
+from lotledger.session import temporary_settings
 from tests.support import bag, dicts, frame, tuples
 
 SCHEMA = "key string, at long, seq long, value long"
@@ -48,6 +49,15 @@ def test_folds_reach_across_slices(spark, sliced, scan, stretch):
     assert actual == sorted(expected_folds(rows, stretch))
 
 
+def test_next_and_last_rows_do_not_depend_on_slices(spark, sliced):
+    rows = frame(spark, SCHEMA, history(seed=5))
+    plain, cut = Timeline(rows, ["key"], ORDER), Timeline.of(rows, ["key"], ORDER)
+    following = [bag(line.ahead(next=F.col("seq")).rows, "seq", "next") for line in (plain, cut)]
+    assert following[0] == following[1]
+    for line in (plain, cut):
+        assert bag(line.last_rows(*rows.columns)) == bag(latest(rows, ["key"], ORDER))
+
+
 def test_frequent_resets_spare_the_summaries(spark, sliced):
     rows = frame(spark, SCHEMA, history(seed=2))
     resets = F.col("seq") % 3 == 0
@@ -88,6 +98,19 @@ def test_a_flood_of_copies_collapses_before_the_window(spark):
     assert Timeline.of(rows, ["key"], ORDER, has_copies=True).rows.count() == 400_001
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_lookup_joins_exactly_and_spreads_the_busy_key(spark, how):
+    rows = skewed(spark, F.col("id"))
+    table = spark.range(-2, 8000).selectExpr("floor(id / 2) AS key", "id AS entry")
+    no_help = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with temporary_settings(spark, no_help):
+        joined = lookup(rows, table, ["key"], how)
+        sizes = [size for _, size in tuples(joined.groupBy(F.spark_partition_id()).count())]
+    digest = F.sum(F.hash("key", "seq", "entry"))
+    assert joined.agg(digest).first() == rows.join(table, "key", how).agg(digest).first()
+    assert max(sizes) < sum(sizes) / 4
+
+
 def test_latest_and_top(spark):
     values = [("a", 1, 2, 20), ("a", 1, 3, None), ("a", 0, 9, 5), ("b", 0, 1, 7)]
     rows = frame(spark, SCHEMA, values)
