@@ -1 +1 @@
-"""Batch jobs that maintain stored tables. Running one again, or after a failure, is safe."""
+"""Batch jobs that write. Those that maintain a stored table can safely be run again."""

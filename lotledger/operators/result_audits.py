@@ -24,8 +24,9 @@ from lotledger.sources.scratch import write_out
 def ghost_slots(changes: DataFrame) -> DataFrame:
     """Slots still shown as taken although their vehicle has since been reported elsewhere."""
     is_readable = F.col("license_plate") != UNREADABLE_PLATE
-    shown = write_out(reported_slot_map(changes).where(is_readable))
-    newest = last_changes(changes.where(is_readable), PLATE).select(
+    last_stays = write_out(last_changes(changes, [*SLOT, *PLATE]))
+    shown = reported_slot_map(last_stays).where(is_readable)
+    newest = last_changes(last_stays.where(is_readable), PLATE).select(
         *PLATE,
         F.col("site_id").alias("latest_site_id"),
         F.col("location").alias("latest_location"),
