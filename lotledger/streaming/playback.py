@@ -37,8 +37,8 @@ def play_back(
     bounds = [F.timestamp_micros(F.lit(first + span * leg // legs)) for leg in range(legs + 1)]
     feed = LogTable(spark, new_folder(spark, "playback"), archive.schema.toDDL())
     cores = spark.sparkContext.defaultParallelism
-    if archive.rdd.getNumPartitions() < cores:
-        # Each file becomes a task of the job, which has the payloads to decode.
+    if rows < cores * _ROWS_PER_PARTITION:
+        # Left in one file, all payloads would be decoded by one task.
         archive = archive.repartition(cores, "seq")
     # Spark never merges the partitions of a stream's state, so give a small archive only a few.
     partitions = min(shuffle_partitions(archive), max(cores, rows // _ROWS_PER_PARTITION))
