@@ -23,6 +23,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self._spark, f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme and host, so that it means the same on every machine."""
+        return self._system.makeQualified(self._location).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._system.exists(self._location)
 
@@ -45,10 +50,13 @@ class Folder:
     def remove_at_exit(self) -> None:
         self._system.deleteOnExit(self._location)
 
+    def write_file(self, name: str, content: bytes) -> None:
+        with closing(self._system.create((self / name)._location)) as stream:
+            stream.write(content)
+
     def write_note(self, note: dict) -> None:
         """Keep a few values beside the folder's data."""
-        with closing(self._system.create((self / _NOTE)._location)) as stream:
-            stream.write(json.dumps(note).encode())
+        self.write_file(_NOTE, json.dumps(note).encode())
 
     def read_note(self) -> dict:
         with closing(self._system.open((self / _NOTE)._location)) as stream:
