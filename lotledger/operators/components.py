@@ -8,41 +8,44 @@ never grows. An edge always points from a `node` to a lesser `parent`.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.operators.relational import lookup
 from lotledger.sources.scratch import write_out
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """From a table of two columns, each linked `node` with the least node of its `component`."""
     ends = links.columns
-    edges = _edges(links.select(F.greatest(*ends), F.least(*ends)))
+    edges = write_out(_edges(links.select(F.greatest(*ends), F.least(*ends))))
     while not _are_stars(edges):
-        edges = _large_star(_small_star(edges))
+        edges = write_out(_large_star(_small_star(edges)))
     roots = edges.select(F.col("parent").alias("node"), "parent").distinct()
     return edges.unionByName(roots).withColumnRenamed("parent", "component")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each node, and its other parents, under its least parent."""
-    joined = lookup(edges, _least_parents(edges), ["node"], spread_by=["parent"])
+    joined = edges.join(_least_parents(edges), "node")
     moved = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
     return _edges(joined.select(moved, "least"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's children on to its least parent."""
-    grandparents = _least_parents(edges).toDF("parent", "least")
-    joined = lookup(edges, grandparents, ["parent"], "left", spread_by=["node"])
+    joined = edges.join(_least_parents(edges).toDF("parent", "least"), "parent", "left")
     return _edges(joined.select("node", F.coalesce("least", "parent")))
 
 
 def _least_parents(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("parent").alias("least"))
+    """Spark splits a busy node's side of a join only if both sides are shuffled for that join.
+
+    Grouping by a struct keeps the join from leaning on the partitioning of this aggregation.
+    """
+    by_node = edges.groupBy(F.struct("node").alias("key"))
+    return by_node.agg(F.min("parent").alias("least")).select("key.node", "least")
 
 
 def _edges(pairs: DataFrame) -> DataFrame:
     edges = pairs.toDF("node", "parent")
-    return write_out(edges.where(F.col("node") != F.col("parent")).distinct())
+    return edges.where(F.col("node") != F.col("parent")).distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -8,9 +8,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotledger.session import temporary_settings
 from lotledger.sources.folders import Folder
 
 _SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -21,6 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="lotledger-")
+        Folder(spark, folder).remove_at_exit()
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -44,9 +47,10 @@ def write_out(rows: DataFrame) -> DataFrame:
     """Materialize the rows as a Parquet table, from which Spark also learns their true size.
 
     A checkpoint inherits its plan's size estimate. After joins that is far too high to allow a
-    broadcast, and in a loop it grows without bound.
+    broadcast, and in a loop it grows without bound. The shuffles that led to the table are freed.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "rows")
-    rows.write.parquet(path)
+    with temporary_settings(spark, _FREE_SHUFFLES):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
