@@ -8,17 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from lotledger.operators.slicing import shuffle_partitions
-from lotledger.session import temporary_settings
 from lotledger.sources.scratch import write_out
 
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-
-
-def stored(rows: DataFrame) -> DataFrame:
-    """Keep the rows as a table in the shared folder, and free the shuffles that led to them."""
-    with temporary_settings(rows.sparkSession, _FREE_SHUFFLES):
-        return write_out(rows)
-
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows of JSON values as a constant of the plan."""
@@ -45,7 +36,7 @@ def running_total(
         {"_key": key, "_weight": weight.cast("long"), "_row": F.monotonically_increasing_id()}
     )
     ranged = marked.repartitionByRange(shuffle_partitions(table), *keys, *order, "_row")
-    ranged = stored(ranged.withColumn("_range", F.spark_partition_id()))
+    ranged = write_out(ranged.withColumn("_range", F.spark_partition_id()))
 
     def earlier(groups: Sequence[str], sequence: Sequence[str]) -> Column:
         so_far = Window.partitionBy(*groups).orderBy(*sequence)

@@ -3,17 +3,24 @@
 import zlib
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.llm import warc
+from lotledger.llm import mixing, packing, quality_rules, warc
+from lotledger.llm.compression_quality import CompressionClassifier
+from lotledger.llm.jaccard import JaccardJoin
+from lotledger.llm.neighbours import LearnedIndex
 from lotledger.llm.sharding import assign_shards
 from lotledger.llm.tables import read_table
 from lotledger.llm.token_shards import Shard, TokenShards
-from lotledger.llm.tokens import tokenizer_file
+from lotledger.llm.tokens import count_tokens, tokenizer_file
 from lotledger.llm.urls import ALLOW, BLOCK, Rule, UrlModel, label_by_words
 from lotledger.sources.scratch import new_folder
 
+SEQUENCE_TOKENS = 4096
+# The vocabulary in which the mix is measured and packed, and the id that ends a document there.
+TRAINING_VOCABULARY, TRAINING_END_ID = "word_bpe_49k.json", 1
+
 URL_RULES = (
     Rule(ALLOW, "com"),
     Rule(BLOCK, "example.com", "/en/"),
@@ -23,6 +30,72 @@ URL_RULES = (
 )
 
 
+def is_held_out() -> Column:
+    """Whether a `doc_id` is in the fifth whose labels are kept for measuring."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def quality_classifier(docs: DataFrame, data_dir: str) -> CompressionClassifier:
+    """A classifier that has learned the folder's labels of these documents, if not held out."""
+    labels = read_table(docs.sparkSession, data_dir, "labels")
+    return CompressionClassifier.fit(docs, labels.where(~is_held_out()))
+
+
+def training_draws(docs: DataFrame) -> DataFrame:
+    """The readings of the documents that make up the default mix."""
+    tokenizer = tokenizer_file(TRAINING_VOCABULARY)
+    return mixing.draw(count_tokens(docs, tokenizer, ["doc_id", "source"]))
+
+
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """Where each piece of the documents lies in the training sequences."""
+    tokenizer = tokenizer_file(TRAINING_VOCABULARY)
+    pieces = packing.cut_into_pieces(
+        docs, tokenizer, TRAINING_END_ID, SEQUENCE_TOKENS, with_ids=False
+    )
+    return packing.pack(pieces, SEQUENCE_TOKENS)
+
+
+def temperature_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw as many tokens as there are, at 95% of the greatest entropy, in two epochs at most."""
+    return training_draws(read_table(spark, data_dir, "documents"))
+
+
+def compression_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the quality of every document by how well good and bad dictionaries compress it."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = quality_classifier(docs, data_dir).classify(docs.select("doc_id", "text"))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the documents that are long and varied enough, and in their language's band."""
+    return quality_rules.judge(read_table(spark, data_dir, "documents"))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into sequences of at most 4096 tokens, cutting only longer ones."""
+    return training_pieces(read_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are linked by a Jaccard similarity of 0.85 on four-word windows."""
+    docs = read_table(spark, data_dir, "documents")
+    return JaccardJoin.of(docs, width=4, threshold=0.85).components()
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find, among all vectors, the five nearest to each one whose id is divisible by 50."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return LearnedIndex.build(vectors).search(vectors.where("vec_id % 50 = 0"), count=5)
+
+
+def nearest_embeddings_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure that search against brute force."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return LearnedIndex.build(vectors).recall(vectors.where("vec_id % 50 = 0"), count=5)
+
+
 def wavelet_token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all token ids as wavelet matrices, and read back each document's place and checksum."""
 

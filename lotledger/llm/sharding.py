@@ -13,7 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.llm.frames import literal_table, running_total, stored
+from lotledger.llm.frames import literal_table, running_total
+from lotledger.sources.scratch import write_out
 
 # The ring's size bounds all that is fetched or broadcast.
 MAX_NODES = 1 << 18
@@ -59,7 +60,7 @@ def assign_shards(
         F.xxhash64(*keys).alias("point"),
         F.xxhash64(F.lit("tie"), *simple).alias("tie"),
     )
-    arrivals = stored(_with_next_node(points, [point for point, _ in ring]))
+    arrivals = write_out(_with_next_node(points, [point for point, _ in ring]))
     counts = dict(arrivals.groupBy("node").count().collect())
     capacities = _capacities(sum(counts.values()), shards, slack)
     moves = literal_table(spark, walk([shard for _, shard in ring], counts, capacities), _MOVES)

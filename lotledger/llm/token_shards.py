@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 
 from lotledger.llm import tokens
 from lotledger.llm.arrays import bounds_of, text_slices
-from lotledger.llm.frames import running_total, stored
+from lotledger.llm.frames import running_total
 from lotledger.llm.wavelet import BitPlane, WaveletMatrix
 from lotledger.llm.workers import claim_folder, open_file, publish_file, ship_package
 from lotledger.operators.slicing import shuffle_partitions
 from lotledger.sources.folders import Folder
+from lotledger.sources.scratch import write_out
 
 _MAGIC = b"WAVELET1"
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<i8")])
@@ -106,7 +107,7 @@ class TokenShards:
             .repartitionByRange(shuffle_partitions(docs), "doc_id", "tie")
             .sortWithinPartitions("doc_id", "tie")
         )
-        written = stored(ordered.mapInArrow(write_range, _WRITTEN))
+        written = write_out(ordered.mapInArrow(write_range, _WRITTEN))
         manifest = running_total(written, [], ["task", "part"], F.col("n_tokens"), "start")
         manifest.drop("task", "part").write.parquet(f"{path}/manifest")
         return cls(spark, path)

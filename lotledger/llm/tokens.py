@@ -8,14 +8,18 @@ ids are those of the whole text. A tokenizer that splits in an unknown way gets
 import json
 import os
 import string
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from lotledger.llm.arrays import Slots, Texts, bounds_of, byte_class, ranges
+from lotledger.llm.arrays import Slots, Texts, bounds_of, byte_class, ranges, text_slices
+from lotledger.llm.frames import schema_with
+from lotledger.llm.workers import ship_package
 
 _CACHE_BITS = 22
 _CACHED_IDS = 1 << 24
@@ -56,6 +60,18 @@ def encode(texts: pa.Array, tokenizer: str, end_id: int) -> tuple[np.ndarray, np
     return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
 
+def count_tokens(docs: DataFrame, tokenizer: str, kept: Sequence[str]) -> DataFrame:
+    """The `kept` columns, and `n_tokens`: the ids of the whole `text` and one that ends it."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            _, bounds = _encoder(tokenizer).encode(batch["text"])
+            yield batch.select(kept).append_column("n_tokens", pa.array(np.diff(bounds) + 1))
+
+    ship_package(docs.sparkSession)
+    return docs.select(*kept, "text").mapInArrow(count, schema_with(docs, kept, "n_tokens long"))
+
+
 class _Encoder:
     """A tokenizer and a cache of fixed size, which starts afresh when it is full."""
 
@@ -111,7 +127,9 @@ class _Encoder:
         return np.fromiter(chain.from_iterable(ids), "<u4"), np.fromiter(map(len, ids), np.int64)
 
 
-_encoder = lru_cache(maxsize=1)(_Encoder)
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> _Encoder:
+    return _Encoder(path)
 
 
 def _piece_starts(texts: Texts) -> np.ndarray:

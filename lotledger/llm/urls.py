@@ -17,8 +17,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.llm.frames import stored
-from lotledger.sources.scratch import new_folder
+from lotledger.sources.scratch import new_folder, write_out
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -104,7 +103,7 @@ class UrlModel:
         label = F.col("blocked").cast("boolean").cast("double").alias("label")
         labelled = labelled.select("url", label).where(F.isnotnull("label"))
         by_suffix = labelled.groupBy(_suffix(F.col("url")).alias("suffix"))
-        counts = stored(by_suffix.agg(F.count("*").alias("urls"), F.sum("label").alias("blocked")))
+        counts = write_out(by_suffix.agg(F.count("*").alias("urls"), F.sum("label").alias("blocked")))
         total, blocked = (n or 0 for n in counts.agg(F.sum("urls"), F.sum("blocked")).first())
         rate = (blocked + 1) / (total + 2)
         smoothed = (F.col("blocked") + _PRIOR_URLS * rate) / (F.col("urls") + _PRIOR_URLS)
@@ -116,7 +115,7 @@ class UrlModel:
 
         drawn = labelled.distinct().orderBy(F.xxhash64("url"), "url", "label").limit(max_examples)
         tasks = math.ceil(min(total, max_examples) / _ROWS_PER_FITTING_TASK)
-        examples = stored(constant._with_features(drawn.repartition(tasks)).drop("url"))
+        examples = write_out(constant._with_features(drawn.repartition(tasks)).drop("url"))
         names = examples.drop("label").columns
         vectors = VectorAssembler(inputCols=names, outputCol="features").transform(examples)
         booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, seed=1).fit(vectors)

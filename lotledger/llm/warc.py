@@ -24,10 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from lotledger.llm.frames import stored
 from lotledger.llm.workers import claim_folder, open_file, publish_file, ship_package
 from lotledger.operators.slicing import shuffle_partitions
 from lotledger.sources.folders import Folder
+from lotledger.sources.scratch import write_out
 
 _TEXT, _NUMBER = pa.string(), pa.int64()
 _WRITTEN = pa.schema({"path": _TEXT, "n_records": _NUMBER})
@@ -97,9 +97,9 @@ def write_pages(
 
     # Spark splits this join if one payload is very common. The sort lets a task that is run again
     # write the same files again.
-    joined = captures.join(stored(originals.drop("copies")), "digest", "left")
+    joined = captures.join(write_out(originals.drop("copies")), "digest", "left")
     ordered = joined.sortWithinPartitions("page_id", "url", "digest")
-    return stored(ordered.mapInArrow(write, from_arrow_schema(_WRITTEN)))
+    return write_out(ordered.mapInArrow(write, from_arrow_schema(_WRITTEN)))
 
 
 def list_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -125,7 +125,7 @@ def normalize(archives: DataFrame, path: str, level: int = 6, strict: bool = Tru
             yield pa.RecordBatch.from_pylist([report], _NORMALIZED)
 
     sources = archives.select("path").dropna().distinct().repartition(shuffle_partitions(archives))
-    return stored(sources.mapInArrow(rewrite, from_arrow_schema(_NORMALIZED)))
+    return write_out(sources.mapInArrow(rewrite, from_arrow_schema(_NORMALIZED)))
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:
