@@ -75,9 +75,8 @@ class JaccardJoin:
         pairs = self._meet(postings, postings).where(F.col("one.set_id") < F.col("other.set_id"))
         names = self.sets.join(self._representatives(), SET_KEY).select("set_id", "class_id")
         linked = self._verify(pairs).join(names.toDF("one", "a"), "one")
-        return linked.join(names.toDF("other", "b"), "other").select(
-            F.least("a", "b").alias("class_id"), F.greatest("a", "b").alias("other_id"), "similarity"
-        )
+        ends = F.least("a", "b").alias("class_id"), F.greatest("a", "b").alias("other_id")
+        return linked.join(names.toDF("other", "b"), "other").select(*ends, "similarity")
 
     def components(self) -> DataFrame:
         """Each `doc_id`, its `n_shingles`, and `component_id`: the smallest id that links reach."""
@@ -106,8 +105,8 @@ class JaccardJoin:
         postings = self._postings(known)
         links = self._verify(self._meet(postings, _outside_largest_group(postings)))
         groups = known.select("set_id", "group")
-        bridges = links.join(groups.toDF("one", "a"), "one").join(groups.toDF("other", "b"), "other")
-        merged = _connect(bridges.select("a", "b")).toDF("group", "merged")
+        links = links.join(groups.toDF("one", "a"), "one").join(groups.toDF("other", "b"), "other")
+        merged = _connect(links.select("a", "b")).toDF("group", "merged")
         final = lookup(groups, merged, ["group"], "left", spread_by=["set_id"])
         return final.select("set_id", F.coalesce("merged", "group").alias("group"))
 

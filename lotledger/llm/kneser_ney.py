@@ -216,7 +216,8 @@ def _sorted_shards(entries: DataFrame, n_shards: int) -> DataFrame:
 
 
 def _packed(hashes: np.ndarray, values: np.ndarray, chosen: np.ndarray) -> dict:
-    return {"hashes": [hashes[chosen].tobytes()], "values": [values[chosen].astype("<f4").tobytes()]}
+    hashes, values = hashes[chosen], values[chosen].astype("<f4")
+    return {"hashes": [hashes.tobytes()], "values": [values.tobytes()]}
 
 
 def _merged(parts: pa.Table) -> tuple[np.ndarray, np.ndarray]:

@@ -70,8 +70,7 @@ def source_weights(sized: DataFrame, mix: Mix = Mix()) -> DataFrame:
     sizes, counts = np.array(histogram, float).reshape(-1, 2).T
     exponent = solve_exponent(sizes, counts, budget, mix) if histogram else 1.0
     weight = F.pow("tokens", exponent) / float(sizes**exponent @ counts)
-    spent = F.round(weight * budget).cast("long")
-    allowed = F.least(spent, F.try_multiply("tokens", F.lit(float(mix.max_epochs))).try_cast("long"))
+    allowed = F.least(F.round(weight * budget), F.col("tokens") * mix.max_epochs).cast("long")
     return totals.withColumns({"exponent": F.lit(exponent), "weight": weight, "budget": allowed})
 
 

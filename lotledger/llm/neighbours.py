@@ -75,13 +75,14 @@ class LearnedIndex:
         return cls(write_out(_routed(usable, router, 1)), router, probes)
 
     def search(self, queries: DataFrame, count: int, probes: int | None = None) -> DataFrame:
-        """For each `vec_id` and `embedding`: `query_id`, `rank`, and the `vec_id` and `score` found.
+        """The nearest to each `vec_id` and `embedding`: `query_id`, `rank`, `vec_id`, `score`.
 
         A query never finds its own id, and ties go to the smaller id. One whose parts hold fewer
         than `count` others visits all parts. Other columns are ignored; no rows give no rows.
         """
         queries = write_out(_usable(queries).where(F.size("embedding") == self.router.width))
-        found = write_out(self._visit(queries, count, min(probes or self.probes, self.router.parts)))
+        probes = min(probes or self.probes, self.router.parts)
+        found = write_out(self._visit(queries, count, probes))
         served = found.where(F.col("rank") == count).select("query_id")
         short = write_out(queries.join(served.toDF("vec_id"), "vec_id", "anti"))
         if short.isEmpty():

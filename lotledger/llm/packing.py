@@ -48,7 +48,9 @@ def cut_into_pieces(
     return docs.select("doc_id", "text").mapInArrow(cut, schema_with(docs, ["doc_id"], added))
 
 
-def pack(pieces: DataFrame, capacity: int, groups: int = 512, small_share: float = 0.25) -> DataFrame:
+def pack(
+    pieces: DataFrame, capacity: int, groups: int = 512, small_share: float = 0.25
+) -> DataFrame:
     """Give each piece a `sequence_id` and its `offset` there, gapless from 0.
 
     Pieces longer than `small_share` of the capacity are rounded in `groups` groups. The plan is

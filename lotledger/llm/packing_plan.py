@@ -47,7 +47,7 @@ def plan_packing(
     """Place all pieces, given how many there are of each length from 1 to `capacity`."""
     sequences, rest = _Sequences(capacity), Counter(histogram)
     # A piece that fills a sequence needs no plan, and would only use up groups.
-    large = {size: count for size, count in rest.items() if small_share * capacity < size < capacity}
+    large = {size: n for size, n in rest.items() if small_share * capacity < size < capacity}
     rest -= Counter(large)
     classes = linear_groups(large, groups)
     queues = list(classes.values())
@@ -148,7 +148,7 @@ class _Sequences:
                 insort(self._gaps, run)
 
     def substitute(self, run: _Run, queue: deque[list[int]]) -> Iterator[_Run]:
-        """Give each sequence the next real piece of a group. The run splits where lengths change."""
+        """Give each sequence the next real piece of a group. A new length splits the run."""
         while run.count:
             length, count = queue[0]
             filled, run = self._fill(run, min(count, run.count), length, 1)

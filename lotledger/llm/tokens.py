@@ -46,7 +46,7 @@ _WORD_NORMALIZERS = (
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
-    """The path of a vocabulary file, which every executor must have, by default in TOKENIZER_DIR."""
+    """The path of a vocabulary file on the executors, by default in TOKENIZER_DIR."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
@@ -149,8 +149,9 @@ def _splits_into_words(setup: dict) -> bool:
     def steps(name: str, plural: str) -> list[dict]:
         return setup[name].get(plural, [setup[name]]) if setup[name] else []
 
-    normalizers, splits = steps("normalizer", "normalizers"), steps("pre_tokenizer", "pretokenizers")
-    if setup["model"].get("dropout") or not all(added["special"] for added in setup["added_tokens"]):
+    normalizers = steps("normalizer", "normalizers")
+    splits = steps("pre_tokenizer", "pretokenizers")
+    if setup["model"].get("dropout") or not all(each["special"] for each in setup["added_tokens"]):
         return False
     if not splits or splits[-1]["type"] != "ByteLevel" or splits[-1]["add_prefix_space"]:
         return False

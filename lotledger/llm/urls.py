@@ -103,7 +103,8 @@ class UrlModel:
         label = F.col("blocked").cast("boolean").cast("double").alias("label")
         labelled = labelled.select("url", label).where(F.isnotnull("label"))
         by_suffix = labelled.groupBy(_suffix(F.col("url")).alias("suffix"))
-        counts = write_out(by_suffix.agg(F.count("*").alias("urls"), F.sum("label").alias("blocked")))
+        sums = F.count("*").alias("urls"), F.sum("label").alias("blocked")
+        counts = write_out(by_suffix.agg(*sums))
         total, blocked = (n or 0 for n in counts.agg(F.sum("urls"), F.sum("blocked")).first())
         rate = (blocked + 1) / (total + 2)
         smoothed = (F.col("blocked") + _PRIOR_URLS * rate) / (F.col("urls") + _PRIOR_URLS)

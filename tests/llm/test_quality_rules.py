@@ -23,7 +23,7 @@ def plain_counts(text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = list(zip(words, words[1:], words[2:]))
     times = Counter(windows)
-    repeated = {at + step for at, seen in enumerate(windows) if times[seen] > 1 for step in range(3)}
+    repeated = {at + n for at, seen in enumerate(windows) if times[seen] > 1 for n in range(3)}
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
@@ -131,7 +131,8 @@ def test_each_language_rejects_on_both_sides_of_its_own_band(spark):
     verdicts = dicts(quality_rules.judge(docs).sort("doc_id"))
     assert not any(row["base_failed"] for row in verdicts)
     assert [row["doc_id"] for row in verdicts if not row["kept"]] == [0, 1, 2]
-    assert verdicts[1]["bits_per_word"] < verdicts[3]["bits_per_word"] < verdicts[0]["bits_per_word"]
+    bits = [row["bits_per_word"] for row in verdicts]
+    assert bits[1] < bits[3] < bits[0]
 
 
 def test_the_base_rules_on_their_boundaries_and_on_odd_rows(spark):
