@@ -1,10 +1,13 @@
 """Strict reading and plain writing of JSON payloads."""
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END = "_end_of_payload"
+# A sender who knew this marker could make damaged text look whole.
+_END = f"_end_{secrets.token_hex(8)}"
 
 
 def with_body(messages: DataFrame, fields: str = "") -> DataFrame:

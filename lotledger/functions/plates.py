@@ -34,3 +34,20 @@ def masks(plate: Column, width: int = 1) -> Column:
         return F.xxhash64(hole, F.left(plate, hole), F.substr(plate, hole + (width + 1)))
 
     return F.when(last_hole >= 0, F.transform(F.sequence(F.lit(0), last_hole), around))
+
+
+def substitution_masks(plate: Column) -> Column:
+    """One hash for each code point of a plate, shared by the plates that differ only there.
+
+    Each character is hashed with its place, and a mask takes one of those out of the XOR of all.
+    So the work is linear in the plate's length.
+    """
+
+    def without_each(parts: Column) -> Column:
+        def masked(whole: Column) -> Column:
+            return F.transform(parts, lambda part, hole: F.xxhash64(hole, whole.bitwiseXOR(part)))
+
+        return F.aggregate(parts, F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b), masked)
+
+    parts = F.transform(F.split(plate, ""), lambda character, at: F.xxhash64(at, character))
+    return F.flatten(F.transform(F.array(parts), without_each))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.domain import EVENT_ORDER, PLATE, Status
+from lotledger.functions.clock import period_start
 from lotledger.functions.pricing import parking_cost
 from lotledger.operators.ledger import Ledger
 from lotledger.operators.timeline import Nearest, Timeline
@@ -22,7 +23,7 @@ def forced_exits(events: DataFrame, balances: DataFrame, limit: int, before: int
     A vehicle inside expires `limit` seconds after its last accepted event. Whether an entry or a
     move is accepted depends in turn on earlier expiries, but only back to the last PARKED or
     EXITING, which fix the state whatever it was. So each run between two such events is settled
-    on its own, from at most two marks for each second that it lasts.
+    on its own, from marks for its entries and moves. These are first thinned period by period.
     """
     status, unix = F.col("status_code"), F.col("event_unix")
     columns = (*PLATE, *EVENT_ORDER, "status_code")
@@ -36,7 +37,6 @@ def forced_exits(events: DataFrame, balances: DataFrame, limit: int, before: int
     end = F.least("run_end.event_unix", F.lit(before))
     may_open = status.isin(Status.ENTERING, Status.PARKED) & (unix + limit < end)
     may_renew = status == Status.MOVING
-    marks = F.sort_array(F.collect_set(F.struct(unix.alias("at"), may_renew.alias("renews"))))
 
     def advance(deadlines: Column, mark: Column) -> Column:
         is_inside = F.coalesce(F.try_element_at(deadlines, F.lit(-1)) >= mark["at"], F.lit(False))
@@ -47,8 +47,14 @@ def forced_exits(events: DataFrame, balances: DataFrame, limit: int, before: int
     deadlines = F.aggregate("marks", F.array().cast("array<long>"), advance)
     return (
         runs.rows.where(may_open | may_renew)
+        .groupBy(*PLATE, "run_end", period_start(unix, limit))
+        .agg(
+            F.collect_set(F.when(may_open, unix)).alias("entries"),
+            F.min(F.when(may_renew, unix)).alias("first_move"),
+            F.max(F.when(may_renew, unix)).alias("last_move"),
+        )
         .groupBy(*PLATE, "run_end")
-        .agg(marks.alias("marks"))
+        .agg(F.sort_array(F.flatten(F.collect_list(_deciding_marks()))).alias("marks"))
         .withColumn("event_unix", F.explode(deadlines))
         .where(unix < end)
         .select(*PLATE, unix)
@@ -68,3 +74,21 @@ def write_offs(ledger: Ledger) -> DataFrame:
         parking_cost(F.col("last.parked_blocks"), ledger.tariff).alias("total_cost"),
         F.col("event_unix").alias("expired_unix"),
     )
+
+
+def _deciding_marks() -> Column:
+    """The entries and moves of a period that can change an expiry.
+
+    A period is no longer than the limit, so what is accepted in it lasts to its end. Moves between
+    its first and last thus change nothing, and of the entries up to the last move one will do.
+    """
+    last_move = F.col("last_move")
+    carried = F.array_max(F.filter("entries", lambda at: at <= last_move))
+    entries = F.filter("entries", lambda at: at > F.zeroifnull(last_move))
+
+    def marks(times: Column, renews: bool) -> Column:
+        flag = F.lit(renews).alias("renews")
+        return F.transform(F.array_compact(times), lambda at: F.struct(at.alias("at"), flag))
+
+    moves = F.array("first_move", last_move)
+    return F.concat(marks(F.array_append(entries, carried), False), marks(moves, True))

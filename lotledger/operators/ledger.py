@@ -16,7 +16,7 @@ some kind, so two scans of a `Timeline` take the place of a row-by-row state mac
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +36,7 @@ from lotledger.operators.events import EVENT_COLUMNS, EVENT_SCHEMA
 from lotledger.operators.relational import expand_range
 from lotledger.operators.results import CHANGELOG_COLUMNS
 from lotledger.operators.timeline import Nearest, Timeline
+from lotledger.sources.scratch import materialize
 
 # A spell is a stretch of standing parked, named after the event that started the clock.
 _SPELL = "struct<spell_seq long, site_id long, location string, start_unix long>"
@@ -71,17 +72,27 @@ class Ledger:
         tariff: Tariff = STANDARD_TARIFF,
         order: Sequence[str] = EVENT_ORDER,
         balances: DataFrame | None = None,
+        like: Ledger | None = None,
     ) -> Ledger:
-        """Apply valid events in the given order, continuing from the `balances` of a past run."""
+        """Apply valid events in the given order, continuing from the `balances` of a past run.
+
+        A ledger of most of the same events, and of no others, can lend its slices as `like`.
+        """
         no_state = {name: F.lit(None).cast(kind) for name, kind in _STATE.items()}
         rows = events.withColumns({"is_new": F.lit(True), **no_state})
         if balances is not None:
             opening = balances.withColumn("is_new", F.lit(False))
             rows, order = rows.unionByName(opening, allowMissingColumns=True), ["is_new", *order]
         is_balance = ~F.col("is_new")
-        accepted = _with_actions(rows, order, is_balance).where(F.isnotnull("action") | is_balance)
+        history = _by_plate(rows, order) if like is None else like.entries.for_rows(rows)
+        accepted = _with_actions(history, is_balance).where(F.isnotnull("action") | is_balance)
         return cls(_with_state(accepted, tariff), tariff)
 
+    def computed(self) -> Ledger:
+        """The same ledger, worked out now, so that its changelog, ticks and balances are scans."""
+        entries = self._with_next()
+        return Ledger(replace(entries, rows=materialize(entries.rows)), self.tariff)
+
     def changelog(self, *event_columns: str) -> DataFrame:
         """One result for each accepted event, with any further columns of that event."""
         result = {
@@ -92,24 +103,26 @@ class Ledger:
         events = self.entries.rows.where("is_new")
         return events.withColumns(result).select(*CHANGELOG_COLUMNS, *event_columns)
 
-    def ticks(self, as_of: Column | int, since: int = 0) -> DataFrame:
+    def ticks(
+        self, as_of: Column | int, since: int = 0, resting: DataFrame | None = None
+    ) -> DataFrame:
         """One result for each tick of a parked vehicle from `since` to `as_of`, both included.
 
         Ticks fall at whole periods after the start of a spell, strictly before its end. Each
-        PARKED entry lends its slot to the ticks from its own time up to the next entry.
+        PARKED entry lends its slot to the ticks from its own time up to the next entry. Balances
+        that no event touched can be given as `resting`, and tick without being sorted.
         """
         period, start = self.tariff.tick_seconds, F.col("start_unix")
-        stretches = (
-            self.entries.ahead(next_unix=F.col("event_unix"))
-            .rows.where(F.col("status_code") == Status.PARKED)
-            .select(
-                *PLATE,
-                *SLOT,
-                "spell.spell_seq",
-                "spell.start_unix",
-                F.greatest("event_unix", F.lit(since)).alias("from_unix"),
-                F.least(F.col("next_unix") - 1, F.lit(as_of)).alias("to_unix"),
-            )
+        entries = self._with_next().rows
+        if resting is not None:
+            entries = entries.unionByName(resting, allowMissingColumns=True)
+        stretches = entries.where(F.col("status_code") == Status.PARKED).select(
+            *PLATE,
+            *SLOT,
+            "spell.spell_seq",
+            "spell.start_unix",
+            F.greatest("event_unix", F.lit(since)).alias("from_unix"),
+            F.least(F.col("next_unix") - 1, F.lit(as_of)).alias("to_unix"),
         )
         first = F.greatest(F.ceil((F.col("from_unix") - start) / period), F.lit(1))
         last = F.floor((F.col("to_unix") - start) / period)
@@ -131,9 +144,12 @@ class Ledger:
         charged = blocks.otherwise(F.col("parked_blocks"))
         return Ledger(self.entries.with_columns(parked_blocks=charged), self.tariff)
 
-    def full_changelog(self, as_of: Column | int, since: int = 0) -> DataFrame:
+    def full_changelog(
+        self, as_of: Column | int, since: int = 0, resting: DataFrame | None = None
+    ) -> DataFrame:
         """Event results and ticks together."""
-        return self.with_tick_prices(as_of).changelog().unionByName(self.ticks(as_of, since))
+        ticks = self.ticks(as_of, since, resting)
+        return self.with_tick_prices(as_of).changelog().unionByName(ticks)
 
     def exit_bills(self, *event_columns: str) -> DataFrame:
         """What each departing vehicle paid, with any further columns of its exit event."""
@@ -204,13 +220,24 @@ class Ledger:
 
     def balances(self) -> DataFrame:
         """What a later ledger needs to continue this one: a row for each vehicle inside."""
-        last = self.entries.last_rows(*EVENT_COLUMNS, *_STATE)
+        if self._is_computed():
+            last = self.entries.rows.where(F.isnull("next_unix")).select(*EVENT_COLUMNS, *_STATE)
+        else:
+            last = self.entries.last_rows(*EVENT_COLUMNS, *_STATE)
         return last.where(F.col("status_code") != Status.EXITING)
 
     def vehicle_state(self) -> DataFrame:
         """The vehicles still inside, in the shape of the saved states table."""
         return saved_states_from_balances(self.balances(), self.tariff)
 
+    def _is_computed(self) -> bool:
+        return "next_unix" in self.entries.rows.columns
+
+    def _with_next(self) -> Timeline:
+        if self._is_computed():
+            return self.entries
+        return self.entries.ahead(next_unix=F.col("event_unix"))
+
 
 def tick_results(parked: DataFrame, elapsed: Column, tariff: Tariff) -> DataFrame:
     """The results that re-price parked vehicles `elapsed` seconds after their `start_unix`."""
@@ -234,7 +261,8 @@ def ignored_events(events: DataFrame) -> DataFrame:
         .when(status == Status.EXITING, "orphan_exit")
         .otherwise("unknown_status")
     )
-    ignored = _with_actions(events, EVENT_ORDER, F.lit(False)).rows.where(F.isnull("action"))
+    history = _by_plate(events, EVENT_ORDER)
+    ignored = _with_actions(history, F.lit(False)).rows.where(F.isnull("action"))
     return ignored.select(*EVENT_COLUMNS, reason.alias("reason"))
 
 
@@ -270,7 +298,11 @@ def balances_from_saved_states(saved: DataFrame) -> DataFrame:
     )
 
 
-def _with_actions(events: DataFrame, order: Sequence[str], is_balance: Column) -> Timeline:
+def _by_plate(events: DataFrame, order: Sequence[str]) -> Timeline:
+    return Timeline.of(events, PLATE, order, resets=F.col("status_code") == Status.EXITING)
+
+
+def _with_actions(history: Timeline, is_balance: Column) -> Timeline:
     """Add each event's `action`, null if it is ignored.
 
     Whether or not they were accepted, ENTERING and PARKED leave a vehicle inside, EXITING leaves
@@ -286,14 +318,10 @@ def _with_actions(events: DataFrame, order: Sequence[str], is_balance: Column) -
         .when(moves & was_inside, Action.MOVING)
         .when(exits & was_inside, Action.EXITING)
     )
-    return (
-        Timeline.of(events, PLATE, order, resets=exits)
-        .before(
-            was_inside=Nearest(F.when(enters | parks | is_balance, True).when(exits, False)),
-            was_parked=Nearest(F.when(parks, True).when(moves | exits, False)),
-        )
-        .with_columns(action=action)
-    )
+    return history.before(
+        was_inside=Nearest(F.when(enters | parks | is_balance, True).when(exits, False)),
+        was_parked=Nearest(F.when(parks, True).when(moves | exits, False)),
+    ).with_columns(action=action)
 
 
 def _with_state(entries: Timeline, tariff: Tariff) -> Timeline:

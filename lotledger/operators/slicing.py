@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,37 +24,55 @@ _SAMPLES_PER_BUSY_KEY = 32
 _SAMPLES_PER_SLICE = 4
 _MAX_SAMPLING_TASKS = 32
 _MAX_MERGED_SLICES = 2
-_STORED_BYTES_PER_ROW = 16
+# Resets are drawn this much more often than other rows, so that nearly every slice shows one.
+_RESET_BOOST = 8
 
 
 @dataclass(frozen=True)
 class Cuts:
-    """For each busy key, the sorted positions at which a slice ends, in the column `_cuts`."""
+    """For each busy key, the sorted positions at which a slice ends, in the column `_cuts`.
+
+    `reset_table` has the same form, with positions of resets only, if the sample showed enough.
+    """
 
     table: pa.Table
     keys: Sequence[str]
     order: Sequence[str]
+    reset_table: pa.Table | None = None
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:
+    def find(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        resets: Column | None = None,
+    ) -> Cuts | None:
         """Sample the rows. Returns None if no key is busy."""
         setting = rows.sparkSession.conf.get(BUSY_KEY_ROWS_SETTING, str(DEFAULT_BUSY_KEY_ROWS))
         busy_rows, partitions = int(setting), shuffle_partitions(rows)
-        if _estimated_bytes(rows) < busy_rows * _STORED_BYTES_PER_ROW:
-            return None
-        sample = (
-            rows.select(*keys, F.struct(*order).alias("_position"), F.rand(seed=1).alias("_draw"))
+        size = partitions * _SAMPLES_PER_BUSY_KEY * (1 if resets is None else 2)
+        weight = F.lit(1.0) if resets is None else F.when(resets, 1 / _RESET_BOOST).otherwise(1.0)
+        mark = F.struct(F.struct(*order).alias("position"), weight.alias("weight"))
+        busy = (
+            rows.select(*keys, mark.alias("_mark"), (F.rand(seed=1) * weight).alias("_draw"))
             .where(F.col("_draw") < _SAMPLES_PER_BUSY_KEY / busy_rows)
             .repartition(min(partitions, _MAX_SAMPLING_TASKS), "_draw")
             .orderBy("_draw")
-            .limit(min(partitions * _SAMPLES_PER_BUSY_KEY, MAX_SAMPLES))
+            .limit(min(size, MAX_SAMPLES))
+            .groupBy(*keys)
+            .agg(F.collect_list("_mark").alias("_marks"), F.sum("_mark.weight").alias("_weight"))
+            .where(F.col("_weight") >= _SAMPLES_PER_BUSY_KEY)
+            .select(*keys, F.sort_array("_marks").alias("_marks"))
+            .toArrow()
         )
-        step = F.lit(_SAMPLES_PER_SLICE)
-        numbers = F.sequence(step, F.size("_cuts") - step, step)
-        spaced = F.transform(numbers, lambda number: F.element_at("_cuts", number))
-        busy = _sorted_positions(sample, keys).where(F.size("_cuts") >= _SAMPLES_PER_BUSY_KEY)
-        table = busy.withColumn("_cuts", spaced).toArrow()
-        return cls(table, keys, order) if table.num_rows else None
+        if not busy.num_rows:
+            return None
+        return cls(_cut(busy, at_resets=False), keys, order, _cut(busy, at_resets=True))
+
+    def at_resets(self) -> Cuts | None:
+        """Cuts just after resets that the sample has shown, which costs no further scan."""
+        return None if self.reset_table is None else replace(self, table=self.reset_table)
 
     def repeat_a_position(self) -> bool:
         """Whether so many rows share one position that they fill a slice. No cut can part those."""
@@ -113,9 +132,23 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The size that Spark assumes when it chooses a join, which saves sampling a tiny input."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def _cut(busy: pa.Table, at_resets: bool) -> pa.Table | None:
+    """End a slice wherever enough of the sample has passed. None if a slice would still be busy."""
+    cuts = []
+    for marks in busy["_marks"]:
+        positions, weights = marks.values.flatten()
+        chosen, passed = [], 0.0
+        for index, weight in enumerate(weights.to_pylist()):
+            passed += weight
+            if passed >= _SAMPLES_PER_BUSY_KEY:
+                return None
+            if passed >= _SAMPLES_PER_SLICE and (weight < 1 or not at_resets):
+                chosen.append(index)
+                passed = 0.0
+        cuts.append(positions.take(chosen))
+    bounds = [0, *accumulate(map(len, cuts))]
+    lists = pa.ListArray.from_arrays(bounds, pa.concat_arrays(cuts))
+    return busy.drop_columns("_marks").append_column("_cuts", lists)
 
 
 def _sorted_positions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

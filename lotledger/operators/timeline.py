@@ -87,7 +87,7 @@ class Timeline:
     rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    is_sliced: bool = False
+    cuts: Cuts | None = None
     needs_summaries: bool = False
 
     @classmethod
@@ -107,14 +107,22 @@ class Timeline:
         `has_copies` says that rows equal in key and order are copies, of which the caller needs
         just one. A flood of them is then collapsed before the shuffle; a few are left in.
         """
-        cuts = Cuts.find(rows, keys, order)
+        cuts = Cuts.find(rows, keys, order, resets)
         if cuts is None:
             return cls(rows, keys, order)
         if has_copies and cuts.repeat_a_position():
             return cls.of(materialize(rows.dropDuplicates([*keys, *order])), keys, order, resets)
-        clean_cuts = None if resets is None else cuts.moved_to(rows.where(resets))
-        sliced = (clean_cuts or cuts).number_slices(rows)
-        return cls(sliced, keys, order, is_sliced=True, needs_summaries=clean_cuts is None)
+        if resets is not None and (clean := cuts.at_resets() or cuts.moved_to(rows.where(resets))):
+            return cls(clean.number_slices(rows), keys, order, clean)
+        return cls(cuts.number_slices(rows), keys, order, cuts, needs_summaries=True)
+
+    @property
+    def is_sliced(self) -> bool:
+        return self.cuts is not None
+
+    def for_rows(self, rows: DataFrame) -> Timeline:
+        """Lay out further rows in the same slices. They must include these rows' resets."""
+        return replace(self, rows=self.cuts.number_slices(rows) if self.cuts else rows)
 
     def before(self, **folds: Fold) -> Timeline:
         """Add a column for each fold, over the key's earlier rows."""

@@ -43,7 +43,8 @@ def unbilled_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_event_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refunds and extra charges due once the events that came too late are counted."""
     events = inputs.events(spark, data_dir)
-    live, final = ledger.Ledger.of(on_time(events)), ledger.Ledger.of(events)
+    live = ledger.Ledger.of(on_time(events))
+    final = ledger.Ledger.of(events, like=live)
     return revenue.bill_corrections(live.exit_bills(), final.exit_bills())
 
 

@@ -12,6 +12,9 @@ def spark():
     session = build_session(
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
+            # Thousands of tiny plans never repay the optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             # No result may depend on the session's zone, so use one that is far off and shifts.
             "spark.sql.session.timeZone": "America/Los_Angeles",

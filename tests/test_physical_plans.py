@@ -3,10 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from lotledger import read_table
 from lotledger.operators.events import usable_events
-from lotledger.plans import billing, boards, feeds, reports
+from lotledger.plans import audits, billing, boards, feeds, inputs, reports
 from lotledger.session import temporary_settings
 
 # The JVM does not compile a longer method to machine code.
@@ -38,6 +39,27 @@ def test_the_rules_take_one_shuffle_and_one_sort(spark, small_dir, explain, quer
     assert (plan.count("Exchange "), plan.count("- Sort "), plan.count("FileScan")) == (1, 1, 1)
 
 
+@pytest.mark.parametrize(
+    ("query", "scans"), [(billing.exit_bills, 2), (audits.late_event_corrections, 3)]
+)
+def test_slicing_costs_one_more_scan(spark, medium_dir, sliced, explain, monkeypatch, query, scans):
+    table = read_table(spark, medium_dir, "camera_events")
+    passed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            passed.add(len(batch))
+            yield batch
+
+    plate = F.when(F.col("seq") % 3 == 0, "NOREAD").otherwise(F.col("license_plate"))
+    counted = table.withColumn("license_plate", plate).mapInArrow(count, table.schema)
+    monkeypatch.setattr(inputs, "read_table", lambda *_: counted)
+    rows = query(spark, medium_dir)
+    rows.write.format("noop").mode("overwrite").save()
+    assert "_slice" in explain(rows)
+    assert passed.value == scans * table.count()
+
+
 def test_filters_and_columns_reach_the_scan(spark, small_dir, explain):
     plan = explain(billing.exit_bills(spark, small_dir), "formatted")
     assert "IsNotNull(license_plate)" in re.search(r"PushedFilters: .*", plan)[0]

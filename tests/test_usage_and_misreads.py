@@ -60,3 +60,9 @@ def test_a_long_plate_is_compared_to_its_last_character(spark):
     matches = misreads.unknown_plate_matches(events(spark, f"P@0:{stem}b"), known)
     endings = [(plate[2000:], n) for plate, n in tuples(matches, "known_plate", "candidates")]
     assert endings == [("", 3), ("a", 3), ("bc", 3)]
+
+
+def test_long_plates_are_grouped_by_one_differing_character(spark):
+    plates = [f"{'x' * 5000}{middle}{'😀' * 5000}" for middle in ("ab", "ac", "ba")]
+    groups = misreads.misread_groups(events(spark, " ".join(f"P@0:{plate}" for plate in plates)))
+    assert tuples(groups, "license_plate", "group_plate") == [(p, plates[0]) for p in plates[:2]]
