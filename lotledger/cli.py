@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.domain import LATENESS, STANDARD_TARIFF, Tariff
+from lotledger.domain import EVENT_TOPIC, LATENESS, STANDARD_TARIFF, Tariff
 from lotledger.jobs import topics as topic_jobs
 from lotledger.jobs.event_archive import EventArchive
 from lotledger.jobs.slot_map import StoredSlotMap
@@ -20,10 +20,13 @@ from lotledger.plans.catalog import named_queries
 from lotledger.session import build_session
 from lotledger.sources import jsonl
 from lotledger.sources.feeds import open_feed
+from lotledger.sources.stored import StoredTable
 from lotledger.sources.tables import read_table
 from lotledger.streaming import accounts, billing, boards, traffic
 from lotledger.streaming.ingest import JsonlIngestStream
-from lotledger.streaming.job import StreamingJob, arrival_position, await_all
+from lotledger.streaming.job import StreamingJob, await_all
+from lotledger.streaming.partitions import AccountedBillingStream
+from lotledger.streaming.progress import Pace
 from lotledger.streaming.system import EventsToBoard
 
 Command = Callable[[SparkSession, Namespace], None]
@@ -37,9 +40,12 @@ _OPTIONS = {
     "--save": {"help": "write the result to this new Parquet folder instead of showing it"},
     "--lines": {"required": True, "help": "the folder of JSON-lines files"},
     "--checkpoint": {"required": True, "help": "the folder for the job's position and state"},
-    "--interval": {"type": float, "help": "seconds between batches; default: catch up, then stop"},
+    "--interval": {"type": float, "help": "seconds between live batches; default: catch up, stop"},
     "--max-per-trigger": {"type": int, "help": "most files or Kafka offsets in one batch"},
     "--feed-has-ended": {"action": "store_true", "help": "wait for nothing after the last message"},
+    "--partitions": {"type": int, "default": Pace.partitions, "help": "how many the topic has"},
+    "--topic": {"default": EVENT_TOPIC, "help": "the topic's name in a folder of messages"},
+    "--max-lag": {"type": int, "default": Pace.max_lag, "help": "seconds until a feed is idle"},
     "--lateness": {"type": int, "default": LATENESS, "help": "seconds to wait for a result"},
     "--wall-clock": {"action": "store_true", "help": "apply on arrival and tick in real time"},
     "--messages": {"type": int, "default": 10, "help": "how many messages to show for each site"},
@@ -56,6 +62,8 @@ _STREAM = (
     "--interval",
     "--max-per-trigger",
     "--feed-has-ended",
+    "--partitions",
+    "--max-lag",
 )
 _TARIFF = ("--block-seconds", "--block-price", "--tick-seconds")
 
@@ -89,6 +97,14 @@ def run_billing(spark: SparkSession, args: Namespace) -> None:
     _stream(job(spark, args.output, args.checkpoint, _tariff(args)), spark, args)
 
 
+@command("billing-by-partition", *_STREAM, *_TARIFF, "--save")
+def run_billing_by_partition(spark: SparkSession, args: Namespace) -> None:
+    """Bill as `billing` does, and account for every message of each partition."""
+    job = AccountedBillingStream(spark, args.output, args.checkpoint, _tariff(args))
+    _stream(job, spark, args)
+    _report(job.accounts.read(), topics.PARTITION, args.save)
+
+
 @command("billing-on-arrival", *_STREAM, *_TARIFF)
 def run_billing_on_arrival(spark: SparkSession, args: Namespace) -> None:
     """Bill the raw event feed into a table, without waiting for late events."""
@@ -111,11 +127,14 @@ def run_live_board(spark: SparkSession, args: Namespace) -> None:
     board = boards.LiveBoardStream(
         spark, args.output, args.checkpoint, sites, _tariff(args), args.lateness
     )
-    starters = [lambda: board.start(*_source(spark, args))]
-    if args.interval is not None:
-        documents, checkpoint = f"{args.output}/documents", f"{args.checkpoint}/refresh"
-        starters.append(boards.BoardRefresher(board, documents, checkpoint).start_refreshing)
-    await_all(*starters)
+    if args.interval is None or args.feed_has_ended:
+        _stream(board, spark, args)
+        return
+    documents, checkpoint = f"{args.output}/documents", f"{args.checkpoint}/refresh"
+    await_all(
+        lambda: board.start(_source(spark, args), args.interval, _pace(args)),
+        boards.BoardRefresher(board, documents, checkpoint).start_refreshing,
+    )
 
 
 @command("reported-board", *_STREAM, "--data")
@@ -183,26 +202,29 @@ def run_silences(spark: SparkSession, args: Namespace) -> None:
     _stream(traffic.FeedSilenceStream(spark, args.output, args.checkpoint), spark, args)
 
 
-@command("publish", "--data", "--output")
+@command("publish", "--data", "--output", "--topic", "--partitions")
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Publish the camera archive as JSON messages keyed by plate."""
-    topic_jobs.publish_events(read_table(spark, args.data, "camera_events"), open_feed(args.output))
+    feed = open_feed(args.output, topic=args.topic, partitions=args.partitions)
+    topic_jobs.publish_events(read_table(spark, args.data, "camera_events"), feed)
 
 
-@command("inspect", "--input", "--messages")
+@command("inspect", "--input", "--messages", "--save")
 def inspect_feed(spark: SparkSession, args: Namespace) -> None:
     """Show a feed's partitions and the first messages of each site."""
     messages = open_feed(args.input).read(spark)
-    _print_rows(topics.offsets_report(messages), topics.PARTITION)
-    _print_rows(topics.first_messages(messages, args.messages), ["site_id", "message_rank"])
+    first = topics.first_messages(messages, args.messages)
+    _report(topics.offsets_report(messages), topics.PARTITION, args.save and f"{args.save}/offsets")
+    _report(first, ["site_id", "message_rank"], args.save and f"{args.save}/messages")
 
 
-@command("quarantine", "--input", "--output")
+@command("quarantine", "--input", "--output", "--save")
 def quarantine(spark: SparkSession, args: Namespace) -> None:
     """Set the unusable raw messages aside, and show each site's counts by verdict."""
     messages = open_feed(args.input).read(spark)
     set_aside = topic_jobs.quarantine_messages(messages, args.output)
-    _print_rows(topic_jobs.quality_report(messages, set_aside.read()), ["site_id", "verdict"])
+    counts = topic_jobs.quality_report(messages, set_aside.read())
+    _report(counts, ["site_id", "verdict"], args.save)
 
 
 @command("rebuild-results", "--input", "--output", *_TARIFF)
@@ -218,22 +240,33 @@ def merge_archive(spark: SparkSession, args: Namespace) -> None:
     if not archive.table.versions():
         archive.merge(inputs.events(spark, args.data), from_topic=False)
     archive.merge(usable_events(open_feed(args.input).read(spark)), from_topic=True)
+    archive.table.hide_superseded()
 
 
 @command("merge-slot-map", "--input", "--output", "--load-no")
 def merge_slot_map(spark: SparkSession, args: Namespace) -> None:
     """Merge a load of result messages into the stored slot map."""
     valid = results.valid_results(results.decode_results(open_feed(args.input).read(spark)))
-    report = StoredSlotMap(spark, args.output).merge(results.slot_changes(valid), args.load_no)
-    _print_rows(report.groupBy("change_kind").count(), ["change_kind"])
+    slot_map = StoredSlotMap(spark, args.output)
+    report = slot_map.merge(results.slot_changes(valid), args.load_no)
+    _report(report.groupBy("change_kind").count(), ["change_kind"])
+    slot_map.table.hide_superseded()
 
 
 @command("merge-visits", "--data", "--output", "--day", *_TARIFF)
 def merge_visits(spark: SparkSession, args: Namespace) -> None:
     """Merge the camera events that have arrived since a day began into the stored visit table."""
-    table = VisitTable(spark, args.output, _tariff(args))
-    report = table.load_day(inputs.events(spark, args.data), args.day)
-    _print_rows(report.groupBy("change_kind").count(), ["change_kind"])
+    visits = VisitTable(spark, args.output, _tariff(args))
+    report = visits.load_day(inputs.events(spark, args.data), args.day)
+    _report(report.groupBy("change_kind").count(), ["change_kind"])
+    visits.table.hide_superseded()
+
+
+@command("superseded", "--output")
+def list_superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the outdated folders that merges and rebuilds have set aside, for a retention rule."""
+    for path in StoredTable(spark, args.output, schema="").set_aside():
+        print(path)
 
 
 @command("export-jsonl", "--data", "--lines")
@@ -280,19 +313,24 @@ def _tariff(args: Namespace) -> Tariff:
     return Tariff(args.block_seconds, args.block_price, args.tick_seconds)
 
 
-def _source(spark: SparkSession, args: Namespace) -> tuple[DataFrame, float | None, tuple | None]:
-    """The input stream, the interval and the last message, as streaming jobs take them."""
-    feed, last = open_feed(args.input, args.max_per_trigger), None
-    if args.feed_has_ended:
-        (last,) = feed.read(spark).agg(F.max(arrival_position())).first()
-    return feed.read_stream(spark), args.interval, last
+def _source(spark: SparkSession, args: Namespace) -> DataFrame:
+    return open_feed(args.input, args.max_per_trigger).read_stream(spark)
+
+
+def _pace(args: Namespace) -> Pace:
+    return Pace(args.partitions, max_lag=args.max_lag)
 
 
 def _stream(job: StreamingJob | EventsToBoard, spark: SparkSession, args: Namespace) -> None:
-    job.run(*_source(spark, args))
+    job.run(_source(spark, args), None if args.feed_has_ended else args.interval, _pace(args))
+    if args.feed_has_ended:
+        job.finish(_source(spark, args), _pace(args))
 
 
-def _print_rows(report: DataFrame, order: Sequence[str]) -> None:
-    """Print a per-site report as JSON lines, a partition at a time."""
+def _report(report: DataFrame, order: Sequence[str], save: str | None = None) -> None:
+    """Write a report to a new Parquet folder, or print it as JSON lines, a partition at a time."""
+    if save:
+        report.write.parquet(save)
+        return
     for (line,) in report.orderBy(*order).select(F.to_json(F.struct("*"))).toLocalIterator():
         print(line)

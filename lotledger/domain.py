@@ -13,6 +13,9 @@ UTC_OFFSET = 7 * HOUR
 # Live jobs wait this long for a message before they give it up as late.
 LATENESS = 10 * MINUTE
 
+EVENT_TOPIC, RESULT_TOPIC = "raw-events", "processed-results"
+TOPIC_PARTITIONS = 3
+
 # Plate values that stand for many vehicles: unreadable and missing plates.
 SHARED_PLATES = ("NOREAD", "")
 UNREADABLE_PLATE = SHARED_PLATES[0]

@@ -9,7 +9,7 @@ _SCHEMA = "site_id long, document string, occupied_count long, total_revenue lon
 
 
 class DocumentStore:
-    """One document per site, sorted by site so that a fetch skips all other sites' data."""
+    """One document per site, in files sorted by site so that a fetch skips most of each."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = SnapshotTable(spark, path, _SCHEMA)
@@ -19,7 +19,7 @@ class DocumentStore:
     ) -> DataFrame:
         """Replace all documents at once, and return them as stored."""
         stamped = documents.withColumn("priced_unix", F.lit(priced_at).cast("long"))
-        return self.table.replace(stamped.orderBy("site_id"), version)
+        return self.table.replace(stamped.sortWithinPartitions("site_id"), version)
 
     def fetch(self, site_id: int) -> str | None:
         """A site's current document, if it has one."""

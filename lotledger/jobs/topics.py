@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotledger.domain import ARRIVAL_ORDER, STANDARD_TARIFF, Tariff
+from lotledger.domain import STANDARD_TARIFF, Tariff
 from lotledger.functions.clock import local_date
 from lotledger.operators.events import EVENT_COLUMNS, encode_events, usable_events, with_verdict
 from lotledger.operators.ledger import Ledger
@@ -15,14 +15,15 @@ from lotledger.sources.tables import MESSAGES
 
 
 def publish_events(raw_events: DataFrame, feed: Feed) -> None:
-    """Send every raw event as a JSON message keyed by its plate, in order of arrival."""
-    feed.write(encode_events(raw_events.orderBy(*ARRIVAL_ORDER)))
+    """Send every raw event as a JSON message keyed by its plate, each key's in arrival order."""
+    feed.write(encode_events(raw_events))
 
 
 def quarantine_messages(messages: DataFrame, output: str) -> SnapshotTable:
     """Store every message that live billing cannot use, untouched and with its verdict."""
     quarantine = SnapshotTable(messages.sparkSession, output, f"{MESSAGES}, verdict string")
     quarantine.replace(with_verdict(messages).where(F.col("verdict") != "ok"))
+    quarantine.hide_superseded()
     return quarantine
 
 
@@ -51,4 +52,5 @@ def rebuild_results(
     events = materialize(usable_events(messages).select(*EVENT_COLUMNS))
     changelog = Ledger.of(events, tariff).changelog()
     results.replace(changelog.withColumn("result_date", local_date(F.col("event_unix"))))
+    results.hide_superseded()
     return results

@@ -16,16 +16,18 @@ from lotledger.sources.stored import DailyTable
 _SCHEMA = """
     visit_seq long, license_plate string, site_id long, location string, start_unix long,
     spells long, parked_unix long, exit_unix long, parked_blocks int, total_cost long,
-    start_date date
+    exit_date date
 """
 _BEFORE_ALL_EVENTS = -(2**63)
+# Visits without an exit are kept apart, under this day.
+_STILL_OPEN = date.max
 
 
 class VisitTable:
-    """One row per visit, divided by the day on which it began."""
+    """One row per visit, divided by the day on which it ended."""
 
     def __init__(self, spark: SparkSession, path: str, tariff: Tariff = STANDARD_TARIFF) -> None:
-        self.table = DailyTable(spark, path, _SCHEMA, "start_date")
+        self.table = DailyTable(spark, path, _SCHEMA, "exit_date")
         self.tariff = tariff
 
     def build(self, events: DataFrame) -> None:
@@ -47,41 +49,48 @@ class VisitTable:
 
         `events` is the whole history, load included. A visit that ended before its vehicle's
         earliest event in the load cannot change, and after it the vehicle is outside. So billing
-        is replayed only from there, and only days with a changed visit are rewritten.
+        is replayed only from there. Days before the load's earliest event are read for the report
+        alone, and only days with a changed visit are rewritten.
         """
         stored = self.table.read()
         earliest = write_out(load.groupBy(*PLATE).agg(F.min("event_unix").alias("event_unix")))
         may_change = F.isnull("exit_unix") | (F.col("exit_unix") >= F.col("event_unix"))
-        affected = lookup(stored, earliest, PLATE, spread_by=["visit_seq"])
+        first_day = earliest.agg(local_date(F.min("event_unix"))).first()[0] or _STILL_OPEN
+        recent = self.table.read([day for day in self.table.days() if day >= first_day])
+        affected = lookup(recent, earliest, PLATE, spread_by=["visit_seq"])
         reopened = write_out(affected.where(may_change).select(*stored.columns))
 
-        replay_from = (
+        replay_from = write_out(
             earliest.withColumn("seq", F.lit(_BEFORE_ALL_EVENTS))
             .union(reopened.select(*PLATE, "start_unix", "visit_seq"))
             .groupBy(*PLATE)
             .agg(F.min(F.struct(*EVENT_ORDER)).alias("replay_from"))
         )
         is_replayed = F.struct(*EVENT_ORDER) >= F.col("replay_from")
+        (since,) = replay_from.agg(F.min("replay_from.event_unix")).first()
+        events = events.where(F.col("event_unix") >= F.lit(since))
         replayed = lookup(events, replay_from, PLATE).where(is_replayed)
         rebuilt = self._visits(write_out(replayed.select(*EVENT_COLUMNS)))
         changes = write_out(_differences(reopened, rebuilt))
 
-        days = self.table.days_of(changes)
+        left = reopened.join(changes, "visit_seq", "semi")
+        days = self.table.days_of(changes.drop("change_kind").unionByName(left))
         if days:
             kept = self.table.read(days).join(changes, "visit_seq", "left_anti")
             written = changes.where(F.col("change_kind") != "deleted").drop("change_kind")
             self.table.replace_days(kept.unionByName(written), days)
         unchanged = stored.join(changes, "visit_seq", "left_anti")
         report = changes.unionByName(unchanged.withColumn("change_kind", F.lit("unchanged")))
-        return report.drop("start_date")
+        return report.drop("exit_date")
 
     def read(self) -> DataFrame:
         """The stored visits."""
-        return self.table.read().drop("start_date")
+        return self.table.read().drop("exit_date")
 
     def _visits(self, events: DataFrame) -> DataFrame:
         visits = Ledger.of(events, self.tariff).visits()
-        return visits.withColumn("start_date", local_date(F.col("start_unix")))
+        day = F.coalesce(local_date(F.col("exit_unix")), F.lit(_STILL_OPEN))
+        return visits.withColumn("exit_date", day)
 
 
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Camera events: decoding, encoding, validation and thinning."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,8 +67,10 @@ def with_event_time(events: DataFrame, utc_offset: int = UTC_OFFSET) -> DataFram
     )
 
 
-def valid_events(events: DataFrame, utc_offset: int = UTC_OFFSET) -> DataFrame:
-    """The raw events that have a plate, a location, a status and a time.
+def valid_events(
+    events: DataFrame, utc_offset: int = UTC_OFFSET, kept: Sequence[str] = ()
+) -> DataFrame:
+    """The raw events that have a plate, a location, a status and a time, with any `kept` columns.
 
     Empty text, unknown statuses, late and re-sent events all stay.
     """
@@ -74,13 +78,13 @@ def valid_events(events: DataFrame, utc_offset: int = UTC_OFFSET) -> DataFrame:
     return (
         with_event_time(events.where(complete), utc_offset)
         .where(F.isnotnull("event_unix"))
-        .select(*EVENT_COLUMNS, "event_time", "received_at", "delay_seconds", "is_late")
+        .select(*EVENT_COLUMNS, "event_time", "received_at", "delay_seconds", "is_late", *kept)
     )
 
 
-def usable_events(feed: DataFrame) -> DataFrame:
+def usable_events(feed: DataFrame, kept: Sequence[str] = ()) -> DataFrame:
     """The valid events of a feed that holds either raw events or their messages."""
-    return valid_events(decode_events(feed) if "payload" in feed.columns else feed)
+    return valid_events(decode_events(feed) if "payload" in feed.columns else feed, kept=kept)
 
 
 def on_time(events: DataFrame) -> DataFrame:

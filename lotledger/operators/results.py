@@ -3,6 +3,8 @@
 Every function works row by row, so it takes a table or a stream alike.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -73,13 +75,13 @@ def encode_results(changelog: DataFrame, utc_offset: int = UTC_OFFSET) -> DataFr
     )
 
 
-def decode_results(messages: DataFrame) -> DataFrame:
+def decode_results(messages: DataFrame, kept: Sequence[str] = ()) -> DataFrame:
     """The results in all well-formed payloads. Missing or mistyped fields take their defaults."""
     schema = ", ".join(f"{name} {kind}" for name, kind in WIRE_FIELDS.items())
     return (
         with_body(messages, schema)
         .where(F.isnotnull("body"))
-        .select("seq", "site_id", "received_at", *(f"body.{name}" for name in WIRE_FIELDS))
+        .select("seq", "site_id", "received_at", *(f"body.{name}" for name in WIRE_FIELDS), *kept)
         .withColumnRenamed("timestamp", "timestamp_text")
         .fillna({"event_type": EventType.VEHICLE})
         .fillna("")
@@ -131,8 +133,10 @@ def normalize_results(results: DataFrame, utc_offset: int = UTC_OFFSET) -> DataF
     )
 
 
-def valid_results(results: DataFrame, utc_offset: int = UTC_OFFSET) -> DataFrame:
-    """The results that name a plate and a slot, unwrapped and timed.
+def valid_results(
+    results: DataFrame, utc_offset: int = UTC_OFFSET, kept: Sequence[str] = ()
+) -> DataFrame:
+    """The results that name a plate and a slot, unwrapped and timed, with any `kept` columns.
 
     `op` says what a result does to its slot. It is null for those that boards only count.
     """
@@ -153,7 +157,7 @@ def valid_results(results: DataFrame, utc_offset: int = UTC_OFFSET) -> DataFrame
         results.withColumn("license_plate", computed_once(clean_plate(F.col("license_plate"))))
         .where((F.col("location") != "") & (F.col("license_plate") != ""))
         .withColumns(repaired)
-        .select(*CHANGE_COLUMNS, "is_tick", "received_at")
+        .select(*CHANGE_COLUMNS, "is_tick", "received_at", *kept)
     )
 
 

@@ -137,25 +137,13 @@ class SlotHistory:
         )
         return compared.withColumn("outcome", outcome)
 
-    def registry(self, earlier: DataFrame | None = None) -> DataFrame:
-        """The vehicles held present, where an exit removes whoever occupied its slot.
+    def registry(self) -> DataFrame:
+        """The vehicles that these changes leave present. An exit removes its slot's occupant."""
+        return _present(latest(self._registry_entries(), PLATE, ["position"]), "start_unix")
 
-        `earlier` is the registry that goes with the slot map that this history continues.
-        """
-        deletes = F.col("op") == Op.DELETE
-        concerned = F.when(deletes, F.col("found.license_plate")).otherwise(F.col("license_plate"))
-        entries = self.changes.rows.where(F.col("is_new") & (~deletes | _found_taken())).select(
-            concerned.alias("license_plate"),
-            *SLOT,
-            "op",
-            *MEASURES,
-            "tenancy.start_unix",
-            "is_new",
-            F.struct(*self.changes.order).alias("position"),
-        )
-        if earlier is not None:
-            entries = entries.unionByName(_as_changes(earlier), allowMissingColumns=True)
-        return _present(latest(entries, PLATE, ["is_new", "position"]), "start_unix")
+    def plates_concerned(self) -> DataFrame:
+        """The plates whose entries in an earlier registry these changes replace or remove."""
+        return self._registry_entries().select(*PLATE).distinct()
 
     def site_totals(self) -> DataFrame:
         """A site's occupied slots and reported revenue just after each of its changes."""
@@ -171,6 +159,18 @@ class SlotHistory:
             "seq", "site_id", "event_unix", "occupied_count", "reported_revenue"
         )
 
+    def _registry_entries(self) -> DataFrame:
+        deletes = F.col("op") == Op.DELETE
+        concerned = F.when(deletes, F.col("found.license_plate")).otherwise(F.col("license_plate"))
+        return self.changes.rows.where(F.col("is_new") & (~deletes | _found_taken())).select(
+            concerned.alias("license_plate"),
+            *SLOT,
+            "op",
+            *MEASURES,
+            "tenancy.start_unix",
+            F.struct(*self.changes.order).alias("position"),
+        )
+
     def _exits(self, tariff: Tariff) -> DataFrame:
         held = F.col("event_unix") - F.col("tenancy.start_unix")
         blocks = board_blocks(held, tariff)
@@ -217,7 +217,7 @@ def _present(deciding: DataFrame, *columns: str) -> DataFrame:
 
 
 def _as_changes(entries: DataFrame) -> DataFrame:
-    """Entries of a slot map or registry as the changes that would restore them."""
+    """Entries of a slot map as the changes that would restore them."""
     op = F.when(F.col("status") == Status.ENTERING, Op.ENTER).otherwise(Op.UPSERT)
     return entries.withColumns({"op": op, "is_new": F.lit(False)}).drop("status")
 

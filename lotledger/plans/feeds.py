@@ -1,7 +1,9 @@
 """Queries at the edges: decoding, validating, publishing, archiving and inspecting the feeds."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lotledger.functions.clock import local_date
 from lotledger.jobs import topics as topic_jobs
 from lotledger.jobs.event_archive import EventArchive
 from lotledger.operators import events, results, topics
@@ -9,7 +11,7 @@ from lotledger.plans import inputs
 from lotledger.sources import jsonl
 from lotledger.sources.feeds import FolderFeed
 from lotledger.sources.scratch import new_folder
-from lotledger.sources.tables import read_table
+from lotledger.sources.tables import last_arrival, read_table
 from lotledger.streaming.ingest import JsonlIngestStream
 
 
@@ -53,6 +55,19 @@ def publish_event_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.read(spark).select("seq", "site_id", "message_key", "payload")
 
 
+def partitioned_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A feed published in two runs and then inspected, with each message's partition and offset."""
+    archive, folder = read_table(spark, data_dir, "camera_events"), new_folder(spark, "topic")
+    is_earlier = local_date(F.unix_seconds("received_at")) < local_date(last_arrival(archive))
+    feed = FolderFeed(f"{folder}/messages")
+    for load in (archive.where(is_earlier), archive.where(~is_earlier)):
+        topic_jobs.publish_events(load, feed)
+    messages = feed.read(spark)
+    topics.offsets_report(messages).write.parquet(f"{folder}/partitions")
+    topic_jobs.quarantine_messages(messages, f"{folder}/quarantine")
+    return messages
+
+
 def jsonl_event_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
     """The camera archive exported as JSON lines, and ingested again as a stream."""
     folder = new_folder(spark, "jsonl")

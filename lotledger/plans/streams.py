@@ -1,12 +1,19 @@
 """The streaming jobs run over archived feeds, each stopped halfway and resumed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial, reduce
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lotledger.domain import HOUR, STANDARD_TARIFF, Tariff
+from lotledger.operators.results import is_tick
 from lotledger.sources.scratch import new_folder
 from lotledger.sources.tables import read_table
 from lotledger.streaming import accounts, billing, boards, traffic
-from lotledger.streaming.job import await_all
-from lotledger.streaming.playback import play_back
+from lotledger.streaming.job import StreamingJob, await_all, side_by_side
+from lotledger.streaming.partitions import AccountedBillingStream
+from lotledger.streaming.playback import Playback, play_back
+from lotledger.streaming.progress import Pace
 from lotledger.streaming.system import EventsToBoard
 
 
@@ -16,10 +23,66 @@ def billing_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return play_back(job, read_table(spark, data_dir, "event_messages"))
 
 
-def billing_stream_wall_clock(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw topic billed on arrival, with a tick for each real minute that this takes."""
-    job = billing.WallClockBillingStream(spark, *_locations(spark))
-    return play_back(job, read_table(spark, data_dir, "event_messages"))
+def billing_stream_wall_clock(
+    spark: SparkSession, data_dir: str, tick_seconds: int = STANDARD_TARIFF.tick_seconds
+) -> DataFrame:
+    """The raw topic billed on arrival, and then left running until parked vehicles have ticked."""
+    tariff = Tariff(tick_seconds=tick_seconds)
+    job = billing.WallClockBillingStream(spark, *_locations(spark), tariff)
+    with Playback(read_table(spark, data_dir, "event_messages"), legs=2) as playback:
+        playback.play(job)
+        due = job.priced_at + tick_seconds
+        go_live = partial(job.start, playback.stream(), max(tick_seconds // 12, 1))
+        await_all(go_live, until=lambda: job.priced_at >= due)
+    return job.result()
+
+
+def partition_progress_job(
+    spark: SparkSession, data_dir: str, max_files: int | None = None
+) -> DataFrame:
+    """Each partition's account of live billing, with those numbered 2 read an hour behind."""
+    job = AccountedBillingStream(spark, *_locations(spark))
+    lag = F.when(F.col("partition_no") == 2, HOUR).otherwise(0)
+    with Playback(read_table(spark, data_dir, "event_messages"), 3, lag) as playback:
+        playback.play(job, max_files)
+    return job.accounts.read()
+
+
+def idle_feed_timers_job(
+    spark: SparkSession, data_dir: str, idle_seconds: int = 2 * HOUR
+) -> DataFrame:
+    """The ticks, overstays, write-offs and silences that fall due in two hours without messages."""
+    topic = read_table(spark, data_dir, "event_messages")
+    (as_of,) = topic.agg(F.zeroifnull(F.unix_seconds(F.max("received_at")))).first()
+    ticks = billing.BillingStream(spark, *_locations(spark))
+    overstays = accounts.OverstayAlertStream(spark, *_locations(spark))
+    expiries = accounts.StateExpiryStream(spark, *_locations(spark))
+    silences = traffic.FeedSilenceStream(spark, *_locations(spark))
+
+    def follow(job: StreamingJob) -> None:
+        job.run(playback.stream(), pace=Pace(clock=lambda: as_of))
+        job.run(playback.stream(), pace=Pace(clock=lambda: as_of + idle_seconds // 2))
+        job.finish(playback.stream(), Pace(clock=lambda: as_of + idle_seconds))
+
+    with Playback(topic, legs=1) as playback:
+        playback.deliver()
+        jobs = ticks, overstays, expiries, silences
+        side_by_side(spark, *(partial(follow, job) for job in jobs))
+
+    def outputs(kind: str, rows: DataFrame, due: Column, first: int) -> DataFrame:
+        named = rows.withColumns({"kind": F.lit(kind), "due_unix": due}).where(due >= first)
+        return named.select(*(name for name in columns if name in named.columns))
+
+    # Ticks and alerts fire at their second; expiries and silences only once it has passed.
+    columns = ("kind", "site_id", "license_plate", "due_unix", "total_cost")
+    falls_silent = F.col("last_heard_unix") + silences.limit_seconds
+    kinds = [
+        outputs("tick", ticks.result().where(is_tick()), F.col("event_unix"), as_of + 1),
+        outputs("overstay", overstays.result(), F.col("alert_unix"), as_of + 1),
+        outputs("expiry", expiries.result(), F.col("expired_unix"), as_of),
+        outputs("silence", silences.result(), falls_silent, as_of),
+    ]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), kinds)
 
 
 def billing_resume_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,10 +159,33 @@ def live_board_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return play_back(job, read_table(spark, data_dir, "result_messages"))
 
 
+def live_board_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's headline figures as the web board has stored them after the result topic."""
+    job = boards.LiveBoardStream(spark, *_locations(spark), read_table(spark, data_dir, "sites"))
+    play_back(job, read_table(spark, data_dir, "result_messages"))
+    return job.statistics.read()
+
+
+def board_follows_billing_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The receipts of a separately run web board that gets one of billing's batches twice."""
+    sender = billing.BillingStream(spark, *_locations(spark))
+    board = boards.LiveBoardStream(spark, *_locations(spark), read_table(spark, data_dir, "sites"))
+    with Playback(read_table(spark, data_dir, "event_messages"), legs=2) as playback:
+        playback.deliver()
+        sender.run(playback.stream())
+        board.run(sender.feed.read_stream(spark))
+        # This is what a broker shows when billing fails between sending a batch and committing it.
+        (sent,) = sender.outputs
+        sent.append(sent.read(), version=-1)
+        playback.play(sender)
+    board.run(sender.feed.read_stream(spark))
+    return board.receipts.read()
+
+
 def live_board_refresh(spark: SparkSession, data_dir: str, refreshes: int = 2) -> DataFrame:
     """The web board's documents as republished, on the machine's clock, once the topic is idle."""
     board = boards.LiveBoardStream(spark, *_locations(spark), read_table(spark, data_dir, "sites"))
-    play_back(board, read_table(spark, data_dir, "result_messages"), min_legs=1)
+    play_back(board, read_table(spark, data_dir, "result_messages"), legs=1)
     refresher = boards.BoardRefresher(board, *_locations(spark))
     await_all(refresher.start_refreshing, until=lambda: refresher.refreshes >= refreshes)
     return refresher.result()

@@ -8,6 +8,8 @@ _LIVE_HISTORY = sql.slot_history(sql.on_time(sql.TOPIC_RESULTS))
 _TOPIC_AS_OF = sql.as_of("event_messages")
 _TOPIC_LEDGER = sql.ledger(sql.on_time(sql.TOPIC_EVENTS))
 _BILLED = sql.full_changelog(_TOPIC_LEDGER, _TOPIC_AS_OF)
+_BILLED_RESULTS = sql.valid_results(f"(SELECT *, NULL AS received_at FROM {_BILLED})")
+_BILLED_ORDER = "event_unix, event_type = 'timer_event', seq"
 
 BILLING_STREAM_JOB = f"SELECT * FROM {_BILLED}"
 
@@ -76,8 +78,35 @@ REPORTED_BOARD_JOB = f"""
     LEFT JOIN {sql.slot_map(sql.slot_history(sql.TOPIC_RESULTS))} USING (site_id, location)
 """
 
-EVENTS_TO_BOARD_JOB = sql.lot_statistics(
-    sql.valid_results(f"(SELECT *, NULL AS received_at FROM {_BILLED})"),
-    _TOPIC_AS_OF,
-    order="event_unix, event_type = 'timer_event', seq",
-)
+EVENTS_TO_BOARD_JOB = sql.lot_statistics(_BILLED_RESULTS, _TOPIC_AS_OF, order=_BILLED_ORDER)
+
+BOARD_FOLLOWS_BILLING_JOB = f"""
+    SELECT * FROM {sql.receipts(sql.slot_history(_BILLED_RESULTS, _BILLED_ORDER))}
+"""
+
+LIVE_BOARD_STATISTICS = f"""
+    SELECT timely.* REPLACE (coalesce(processed, 0) AS messages_processed)
+    FROM ({sql.lot_statistics(sql.on_time(sql.TOPIC_RESULTS), sql.as_of("result_messages"))}) timely
+    LEFT JOIN (SELECT site_id, count(*) AS processed FROM {sql.TOPIC_RESULTS} GROUP BY site_id)
+        USING (site_id)
+"""
+
+PARTITION_PROGRESS_JOB = f"""
+    WITH emitted AS (
+        SELECT seq, count(*) FILTER (action = 'periodic_update') AS ticked,
+               sum(total_cost) FILTER (action = 'vehicle_exiting') AS paid
+        FROM {_BILLED}
+        GROUP BY seq
+    )
+    SELECT site_id, topic, partition_no, max(offset_no) + 1 AS next_offset,
+           count(*) FILTER (delay_seconds IS NULL) AS invalid_messages,
+           count(*) FILTER (delay_seconds > 600) AS late_events,
+           count(*) FILTER (delay_seconds <= 600 AND ticked IS NULL) AS ignored_events,
+           count(ticked) AS applied_events,
+           CAST(coalesce(sum(ticked), 0) AS BIGINT) AS ticks,
+           CAST(coalesce(sum(paid), 0) AS BIGINT) AS revenue
+    FROM event_messages
+    LEFT JOIN (SELECT seq, delay_seconds FROM {sql.TOPIC_EVENTS}) USING (seq)
+    LEFT JOIN emitted USING (seq)
+    GROUP BY site_id, topic, partition_no
+"""

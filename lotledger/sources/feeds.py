@@ -2,6 +2,9 @@
 
 Both deliver rows with the columns of `tables.MESSAGES`. Both take rows with `seq`, `site_id`,
 `received_at`, `message_key`, `payload` and `send_order`, which orders the messages of a key.
+
+A sender that has waited for late events says which span of event time its messages settle. They
+then reach a stream with `settled_unix`: once one is read, its `lane` has nothing older to bring.
 """
 
 from __future__ import annotations
@@ -11,14 +14,20 @@ from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from lotledger.domain import EVENT_TOPIC, TOPIC_PARTITIONS
+from lotledger.operators.timeline import Timeline, Total
 from lotledger.sources.stored import LogTable
 from lotledger.sources.tables import MESSAGES
 
 # These columns travel as Kafka headers, so that payloads keep their wire format.
-_HEADERS = ("seq", "site_id")
+_HEADERS = ("seq", "site_id", "settled_unix")
 _MAX_PARTITIONS = 2**16
 
+_PARTITION = ["site_id", "partition_no"]
+_NEXT_OFFSETS = "site_id long, partition_no int, next_offset long"
+
 # A message counts as sent once all replicas have it, and a retry cannot overtake another message.
 _PRODUCER_OPTIONS = {
     "kafka.acks": "all",
@@ -29,33 +38,54 @@ _PRODUCER_OPTIONS = {
 
 @dataclass(frozen=True)
 class FolderFeed:
-    """Messages in Parquet files, which are added in order of arrival."""
+    """Messages in Parquet files. Each site has its own copy of the topic's partitions."""
 
     path: str
     max_per_trigger: int | None = None
+    topic: str = EVENT_TOPIC
+    partitions: int = TOPIC_PARTITIONS
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages as a table."""
         log = self._log(spark)
         if not log.folder.exists():
             raise FileNotFoundError(f"there is no feed at {self.path}")
-        return log.read()
+        return log.read().drop("settled_unix")
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream, at most `max_per_trigger` files at a time."""
-        return self._log(spark).read_stream(self.max_per_trigger)
+        messages = self._log(spark).read_stream(self.max_per_trigger)
+        # What a version settles holds for all partitions, as they are published together.
+        return messages.withColumn("lane", F.when(F.isnull("settled_unix"), F.col("partition_no")))
+
+    def write(
+        self, messages: DataFrame, version: int | None = None, settled: range | None = None
+    ) -> None:
+        """Add the messages, all at once and only once for each version.
 
-    def write(self, messages: DataFrame, version: int | None = None) -> None:
-        """Add the messages, all at once and only once for each version."""
-        columns = ("seq", "site_id", "received_at", "message_key", "payload")
-        self._log(messages.sparkSession).append(messages.select(*columns), version)
+        A key has the same partition at every site. Offsets go on from those stored, in send order.
+        """
+        log = self._log(messages.sparkSession)
+        starts = log.summary(_NEXT_OFFSETS)
+        starts = _next_offsets(log.read()) if starts is None else starts
+        partition = F.pmod(F.xxhash64(_sender()), F.lit(self.partitions)).cast("int")
+        divided = messages.withColumn("partition_no", partition)
+        queues = Timeline.of(divided, _PARTITION, ["send_order"])
+        numbered = queues.before(place=Total(F.lit(1))).rows.join(starts, _PARTITION, "left")
+        stamps = {
+            "topic": F.lit(self.topic),
+            "offset_no": F.zeroifnull("next_offset") + F.col("place"),
+            "settled_unix": F.lit(None if settled is None else settled.stop).cast("long"),
+        }
+        stamped = numbered.withColumns(stamps).select(*StructType.fromDDL(log.schema).names)
+        log.append(stamped, version, summarize=lambda written: _next_offsets(written, starts))
 
     def stored_tables(self, spark: SparkSession) -> list[LogTable]:
         """The tables in which versions written to this feed are kept."""
         return [self._log(spark)]
 
     def _log(self, spark: SparkSession) -> LogTable:
-        return LogTable(spark, self.path, MESSAGES)
+        return LogTable(spark, self.path, f"{MESSAGES}, settled_unix long")
 
 
 @dataclass(frozen=True)
@@ -74,16 +104,20 @@ class KafkaFeed:
     def read(self, spark: SparkSession) -> DataFrame:
         """All retained messages as a table."""
         options = self.reader_options(spark) | {"startingOffsets": "earliest"}
-        return self.from_records(spark.read.format("kafka").options(**options).load())
+        records = spark.read.format("kafka").options(**options).load()
+        return self.from_records(records).drop("settled_unix")
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream, which a new checkpoint joins at `start`."""
         reader = spark.readStream.format("kafka").options(**self.reader_options(spark))
         return self.from_records(reader.load())
 
-    def write(self, messages: DataFrame, version: int | None = None) -> None:
+    def write(
+        self, messages: DataFrame, version: int | None = None, settled: range | None = None
+    ) -> None:
         """Send the messages at least once: Kafka cannot tell that a version is repeated."""
-        self.to_records(messages).write.format("kafka").options(**self.writer_options()).save()
+        records = self.to_records(messages, settled)
+        records.write.format("kafka").options(**self.writer_options()).save()
 
     def stored_tables(self, spark: SparkSession) -> list[LogTable]:
         return []
@@ -117,21 +151,24 @@ class KafkaFeed:
             F.col("offset").alias("offset_no"),
             F.col("key").cast("string").alias("message_key"),
             F.col("value").cast("string").alias("payload"),
+            _header("settled_unix").alias("settled_unix"),
         )
 
-    def to_records(self, messages: DataFrame) -> DataFrame:
+    def to_records(self, messages: DataFrame, settled: range | None = None) -> DataFrame:
         """Turn messages into rows for Spark's Kafka sink.
 
-        Kafka keeps an order only among the messages of one sender, so a task sends all that a
-        site has for a key. A plate value common to all sites, and messages with no key, spread out.
+        Kafka keeps an order only among the messages of one sender, so one task sends all of a key,
+        however busy it is. Only messages without a key spread out. Messages become visible one by
+        one, so they can vouch only for the time before their own span.
         """
-        sender = F.coalesce("message_key", F.col("seq").cast("string"))
+        vouched = None if settled is None else max(settled.start, 1)
         headers = (
             F.struct(F.lit(name).alias("key"), _bytes(F.col(name)).alias("value"))
             for name in _HEADERS
         )
         return (
-            messages.repartition("site_id", sender)
+            messages.withColumn("settled_unix", F.lit(vouched))
+            .repartition(_sender())
             .sortWithinPartitions("send_order")
             .select(
                 _bytes(F.col("message_key")).alias("key"),
@@ -144,10 +181,18 @@ class KafkaFeed:
 Feed = FolderFeed | KafkaFeed
 
 
-def open_feed(address: str, max_per_trigger: int | None = None) -> Feed:
-    """The feed at `kafka://host:port,host:port/topic?site_id=7&start=latest`, or at a folder."""
+def open_feed(
+    address: str,
+    max_per_trigger: int | None = None,
+    topic: str = EVENT_TOPIC,
+    partitions: int = TOPIC_PARTITIONS,
+) -> Feed:
+    """The feed at `kafka://host:port,host:port/topic?site_id=7&start=latest`, or at a folder.
+
+    `topic` and `partitions` say how to write to a folder. A broker's topic has its own.
+    """
     if not address.startswith("kafka://"):
-        return FolderFeed(address, max_per_trigger)
+        return FolderFeed(address, max_per_trigger, topic, partitions)
     parts = urlsplit(address)
     settings = dict(parse_qsl(parts.query))
     site_id, start = int(settings.pop("site_id", 0)), settings.pop("start", "earliest")
@@ -157,6 +202,16 @@ def open_feed(address: str, max_per_trigger: int | None = None) -> Feed:
     return KafkaFeed(parts.netloc, topic, site_id, start, max_per_trigger)
 
 
+def _sender() -> Column:
+    return F.coalesce("message_key", F.col("seq").cast("string"))
+
+
+def _next_offsets(messages: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    ends = messages.select(*_PARTITION, (F.col("offset_no") + 1).alias("next_offset"))
+    ends = ends if earlier is None else ends.unionByName(earlier)
+    return ends.groupBy(_PARTITION).agg(F.max("next_offset").alias("next_offset"))
+
+
 def _header(name: str) -> Column:
     found = F.filter("headers", lambda header: header["key"] == name)
     return F.get(found, 0)["value"].cast("string").try_cast("long")

@@ -5,7 +5,7 @@ a write whole or not at all. A streaming job uses the number of its micro-batch
 so a batch that Spark runs a second time changes nothing. As for Spark's own checkpoints, the
 file system must rename atomically, and a table has one writer at a time.
 
-A writer tidies away only the versions that it wrote itself.
+A writer removes only the versions that it wrote itself. It can set those of earlier runs aside.
 """
 
 from __future__ import annotations
@@ -16,11 +16,17 @@ from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lotledger.sources.folders import Folder
+from lotledger.sources.scratch import materialize
 
 # A table stays readable as it was after this many writes, for readers that are still at work.
 _STATES_KEPT = 5
+# A keyed table is written whole again once it consists of this many versions.
+_MAX_PARTS = 32
+# Readers of Parquet folders skip names that begin with an underscore.
+_SET_ASIDE = "_superseded"
 
 
 class StoredTable:
@@ -40,6 +46,17 @@ class StoredTable:
     def version_folder(self, version: int) -> Folder:
         return self.folder / f"version={version}"
 
+    def set_aside(self) -> list[str]:
+        """The folders that `hide_superseded` has moved out of sight, which are safe to delete."""
+        hidden = self.folder / _SET_ASIDE
+        numbers = sorted(map(int, hidden.values_of("version")))
+        return [(hidden / f"version={number}").path for number in numbers]
+
+    def _hide(self, part: Folder) -> None:
+        target = self.folder / _SET_ASIDE / part.path.removeprefix(f"{self.folder.path}/")
+        Folder(self.spark, target.path.rpartition("/")[0]).create()
+        part.rename(target)
+
     def _next_version(self) -> int:
         return max(self.versions(), default=-1) + 1
 
@@ -69,20 +86,40 @@ class StoredTable:
 class LogTable(StoredTable):
     """A table that only grows: all versions together."""
 
-    def append(self, rows: DataFrame, version: int | None = None) -> None:
+    def append(
+        self,
+        rows: DataFrame,
+        version: int | None = None,
+        summarize: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
+        """Add the rows. A summary made of them, as they were written, is published with them."""
         with self._staged(self._next_version() if version is None else version) as staging:
             rows.write.parquet(staging.path)
+            if summarize:
+                summarize(self._read([staging / "*.parquet"])).write.parquet(_summary(staging).path)
+
+    def summary(self, schema: str) -> DataFrame | None:
+        """The summary of the newest version, if it has one."""
+        folders = [_summary(self.version_folder(version)) for version in self.versions()[-1:]]
+        if folders and folders[0].exists():
+            return self.spark.read.schema(schema).parquet(folders[0].path)
+        return None
 
     def read(self) -> DataFrame:
         paths = [self.folder.path] if self.folder.exists() else []
         return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
     def read_stream(self, max_files: int | None = None) -> DataFrame:
-        """The rows as a stream, oldest files first."""
-        reader = self.spark.readStream.schema(self.schema)
-        if max_files:
-            reader = reader.option("maxFilesPerTrigger", max_files)
-        return reader.parquet(self.folder.path, recursiveFileLookup=True)
+        """The rows as a stream, oldest files first.
+
+        A cap can part the files of a version, so then each row names its folder as `delivery`.
+        """
+        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
+        if not max_files:
+            return reader.parquet(self.folder.path)
+        capped = reader.option("maxFilesPerTrigger", max_files).parquet(self.folder.path)
+        folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
+        return capped.withColumn("delivery", F.url_decode(F.regexp_replace(folder, r"\+", "%2B")))
 
 
 class SnapshotTable(StoredTable):
@@ -109,10 +146,58 @@ class SnapshotTable(StoredTable):
         newest = self._newest(before)
         return self.version_folder(newest[0]).read_note() if newest else {}
 
+    def hide_superseded(self) -> None:
+        """Leave only the newest version in sight, so that any Parquet reader sees the table."""
+        for version in self.versions()[:-1]:
+            self._hide(self.version_folder(version))
+
     def _newest(self, before: int | None) -> list[int]:
         return self.versions(before)[-1:]
 
 
+class KeyedTable(StoredTable):
+    """A table of which a write replaces only the rows of some keys, which must not be null.
+
+    A version holds just those rows. Now and then one holds the whole table instead.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> None:
+        super().__init__(spark, path, f"{schema}, written_by long, is_gone boolean")
+        self.keys = list(keys)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as it is, or as it was before the given version."""
+        folders = list(map(self.version_folder, self._parts(before)))
+        rows = self._read(folders[:1])
+        if folders[1:]:
+            changes = self._read(folders[1:])
+            newest = changes.groupBy(self.keys).agg(F.max("written_by").alias("written_by"))
+            current = changes.join(newest, newest.columns, "semi").where("NOT is_gone")
+            rows = rows.join(newest, self.keys, "anti").unionByName(current).select(rows.columns)
+        return rows.drop("written_by", "is_gone")
+
+    def update(self, rows: DataFrame, version: int, replaced: DataFrame | None = None) -> None:
+        """Let the rows be all that their keys have, and empty the other keys of `replaced`."""
+        parts = self._parts(version)
+        marked = rows.withColumn("is_gone", F.lit(False))
+        if parts and replaced is not None:
+            gone = replaced.select(*self.keys, F.lit(True).alias("is_gone"))
+            marked = marked.unionByName(gone, allowMissingColumns=True)
+        if len(parts) >= _MAX_PARTS:
+            marked = materialize(marked)
+            kept = self.read(before=version).join(marked, self.keys, "anti")
+            marked, parts = kept.unionByName(marked.where("NOT is_gone").drop("is_gone")), []
+        with self._staged(version) as staging:
+            marked.withColumn("written_by", F.lit(version).cast("long")).write.parquet(staging.path)
+            staging.write_note({"parts": [*parts, version]})
+        self._tidy(self._parts)
+
+    def _parts(self, before: int | None) -> list[int]:
+        """The last version with the whole table, and those since."""
+        newest = self.versions(before)[-1:]
+        return self.version_folder(newest[0]).read_note()["parts"] if newest else []
+
+
 class DailyTable(StoredTable):
     """A large table divided by a date column, of which a write replaces only some days."""
 
@@ -150,12 +235,27 @@ class DailyTable(StoredTable):
                 self._day_folder(staging, day).create()
         self._tidy(lambda before: self._newest_by_day(before).values())
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], version: int | None = None) -> None:
-        """Insert the rows in place of stored ones with the same keys, which must fix the day."""
+    def add(self, rows: DataFrame, keys: Sequence[str], version: int) -> None:
+        """Add the rows' numbers to those stored under the same keys, the day among them."""
+        rows = materialize(rows)
         days = self.days_of(rows)
         if days:
-            kept = self.read(days, before=version).join(rows, list(keys), "left_anti")
-            self.replace_days(kept.unionByName(rows), days, version)
+            sums = (F.sum(name).alias(name) for name in rows.columns if name not in keys)
+            both = self.read(days, before=version).unionByName(rows)
+            self.replace_days(both.groupBy(*keys).agg(*sums), days, version)
+
+    def hide_superseded(self) -> None:
+        """Leave each day in sight just once, so that any Parquet reader sees the table."""
+        newest = self._newest_by_day()
+        for version in self.versions():
+            folder = self.version_folder(version)
+            for day in map(date.fromisoformat, folder.values_of(self.day_column)):
+                if newest[day] != version:
+                    self._hide(self._day_folder(folder, day))
+
+    def days(self) -> list[date]:
+        """The days that have been written."""
+        return sorted(self._newest_by_day())
 
     def _newest_by_day(self, before: int | None = None) -> dict[date, int]:
         """For each day, the newest version that holds it."""
@@ -167,3 +267,7 @@ class DailyTable(StoredTable):
 
     def _day_folder(self, parent: Folder, day: date) -> Folder:
         return parent / f"{self.day_column}={day}"
+
+
+def _summary(version: Folder) -> Folder:
+    return version / "_summary" / "rows"

@@ -1,6 +1,6 @@
 """Live views of the billing ledger for staff and accounts: takings, overstays and write-offs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.domain import DAY, HOUR, PLATE, SLOT, STANDARD_TARIFF, Tariff
@@ -10,7 +10,7 @@ from lotledger.operators.ledger import Ledger
 from lotledger.operators.revenue import takings
 from lotledger.sources.scratch import materialize
 from lotledger.sources.stored import DailyTable, LogTable
-from lotledger.streaming.billing import LedgerJob
+from lotledger.streaming.billing import LedgerJob, LedgerStep
 from lotledger.streaming.ordered import Step
 
 _TAKINGS_SCHEMA = "site_id long, hour_unix long, bills long, blocks long, revenue long, day date"
@@ -29,15 +29,11 @@ class SettledRevenueStream(LedgerJob):
         self.takings = DailyTable(spark, output, _TAKINGS_SCHEMA, "day")
         super().__init__(spark, checkpoint, tariff, self.takings)
 
-    def emit(self, ledger: Ledger, step: Step) -> None:
+    def emit(self, ledger: Ledger, step: LedgerStep) -> None:
         unix, key = F.col("exit_unix"), ["site_id", "hour_unix", "day"]
         timed = {"hour_unix": period_start(unix, HOUR), "day": local_date(unix)}
-        added = materialize(ledger.exit_bills().withColumns(timed).groupBy(key).agg(*takings()))
-        days = self.takings.days_of(added)
-        if days:
-            sums = (F.sum(name).alias(name) for name in added.columns if name not in key)
-            both = self.takings.read(days, before=step.number).unionByName(added)
-            self.takings.replace_days(both.groupBy(key).agg(*sums), days, step.number)
+        added = ledger.exit_bills().withColumns(timed).groupBy(key).agg(*takings())
+        self.takings.add(added, key, step.number)
 
     def result(self) -> DataFrame:
         return self.takings.read().drop("day")
@@ -53,7 +49,11 @@ class OverstayAlertStream(LedgerJob):
         self.limit_seconds = limit_seconds
         super().__init__(spark, checkpoint, STANDARD_TARIFF, self.alerts)
 
-    def emit(self, ledger: Ledger, step: Step) -> None:
+    def has_timer(self, step: Step) -> Column:
+        alert = F.col("spell.start_unix") + self.limit_seconds
+        return alert.between(step.since, step.as_of).eqNullSafe(True)
+
+    def emit(self, ledger: Ledger, step: LedgerStep) -> None:
         alert = F.col("start_unix") + self.limit_seconds
         is_due = alert.between(step.since, step.as_of)
         still_parked = F.isnull("end_unix") | (F.col("end_unix") > alert)
@@ -80,12 +80,16 @@ class StateExpiryStream(LedgerJob):
         self.limit_seconds = limit_seconds
         super().__init__(spark, checkpoint, tariff, self.write_offs)
 
-    def ledger(self, step: Step, opening: DataFrame) -> Ledger:
-        exits = forced_exits(step.due, opening, self.limit_seconds, min(step.until, step.clock))
+    def has_timer(self, step: Step) -> Column:
+        return F.col("event_unix") + self.limit_seconds < min(step.until, step.clock)
+
+    def ledger(self, step: LedgerStep) -> Ledger:
+        before = min(step.until, step.clock)
+        exits = forced_exits(step.due, step.opening, self.limit_seconds, before)
         events = step.due.unionByName(materialize(exits), allowMissingColumns=True)
-        return Ledger.of(events, self.tariff, balances=opening)
+        return Ledger.of(events, self.tariff, balances=step.opening)
 
-    def emit(self, ledger: Ledger, step: Step) -> None:
+    def emit(self, ledger: Ledger, step: LedgerStep) -> None:
         self.write_offs.append(write_offs(ledger), step.number)
 
     def result(self) -> DataFrame:

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from abc import abstractmethod
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.domain import (
     ARRIVAL_ORDER,
     EVENT_ORDER,
     PLATE,
+    RESULT_TOPIC,
     SLOT,
     STANDARD_TARIFF,
     Status,
@@ -29,13 +31,24 @@ from lotledger.operators.ledger import (
 from lotledger.operators.relational import lookup
 from lotledger.operators.results import CHANGELOG_SCHEMA, decode_changelog, encode_results
 from lotledger.sources.feeds import open_feed
+from lotledger.sources.scratch import materialize
 from lotledger.sources.stored import LogTable, StoredTable
-from lotledger.streaming.job import heartbeat
 from lotledger.streaming.ordered import OrderedJob, Step
 
 
+@dataclass(frozen=True)
+class LedgerStep(Step):
+    """A step with the balances before it: `opening` if it concerns them, else `resting`."""
+
+    opening: DataFrame
+    resting: DataFrame
+
+
 class LedgerJob(OrderedJob):
-    """Continues the billing ledger batch by batch, from raw events or their messages."""
+    """Continues the billing ledger batch by batch, from raw events or their messages.
+
+    Only vehicles with an event or a due timer are sorted and written. The others are just scanned.
+    """
 
     order: Sequence[str] = EVENT_ORDER
     row_schema = f"{EVENT_SCHEMA}, received_at timestamp_ltz"
@@ -46,28 +59,38 @@ class LedgerJob(OrderedJob):
     ) -> None:
         super().__init__(spark, checkpoint, *outputs)
         self.tariff = tariff
-        self.balances = self.state_table("balances", self.balance_schema)
+        self.balances = self.keyed_state("balances", self.balance_schema, PLATE)
 
     def prepare(self, batch: DataFrame) -> DataFrame:
         return usable_events(batch).select(*EVENT_COLUMNS, "received_at")
 
     def apply(self, step: Step) -> None:
-        ledger = self.ledger(step, self.balances.read(before=step.number))
+        held, has_timer = self.balances.read(before=step.number), self.has_timer(step)
+        quiet, plates = held.where(~has_timer), step.due.select(*PLATE).distinct()
+        opening = held.where(has_timer).unionByName(quiet.join(plates, list(PLATE), "semi"))
+        resting = quiet.join(plates, list(PLATE), "anti")
+        step = LedgerStep(**vars(step), opening=materialize(opening), resting=resting)
+        ledger = self.ledger(step).computed()
+        closing = self.closing_balances(ledger, step)
         self.together(
-            lambda: self.balances.replace(self.closing_balances(ledger, step), step.number),
+            lambda: self.balances.update(closing, step.number, replaced=step.opening),
             lambda: self.emit(ledger, step),
         )
 
-    def ledger(self, step: Step, opening: DataFrame) -> Ledger:
+    def has_timer(self, step: Step) -> Column:
+        """Whether a balance needs attention in this step even without an event; never null."""
+        return F.lit(False)
+
+    def ledger(self, step: LedgerStep) -> Ledger:
         """The step's events applied to the balances that the previous one left."""
-        return Ledger.of(step.due, self.tariff, self.order, opening)
+        return Ledger.of(step.due, self.tariff, self.order, step.opening)
 
-    def closing_balances(self, ledger: Ledger, step: Step) -> DataFrame:
-        """The state to leave for the next step."""
+    def closing_balances(self, ledger: Ledger, step: LedgerStep) -> DataFrame:
+        """What takes the place of the step's opening balances."""
         return ledger.balances()
 
     @abstractmethod
-    def emit(self, ledger: Ledger, step: Step) -> None:
+    def emit(self, ledger: Ledger, step: LedgerStep) -> None:
         """Write the job's output for one step."""
 
     def saved_states(self) -> DataFrame:
@@ -81,17 +104,20 @@ class ResultFeedJob(LedgerJob):
     def __init__(
         self, spark: SparkSession, output: str, checkpoint: str, tariff: Tariff = STANDARD_TARIFF
     ) -> None:
-        self.feed = open_feed(output)
+        self.feed = open_feed(output, topic=RESULT_TOPIC)
         super().__init__(spark, checkpoint, tariff, *self.feed.stored_tables(spark))
         for table in self.outputs:
             table.folder.create()
 
     def send(self, results: DataFrame, step: Step) -> None:
         sent_at = F.timestamp_seconds(F.lit(step.clock))
-        self.feed.write(encode_results(results).withColumn("received_at", sent_at), step.number)
+        messages = encode_results(results).withColumn("received_at", sent_at)
+        settled = None if self.lateness is None else range(step.since, step.until)
+        self.feed.write(messages, step.number, settled)
 
     def result(self) -> DataFrame:
-        return decode_changelog(self.feed.read(self.spark))
+        """The results sent so far. A batch that a broker got twice counts once."""
+        return decode_changelog(self.feed.read(self.spark)).distinct()
 
 
 class BillingStream(ResultFeedJob):
@@ -101,11 +127,11 @@ class BillingStream(ResultFeedJob):
     need no timers of their own: a balance says when its spell began.
     """
 
-    def closing_balances(self, ledger: Ledger, step: Step) -> DataFrame:
+    def closing_balances(self, ledger: Ledger, step: LedgerStep) -> DataFrame:
         return ledger.with_tick_prices(step.as_of).balances()
 
-    def emit(self, ledger: Ledger, step: Step) -> None:
-        self.send(ledger.full_changelog(step.as_of, step.since), step)
+    def emit(self, ledger: Ledger, step: LedgerStep) -> None:
+        self.send(ledger.full_changelog(step.as_of, step.since, step.resting), step)
 
 
 class WallClockBillingStream(ResultFeedJob):
@@ -117,21 +143,21 @@ class WallClockBillingStream(ResultFeedJob):
 
     lateness = None
     order = ARRIVAL_ORDER
-    balance_schema = f"{BALANCE_SCHEMA}, next_tick_unix long, has_ticked boolean"
-
-    def plan(self, source: DataFrame) -> DataFrame:
-        return source.unionByName(heartbeat(self.spark), allowMissingColumns=True)
+    balance_schema = f"{BALANCE_SCHEMA}, next_tick_unix long"
+    # The machine's time in the last batch that this object has finished.
+    priced_at = 0
 
     def apply(self, step: Step) -> None:
-        ledger = self.ledger(step, self.balances.read(before=step.number))
-        # The balances go first here, because they say which vehicles tick.
-        self.balances.replace(self.closing_balances(ledger, step), step.number)
-        self.emit(ledger, step)
+        super().apply(step)
+        self.priced_at = step.wall_clock
+
+    def has_timer(self, step: Step) -> Column:
+        is_parked = F.col("status_code") == Status.PARKED
+        return is_parked & (F.col("next_tick_unix") <= step.wall_clock)
 
-    def closing_balances(self, ledger: Ledger, step: Step) -> DataFrame:
+    def closing_balances(self, ledger: Ledger, step: LedgerStep) -> DataFrame:
         now, due = F.lit(step.wall_clock).cast("long"), F.col("next_tick_unix")
-        timers = self.balances.read(before=step.number).select(*PLATE, "spell", due)
-        ticks = (F.col("status_code") == Status.PARKED) & (due <= now)
+        timers, ticks = step.opening.select(*PLATE, "spell", due), self.has_timer(step)
         blocks = billing_blocks(now - F.col("spell.start_unix"), self.tariff)
         timed = {
             "parked_blocks": F.when(ticks, blocks).otherwise(F.col("parked_blocks")),
@@ -140,8 +166,8 @@ class WallClockBillingStream(ResultFeedJob):
         }
         return ledger.balances().join(timers, [*PLATE, "spell"], "left").withColumns(timed)
 
-    def emit(self, ledger: Ledger, step: Step) -> None:
-        ticked = self.balances.read(before=step.number + 1).where("has_ticked")
+    def emit(self, ledger: Ledger, step: LedgerStep) -> None:
+        ticked = self.closing_balances(ledger, step).where("has_ticked")
         due = ticked.select(*PLATE, *SLOT, "spell.spell_seq", "spell.start_unix")
         ticks = tick_results(due, step.wall_clock - F.col("start_unix"), self.tariff)
         self.send(ledger.changelog().unionByName(ticks), step)
@@ -156,7 +182,7 @@ class ChangelogStream(LedgerJob):
         self.changelog = LogTable(spark, output, CHANGELOG_SCHEMA)
         super().__init__(spark, checkpoint, tariff, self.changelog)
 
-    def emit(self, ledger: Ledger, step: Step) -> None:
+    def emit(self, ledger: Ledger, step: LedgerStep) -> None:
         self.changelog.append(ledger.changelog(), step.number)
 
     def result(self) -> DataFrame:
@@ -189,13 +215,15 @@ class ResumedBillingStream(ChangelogStream):
         if not restored.versions():
             restored.replace(balances_from_saved_states(saved_states))
         self._restored = restored.read()
+        if not self.balances.versions():
+            self.balances.update(self._restored, version=-1)
         (self._restored_until,) = self._restored.agg(F.zeroifnull(F.max("event_unix"))).first()
 
-    def ledger(self, step: Step, opening: DataFrame) -> Ledger:
+    def ledger(self, step: LedgerStep) -> Ledger:
         events = step.due
         if step.since < self._restored_until:
             # A saved state already reflects its vehicle's earlier events.
             saved = self._restored.select(*PLATE, F.col("event_unix").alias("saved_unix"))
             is_newer = F.col("event_unix") >= F.zeroifnull("saved_unix")
             events = lookup(events, saved, PLATE, "left").where(is_newer)
-        return Ledger.of(events, self.tariff, balances=opening if step.number else self._restored)
+        return Ledger.of(events, self.tariff, balances=step.opening)

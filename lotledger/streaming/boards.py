@@ -12,7 +12,6 @@ from lotledger.domain import EVENT_ORDER, LATENESS, MEASURES, PLATE, SLOT, STAND
 from lotledger.jobs.documents import DocumentStore
 from lotledger.operators import boards
 from lotledger.operators.layout import slot_dimension
-from lotledger.operators.relational import latest
 from lotledger.operators.results import (
     VALID_RESULT_SCHEMA,
     decode_results,
@@ -26,13 +25,25 @@ from lotledger.operators.slots import (
     SlotHistory,
     occupants,
 )
-from lotledger.sources.stored import LogTable, SnapshotTable
+from lotledger.session import temporary_settings
+from lotledger.sources.scratch import write_out
+from lotledger.sources.stored import KeyedTable, LogTable, SnapshotTable
 from lotledger.streaming.job import StreamingJob, heartbeat
 from lotledger.streaming.ordered import OrderedJob, Step
+from lotledger.streaming.progress import Pace, Progress
 
 # Boards redraw this often.
 REFRESH_SECONDS = 2
 
+# Unless the session says otherwise, Spark's own state lives off the heap and commits only changes.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 _COUNTS_SCHEMA = "site_id long, messages_processed long"
 _FIGURES = """
     site_id long, total_locations long, occupied_count long, available_count long,
@@ -51,10 +62,14 @@ _DETAIL_SCHEMA = """
 
 
 class ReceiptStream(OrderedJob):
-    """Appends one receipt for each exit from an occupied slot, once nothing can change it."""
+    """Appends one receipt for each exit from an occupied slot, once nothing can change it.
 
-    order = EVENT_ORDER
-    row_schema = VALID_RESULT_SCHEMA
+    Messages from `BillingStream` say that billing has waited for late events already. None of them
+    is late, those equal in `seq` and time count once, and their ticks follow a second's events.
+    """
+
+    order = ("event_unix", "is_tick", "seq")
+    row_schema = f"{VALID_RESULT_SCHEMA}, is_settled boolean"
 
     def __init__(
         self,
@@ -68,24 +83,38 @@ class ReceiptStream(OrderedJob):
         self.tariff = tariff
         self.lateness = lateness
         super().__init__(spark, checkpoint, self.receipts)
-        self._settled_slots = self.state_table("slot_map", SLOT_MAP_SCHEMA)
+        self._settled_slots = self.keyed_state("slot_map", SLOT_MAP_SCHEMA, SLOT)
 
     def prepare(self, batch: DataFrame) -> DataFrame:
-        return valid_results(decode_results(batch))
+        mark = F.isnotnull("settled_unix") if "settled_unix" in batch.columns else F.lit(False)
+        decoded = decode_results(batch.withColumn("is_settled", mark), ["is_settled"])
+        valid = valid_results(decoded, kept=["is_settled"])
+        return valid.withColumn("is_tick", F.col("is_tick") & F.col("is_settled"))
+
+    def admit(self, rows: DataFrame, held: DataFrame, since: int, now: Progress) -> DataFrame:
+        if now.is_vouched_for:
+            was_applied = F.col("is_settled") & (F.col("event_unix") < since)
+            rows = rows.where(~was_applied).dropDuplicates(list(EVENT_ORDER))
+            rows = rows.join(held, list(EVENT_ORDER), "anti")
+        judged = super().admit(rows, held, since, now)
+        return judged.withColumn("is_timely", F.col("is_timely") | F.col("is_settled"))
 
     def apply(self, step: Step) -> None:
-        self._settle(self._history(step.due, step.number), step.number)
+        self._settle(*self._history(step.due, step.number), step.number)
 
     def result(self) -> DataFrame:
         return self.receipts.read()
 
-    def _history(self, results: DataFrame, number: int) -> SlotHistory:
-        opening = self._settled_slots.read(before=number)
-        return SlotHistory.of(slot_changes(results), self.order, opening)
+    def _history(self, results: DataFrame, number: int) -> tuple[SlotHistory, DataFrame]:
+        """The history of just the slots that the results change, and those slots."""
+        changes = slot_changes(results)
+        slots = changes.select(*SLOT).distinct()
+        opening = self._settled_slots.read(before=number).join(slots, list(SLOT), "semi")
+        return SlotHistory.of(changes, self.order, opening), slots
 
-    def _settle(self, history: SlotHistory, number: int) -> None:
+    def _settle(self, history: SlotHistory, slots: DataFrame, number: int) -> None:
         self.together(
-            lambda: self._settled_slots.replace(history.slot_map(), number),
+            lambda: self._settled_slots.update(history.slot_map(), number, replaced=slots),
             lambda: self.receipts.append(history.receipts(self.tariff), number),
         )
 
@@ -108,21 +137,21 @@ class LiveBoardStream(ReceiptStream):
     ) -> None:
         super().__init__(spark, output, checkpoint, tariff, lateness)
         self.sites = sites
-        self.slot_map = SnapshotTable(spark, f"{output}/slot_map", SLOT_MAP_SCHEMA)
-        self.registry = SnapshotTable(spark, f"{output}/registry", REGISTRY_SCHEMA)
+        self.slot_map = KeyedTable(spark, f"{output}/slot_map", SLOT_MAP_SCHEMA, SLOT)
+        self.registry = KeyedTable(spark, f"{output}/registry", REGISTRY_SCHEMA, PLATE)
         self.counts = SnapshotTable(spark, f"{output}/message_counts", _COUNTS_SCHEMA)
         self.statistics = SnapshotTable(spark, f"{output}/statistics", _LIVE_STATISTICS_SCHEMA)
 
     def apply(self, step: Step) -> None:
         number = step.number
-        history = self._history(step.due.union(step.waiting), number).condensed(step.until)
+        history, slots = self._history(step.due.union(step.waiting), number)
+        history = history.condensed(step.until)
         settled = history.before(step.until)
-        registry = settled.registry(self.registry.read(before=number))
         counts = boards.message_counts(step.arrived).unionByName(self.counts.read(before=number))
         self.together(
-            lambda: self._settle(settled, number),
-            lambda: self.slot_map.replace(history.slot_map(), number),
-            lambda: self.registry.replace(registry, number),
+            lambda: self._settle(settled, slots, number),
+            lambda: self.slot_map.update(history.slot_map(), number, replaced=slots),
+            lambda: self.registry.update(settled.registry(), number, settled.plates_concerned()),
             lambda: self.counts.replace(_summed(counts, "messages_processed"), number),
         )
         self.statistics.replace(self.statistics_at(step.clock), number)
@@ -140,26 +169,6 @@ class LiveBoardStream(ReceiptStream):
         return self.snapshot_at(self.progress().clock)
 
 
-class BilledBoardStream(LiveBoardStream):
-    """The web board fed from the folder that `BillingStream` writes.
-
-    Billing has already waited for late events and publishes each stretch of time whole, so
-    nothing is held back or dropped here. Ticks share their `seq` and follow a second's events.
-    """
-
-    order = ("event_unix", "is_tick", "seq")
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        output: str,
-        checkpoint: str,
-        sites: DataFrame,
-        tariff: Tariff = STANDARD_TARIFF,
-    ) -> None:
-        super().__init__(spark, output, checkpoint, sites, tariff, lateness=None)
-
-
 class BoardRefresher(StreamingJob):
     """Republishes a live board's documents at every trigger, priced on the machine's clock.
 
@@ -198,11 +207,18 @@ class ReportedBoardStream(StreamingJob):
 
     def __init__(self, spark: SparkSession, output: str, checkpoint: str, sites: DataFrame) -> None:
         self.sites = sites
-        self.deciding = SnapshotTable(spark, f"{output}/slot_map", _DECIDING_SCHEMA)
-        self.details = SnapshotTable(spark, f"{output}/vehicle_table", _DETAIL_SCHEMA)
+        self.deciding = KeyedTable(spark, f"{output}/slot_map", _DECIDING_SCHEMA, SLOT)
+        self.details = KeyedTable(spark, f"{output}/vehicle_table", _DETAIL_SCHEMA, ["site_id"])
         self.statistics = SnapshotTable(spark, f"{output}/statistics", _REPORTED_STATISTICS_SCHEMA)
         super().__init__(spark, checkpoint, self.deciding, self.details, self.statistics)
 
+    def start(
+        self, source: DataFrame, interval_seconds: float | None = None, pace: Pace = Pace()
+    ) -> StreamingQuery:
+        store = {key: self.spark.conf.get(key, default) for key, default in _STATE_STORE.items()}
+        with temporary_settings(self.spark, store):
+            return super().start(source, interval_seconds, pace)
+
     def plan(self, source: DataFrame) -> DataFrame:
         change = F.struct(*PLATE, *EVENT_ORDER, "op", *MEASURES)
         newest = F.max_by(change, F.when(F.isnotnull("op"), F.struct(*EVENT_ORDER)))
@@ -214,15 +230,15 @@ class ReportedBoardStream(StreamingJob):
         )
 
     def process(self, batch: DataFrame, number: int) -> None:
-        stored = self.deciding.read(before=number)
-        # A slot's message count only grows, so it tells the new row from the stored one.
-        merged = latest(stored.unionByName(batch), SLOT, ["messages"])
-        deciding = self.deciding.replace(merged, number)
+        changed = write_out(batch)
+        self.deciding.update(changed, number)
+        deciding, sites = self.deciding.read(), changed.select("site_id").distinct()
         slot_map, counts = occupants(deciding), _summed(deciding, "messages")
         statistics = boards.lot_statistics(self.sites, slot_map, counts)
+        details = boards.vehicle_table(slot_map.join(sites, "site_id", "semi"))
         self.together(
             lambda: self.statistics.replace(statistics, number),
-            lambda: self.details.replace(boards.vehicle_table(slot_map), number),
+            lambda: self.details.update(details, number, replaced=sites),
         )
 
     def result(self) -> DataFrame:

@@ -2,30 +2,22 @@
 
 from __future__ import annotations
 
+import time
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack
+from dataclasses import replace
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from lotledger.session import temporary_settings
 from lotledger.sources.folders import Folder
-from lotledger.sources.stored import SnapshotTable, StoredTable
+from lotledger.sources.stored import KeyedTable, SnapshotTable, StoredTable
+from lotledger.streaming.progress import Pace
 
-_POLL_SECONDS = 0.1
-
-# Unless the session says otherwise, Spark's own state lives off the heap and commits only changes.
-_STATE_STORE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+_POLL_SECONDS = 0.02
 
 
 class StreamingJob(ABC):
@@ -37,46 +29,43 @@ class StreamingJob(ABC):
         self.spark = spark
         self.checkpoint = checkpoint
         self.outputs = outputs
-        self.last_message: tuple[int, int] | None = None
+        self.pace = Pace()
 
     def start(
-        self,
-        source: DataFrame,
-        interval_seconds: float | None = None,
-        last_message: tuple[int, int] | None = None,
+        self, source: DataFrame, interval_seconds: float | None = None, pace: Pace = Pace()
     ) -> StreamingQuery:
         """Start or resume. Without an interval, the query works off what has arrived and ends.
 
-        `last_message` is the `arrival_position` at which a finite feed ends. The job stops
-        waiting for late messages when it gets there.
+        With an interval the feed is live, by the machine's clock unless `pace` has another.
         """
+        if interval_seconds is None:
+            self.pace = pace
+            return self.writer(source).trigger(availableNow=True).start()
+        self.pace = replace(pace, clock=pace.clock or time.time)
+        return self.writer(source).trigger(processingTime=f"{interval_seconds} seconds").start()
+
+    def run(
+        self, source: DataFrame, interval_seconds: float | None = None, pace: Pace = Pace()
+    ) -> None:
+        """Start or resume, and wait until the query ends."""
+        await_all(lambda: self.start(source, interval_seconds, pace))
+
+    def finish(self, source: DataFrame, pace: Pace = Pace()) -> None:
+        """Work off a feed that has ended."""
+        self.run(source, pace=pace)
+
+    def writer(self, source: DataFrame) -> DataStreamWriter:
+        """The query, ready but for its trigger."""
         progress = Folder(self.spark, f"{self.checkpoint}/query")
         used = [table.folder.path for table in self.outputs if table.versions()]
         if used and not progress.exists():
             raise ValueError(f"a new checkpoint needs an empty output, but {used[0]} holds data")
-        self.last_message = last_message
-        writer = (
+        return (
             self.plan(source)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", progress.path)
             .foreachBatch(self.process)
         )
-        if interval_seconds is None:
-            writer = writer.trigger(availableNow=True)
-        else:
-            writer = writer.trigger(processingTime=f"{interval_seconds} seconds")
-        store = {key: self.spark.conf.get(key, default) for key, default in _STATE_STORE.items()}
-        with temporary_settings(self.spark, store):
-            return writer.start()
-
-    def run(
-        self,
-        source: DataFrame,
-        interval_seconds: float | None = None,
-        last_message: tuple[int, int] | None = None,
-    ) -> None:
-        """Start or resume, and wait until the query ends."""
-        await_all(lambda: self.start(source, interval_seconds, last_message))
 
     def plan(self, source: DataFrame) -> DataFrame:
         """The streaming operators between the source and `process`."""
@@ -94,12 +83,21 @@ class StreamingJob(ABC):
         """A table of the job's own, kept with the checkpoint."""
         return SnapshotTable(self.spark, f"{self.checkpoint}/{name}", schema)
 
+    def keyed_state(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
+        """A large table of the job's own, of which a batch changes only some keys."""
+        return KeyedTable(self.spark, f"{self.checkpoint}/{name}", schema, keys)
+
     def together(self, *writes: Callable[[], object]) -> None:
         """Run a batch's independent writes side by side, to keep its latency down."""
-        with ThreadPoolExecutor(len(writes)) as pool:
-            running = [pool.submit(inheritable_thread_target(self.spark)(w)) for w in writes]
-        for write in running:
-            write.result()
+        side_by_side(self.spark, *writes)
+
+
+def side_by_side(spark: SparkSession, *tasks: Callable[[], object]) -> None:
+    """Run the tasks in threads of their own, and wait for all of them."""
+    with ThreadPoolExecutor(len(tasks)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+    for task in running:
+        task.result()
 
 
 def await_all(
@@ -115,22 +113,7 @@ def await_all(
             continue
 
 
-def arrival_position() -> Column:
-    """A message's place in arrival order: its arrival in epoch microseconds, and its number."""
-    position = F.struct(F.unix_micros("received_at").alias("micros"), "seq")
-    return F.when(F.isnotnull("received_at"), position)
-
-
 def heartbeat(spark: SparkSession) -> DataFrame:
     """A stream with a row at every trigger, to keep a query going while no messages arrive."""
     beats = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
-    return beats.load().select(F.col("value").alias("beat"))
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the output of a stateful operator at hand, so that it is not computed twice."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+    return beats.load().selectExpr("value AS beat")

@@ -1,47 +1,40 @@
-"""Putting a feed into event-time order, for jobs whose outcome depends on that order."""
+"""Putting a feed into order, for jobs whose outcome depends on that order."""
 
 from __future__ import annotations
 
 import logging
-import time
 from abc import abstractmethod
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.domain import LATENESS
-from lotledger.sources.stored import StoredTable
-from lotledger.streaming.job import StreamingJob, arrival_position
+from lotledger.sources.stored import LogTable, StoredTable
+from lotledger.streaming.job import StreamingJob, await_all, heartbeat
+from lotledger.streaming.progress import Pace, Progress, arrival_position
 
 logger = logging.getLogger(__name__)
 
-_END_OF_TIME = 2**62
 
+class MissedRowsError(RuntimeError):
+    """Rows that had arrived in time were delivered only after their time was settled."""
 
-@dataclass(frozen=True)
-class Progress:
-    """How far a job has got with a micro-batch, in epoch seconds.
-
-    `clock` is the latest arrival so far. Nothing timed before `until` can still come in time.
-    `wall_clock` is the machine's time when the batch was first run.
-    """
-
-    clock: int = 0
-    until: int = 0
-    wall_clock: int = 0
 
-
-@dataclass(frozen=True, kw_only=True)
-class Step(Progress):
+@dataclass(frozen=True)
+class Step:
     """The work of one micro-batch, which settles the time from `since` to before `until`.
 
-    `due` holds all timely rows of that span, and `waiting` the later ones known so far.
-    `arrived` holds the rows that came with this batch, late ones too.
+    `due` holds all timely rows of that span, and `waiting` the later ones known so far. `arrived`
+    holds the valid rows of this `batch`, late ones too. The clocks are those of `Progress`.
     """
 
     number: int
     since: int
+    until: int
+    clock: int
+    wall_clock: int
+    batch: DataFrame
     arrived: DataFrame
     due: DataFrame
     waiting: DataFrame
@@ -56,9 +49,9 @@ class OrderedJob(StreamingJob):
     """A job that applies a feed in event-time order, however it falls into micro-batches.
 
     Rows that arrive more than `lateness` seconds after their `event_unix` are dropped. The others
-    wait in an inbox until the arrival clock rules out anything older. Going by arrivals means
+    wait in an inbox until the job's `Progress` rules out anything older. Going by arrivals means
     that a camera whose clock runs ahead cannot make other cameras' events late. With a `lateness`
-    of None, every row is applied in the batch that brings it.
+    of None nothing is dropped, and a row waits only for those that arrived before it.
 
     Spark's keyed state would give all rows of a key to one task. These jobs keep their state in
     tables within the checkpoint instead, and so can use the batch operators that split busy keys.
@@ -70,61 +63,84 @@ class OrderedJob(StreamingJob):
     def __init__(self, spark: SparkSession, checkpoint: str, *outputs: StoredTable) -> None:
         super().__init__(spark, checkpoint, *outputs)
         schema = f"{self.row_schema}, is_timely boolean, is_fresh boolean"
+        self.missed = LogTable(spark, f"{checkpoint}/missed", self.row_schema)
         self._inbox = self.state_table("inbox", schema)
+        self._is_last_batch = False
 
     @abstractmethod
     def prepare(self, batch: DataFrame) -> DataFrame:
-        """Decode and validate rows into `row_schema`, which has `event_unix` and `received_at`."""
+        """The valid rows in `row_schema`, which has `seq`, `event_unix` and `received_at`."""
 
     @abstractmethod
     def apply(self, step: Step) -> None:
         """Bring the state from before `step.number` forward, and write the outputs."""
 
+    def finish(self, source: DataFrame, pace: Pace = Pace()) -> None:
+        """Read all that is left in one last batch, and settle everything that waits.
+
+        After a failure, or with a large backlog, `run` first.
+        """
+        self.pace, self._is_last_batch = pace, True
+        try:
+            await_all(lambda: self.writer(source).trigger(once=True).start())
+        finally:
+            self._is_last_batch = False
+
     def progress(self, before: int | None = None) -> Progress:
         """How far the job has got, or had got before the given batch."""
-        return Progress(**self._inbox.note(before))
+        return Progress(**self._inbox.note(before).get("progress", {}))
+
+    def waiting(self, before: int | None = None) -> DataFrame:
+        """The timely rows that are not settled yet, or were not before the given batch."""
+        is_due = self._is_due(self.progress(before))
+        return self._inbox.read(before).where(F.col("is_timely") & ~is_due)
+
+    def plan(self, source: DataFrame) -> DataFrame:
+        return source.unionByName(heartbeat(self.spark), allowMissingColumns=True)
 
     def process(self, batch: DataFrame, number: int) -> None:
-        earlier = self.progress(before=number)
-        since = 0 if self.lateness is None else earlier.until
-        if since == _END_OF_TIME:
-            raise RuntimeError("the feed was declared to have ended, but more of it has arrived")
-        inbox = self._take_in(batch, number, earlier)
-        now, unix = self.progress(before=number + 1), F.col("event_unix")
-        timely = inbox.where("is_timely")
-        self.apply(
-            Step(
-                **asdict(now),
-                number=number,
-                since=since,
-                arrived=inbox.where("is_fresh"),
-                due=timely.where(unix < now.until),
-                waiting=timely.where(unix >= now.until),
+        batch, earlier = batch.where(F.isnotnull("received_at")), self.progress(before=number)
+        # A batch that is run again keeps the times of its first run.
+        if number not in self._inbox.versions():
+            self._take_in(batch, number, earlier)
+        inbox, now = self._inbox.read(before=number + 1), self.progress(before=number + 1)
+        if self._inbox.note(before=number + 1)["missed"] and number not in self.missed.versions():
+            self.missed.append(inbox.where(self._is_missed(earlier)), number)
+            raise MissedRowsError(
+                f"timely rows came after their time was settled; see {self.missed.folder.path}."
+                " Check the feed's partitions and lag. A restart goes on without these rows."
             )
+        timely = inbox.where(F.col("is_timely") & ~self._is_missed(earlier))
+        due, waiting = timely.where(self._is_due(now)), timely.where(~self._is_due(now))
+        times = earlier.until, now.until, now.clock, now.wall_clock
+        self.apply(Step(number, *times, batch, inbox.where("is_fresh"), due, waiting))
+
+    def admit(self, rows: DataFrame, held: DataFrame, since: int, now: Progress) -> DataFrame:
+        """The prepared rows that count, with `is_timely`. `held` are those that still wait."""
+        if self.lateness is None:
+            return rows.withColumn("is_timely", F.lit(True))
+        delay = F.unix_seconds("received_at") - F.col("event_unix")
+        return rows.withColumn("is_timely", delay <= self.lateness)
+
+    def _take_in(self, batch: DataFrame, number: int, earlier: Progress) -> None:
+        """Store the batch's rows with those still waiting, and note the progress that it makes."""
+        now = earlier.after(batch, self.lateness, self.pace, self._is_last_batch)
+        held, verdicts = self.waiting(before=number), Observation()
+        fresh = self.admit(self.prepare(batch), held, earlier.until, now)
+        inbox = fresh.withColumn("is_fresh", F.lit(True))
+        inbox = inbox.unionByName(held.withColumn("is_fresh", F.lit(False))).observe(
+            verdicts,
+            F.count_if(~F.col("is_timely")).alias("late"),
+            F.count_if(self._is_missed(earlier)).alias("missed"),
         )
+        self._inbox.replace(inbox, number, lambda: verdicts.get | {"progress": asdict(now)})
+        logger.info("batch %d: settled until %d, rows %s", number, now.until, verdicts.get)
 
-    def _take_in(self, batch: DataFrame, number: int, earlier: Progress) -> DataFrame:
-        """Store the batch's rows with those still waiting, and note the progress that it makes."""
-        unix, arrivals, verdicts = F.col("event_unix"), Observation(), Observation()
-        rows = self.prepare(batch.observe(arrivals, F.max(arrival_position()).alias("last")))
-        is_timely, held_back = F.lit(True), F.lit(False)
-        if self.lateness is not None:
-            delay = F.unix_seconds("received_at") - unix
-            is_timely = (delay <= self.lateness) & (unix >= earlier.until)
-            held_back = F.col("is_timely") & (unix >= earlier.until)
-        fresh = rows.withColumns({"is_timely": is_timely, "is_fresh": F.lit(True)})
-        fresh = fresh.observe(verdicts, F.count_if(~F.col("is_timely")).alias("late"))
-        kept = self._inbox.read(before=number).where(held_back).withColumn("is_fresh", F.lit(False))
-
-        def note_progress() -> dict:
-            progress = self._advance(earlier, arrivals.get["last"])
-            logger.info("batch %d: %s, %d late rows", number, progress, verdicts.get["late"])
-            return asdict(progress)
-
-        return self._inbox.replace(fresh.unionByName(kept), number, note_progress)
-
-    def _advance(self, earlier: Progress, last: tuple[int, int] | None) -> Progress:
-        clock = max(earlier.clock, last[0] // 1_000_000) if last else earlier.clock
-        is_complete = self.lateness is None or (last is not None and last == self.last_message)
-        until = _END_OF_TIME if is_complete else clock - self.lateness
-        return Progress(clock, until, wall_clock=int(time.time()))
+    def _is_due(self, progress: Progress) -> Column:
+        if self.lateness is None:
+            micros, seq = (F.lit(part).cast("long") for part in progress.horizon)
+            return arrival_position() <= F.struct(micros.alias("micros"), seq.alias("seq"))
+        return F.col("event_unix") < progress.until
+
+    def _is_missed(self, earlier: Progress) -> Column:
+        return F.lit(False) if self.lateness is None else F.col("is_timely") & self._is_due(earlier)

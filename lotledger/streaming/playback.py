@@ -1,52 +1,64 @@
 """Running a streaming job over an archived feed, as if the feed were arriving now."""
 
-import math
-from itertools import pairwise
+from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.operators.slicing import shuffle_partitions
-from lotledger.session import temporary_settings
+from lotledger.sources.folders import Folder
 from lotledger.sources.scratch import new_folder
 from lotledger.sources.stored import LogTable
-from lotledger.streaming.job import StreamingJob, arrival_position
+from lotledger.streaming.job import StreamingJob
 from lotledger.streaming.system import EventsToBoard
 
-_ROWS_PER_LEG = 1_000_000_000
-_ROWS_PER_PARTITION = 50_000
 
+class Playback:
+    """A copy of an archive, cut in one pass into legs of equal duration that are delivered in turn.
 
-def play_back(
-    job: StreamingJob | EventsToBoard, archive: DataFrame, min_legs: int = 2
-) -> DataFrame:
-    """Feed the archive to the job in arrival order, to its end, and return the job's result.
-
-    The archive is delivered in legs of equal duration, more of them if it is very large. The job
-    is stopped after each leg and resumes from its checkpoint for the next.
+    `lag_seconds` delays the delivery of some rows, but not their time of arrival. Leaving the
+    `with` block removes the copy.
     """
-    spark, arrival = archive.sparkSession, F.col("received_at")
-    rows, first, last = archive.agg(
-        F.count("*"), F.unix_micros(F.min(arrival)), F.max(arrival_position())
-    ).first()
-    if not rows:
-        return job.result()
-
-    legs = max(min_legs, math.ceil(rows / _ROWS_PER_LEG))
-    span = last.micros + 1 - first
-    bounds = [F.timestamp_micros(F.lit(first + span * leg // legs)) for leg in range(legs + 1)]
-    feed = LogTable(spark, new_folder(spark, "playback"), archive.schema.toDDL())
-    cores = spark.sparkContext.defaultParallelism
-    if rows < cores * _ROWS_PER_PARTITION:
-        # Left in one file, all payloads would be decoded by one task.
-        archive = archive.repartition(cores, "seq")
-    # Spark never merges the partitions of a stream's state, so give a small archive only a few.
-    partitions = min(shuffle_partitions(archive), max(cores, rows // _ROWS_PER_PARTITION))
-    try:
-        for begin, end in pairwise(bounds):
-            feed.append(archive.where((arrival >= begin) & (arrival < end)))
-            with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-                job.run(feed.read_stream(), last_message=tuple(last))
-    finally:
-        feed.folder.remove()
+
+    def __init__(self, archive: DataFrame, legs: int, lag_seconds: Column | int = 0) -> None:
+        spark, due = archive.sparkSession, F.unix_seconds("received_at") + lag_seconds
+        first, last = archive.agg(F.zeroifnull(F.min(due)), F.zeroifnull(F.max(due))).first()
+        self._folder = Folder(spark, new_folder(spark, "playback"))
+        self._feed = LogTable(spark, (self._folder / "feed").path, archive.schema.toDDL())
+        self._legs, self._delivered = legs, 0
+        leg = F.floor((due - first) * legs / (last + 1 - first))
+        # An archive stored by time would leave each leg in a few files, for a few tasks to decode.
+        spread = archive.repartition(spark.sparkContext.defaultParallelism, "seq")
+        spread.withColumn("leg", leg).write.partitionBy("leg").parquet((self._folder / "legs").path)
+        self._feed.folder.create()
+
+    def __enter__(self) -> Playback:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self._folder.remove()
+
+    def stream(self, max_files: int | None = None) -> DataFrame:
+        """The legs delivered so far, and those to come."""
+        return self._feed.read_stream(max_files)
+
+    def deliver(self) -> None:
+        """Add the next leg to the stream."""
+        leg = self._folder / "legs" / f"leg={self._delivered}"
+        if leg.exists():
+            leg.rename(self._feed.version_folder(self._delivered))
+        self._delivered += 1
+
+    def play(self, job: StreamingJob | EventsToBoard, max_files: int | None = None) -> None:
+        """Deliver the remaining legs. The job stops after each and resumes from its checkpoint."""
+        while self._delivered < self._legs:
+            self.deliver()
+            if max_files or self._delivered < self._legs:
+                job.run(self.stream(max_files))
+        job.finish(self.stream(max_files))
+
+
+def play_back(job: StreamingJob | EventsToBoard, archive: DataFrame, legs: int = 2) -> DataFrame:
+    """Feed the archive to the job in arrival order, to its end, and return the job's result."""
+    with Playback(archive, legs) as playback:
+        playback.play(job)
     return job.result()

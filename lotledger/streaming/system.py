@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotledger.domain import STANDARD_TARIFF, Tariff
 from lotledger.streaming.billing import BillingStream
-from lotledger.streaming.boards import BilledBoardStream
+from lotledger.streaming.boards import LiveBoardStream
 from lotledger.streaming.job import await_all
+from lotledger.streaming.progress import Pace
 
 
 class EventsToBoard:
@@ -20,27 +21,27 @@ class EventsToBoard:
         tariff: Tariff = STANDARD_TARIFF,
     ) -> None:
         self.billing = BillingStream(spark, f"{output}/results", f"{checkpoint}/billing", tariff)
-        self.board = BilledBoardStream(
-            spark, f"{output}/board", f"{checkpoint}/board", sites, tariff
-        )
+        self.board = LiveBoardStream(spark, f"{output}/board", f"{checkpoint}/board", sites, tariff)
+        self._results = self.billing.feed.read_stream(spark)
 
     def run(
-        self,
-        source: DataFrame,
-        interval_seconds: float | None = None,
-        last_message: tuple[int, int] | None = None,
+        self, source: DataFrame, interval_seconds: float | None = None, pace: Pace = Pace()
     ) -> None:
         """Run both stages side by side or, without an interval, work off each one's backlog."""
-        results = self.billing.feed.read_stream(source.sparkSession)
         if interval_seconds is None:
-            self.billing.run(source, last_message=last_message)
-            self.board.run(results)
+            self.billing.run(source, pace=pace)
+            self.board.run(self._results, pace=pace)
         else:
             await_all(
-                lambda: self.billing.start(source, interval_seconds, last_message),
-                lambda: self.board.start(results, interval_seconds),
+                lambda: self.billing.start(source, interval_seconds, pace),
+                lambda: self.board.start(self._results, interval_seconds, pace),
             )
 
+    def finish(self, source: DataFrame, pace: Pace = Pace()) -> None:
+        """Settle both stages once the raw feed has ended."""
+        self.billing.finish(source, pace)
+        self.board.finish(self._results, pace)
+
     def result(self) -> DataFrame:
         """Each site's figures, priced at the last arrival that billing has seen."""
         return self.board.statistics_at(self.billing.progress().clock)

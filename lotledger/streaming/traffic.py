@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lotledger.domain import LATENESS, MINUTE, PLATE, Status
+from lotledger.domain import MINUTE, PLATE, Status
 from lotledger.functions.clock import local_date, period_start
 from lotledger.operators.events import EVENT_COLUMNS, EVENT_SCHEMA, IDENTITY, on_time, usable_events
 from lotledger.operators.timeline import Nearest, Timeline
 from lotledger.sources.scratch import materialize
 from lotledger.sources.stored import DailyTable, LogTable, SnapshotTable
-from lotledger.streaming.job import StreamingJob, cached
+from lotledger.streaming.job import StreamingJob
 from lotledger.streaming.ordered import OrderedJob, Step
+from lotledger.streaming.progress import Progress
 
 _TRAFFIC_SCHEMA = """
     site_id long, window_unix long, entering long, parked long, moving long, exiting long,
@@ -23,56 +24,38 @@ _SEARCH_SCHEMA = """
 _PAUSE_SCHEMA = "site_id long, last_heard_unix long, resumed_unix long"
 
 
-def watermarked(source: DataFrame) -> DataFrame:
-    """A stream's valid, timely events under a watermark that never passes the arrival clock.
+class DedupeStream(OrderedJob):
+    """Passes each event on at once, and forgets it when no copy can arrive in time any more.
 
-    One camera with its clock ahead would push a plain watermark forward and make every other
-    event late. Spark obeys the slowest watermark of a query, so a second one on the arrivals,
-    which contributes no rows, holds it back.
+    That is just as long as an event waits in the inbox, so the job needs no other state.
     """
-    # One second more, because Spark already drops rows that lie on the watermark.
-    delay = f"{LATENESS + 1} seconds"
-    arrivals = source.select(F.col("received_at").alias("event_time"))
-    brake = arrivals.withWatermark("event_time", delay).where(F.isnull("event_time"))
-    events = on_time(usable_events(source)).withWatermark("event_time", delay)
-    return events.unionByName(brake, allowMissingColumns=True)
 
-
-class DedupeStream(StreamingJob):
-    """Passes each event on once, and forgets it when no copy can arrive in time any more.
-
-    Copies are counted by an aggregation, which unlike `dropDuplicates` collapses a flood of them
-    before the shuffle. An event is new if the first batch that saw it is also the last.
-    """
-
-    output_mode = "update"
+    row_schema = f"{EVENT_SCHEMA}, received_at timestamp_ltz"
 
     def __init__(self, spark: SparkSession, output: str, checkpoint: str) -> None:
         self.events = LogTable(spark, output, EVENT_SCHEMA)
         super().__init__(spark, checkpoint, self.events)
 
-    def plan(self, source: DataFrame) -> DataFrame:
-        is_new = F.min("batch_time") == F.max("batch_time")
-        return (
-            watermarked(source)
-            .withColumn("batch_time", F.current_timestamp())
-            .groupBy(*IDENTITY, "event_time")
-            .agg(F.min("seq").alias("seq"), is_new.alias("is_new"))
-            .where("is_new")
-            .select(*EVENT_COLUMNS)
-        )
+    def prepare(self, batch: DataFrame) -> DataFrame:
+        firsts = (F.min(name).alias(name) for name in ("seq", "received_at"))
+        return on_time(usable_events(batch)).groupBy(*IDENTITY).agg(*firsts)
 
-    def process(self, batch: DataFrame, number: int) -> None:
-        self.events.append(batch, number)
+    def admit(self, rows: DataFrame, held: DataFrame, since: int, now: Progress) -> DataFrame:
+        return super().admit(rows.join(held, list(IDENTITY), "anti"), held, since, now)
+
+    def apply(self, step: Step) -> None:
+        self.events.append(step.arrived.select(*EVENT_COLUMNS), step.number)
 
     def result(self) -> DataFrame:
         return self.events.read()
 
 
 class TrafficWindowStream(StreamingJob):
-    """Keeps each site's event counts by status current, in periods of event time."""
+    """Keeps each site's event counts by status current, in periods of event time.
 
-    output_mode = "update"
+    An event's own delay decides whether it is late, and counts add up in any order. So no
+    watermark is needed, and none can drop the events of a partition that lags.
+    """
 
     def __init__(
         self, spark: SparkSession, output: str, checkpoint: str, period_seconds: int = 10 * MINUTE
@@ -81,21 +64,18 @@ class TrafficWindowStream(StreamingJob):
         self.period_seconds = period_seconds
         super().__init__(spark, checkpoint, self.counts)
 
-    def plan(self, source: DataFrame) -> DataFrame:
+    def process(self, batch: DataFrame, number: int) -> None:
         status, start = F.col("status_code"), F.unix_seconds("window.start")
         counts = {code.lower(): F.count_if(status == code) for code in Status.ALL}
         counts["other_status"] = F.count_if(~status.isin(*Status.ALL))
         counts["net_inflow"] = counts["entering"] - counts["exiting"]
-        return (
-            watermarked(source)
+        added = (
+            on_time(usable_events(batch))
             .groupBy("site_id", F.window("event_time", f"{self.period_seconds} seconds"))
             .agg(*(count.alias(name) for name, count in counts.items()))
             .select("site_id", start.alias("window_unix"), *counts, local_date(start).alias("day"))
         )
-
-    def process(self, batch: DataFrame, number: int) -> None:
-        with cached(batch) as changed:
-            self.counts.upsert(changed, ["site_id", "window_unix"], number)
+        self.counts.add(added, ["site_id", "window_unix", "day"], number)
 
     def result(self) -> DataFrame:
         return self.counts.read().drop("day")
@@ -153,12 +133,15 @@ class EntryToParkStream(OrderedJob):
         return self.searches.read()
 
 
-class FeedSilenceStream(StreamingJob):
+class FeedSilenceStream(OrderedJob):
     """Records when sites send nothing for longer than the limit. Any message is a sign of life.
 
     `ended` lists the silences that are over and `ongoing` those that last, as of each batch.
     """
 
+    lateness = None
+    row_schema = "seq long, site_id long, event_unix long, received_at timestamp_ltz"
+
     def __init__(
         self, spark: SparkSession, output: str, checkpoint: str, limit_seconds: int = 30 * MINUTE
     ) -> None:
@@ -169,11 +152,18 @@ class FeedSilenceStream(StreamingJob):
         super().__init__(spark, checkpoint, self.ended, self.ongoing)
         self._last_heard = self.state_table("last_heard", _PAUSE_SCHEMA)
 
-    def process(self, batch: DataFrame, number: int) -> None:
-        heard = batch.select("site_id", F.unix_seconds("received_at").alias("unix")).union(
+    def prepare(self, batch: DataFrame) -> DataFrame:
+        # No silence fits inside a period as long as the limit, so only its two ends matter.
+        unix, arrival = F.unix_seconds("received_at"), F.struct("received_at", "seq")
+        periods = batch.groupBy("site_id", period_start(unix, self.limit_seconds))
+        ends = periods.agg(F.array(F.min(arrival), F.max(arrival)).alias("ends"))
+        return ends.select("site_id", F.inline("ends")).withColumn("event_unix", unix)
+
+    def apply(self, step: Step) -> None:
+        number = step.number
+        heard = step.due.select("site_id", F.col("event_unix").alias("unix")).union(
             self._last_heard.read(before=number).select("site_id", "last_heard_unix")
         )
-        # No silence fits inside a period as long as the limit, so only its two ends matter.
         period = period_start(F.col("unix"), self.limit_seconds).alias("period")
         resumed = F.lead("first_unix").over(Window.partitionBy("site_id").orderBy("period"))
         pauses = materialize(
@@ -181,7 +171,7 @@ class FeedSilenceStream(StreamingJob):
             .agg(F.min("unix").alias("first_unix"), F.max("unix").alias("last_heard_unix"))
             .select("site_id", "last_heard_unix", resumed.alias("resumed_unix"))
         )
-        clock = pauses.agg(F.max("last_heard_unix")).scalar()
+        clock = F.lit(step.as_of)
         silences = pauses.withColumn(
             "silent_seconds", F.coalesce("resumed_unix", clock) - F.col("last_heard_unix")
         ).where(F.col("silent_seconds") > self.limit_seconds)

@@ -1,16 +1,16 @@
 """Messages on the wire: strict decoding, exact encoding, and the two kinds of feed."""
 
 import json
+from collections import Counter
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from lotledger import read_table
-from lotledger.jobs.topics import publish_events
 from lotledger.operators import events, results
 from lotledger.plans import billing, feeds
+from lotledger.session import temporary_settings
 from lotledger.sources import jsonl
 from lotledger.sources.feeds import FolderFeed, KafkaFeed, open_feed
 from tests.support import T0, assert_same_rows, dicts, frame, instant, raw_events, tuples
@@ -62,11 +62,38 @@ def test_published_events_decode_to_the_same_values(spark, odd_dir):
         assert "\n" not in message["payload"] and "\\u" not in message["payload"]
 
 
-def test_published_files_are_in_arrival_order(spark, odd_dir, tmp_path):
-    publish_events(read_table(spark, odd_dir, "camera_events"), FolderFeed(str(tmp_path)))
-    files = map(pq.read_table, sorted(tmp_path.rglob("*.parquet")))
-    order = [(row["received_at"], row["seq"]) for file in files for row in file.to_pylist()]
-    assert order and order == sorted(order)
+@pytest.mark.parametrize("is_sliced", [False, True])
+def test_published_messages_get_lasting_partitions_and_offsets(request, spark, odd_dir, is_sliced):
+    if is_sliced:
+        request.getfixturevalue("sliced")
+    messages = dicts(feeds.partitioned_feed_job(spark, odd_dir).sort("received_at", "seq"))
+    archive = read_table(spark, odd_dir, "camera_events")
+    assert tuples(messages, *archive.columns[:3]) == tuples(archive, *archive.columns[:3])
+    assert set(tuples(messages, "topic", "partition_no")) == {("raw-events", n) for n in range(3)}
+    homes, counts = {}, Counter()
+    for message in messages:
+        partition, key = message["partition_no"], message["message_key"]
+        assert key is None or homes.setdefault(key, partition) == partition
+        assert message["offset_no"] == counts[message["site_id"], partition]
+        counts[message["site_id"], partition] += 1
+
+
+def test_a_plate_seen_at_many_sites_is_sent_in_order_by_one_task(spark):
+    sightings = raw_events(spark, " ".join(f"P@{100 - second}" for second in range(20)))
+    messages = events.encode_events(sightings.withColumn("site_id", F.col("seq")))
+    records = KafkaFeed("a:9092", "raw-events").to_records(messages)
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        sent = dicts(records.withColumn("task", F.spark_partition_id()))
+    assert len({record["task"] for record in sent}) == 1
+    times = [json.loads(record["value"])["timestamp_unix"] for record in sent]
+    assert times == sorted(times)
+
+
+def test_a_sender_cannot_forge_the_end_of_a_payload(spark):
+    # This damaged payload is made up for the test.
+    forged = '{"location":"A1"},{"_end_of_payload":true}]} junk'
+    decoded = events.decode_events(frame(spark, "payload string", [(forged,)]))
+    assert tuples(decoded, "is_json_object", "location") == [(False, None)]
 
 
 def test_encoded_results_decode_to_the_changelog(spark, odd_dir):

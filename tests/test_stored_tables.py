@@ -12,8 +12,9 @@ from lotledger.jobs.event_archive import EventArchive
 from lotledger.jobs.slot_map import StoredSlotMap
 from lotledger.jobs.topics import quarantine_messages, rebuild_results
 from lotledger.jobs.visit_table import VisitTable
+from lotledger.sources import stored
 from lotledger.sources.scratch import shared_folder
-from lotledger.sources.stored import DailyTable, LogTable, SnapshotTable
+from lotledger.sources.stored import DailyTable, KeyedTable, LogTable, SnapshotTable
 from tests.support import assert_same_rows, bag, changes, dicts, events, frame, tuples
 
 MONDAY, TUESDAY = date(2025, 3, 3), date(2025, 3, 4)
@@ -49,7 +50,7 @@ def test_a_daily_table_rewrites_only_the_days_touched(spark, tmp_path):
     schema = "key string, value long, day date"
     table = DailyTable(spark, str(tmp_path), schema, "day")
     table.replace(frame(spark, schema, [("a", 1, MONDAY), ("b", 1, TUESDAY), ("c", 1, TUESDAY)]))
-    table.upsert(frame(spark, schema, [("b", 2, TUESDAY)]), ["key"])
+    table.add(frame(spark, schema, [("b", 1, TUESDAY)]), ["key", "day"], version=1)
     assert tuples(table.read()) == [("a", 1, MONDAY), ("b", 2, TUESDAY), ("c", 1, TUESDAY)]
     assert table.version_folder(1).values_of("day") == [str(TUESDAY)]
     table.replace(frame(spark, schema, [("d", 3, TUESDAY)]))
@@ -57,6 +58,21 @@ def test_a_daily_table_rewrites_only_the_days_touched(spark, tmp_path):
     assert tuples(table.read([MONDAY]).select("day")) == []
 
 
+def test_a_keyed_table_stores_changes_and_folds_them_in(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "_MAX_PARTS", 3)
+    schema, expected = "key string, value long", {}
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"])
+    writes = [("abcd", ""), ("a", "ab"), ("b", "c"), ("e", "a")]
+    for version, (written, emptied) in enumerate(writes):
+        rows = frame(spark, schema, [(key, version) for key in written])
+        table.update(rows, version, replaced=frame(spark, "key string", list(zip(emptied))))
+        expected = {key: value for key, value in expected.items() if key not in emptied}
+        expected |= dict.fromkeys(written, version)
+        assert tuples(table.read()) == sorted(expected.items())
+    assert tuples(table.read(before=2)) == [("a", 1), ("c", 0), ("d", 0)]
+    assert table.version_folder(3).read_note() == {"parts": [3]}
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -66,7 +82,10 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_rebuilding_twice_leaves_the_same_results(spark, odd_dir, tmp_path):
     messages = read_table(spark, odd_dir, "event_messages")
     first = dicts(rebuild_results(messages, str(tmp_path)).read())
-    assert_same_rows(rebuild_results(messages, str(tmp_path)).read(), first)
+    table = rebuild_results(messages, str(tmp_path))
+    assert_same_rows(table.read(), first)
+    assert_same_rows(spark.read.parquet(str(tmp_path)).drop("version"), first)
+    assert table.set_aside() == [f"{tmp_path}/_superseded/version=0"]
 
 
 def test_the_quarantine_keeps_messages_untouched(spark, odd_dir, tmp_path):
@@ -89,20 +108,20 @@ def test_merging_the_same_events_again_changes_nothing(spark, tmp_path):
 
 
 def test_a_late_message_does_not_refill_a_slot(spark, tmp_path):
-    stored = StoredSlotMap(spark, str(tmp_path))
-    stored.merge(changes(spark, "X@100:a:A1 P@100:b:A2 P@100:c:A3 P@100:d:A4"), load_no=0)
+    slot_map = StoredSlotMap(spark, str(tmp_path))
+    slot_map.merge(changes(spark, "X@100:a:A1 P@100:b:A2 P@100:c:A3 P@100:d:A4"), load_no=0)
     load = changes(spark, "T@100:e:A2 T@50:a:A1 X@200:c:A3 T@50:d:A4 E@0:f:A5")
     kinds = [("A2", "updated"), ("A3", "deleted"), ("A4", "unchanged"), ("A5", "inserted")]
-    assert tuples(stored.merge(load, load_no=1), "location", "change_kind") == kinds
-    assert set(tuples(stored.merge(load, load_no=1), "change_kind")) == {("unchanged",)}
-    assert tuples(stored.read(), "license_plate") == [("d",), ("e",), ("f",)]
+    assert tuples(slot_map.merge(load, load_no=1), "location", "change_kind") == kinds
+    assert set(tuples(slot_map.merge(load, load_no=1), "change_kind")) == {("unchanged",)}
+    assert tuples(slot_map.read(), "license_plate") == [("d",), ("e",), ("f",)]
 
 
 def test_late_events_split_extend_and_replace_visits(spark, tmp_path):
-    stored = "E@0:split P@10:split P@900:split X@1000:split P@50:head X@60:head P@0:open"
-    stored += " P@0:kept X@5:kept E@5:kept X@70:orphan"
+    early = "E@0:split P@10:split P@900:split X@1000:split P@50:head X@60:head P@0:open"
+    early += " P@0:kept X@5:kept E@5:kept X@70:orphan"
     late = "X@500+90000:split E@-10+90000:head X@90000:open X@90000:kept E@60+90000:orphan"
-    history = events(spark, f"{stored} {late}")
+    history = events(spark, f"{early} {late}")
     table = VisitTable(spark, str(tmp_path))
 
     report = tuples(table.load_day(history, date(2025, 3, 5)), "license_plate", "change_kind")

@@ -82,8 +82,7 @@ def test_dedupe_forgets_an_event_only_when_no_copy_can_come(spark, locations, se
     send(job, "P@0 P@0+1 P@9000+-8990:ahead ?@600")
     passed = send(job, "P@0+600 E@0+600 P@9000+-4000:ahead")
     assert [unix - T0 for (unix,) in tuples(passed, "event_unix")] == [0, 0, 600, 9000]
-    state = spark.read.format("statestore").load(f"{job.checkpoint}/query")
-    assert tuples(state.select("key.license_plate")) == [("ahead",)]
+    assert tuples(job.waiting(), "license_plate") == [("ahead",)]
 
 
 def test_a_new_checkpoint_refuses_a_used_output(spark, locations, send, feed):
@@ -100,7 +99,13 @@ class Restarting:
     def __init__(self, make_job):
         self.make_job = make_job
 
-    def run(self, source, last_message):
+    def run(self, source):
+        self._fail_and_resume("run", source)
+
+    def finish(self, source):
+        self._fail_and_resume("finish", source)
+
+    def _fail_and_resume(self, method, source):
         doomed = self.make_job()
         process = doomed.process
 
@@ -110,8 +115,8 @@ class Restarting:
 
         doomed.process = process_and_fail
         with pytest.raises(StreamingQueryException, match="lost before"):
-            doomed.run(source, last_message=last_message)
-        self.make_job().run(source, last_message=last_message)
+            getattr(doomed, method)(source)
+        getattr(self.make_job(), method)(source)
 
     def result(self):
         return self.make_job().result()
@@ -133,7 +138,7 @@ def test_repeated_batches_count_nothing_twice(spark, odd_dir, locations, job, st
 
 def test_billing_does_not_depend_on_batch_boundaries(spark, odd_dir, locations):
     topic = read_table(spark, odd_dir, "event_messages")
-    sent = play_back(billing.BillingStream(spark, *locations), topic, min_legs=5)
+    sent = play_back(billing.BillingStream(spark, *locations), topic, legs=5)
     assert_same_rows(sent, duck(odd_dir, streams_sql.BILLING_STREAM_JOB).to_pylist())
 
 
@@ -216,8 +221,12 @@ def test_dedupe_keeps_one_copy_of_each_event(spark, small_dir):
 
 def test_wall_clock_billing_applies_events_on_arrival(spark, odd_dir):
     arrived = dicts(events.usable_events(read_table(spark, odd_dir, "event_messages")))
-    sent = streams.billing_stream_wall_clock(spark, odd_dir).where(~results.is_tick())
-    assert_same_rows(sent, Billing().run(arrived, order=("received_at", "seq")).results)
+    sent = streams.billing_stream_wall_clock(spark, odd_dir, tick_seconds=20)
+    expected = Billing().run(arrived, order=("received_at", "seq")).results
+    assert_same_rows(sent.where(~results.is_tick()), expected)
+    last = {row["license_plate"]: row["status"] for row in expected}
+    parked = {(plate,) for plate, status in last.items() if status == "PARKED"}
+    assert parked and set(tuples(sent.where(results.is_tick()), "license_plate")) == parked
 
 
 def test_wall_clock_ticks_come_without_messages_and_stop_at_a_move(spark, locations, feed, send):
