@@ -40,14 +40,14 @@ def frame(spark, schema, rows):
 
 
 def steps(script):
-    """Read steps such as `P@60`, `X@700:b:A2` or `P@60+601`: code, second, delay, plate, slot."""
+    """Read steps such as `P@60` or `X@700+601:b:A2:3`: code, second, delay, plate, slot, site."""
     for seq, step in enumerate(script.split(), start=1):
         head, *rest = step.split(":")
         second, _, delay = head[2:].partition("+")
         unix = T0 + int(second)
         row = {
             "seq": seq,
-            "site_id": 1,
+            "site_id": int(rest[2]) if rest[2:] else 1,
             "received_at": instant(unix + int(delay or 0)),
             "timestamp_unix": unix,
             "license_plate": rest[0] if rest else "a",

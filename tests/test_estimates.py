@@ -102,6 +102,39 @@ def test_the_stay_model_beats_the_median_without_seeing_the_future(spark, medium
     assert first == pytest.approx(second)
 
 
+def assert_errors(reported, site_ids, model, baseline):
+    """The reported errors are the sites' mean losses, and the model beats the baseline overall."""
+    assert sorted(row["site_id"] for row in reported) == sorted(set(site_ids))
+    for row in reported:
+        here = site_ids == row["site_id"]
+        assert row["held_out_rows"] == here.sum()
+        assert row["model_error"] == pytest.approx(model[here].mean())
+        assert row["baseline_error"] == pytest.approx(baseline[here].mean(), rel=1e-3)
+    assert model.mean() <= 0.85 * baseline.mean()
+
+
+def test_stay_errors_equal_those_worked_out_from_the_predictions(spark, medium_dir):
+    _, as_of = period(medium_dir)
+    ended = f"end_unix < {as_of - THREE_DAYS} AND license_plate NOT IN ('NOREAD', '')"
+    past = duck(medium_dir, f"FROM {inputs_sql.SPELLS} WHERE {ended}").to_pandas()
+    rows = estimates.stay_length_model(spark, medium_dir).toArrow().to_pandas()
+    guesses = rows.predicted_seconds, np.median(past.end_unix - past.start_unix)
+    losses = (np.abs(np.log1p(guess) - np.log1p(rows.actual_seconds)) for guess in guesses)
+    assert_errors(dicts(estimates.stay_length_errors(spark, medium_dir)), rows.site_id, *losses)
+
+
+def test_forecast_errors_equal_those_worked_out_from_the_predictions(spark, medium_dir):
+    since, as_of = period(medium_dir)
+    first, cut = since // 3600 * 3600, as_of // 3600 * 3600 - THREE_DAYS
+    entered = f"status_code = 'ENTERING' AND event_unix >= {first} AND event_unix < {cut}"
+    past = duck(medium_dir, f"FROM {inputs_sql.EVENTS} WHERE {entered}")["site_id"].to_pylist()
+    rows = estimates.arrivals_forecast(spark, medium_dir).toArrow().to_pandas()
+    guesses = rows.predicted_arrivals, rows.site_id.map(Counter(past)) * 3600 / (cut - first)
+    losses = ((guess - rows.actual_arrivals) ** 2 for guess in guesses)
+    reported = dicts(estimates.arrivals_forecast_errors(spark, medium_dir))
+    assert_errors(reported, rows.site_id, *losses)
+
+
 def test_the_forecast_covers_every_site_and_hour(spark, data_dir):
     _, as_of = period(data_dir)
     end = as_of // 3600 * 3600
