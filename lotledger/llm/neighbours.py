@@ -58,8 +58,8 @@ class LearnedIndex:
         """Index every `vec_id` and `embedding`, learning from at most `max_sample` of them.
 
         By default the parts number the square root of the sample's size. Queries visit as many as
-        held-out vectors need to find the share `recall` of their true neighbours. That is a few
-        on clustered vectors, and most of them on vectors without structure.
+        held-out vectors need to find the share `recall` of their true neighbours, with two
+        standard errors to spare. That is a few on clustered vectors, and most on uniform ones.
         """
         ship_package(vectors.sparkSession)
         usable = write_out(_usable(vectors))
@@ -159,7 +159,8 @@ def _learn(
     ranking = router.most_probable(held, parts)
     homes = ranking[_neighbour_graph(spark, held)[:, :2], 0]
     turns = np.take_along_axis(np.argsort(ranking, axis=1), homes, axis=1)
-    return router, int(np.quantile(turns, recall, method="higher")) + 1
+    margin = 2 * math.sqrt(recall * (1 - recall) / turns.size)
+    return router, int(np.quantile(turns, min(recall + margin, 1), method="higher")) + 1
 
 
 def _neighbour_graph(spark: SparkSession, sample: np.ndarray) -> np.ndarray:

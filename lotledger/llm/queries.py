@@ -124,16 +124,20 @@ def normalized_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ring_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deal the documents by id into 40 shards whose row counts are at most one apart."""
+    """Deal the documents into 40 shards whose row counts are at most one apart.
+
+    The key is the text, so equal texts stay together unless their shard fills up among them.
+    """
     content = F.coalesce("text", F.lit("")).cast("binary")
     docs = read_table(spark, data_dir, "documents").select(
         "doc_id",
         (F.length(content).cast("long") + 16).alias("size"),
         F.crc32(content).alias("text_crc32"),
+        F.xxhash64(content).alias("key"),
     )
     law, grown = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
-    assigned = assign_shards(docs, ["doc_id"], shards=40)
-    return assigned.select(*docs.columns, law, "shard", "slot", grown, "hops")
+    assigned = assign_shards(docs, ["key"], shards=40)
+    return assigned.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown, "hops")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

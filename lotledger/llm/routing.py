@@ -9,7 +9,7 @@ import numpy as np
 
 from lotledger.llm.arrays import changes
 
-_SEEDING_ROUNDS, _REFINING_ROUNDS = 10, 15
+_SEEDING_PASSES, _REFINING_PASSES = 10, 15
 _HIDDEN_UNITS, _BATCH, _STEPS, _LEARNING_RATE = 256, 256, 1000, 0.01
 
 
@@ -25,7 +25,7 @@ def balanced_partition(
     count, random = len(vectors), np.random.default_rng(0)
     capacity = math.ceil((1 + slack) * count / parts)
     centres = vectors[random.choice(count, parts, replace=False)]
-    for _ in range(_SEEDING_ROUNDS):
+    for _ in range(_SEEDING_PASSES):
         labels = _assign(vectors @ centres.T, capacity)
         centres = np.zeros_like(centres)
         np.add.at(centres, labels, vectors)
@@ -33,7 +33,7 @@ def balanced_partition(
 
     # Nearness to a part's centre breaks ties between equally many edges.
     nearness, best = vectors @ centres.T / 2, labels
-    for _ in range(_REFINING_ROUNDS):
+    for _ in range(_REFINING_PASSES):
         labels = _assign(edges_to_parts(labels, neighbours, parts) + nearness, capacity)
         best = min(best, labels, key=lambda labels: (labels[neighbours] != labels[:, None]).sum())
     return best

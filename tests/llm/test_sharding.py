@@ -69,3 +69,8 @@ def test_the_query_measures_odd_texts_without_python_tasks(spark, tmp_path, caps
     sizes = [(at, len((text or "").encode()) + 16) for at, text in enumerate(ODD_TEXTS)]
     assert tuples(found, "doc_id", "size") == sizes
     assert set(loads(found).values()) == {1}
+
+
+def test_equal_keys_are_parted_only_where_a_shard_fills_up(spark):
+    assigned = assign_shards(spark.range(5000).selectExpr("id % 500 AS key"), ["key"], shards=7)
+    assert len(bag(assigned, "key", "shard")) < 500 + 7
