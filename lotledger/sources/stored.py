@@ -147,7 +147,7 @@ class SnapshotTable(StoredTable):
         return self.version_folder(newest[0]).read_note() if newest else {}
 
     def hide_superseded(self) -> None:
-        """Leave only the newest version in sight, so that any Parquet reader sees the table."""
+        """Leave only the newest version in sight, so that a plain reader sees the table."""
         for version in self.versions()[:-1]:
             self._hide(self.version_folder(version))
 
@@ -245,7 +245,7 @@ class DailyTable(StoredTable):
             self.replace_days(both.groupBy(*keys).agg(*sums), days, version)
 
     def hide_superseded(self) -> None:
-        """Leave each day in sight just once, so that any Parquet reader sees the table."""
+        """Leave each day in sight just once, so that a plain reader sees the table."""
         newest = self._newest_by_day()
         for version in self.versions():
             folder = self.version_folder(version)

@@ -44,7 +44,8 @@ class DedupeStream(OrderedJob):
         return super().admit(rows.join(held, list(IDENTITY), "anti"), held, since, now)
 
     def apply(self, step: Step) -> None:
-        self.events.append(step.arrived.select(*EVENT_COLUMNS), step.number)
+        new = step.arrived.where(F.col("event_unix") >= step.since)
+        self.events.append(new.select(*EVENT_COLUMNS), step.number)
 
     def result(self) -> DataFrame:
         return self.events.read()

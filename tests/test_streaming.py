@@ -2,6 +2,7 @@
 
 import json
 import time
+from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -258,3 +259,13 @@ def test_refreshed_documents_are_priced_on_the_machines_clock(spark, small_dir):
         assert len(json.loads(row["document"])["parking_lot_map"]) == len(here)
         blocks = sum(-((start - row["priced_unix"]) // 600) for start in starts)
         assert row["total_revenue"] == blocks * 10_000
+
+
+def test_documents_are_refreshed_every_two_seconds(spark, locations):
+    board = boards.LiveBoardStream(spark, *locations, frame(spark, SITES, [{"site_id": 1}]))
+    refresher = boards.BoardRefresher(board, *(f"{path}-documents" for path in locations))
+    refresher.process = lambda batch, number: None
+    query = refresher.start_refreshing()
+    await_all(lambda: query, until=lambda: len(query.recentProgress) >= 5)
+    before, last = (datetime.fromisoformat(batch.timestamp) for batch in query.recentProgress[3:5])
+    assert (last - before).total_seconds() == pytest.approx(2, abs=0.5)
