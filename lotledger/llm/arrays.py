@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 import xxhash
 
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# Every row counts this much towards a slice, beside its text.
+ROW_BYTES = 64
 
 _SLICE_BYTES = 1 << 19
 _SHORT_SPAN = 32
@@ -31,7 +33,7 @@ def text_slices(
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows into slices of about `size` bytes of `text`, to bound memory."""
     for batch in batches:
-        lengths = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
+        lengths = pc.binary_length(batch["text"]).fill_null(0).to_numpy() + ROW_BYTES
         firsts = np.flatnonzero(changes(bounds_of(lengths)[:-1] // size))
         for first, count in zip(firsts, np.diff(firsts, append=len(batch))):
             yield batch.slice(first, count)

@@ -6,7 +6,7 @@ partial overlaps are summed. No task holds a whole fragment, or needs both sets
 
 Only pairs that can reach the threshold are counted. They share one of their rarest terms, early
 enough in both sets (Xiao et al., 2008), and their bitmaps do not differ too much (Sandes et al.,
-2020). These filters lose no link. N-grams are compared by hashes of 56 bits.
+2020). These filters lose no link. N-grams are compared by hashes of 48 bits or more.
 """
 
 from __future__ import annotations
@@ -57,8 +57,8 @@ class JaccardJoin:
         exact = Fraction(threshold).limit_denominator(1_000_000)
         keyed = shingles.fingerprint(docs, width)
         ordered = write_out(shingles.shared_terms(docs, keyed, width, exact))
-        pivots = _pivots(ordered, fragments)
-        sets = ordered.mapInArrow(lambda batches: _partition(batches, pivots, exact), _SETS)
+        pivots, sets = _pivots(ordered, fragments), ordered.dropDuplicates(SET_KEY)
+        sets = sets.mapInArrow(lambda batches: _partition(batches, pivots, exact), _SETS)
         sets = write_out(sets.withColumn("set_id", F.monotonically_increasing_id()))
         return cls(keyed.select("doc_id", *SET_KEY), sets, exact)
 

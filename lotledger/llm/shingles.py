@@ -1,10 +1,11 @@
 """Sets of word n-grams, and their global order from rare to frequent.
 
 A set is known by its `size` and a 64-bit `fingerprint`, so copies are one set wherever they lie.
-The order needs the number of sets that hold each n-gram. All n-grams therefore cross the cluster
-once, as 8-byte hashes in one parcel per block of text and range of hashes. Only those that two sets
-share travel back, since no other can add to an overlap. Such an n-gram becomes a *term*: a number
-with its frequency above its hash, so that terms sort in the global order.
+The order needs each n-gram's frequency. So every block of texts sends its n-grams to the tasks
+that count their range of hashes, one parcel to each task. A posting in it is 8 bytes: the rest of
+the hash, and the set's place in the block. Only n-grams that occur twice are sent on to the block's
+home task, since no other can add to an overlap. Each has then become a *term*: a number with its
+frequency above its hash, so that terms sort in the global order.
 """
 
 from __future__ import annotations
@@ -16,12 +17,14 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from lotledger.llm import arrays
-from lotledger.llm.arrays import Texts, bounds_of, changes, look_up, text_slices, unpacked
+from lotledger.llm.arrays import Texts, bounds_of, changes, mix, text_slices, unpacked
 from lotledger.llm.frames import schema_with
 from lotledger.llm.workers import ship_package
 from lotledger.operators.slicing import shuffle_partitions
@@ -29,28 +32,33 @@ from lotledger.sources.scratch import write_out
 
 SET_KEY = ["size", "fingerprint"]
 
-_BLOCK_BYTES = 4 << 20
+_PLACE_BITS, _BLOCK_BITS, _HASH_BITS = 16, 24, 56
+_PLACE_MASK = (1 << _PLACE_BITS) - 1
+_BLOCK_BYTES = arrays.ROW_BYTES << _PLACE_BITS
 _POSTINGS_PER_TASK = 1 << 21
-# An n-gram is busy if slices of text that hold it in several sets hold it this often in all. Busy
-# ones are known to be shared and need not meet in one task. Any others are counted exactly.
+# An n-gram is busy if slices of text that hold it several times hold it this often in all. Busy
+# ones are known to be shared and go straight home. Any others are counted exactly.
 _SEVERAL, _BUSY_POSTINGS, _MAX_BUSY = 3, 1000, 1 << 20
-_HASH_BITS = 56
 
-_SEGMENT = np.dtype([("size", "<i4"), ("fingerprint", "<i8"), ("length", "<i4")])
-_PARCELS = "task long, segments binary, values binary"
+_KEY = np.dtype([(name, "<i8") for name in SET_KEY])
+# A parcel holds a block's `postings`, or `terms` with the `addresses` of their sets. The one that
+# a block sends straight home also holds the `keys` of its sets.
+_PARCELS = pa.schema(
+    dict.fromkeys(["task", "block"], pa.int64())
+    | dict.fromkeys(["postings", "keys", "addresses", "terms"], pa.binary())
+)
 
 
 @dataclass(frozen=True)
-class Postings:
-    """Values of some sets. `holders` gives each value's set, as an index into the keys."""
+class Sets:
+    """The keys of some texts' sets, their n-grams' hashes, and for each hash its text's place."""
 
-    sizes: np.ndarray
-    fingerprints: np.ndarray
-    holders: np.ndarray
-    values: np.ndarray
+    keys: np.ndarray
+    hashes: np.ndarray
+    places: np.ndarray
 
     @classmethod
-    def of_texts(cls, column: pa.Array, width: int) -> Postings:
+    def of(cls, column: pa.Array, width: int) -> Sets:
         """Each text's distinct n-grams, A to Z in lower case. Fewer words than that are one."""
         texts = Texts.of(column)
         words, bounds = Texts(texts.data.lower(), texts.bounds).words()
@@ -64,51 +72,11 @@ class Postings:
             hashes[first:end].sort()
         distinct = changes(hashes)
         distinct[bounds[:-1][counts > 0]] = True
-        sizes, hashes = arrays.run_sums(distinct, bounds), hashes[distinct]
-        bounds = bounds_of(sizes)
-        fingerprints = arrays.run_sums(hashes.view(np.int64), bounds)
-        return cls(sizes, fingerprints, arrays.owners(bounds), hashes)
-
-    @classmethod
-    def of_parcels(cls, parcels: pa.Table) -> Postings:
-        """What one task received. A set has a key for each of its segments."""
-        segments = unpacked(parcels["segments"], _SEGMENT)
-        holders = arrays.owners(bounds_of(segments["length"]))
-        values = unpacked(parcels["values"], np.uint64)
-        return cls(segments["size"], segments["fingerprint"], holders, values)
-
-    def first_equal_keys(self) -> np.ndarray:
-        """For each key, the index of the first that equals it."""
-        order = np.lexsort((self.sizes, self.fingerprints))
-        is_first = changes(self.sizes[order]) | changes(self.fingerprints[order])
-        firsts = np.empty_like(order)
-        firsts[order] = order[is_first][np.cumsum(is_first) - 1]
-        return firsts
-
-    def are_repeats(self) -> np.ndarray:
-        """Which values belong to a set that has come before."""
-        return (self.first_equal_keys() != np.arange(len(self.sizes)))[self.holders]
-
-    def where(self, chosen: np.ndarray) -> Postings:
-        return Postings(self.sizes, self.fingerprints, self.holders[chosen], self.values[chosen])
-
-    def parcels(self, tasks: np.ndarray) -> pa.RecordBatch:
-        """One row for each task, with its values and the segments that tell their sets."""
-        order = np.argsort(tasks.astype(np.min_scalar_type(tasks.max(initial=0))), kind="stable")
-        tasks, holders = tasks[order], self.holders[order]
-        starts = np.flatnonzero(changes(tasks) | changes(holders))
-        segments = np.empty(len(starts), _SEGMENT)
-        segments["size"] = self.sizes[holders[starts]]
-        segments["fingerprint"] = self.fingerprints[holders[starts]]
-        segments["length"] = np.diff(starts, append=len(order))
-        firsts = np.flatnonzero(changes(tasks[starts]))
-        return pa.record_batch(
-            {
-                "task": tasks[starts[firsts]].astype(np.int64),
-                "segments": _binary(segments, firsts),
-                "values": _binary(self.values[order], starts[firsts]),
-            }
-        )
+        keys, hashes = np.empty(len(counts), _KEY), hashes[distinct]
+        keys["size"] = arrays.run_sums(distinct, bounds)
+        bounds = bounds_of(keys["size"])
+        keys["fingerprint"] = arrays.run_sums(hashes.view(np.int64), bounds)
+        return cls(keys, hashes, arrays.owners(bounds))
 
 
 def fingerprint(docs: DataFrame, width: int) -> DataFrame:
@@ -116,13 +84,13 @@ def fingerprint(docs: DataFrame, width: int) -> DataFrame:
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            sets = Postings.of_texts(batch["text"], width)
-            hashes, counts = np.unique(sets.values[~sets.are_repeats()], return_counts=True)
+            sets = Sets.of(batch["text"], width)
+            hashes, counts = np.unique(sets.hashes, return_counts=True)
             found = [hashes[counts >= _SEVERAL].view(np.int64), counts[counts >= _SEVERAL]]
             crowd = pa.StructArray.from_arrays(found, ["hash", "count"])
             # The first row of a slice reports for all of it.
             crowding = pa.ListArray.from_arrays([0] + [len(crowd)] * len(batch), crowd)
-            keys = {"size": sets.sizes, "fingerprint": sets.fingerprints}
+            keys = {name: sets.keys[name].copy() for name in SET_KEY}
             yield pa.record_batch({"doc_id": batch["doc_id"], **keys, "crowding": crowding})
 
     ship_package(docs.sparkSession)
@@ -132,51 +100,24 @@ def fingerprint(docs: DataFrame, width: int) -> DataFrame:
 
 
 def shared_terms(docs: DataFrame, keyed: DataFrame, width: int, share: Fraction) -> DataFrame:
-    """The key and ascending `terms` of each set that shares at least `share` of its n-grams."""
+    """The key and ascending `terms` of each set that shares at least `share` of its n-grams.
+
+    A set with copies in several blocks comes once from each.
+    """
     postings = keyed.agg(F.sum("size")).first()[0] or 0
     n_tasks = max(shuffle_partitions(docs), math.ceil(postings / _POSTINGS_PER_TASK))
     busy = docs.sparkSession.sparkContext.broadcast(_busy_ngrams(keyed))
-
-    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = enumerate(text_slices(batches, _BLOCK_BYTES), TaskContext.get().partitionId())
-        for turn, block in blocks:
-            sets = Postings.of_texts(block["text"], width)
-            sets = sets.where(~sets.are_repeats())
-            tasks = ((sets.values >> 32) * n_tasks >> 32).view(np.int64)
-            is_busy = look_up(*busy.value, sets.values, 0) > 0
-            tasks[is_busy] = (tasks[is_busy] + turn) % n_tasks
-            yield sets.parcels(tasks)
-
-    def count(parcels: pa.Table) -> pa.Table:
-        sets = Postings.of_parcels(parcels)
-        known = look_up(*busy.value, sets.values, 0)
-        counted = np.flatnonzero((known == 0) & ~sets.are_repeats())
-        order = counted[np.argsort(sets.values[counted])]
-        runs = np.diff(np.flatnonzero(changes(sets.values[order])), append=len(order))
-        known[order] = np.repeat(runs, runs)
-        sets, frequencies = sets.where(known > 1), known[known > 1]
-        classes = np.minimum(3 * np.log2(frequencies), 127).astype(np.uint64)
-        sets.values[:] = classes << _HASH_BITS | sets.values >> 64 - _HASH_BITS
-        return pa.table(sets.parcels(sets.fingerprints[sets.holders] % n_tasks))
-
-    def gather(parcels: pa.Table) -> pa.Table:
-        sets = Postings.of_parcels(parcels)
-        holders, sizes = sets.first_equal_keys()[sets.holders], sets.sizes.astype(np.int64)
-        needed = -(-sizes * share.numerator // share.denominator)
-        hopeful = np.flatnonzero((np.bincount(holders, minlength=len(sizes)) >= needed)[holders])
-        order = hopeful[np.argsort(sets.values[hopeful])]
-        order = order[np.argsort(holders[order], kind="stable")]
-        # Copies in different blocks have each sent their busy n-grams.
-        order = order[changes(holders[order]) | changes(sets.values[order])]
-        kept, lengths = np.unique(holders[order], return_counts=True)
-        terms = pa.ListArray.from_arrays(bounds_of(lengths), sets.values[order].view(np.int64))
-        columns = {"size": sizes[kept], "fingerprint": sets.fingerprints[kept], "terms": terms}
-        return pa.table(columns).filter(lengths >= needed[kept])
-
-    sent = docs.select("text").mapInArrow(send, _PARCELS)
-    shared = sent.groupBy("task").applyInArrow(count, _PARCELS)
-    schema = "size long, fingerprint long, terms array<long>"
-    return shared.groupBy("task").applyInArrow(gather, schema)
+    parcels, sets = from_arrow_schema(_PARCELS), "size long, fingerprint long, terms array<long>"
+    # Sorting puts copies side by side, and makes a task that is run again form the same blocks.
+    return (
+        docs.select("text", F.xxhash64("text").alias("turn"))
+        .sortWithinPartitions("turn")
+        .mapInArrow(lambda batches: _send(batches, width, busy.value, n_tasks), parcels)
+        .groupBy("task")
+        .applyInArrow(lambda received: _count(received, n_tasks), parcels)
+        .groupBy("task")
+        .applyInArrow(lambda received: _gather(received, share), sets)
+    )
 
 
 def _busy_ngrams(keyed: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -188,7 +129,92 @@ def _busy_ngrams(keyed: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return hashes.view(np.uint64)[order], counts[order]
 
 
-def _binary(values: np.ndarray, starts: np.ndarray) -> pa.Array:
-    offsets = (np.append(starts, len(values)) * values.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.view(np.uint8))]
-    return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+def _send(
+    batches: Iterable[pa.RecordBatch], width: int, busy: tuple[np.ndarray, np.ndarray], n_tasks: int
+) -> Iterator[pa.RecordBatch]:
+    first = TaskContext.get().partitionId() << _BLOCK_BITS
+    for block, batch in enumerate(text_slices(batches, _BLOCK_BYTES), start=first):
+        sets = Sets.of(batch["text"].filter(changes(batch["turn"].to_numpy())), width)
+        frequencies = arrays.look_up(*busy, sets.hashes, 0)
+        counted, known = frequencies == 0, np.flatnonzero(frequencies)
+        hashes, places = sets.hashes[counted], sets.places[counted].view(np.uint64)
+        dealt = _deal((hashes >> 32) * n_tasks >> 32, postings=hashes << _PLACE_BITS | places)
+        yield _parcels(dealt | {"block": np.full(len(dealt["task"]), block)})
+        home = {
+            "task": int(_home(np.array([block]), n_tasks)[0]),
+            "block": block,
+            "keys": sets.keys.tobytes(),
+            "addresses": (block << _PLACE_BITS | sets.places[known]).tobytes(),
+            "terms": _terms(sets.hashes[known], frequencies[known]).tobytes(),
+        }
+        yield pa.RecordBatch.from_pylist([home], _PARCELS)
+
+
+def _count(received: pa.Table, n_tasks: int) -> pa.Table:
+    """Count one range of hashes, and send the shared n-grams home as terms."""
+    to_count = received["postings"].is_valid()
+    parcels, task = received.filter(to_count), received["task"][:1].to_numpy().view(np.uint64)
+    postings = unpacked(parcels["postings"], np.uint64)
+    order = np.argsort(postings)
+    runs = np.diff(np.flatnonzero(changes(postings[order] >> _PLACE_BITS)), append=len(order))
+    frequencies = np.empty_like(order)
+    frequencies[order] = np.repeat(runs, runs)
+
+    shared = np.flatnonzero(frequencies > 1)
+    blocks = np.repeat(parcels["block"].to_numpy(), _counts(parcels["postings"], postings))[shared]
+    postings = postings[shared]
+    terms = _terms(mix((postings >> _PLACE_BITS) + mix(task)), frequencies[shared])
+    addresses = blocks << _PLACE_BITS | postings.view(np.int64) & _PLACE_MASK
+    answers = _parcels(_deal(_home(blocks, n_tasks), addresses=addresses, terms=terms))
+    return pa.Table.from_batches([answers, *received.filter(pc.invert(to_count)).to_batches()])
+
+
+def _gather(received: pa.Table, share: Fraction) -> pa.Table:
+    """Put together the sets of the blocks that are at home in one task."""
+    homes = received.filter(received["keys"].is_valid()).sort_by("block")
+    keys = unpacked(homes["keys"], _KEY)
+    addresses, terms = (unpacked(received[name], np.int64) for name in ("addresses", "terms"))
+    blocks = np.searchsorted(homes["block"].to_numpy(), addresses >> _PLACE_BITS)
+    holders = bounds_of(_counts(homes["keys"], keys))[blocks] + (addresses & _PLACE_MASK)
+
+    needed = -(-keys["size"] * share.numerator // share.denominator)
+    hopeful = np.flatnonzero((np.bincount(holders, minlength=len(keys)) >= needed)[holders])
+    order = hopeful[np.argsort(terms[hopeful])]
+    order = order[np.argsort(holders[order], kind="stable")]
+    # Two n-grams of a set can, very rarely, become one term.
+    order = order[changes(holders[order]) | changes(terms[order])]
+    kept, lengths = np.unique(holders[order], return_counts=True)
+    columns = {name: keys[name][kept] for name in SET_KEY}
+    columns["terms"] = pa.ListArray.from_arrays(bounds_of(lengths), terms[order])
+    return pa.table(columns).filter(lengths >= needed[kept])
+
+
+def _terms(hashes: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
+    classes = np.minimum(3 * np.log2(frequencies), 127).astype(np.uint64)
+    return classes << _HASH_BITS | hashes >> 64 - _HASH_BITS
+
+
+def _home(blocks: np.ndarray, n_tasks: int) -> np.ndarray:
+    return mix(blocks.view(np.uint64)) % n_tasks
+
+
+def _deal(tasks: np.ndarray, **columns: np.ndarray) -> dict:
+    """One row for each task, with its part of every column as bytes."""
+    order = np.argsort(tasks.astype(np.min_scalar_type(tasks.max(initial=0))), kind="stable")
+    starts = np.flatnonzero(changes(tasks[order]))
+    dealt = {"task": tasks[order[starts]].view(np.int64)}
+    for name, values in columns.items():
+        offsets = (np.append(starts, len(order)) * values.itemsize).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values[order])]
+        dealt[name] = pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+    return dealt
+
+
+def _parcels(columns: dict) -> pa.RecordBatch:
+    blank = {field.name: pa.nulls(len(columns["task"]), field.type) for field in _PARCELS}
+    return pa.record_batch(blank | columns, schema=_PARCELS)
+
+
+def _counts(column: pa.ChunkedArray, elements: np.ndarray) -> np.ndarray:
+    """How many of the unpacked elements each row of a binary column held."""
+    return pc.binary_length(column).to_numpy() // elements.itemsize

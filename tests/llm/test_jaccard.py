@@ -43,7 +43,7 @@ def tangled_texts():
     texts += [" ".join(prose("chain", 400).split()[at : at + 100]) for at in range(0, 200, 6)]
     texts += [f"{prose(own, own)} {passage}" for own in range(30)]
     texts += [" ".join(draw.choices("ab", k=draw.randint(1, 60))) for _ in range(80)]
-    texts += [*ODD_TEXTS, *ODD_TEXTS, prose(0, 90).upper(), "ONE", "école", "École"]
+    texts += [*ODD_TEXTS * 2, *[prose(0, 90).upper()] * 25, "ONE", "école", "École"]
     draw.shuffle(texts)
     return texts
 
