@@ -96,7 +96,8 @@ class JaccardJoin:
         postings = self._postings(self.sets.withColumn("group", F.col("set_id")))
         # The set in which a term comes earliest has the least that is rarer, so is most typical.
         earliness = F.struct(F.col("one.rest") / F.col("one.size"), "one")
-        leaders = postings.groupBy("term").agg(F.max(earliness)["one"].alias("one"))
+        leader = F.when(F.count("*") > 1, F.max(earliness)["one"]).alias("one")
+        leaders = write_out(postings.groupBy("term").agg(leader).where(F.isnotnull("one")))
         first = _connect(self._verify(self._meet(postings, leaders)).select("one", "other"))
 
         group = F.coalesce("group", "set_id")
