@@ -16,9 +16,10 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotledger.llm.frames import literal_table
 from lotledger.llm.workers import ship_package
 from lotledger.sources.scratch import write_out
 
@@ -118,11 +119,14 @@ def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
 
 def _training_texts(examples: DataFrame, most_bytes: int) -> Iterator[list[bytes]]:
     """The good and then the bad texts that fit the bound, in the order of their hashes."""
-    sizes = examples.select("draw", "quality", F.octet_length("text").alias("size"))
-    so_far = F.sum("size").over(Window.partitionBy("quality").orderBy("draw"))
-    fitting = sizes.where(F.col("size") <= most_bytes).withColumn("size", so_far)
-    chosen = F.broadcast(fitting.where(F.col("size") <= most_bytes))
-    rows = sorted(examples.join(chosen, ["draw", "quality"], "semi").collect())
+    sizes = sorted(examples.select("draw", "quality", F.octet_length("text")).collect())
+    room, chosen = dict.fromkeys((0, 1), most_bytes), []
+    for draw, quality, size in sizes:
+        if size <= room[quality]:
+            room[quality] -= size
+            chosen.append((draw, quality))
+    chosen = literal_table(examples.sparkSession, chosen, "draw long, quality int")
+    rows = sorted(examples.join(F.broadcast(chosen), chosen.columns, "semi").collect())
     for quality in (1, 0):
         yield [row.text.encode() for row in rows if row.quality == quality]
 
