@@ -45,6 +45,8 @@ class FolderFeed:
     topic: str = EVENT_TOPIC
     partitions: int = TOPIC_PARTITIONS
 
+    may_repeat = False
+
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages as a table."""
         log = self._log(spark)
@@ -101,6 +103,8 @@ class KafkaFeed:
     start: str = "earliest"
     max_per_trigger: int | None = None
 
+    may_repeat = True
+
     def read(self, spark: SparkSession) -> DataFrame:
         """All retained messages as a table."""
         options = self.reader_options(spark) | {"startingOffsets": "earliest"}

@@ -117,7 +117,8 @@ class ResultFeedJob(LedgerJob):
 
     def result(self) -> DataFrame:
         """The results sent so far. A batch that a broker got twice counts once."""
-        return decode_changelog(self.feed.read(self.spark)).distinct()
+        sent = decode_changelog(self.feed.read(self.spark))
+        return sent.distinct() if self.feed.may_repeat else sent
 
 
 class BillingStream(ResultFeedJob):

@@ -128,6 +128,16 @@ def test_one_event_writes_few_state_rows_and_a_failed_batch_changes_nothing(spar
     assert sent == {"vehicle_parked": 2000, "periodic_update": 1999, "vehicle_exiting": 1}
 
 
+def test_results_that_a_feed_repeats_are_read_once(spark, locations, feed, monkeypatch):
+    monkeypatch.setattr(FolderFeed, "may_repeat", KafkaFeed.may_repeat)
+    job = billing.BillingStream(spark, *locations)
+    feed.append(raw_events(spark, "P@0 X@70"))
+    job.finish(feed.read_stream())
+    (sent,) = job.outputs
+    sent.append(sent.read())
+    assert actions(job) == ["vehicle_parked", "periodic_update", "vehicle_exiting"]
+
+
 def test_a_board_follows_billing_through_a_broker_that_repeats_batches(spark, locations, tmp_path):
     broker = KafkaFeed("a:9092", "processed-results")
     topic = LogTable(spark, str(tmp_path / "topic"), f"{MESSAGES}, settled_unix long")
@@ -147,8 +157,8 @@ def test_a_board_follows_billing_through_a_broker_that_repeats_batches(spark, lo
     assert tuples(board.statistics.read(), "occupied_count", "messages_processed") == [(1, 5)]
 
 
-def test_timers_fire_while_the_feed_is_idle(spark, small_dir):
-    topic = read_table(spark, small_dir, "event_messages")
+def test_timers_fire_while_the_feed_is_idle(spark, medium_dir):
+    topic = read_table(spark, medium_dir, "event_messages")
     heard = dict(tuples(topic.groupBy("site_id").agg(F.unix_seconds(F.max("received_at")))))
     as_of, timely = max(heard.values()), events.on_time(events.usable_events(topic))
     end, ledger = as_of + 7200, Ledger.of(timely)
@@ -163,4 +173,5 @@ def test_timers_fire_while_the_feed_is_idle(spark, small_dir):
         alert = spell["start_unix"] + 14_400
         if as_of < alert <= end and alert < (spell["end_unix"] or end + 1):
             expected.append(("overstay", spell["site_id"], spell["license_plate"], alert, None))
-    assert bag(streams.idle_feed_timers_job(spark, small_dir)) == Counter(expected)
+    assert len({kind for kind, *_ in expected}) >= 3
+    assert bag(streams.idle_feed_timers_job(spark, medium_dir)) == Counter(expected)
