@@ -52,14 +52,14 @@ class LearnedIndex:
         cls,
         vectors: DataFrame,
         parts: int | None = None,
-        recall: float = 0.96,
+        recall: float = 0.93,
         max_sample: int = 20_000,
     ) -> LearnedIndex:
         """Index every `vec_id` and `embedding`, learning from at most `max_sample` of them.
 
         By default the parts number the square root of the sample's size. Queries visit as many as
         held-out vectors need to find the share `recall` of their true neighbours, with two
-        standard errors to spare. That is a few on clustered vectors, and most on uniform ones.
+        standard errors to spare. That is a few on clustered vectors, but many on uniform ones.
         """
         ship_package(vectors.sparkSession)
         usable = write_out(_usable(vectors))

@@ -11,6 +11,8 @@ from lotledger.llm.arrays import changes
 
 _SEEDING_PASSES, _REFINING_PASSES = 10, 15
 _HIDDEN_UNITS, _BATCH, _STEPS, _LEARNING_RATE = 256, 256, 1000, 0.01
+# Small weights keep the less probable parts in a useful order too.
+_WEIGHT_DECAY = 1.0
 
 
 def balanced_partition(
@@ -55,7 +57,7 @@ class Router:
 
     @classmethod
     def fit(cls, vectors: np.ndarray, votes: np.ndarray) -> Router:
-        """Minimise the cross-entropy to each vector's shares of the `votes`, by Adam."""
+        """Minimise the cross-entropy to each vector's shares of the `votes`, by AdamW."""
         random, (count, width), parts = np.random.default_rng(0), vectors.shape, votes.shape[1]
         targets = votes / votes.sum(axis=1, keepdims=True)
         start = [random.normal(size=(width, _HIDDEN_UNITS)), np.zeros(_HIDDEN_UNITS)]
@@ -69,7 +71,7 @@ class Router:
             for layer, gradient, (mean, square) in zip(router.layers, gradients, moments):
                 mean += 0.1 * (gradient - mean)
                 square += 0.001 * (gradient**2 - square)
-                layer -= rate * mean / (np.sqrt(square) + 1e-8)
+                layer -= rate * (mean / (np.sqrt(square) + 1e-8) + _WEIGHT_DECAY * layer)
         return router
 
     @property
