@@ -31,8 +31,8 @@ _GRAPH_DEGREE = 10
 _MAX_PARTS = 1024
 # Every so-manieth vector of the sample is held out, to find how many parts a query must visit.
 _HOLD_OUT = 5
-# A task compares about so many queries with so many vectors, however full their part is.
-_CELL_ROWS = 4096
+# A task holds about so many components of queries and of entries, however full their part is.
+_CELL_VALUES = 1 << 21
 _SCORES_AT_ONCE = 1 << 20
 # A matrix product shortlists the nearest. It is this close to the cosines that then decide.
 _ROUNDING = 1e-12
@@ -72,7 +72,7 @@ class LearnedIndex:
         drawn = distinct.orderBy(F.xxhash64("embedding")).limit(max_sample).toArrow()
         sample = _units(drawn["embedding"], width) if common else np.ones((1, 1))
         router, probes = _learn(vectors.sparkSession, sample.astype(np.float32), parts, recall)
-        return cls(write_out(_routed(usable, router, 1)), router, probes)
+        return cls(_routed(usable, router, 1), router, probes)
 
     def search(self, queries: DataFrame, count: int, probes: int | None = None) -> DataFrame:
         """The nearest to each `vec_id` and `embedding`: `query_id`, `rank`, `vec_id`, `score`.
@@ -103,8 +103,8 @@ class LearnedIndex:
 
     def _visit(self, queries: DataFrame, count: int, probes: int) -> DataFrame:
         """Compare queries and entries part by part. Crowded parts are cut into a grid of cells."""
-        visits = write_out(_routed(queries, self.router, probes))
-        rows, columns = _cuts(visits), _cuts(self.entries)
+        visits, width = _routed(queries, self.router, probes), self.router.width
+        rows, columns = _cuts(visits, width), _cuts(self.entries, width)
         grids = [(part, rows[part], columns[part]) for part in rows.keys() & columns.keys()]
         grids = literal_table(queries.sparkSession, grids, "part int, n_row int, n_column int")
 
@@ -115,7 +115,7 @@ class LearnedIndex:
                 F.explode(F.sequence(F.lit(0), F.col(f"n_{across}") - 1)).alias(across),
             )
 
-        cell, width = ["part", "row", "column"], self.router.width
+        cell = ["part", "row", "column"]
         asked, filed = cells(visits, "row", "column"), cells(self.entries, "column", "row")
         nearest = asked.groupBy(*cell).cogroup(filed.groupBy(*cell))
         nearest = nearest.applyInArrow(
@@ -185,19 +185,20 @@ def _neighbour_graph(spark: SparkSession, sample: np.ndarray) -> np.ndarray:
 
 
 def _routed(vectors: DataFrame, router: Router, probes: int) -> DataFrame:
-    """Each vector once for each `part` among its most probable."""
+    """Each vector once for each `part` among its most probable. The routes are stored."""
 
     @F.arrow_udf("array<int>")
     def route(embeddings: pa.Array) -> pa.Array:
         parts = router.most_probable(_units(embeddings, router.width), probes).astype(np.int32)
         return pa.ListArray.from_arrays(probes * np.arange(len(parts) + 1), parts.ravel())
 
-    return vectors.withColumn("part", F.explode(route("embedding")))
+    routes = write_out(vectors.withColumn("part", route("embedding")))
+    return routes.withColumn("part", F.explode("part"))
 
 
-def _cuts(routed: DataFrame) -> dict[int, int]:
+def _cuts(routed: DataFrame, width: int) -> dict[int, int]:
     counts = routed.groupBy("part").count().collect()
-    return {part: math.ceil(count / _CELL_ROWS) for part, count in counts}
+    return {part: math.ceil(count * width / _CELL_VALUES) for part, count in counts}
 
 
 def _nearest(queries: pa.Table, entries: pa.Table, count: int, width: int) -> pa.Table:
@@ -208,16 +209,26 @@ def _nearest(queries: pa.Table, entries: pa.Table, count: int, width: int) -> pa
     ids, filed = entries["vec_id"].to_numpy(), _units(entries["embedding"], width)
     query_ids, asked = queries["vec_id"].to_numpy(), _units(queries["embedding"], width)
     # Rows that repeat an id must not crowd out other ids.
-    count = min(count + len(ids) - len(np.unique(ids)), len(ids))
-    found, step = [], max(_SCORES_AT_ONCE // filed.size, 1)
+    count += len(ids) - len(np.unique(ids))
+    # Ties go to smaller ids, so of equal vectors only the first few can be found, the query aside.
+    wanted = _first_of_each(np.unique(filed, axis=0, return_inverse=True)[1].ravel(), count + 1)
+    ids, filed, count = ids[wanted], filed[wanted], min(count, len(wanted))
+    found, step = [], max(_SCORES_AT_ONCE // len(ids), 1)
     for first in range(0, len(asked), step):
         block, block_ids = asked[first : first + step], query_ids[first : first + step]
         scores = np.where(block_ids[:, None] == ids, -np.inf, block @ filed.T)
         bar = np.partition(scores, -count, axis=1)[:, [-count]]
         rows, columns = np.nonzero((scores >= bar - _ROUNDING) & (scores > -np.inf))
-        exact = (block[rows] * filed[columns]).sum(axis=1)
-        order, places = np.lexsort((-exact, rows)), np.arange(len(rows))
-        kept = order[places - np.maximum.accumulate(places * changes(rows[order])) < count]
+        pairs = np.array_split(np.arange(len(rows)), len(rows) * width // _SCORES_AT_ONCE + 1)
+        exact = np.concatenate([(block[rows[at]] * filed[columns[at]]).sum(axis=1) for at in pairs])
+        order = np.lexsort((ids[columns], -exact))
+        kept = order[_first_of_each(rows[order], count)]
         nearest = [block_ids[rows[kept]], ids[columns[kept]], exact[kept]]
         found.append(pa.table(nearest, schema=_FOUND))
     return pa.concat_tables(found).combine_chunks()
+
+
+def _first_of_each(labels: np.ndarray, count: int) -> np.ndarray:
+    """The indices of the first `count` occurrences of every label."""
+    order, places = np.argsort(labels, kind="stable"), np.arange(len(labels))
+    return order[places - np.maximum.accumulate(places * changes(labels[order])) < count]

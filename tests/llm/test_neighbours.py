@@ -62,7 +62,7 @@ def test_clustered_vectors_need_few_parts_also_from_a_small_sample(spark):
 
 
 def test_a_crowded_part_is_cut_into_cells_and_ties_go_to_smaller_ids(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "_CELL_ROWS", 25)
+    monkeypatch.setattr(neighbours, "_CELL_VALUES", 25 * 16)
     vectors = clustered(300)
     vectors[::3] = vectors[0]
     rows = table(spark, vectors.tolist())
