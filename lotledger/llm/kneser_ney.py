@@ -13,7 +13,7 @@ next lower order.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -46,6 +46,9 @@ _STEP = 1 << 16
 _ARRAYS = "hashes binary, values binary"
 _SCORED = "n_predicted long, perplexity double"
 
+# Whole numbers for each of some texts, by column name.
+Counts = Callable[[pa.Array], dict[str, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class KneserNey:
@@ -79,28 +82,36 @@ class KneserNey:
         return cls(spark.read.parquet(path), **Folder(spark, path).read_note())
 
     def score(
-        self, docs: DataFrame, kept: Sequence[str], broadcast_entries: int = BROADCAST_ENTRIES
+        self,
+        docs: DataFrame,
+        kept: Sequence[str],
+        broadcast_entries: int = BROADCAST_ENTRIES,
+        counts: Counts = lambda texts: {},
     ) -> DataFrame:
         """The `kept` columns, and the `perplexity` per symbol of the whole `text` in its `lang`.
 
         `n_predicted` counts the bytes and the end, so an empty text has a perplexity too. In an
         unknown language all symbols are equally likely. The model's size decides only whether it
         goes to the texts whole or in parts; the results are the same to the last bit.
+
+        Further `counts` of the texts can be taken in the same pass. A Python step of their own
+        would double the number of worker processes, and so their memory.
         """
         ship_package(docs.sparkSession)
         docs, order = docs.select(*kept, _seed(), "text"), self.order
-        schema = schema_with(docs, kept, _SCORED)
+        counted = [f"{name} long" for name in counts(pa.array([""]))]
+        schema = schema_with(docs, kept, ", ".join([_SCORED, *counted]))
         if self.entries > broadcast_entries:
             blocks = write_out(docs.mapInArrow(_in_blocks, schema_with(docs, ["*"], "block long")))
 
             def score_block(texts: pa.Table, parts: pa.Table) -> pa.Table:
-                scored = _score(texts.to_batches(), kept, _merged(parts), order)
+                scored = _score(texts.to_batches(), kept, _merged(parts), order, counts)
                 return pa.Table.from_batches(scored)
 
             parts = self._parts_needed(blocks).groupBy("block")
             return blocks.groupBy("block").cogroup(parts).applyInArrow(score_block, schema)
         whole = docs.sparkSession.sparkContext.broadcast(_merged(self.shards.toArrow()))
-        return docs.mapInArrow(lambda batches: _score(batches, kept, whole.value, order), schema)
+        return docs.mapInArrow(lambda rows: _score(rows, kept, whole.value, order, counts), schema)
 
     def _parts_needed(self, blocks: DataFrame) -> DataFrame:
         """For each block of texts, the entries of every shard that its n-grams refer to."""
@@ -292,6 +303,7 @@ def _score(
     kept: Sequence[str],
     model: tuple[np.ndarray, np.ndarray],
     order: int,
+    further: Counts,
 ) -> Iterator[pa.RecordBatch]:
     # Surprise is summed in whole millionths of a bit, so no grouping of the sum changes it.
     slots = Slots(_SLOT_BITS)
@@ -309,4 +321,5 @@ def _score(
             totals += arrays.run_sums(surprise[places], bounds)
             counts += np.diff(bounds)
         scored = {"n_predicted": counts, "perplexity": np.exp2(totals / counts / 1e6)}
+        scored |= further(batch["text"])
         yield pa.record_batch({name: batch[name] for name in kept} | scored)

@@ -5,18 +5,14 @@ easier. So each language keeps a band of perplexities around its median. There i
 and one per word, because padding words with predictable marks can leave either figure unchanged.
 """
 
-from collections.abc import Iterable, Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotledger.llm import arrays
-from lotledger.llm.arrays import Texts, byte_class, run_sums, text_slices
-from lotledger.llm.frames import schema_with
+from lotledger.llm.arrays import Texts, byte_class, run_sums
 from lotledger.llm.kneser_ney import KneserNey
-from lotledger.llm.workers import ship_package
 from lotledger.sources.scratch import write_out
 
 MIN_WORDS = 50
@@ -60,7 +56,7 @@ def judge(
     bits = F.log2("perplexity")
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     scored = write_out(
-        model.score(_with_counts(docs), ["doc_id", *COUNTS, "lang"]).withColumns(
+        model.score(docs, ["doc_id", "lang"], counts=text_counts).withColumns(
             {
                 "base_failed": (F.col("n_words") < MIN_WORDS) | too_repetitive,
                 "bits_per_byte": bits,
@@ -133,17 +129,6 @@ def _memorized(texts: DataFrame) -> DataFrame:
     return common.groupBy("lang").agg(F.collect_list("bits_per_byte").alias("memorized"))
 
 
-def _with_counts(docs: DataFrame) -> DataFrame:
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            columns = dict(zip(batch.column_names, batch.columns))
-            yield pa.record_batch(columns | text_counts(batch["text"]))
-
-    ship_package(docs.sparkSession)
-    docs, added = docs.select("doc_id", "lang", "text"), ", ".join(f"{n} long" for n in COUNTS)
-    return docs.mapInArrow(count, schema_with(docs, docs.columns, added))
-
-
 def _duplicate_lines(text: bytes) -> int:
     lines = list(filter(bytes.strip, text.split(b"\n")))
     return len(lines) - len(set(lines))

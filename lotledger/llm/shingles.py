@@ -35,7 +35,7 @@ SET_KEY = ["size", "fingerprint"]
 _PLACE_BITS, _BLOCK_BITS, _HASH_BITS = 16, 24, 56
 _PLACE_MASK = (1 << _PLACE_BITS) - 1
 _BLOCK_BYTES = arrays.ROW_BYTES << _PLACE_BITS
-_POSTINGS_PER_TASK = 1 << 21
+_POSTINGS_PER_TASK = 1 << 20
 # An n-gram is busy if slices of text that hold it several times hold it this often in all. Busy
 # ones are known to be shared and go straight home. Any others are counted exactly.
 _SEVERAL, _BUSY_POSTINGS, _MAX_BUSY = 3, 1000, 1 << 20

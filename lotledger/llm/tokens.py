@@ -21,8 +21,8 @@ from lotledger.llm.arrays import Slots, Texts, bounds_of, byte_class, ranges, te
 from lotledger.llm.frames import schema_with
 from lotledger.llm.workers import ship_package
 
-_CACHE_BITS = 22
-_CACHED_IDS = 1 << 24
+_CACHE_BITS = 21
+_CACHED_IDS = 1 << 23
 _PIECES_AT_ONCE = 1 << 17
 
 _VISIBLE = byte_class(range(0x21, 0x7F))
