@@ -4,16 +4,23 @@ import secrets
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # A sender who knew this marker could make damaged text look whole.
 _END = f"_end_{secrets.token_hex(8)}"
 
+# How Spark spells a fraction, an overflow or -0 that it finds in a text field.
+_RESPELLED = r'^(-?[0-9]+\.[0-9]+(E-?[0-9]+)?|"-?Infinity"|0)\z'
+# In well-formed JSON: all that precedes the next number, whole strings included, and that number.
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)([0-9.eE+-]++)'
+
 
 def with_body(messages: DataFrame, fields: str = "") -> DataFrame:
     """Add `body`: the given fields of `payload`, or null unless it is one well-formed object.
 
-    `fields` is a DDL list such as `a string, b long`. A mistyped field is null on its own.
+    `fields` is a DDL list such as `a string, b long`. A mistyped field is null on its own, except
+    that a text field gives any other value as JSON text, and a number with the sender's digits.
 
     `from_json` cannot tell `{}` from damaged text and ignores whatever follows the first value.
     Parsing the payload as the first item of a list, with a marker as the second, reveals both.
@@ -23,9 +30,13 @@ def with_body(messages: DataFrame, fields: str = "") -> DataFrame:
     parsed = F.from_json(listed, f"items array<struct<{item}>>", _STANDARD_JSON)
     items = F.col("_parsed.items")
     is_whole = (F.size(items) == 2) & F.get(items, 1)[_END]
+    body = first = F.get(items, 0)
+    for field in StructType.fromDDL(item):
+        if field.dataType == StringType():
+            body = body.withField(field.name, _as_sent(first[field.name], field.name))
     return (
         messages.withColumn("_parsed", computed_once(parsed))
-        .withColumn("body", F.when(is_whole, F.get(items, 0)))
+        .withColumn("body", computed_once(F.when(is_whole, body)))
         .drop("_parsed")
     )
 
@@ -38,3 +49,9 @@ def computed_once(value: Column) -> Column:
 def json_object(*fields: Column | str) -> Column:
     """The fields as one JSON object on one line, in the given order, nulls included."""
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+
+
+def _as_sent(text: Column, name: str) -> Column:
+    """A parsed text field. If it may have been a number, it is read again with numbers quoted."""
+    quoted = F.regexp_replace("payload", _NEXT_NUMBER, '$1"$2"')
+    return F.when(text.rlike(_RESPELLED), F.get_json_object(quoted, f"$.{name}")).otherwise(text)

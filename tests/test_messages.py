@@ -39,6 +39,17 @@ def test_a_mistyped_field_is_null_on_its_own(spark):
     assert fields == [(17, "12"), *[(None, "12")] * 6]
 
 
+def test_a_number_in_a_text_field_keeps_its_digits(spark):
+    numbers = ["1.50", "1e3", "-1E+999", "1e-999", "-0", "0", "12345678901234567890.5"]
+    expected = {number: number for number in numbers}
+    expected |= {'"1.50"': "1.50", r'"\"Infinity\""': '"Infinity"', "[1.5,true]": "[1.5,true]"}
+    # These fields are made up to look like the one that is read.
+    decoys = json.dumps({"x": {"location": 1.5}, "y": '"location": 7, \\' * 5000, "z": False})
+    messages = payloads(spark, [f'{decoys[:-1]}, "location" : {value} }}' for value in expected])
+    for decode in (events.decode_events, results.decode_results):
+        assert tuples(decode(messages), "seq", "location") == list(enumerate(expected.values()))
+
+
 def test_results_take_defaults(spark):
     text = '{"action": null, "parked_blocks": 2147483648, "parked_duration_minutes": 1e999}'
     (decoded,) = tuples(results.decode_results(payloads(spark, [text, "[]"])))
