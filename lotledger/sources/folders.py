@@ -54,13 +54,16 @@ class Folder:
         with closing(self._system.create((self / name)._location)) as stream:
             stream.write(content)
 
+    def read_file(self, name: str) -> bytes:
+        with closing(self._system.open((self / name)._location)) as stream:
+            return bytes(stream.readAllBytes())
+
     def write_note(self, note: dict) -> None:
         """Keep a few values beside the folder's data."""
         self.write_file(_NOTE, json.dumps(note).encode())
 
     def read_note(self) -> dict:
-        with closing(self._system.open((self / _NOTE)._location)) as stream:
-            return json.loads(stream.readAllBytes())
+        return json.loads(self.read_file(_NOTE))
 
     @cached_property
     def _location(self) -> JavaObject:
