@@ -166,22 +166,6 @@ def live_board_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.statistics.read()
 
 
-def board_follows_billing_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The receipts of a separately run web board that gets one of billing's batches twice."""
-    sender = billing.BillingStream(spark, *_locations(spark))
-    board = boards.LiveBoardStream(spark, *_locations(spark), read_table(spark, data_dir, "sites"))
-    with Playback(read_table(spark, data_dir, "event_messages"), legs=2) as playback:
-        playback.deliver()
-        sender.run(playback.stream())
-        board.run(sender.feed.read_stream(spark))
-        # This is what a broker shows when billing fails between sending a batch and committing it.
-        (sent,) = sender.outputs
-        sent.append(sent.read(), version=-1)
-        playback.play(sender)
-    board.run(sender.feed.read_stream(spark))
-    return board.receipts.read()
-
-
 def live_board_refresh(spark: SparkSession, data_dir: str, refreshes: int = 2) -> DataFrame:
     """The web board's documents as republished, on the machine's clock, once the topic is idle."""
     board = boards.LiveBoardStream(spark, *_locations(spark), read_table(spark, data_dir, "sites"))

@@ -80,10 +80,6 @@ REPORTED_BOARD_JOB = f"""
 
 EVENTS_TO_BOARD_JOB = sql.lot_statistics(_BILLED_RESULTS, _TOPIC_AS_OF, order=_BILLED_ORDER)
 
-BOARD_FOLLOWS_BILLING_JOB = f"""
-    SELECT * FROM {sql.receipts(sql.slot_history(_BILLED_RESULTS, _BILLED_ORDER))}
-"""
-
 LIVE_BOARD_STATISTICS = f"""
     SELECT timely.* REPLACE (coalesce(processed, 0) AS messages_processed)
     FROM ({sql.lot_statistics(sql.on_time(sql.TOPIC_RESULTS), sql.as_of("result_messages"))}) timely
