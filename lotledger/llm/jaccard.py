@@ -72,7 +72,10 @@ class JaccardJoin:
         This is as large as the answer, which is quadratic in a group of different near copies.
         """
         postings = self._postings(self.sets.withColumn("group", F.col("set_id")))
-        pairs = self._meet(postings, postings).where(F.col("one.set_id") < F.col("other.set_id"))
+        # The smaller set of a link has enough terms left for a partner of its own size.
+        early = postings.where(self._reaches(F.col("one.size")))
+        one, other = (F.struct(f"{side}.size", f"{side}.set_id") for side in ("one", "other"))
+        pairs = self._meet(postings, early).where(other < one)
         names = self.sets.join(self._representatives(), SET_KEY).select("set_id", "class_id")
         linked = self._verify(pairs).join(names.toDF("one", "a"), "one")
         ends = F.least("a", "b").alias("class_id"), F.greatest("a", "b").alias("other_id")
@@ -104,7 +107,7 @@ class JaccardJoin:
         known = self.sets.drop("segments").join(first, "set_id", "left")
         known = write_out(known.withColumn("group", group))
         postings = self._postings(known)
-        links = self._verify(self._meet(postings, _outside_largest_group(postings)))
+        links = self._verify(self._meet(postings, self._outsiders(postings)))
         groups = known.select("set_id", "group")
         links = links.join(groups.toDF("one", "a"), "one").join(groups.toDF("other", "b"), "other")
         merged = _connect(links.select("a", "b")).toDF("group", "merged")
@@ -118,6 +121,20 @@ class JaccardJoin:
         one = F.struct("set_id", "group", "size", "shared", rest, "bitmap")
         return placed.select("term", one.alias("one"))
 
+    def _outsiders(self, postings: DataFrame) -> DataFrame:
+        """The postings outside their term's largest group that can reach its smallest set.
+
+        Every link between two groups has an end among them. Texts that fall short of the threshold
+        by their own words are left out, however many share one template.
+        """
+        count, smallest = F.count("*").alias("count"), F.min("size").alias("size")
+        groups = postings.select("term", "one.*").groupBy("term", "group").agg(count, smallest)
+        largest = F.max(F.struct("count", "group"))["group"].alias("largest")
+        mixed = groups.groupBy("term").agg(largest, count, smallest).where("count > 1")
+        marked = lookup(postings, write_out(mixed), ["term"], spread_by=["one.set_id"])
+        is_outsider = (F.col("one.group") != F.col("largest")) & self._reaches(F.col("size"))
+        return write_out(marked.where(is_outsider).select("term", "one"))
+
     def _meet(self, postings: DataFrame, others: DataFrame) -> DataFrame:
         """The pairs of `one` and `other`, from different groups, that pass the filters."""
         one, other = F.col("one"), F.col("other")
@@ -153,6 +170,10 @@ class JaccardJoin:
             .select("one", "other", (overlap / (sizes - overlap)).alias("similarity"))
         )
 
+    def _reaches(self, size: Column) -> Column:
+        """Whether a posting's set has enough terms left to link with a set of the given size."""
+        return self._suffices(F.col("one.rest"), F.col("one.size") + size)
+
     def _suffices(self, overlap: Column, sizes: Column) -> Column:
         return overlap * self.threshold.denominator >= (sizes - overlap) * self.threshold.numerator
 
@@ -170,15 +191,6 @@ def _connect(links: DataFrame) -> DataFrame:
     return connected_components(links).toDF("set_id", "group")
 
 
-def _outside_largest_group(postings: DataFrame) -> DataFrame:
-    """Of two sets that share a term but not a group, at least one is among these postings."""
-    counts = postings.groupBy("term", "one.group").count()
-    largest = F.max(F.struct("count", "group"))["group"].alias("largest")
-    mixed = counts.groupBy("term").agg(largest, F.count("*").alias("groups")).where("groups > 1")
-    marked = lookup(postings, write_out(mixed), ["term"], spread_by=["one.set_id"])
-    return write_out(marked.where(F.col("one.group") != F.col("largest")).select("term", "one"))
-
-
 def _pivots(ordered: DataFrame, fragments: int) -> np.ndarray:
     """The terms at which fragments begin. They balance the work and cannot change a result."""
     drawn = F.get("terms", F.pmod("fingerprint", F.size("terms")).cast("int"))

@@ -85,6 +85,23 @@ def test_a_large_group_of_near_copies_is_not_expanded_into_pairs(spark, sliced,
     assert sum(tried) < 10 * len(texts)
 
 
+def test_texts_of_one_template_that_fall_just_short_never_meet(spark, monkeypatch):
+    meet, met = JaccardJoin._meet, []
+
+    def counting(join, postings, others):
+        met.append(postings.join(others.select("term"), "term").count())
+        return meet(join, postings, others)
+
+    monkeypatch.setattr(JaccardJoin, "_meet", counting)
+    template = " ".join(f"t{word}" for word in range(100))
+    lengths = [6, 8, 10, *[20] * 300]
+    owns = (" ".join(f"d{at}w{word}" for word in range(n)) for at, n in enumerate(lengths))
+    texts = [f"{template} {own}" for own in owns]
+    join = JaccardJoin.of(documents(spark, texts), width=1)
+    assert (tuples(join.components()), tuples(join.links())) == brute_force(texts, 1, 0.8)
+    assert max(met) < 20 * len(texts)
+
+
 def test_null_and_repeated_ids_long_texts_and_clashing_columns(spark):
     long = prose("long", 150_000)
     texts = [long, edited(long, 1, 50), "a b", "a b", "a b", "c", None, "d"]
