@@ -16,11 +16,12 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.llm.frames import literal_table
-from lotledger.llm.workers import ship_package
+from lotledger.llm.workers import claim_folder, ship_package
+from lotledger.sources.folders import Folder
 from lotledger.sources.scratch import write_out
 
 # The trainer gets the texts in passages of this size, so that long ones count throughout.
@@ -67,6 +68,20 @@ class CompressionClassifier:
         design = np.reshape(evidence.to_pylist(), (-1, len(raw.weights)))
         return replace(raw, weights=_platt_scaling(design, labels.to_numpy()))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the dictionaries, as zstandard reads them, and the calibration to a new folder."""
+        claim_folder(spark, path)
+        folder = Folder(spark, path)
+        folder.write_file("good.dict", self.good)
+        folder.write_file("bad.dict", self.bad)
+        folder.write_note({"level": self.level, "weights": self.weights})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> CompressionClassifier:
+        folder = Folder(spark, path)
+        good, bad = folder.read_file("good.dict"), folder.read_file("bad.dict")
+        return cls(good, bad, **folder.read_note())
+
     def classify(self, docs: DataFrame, threshold: float = 0.3) -> DataFrame:
         """Add the `score` of each `text`, and `predicted`: 1 from the threshold on, else 0.
 

@@ -25,6 +25,7 @@ from lotledger.llm.frames import literal_table
 from lotledger.llm.routing import Router, balanced_partition, edges_to_parts
 from lotledger.llm.workers import ship_package
 from lotledger.operators.relational import top
+from lotledger.sources.folders import Folder
 from lotledger.sources.scratch import write_out
 
 _GRAPH_DEGREE = 10
@@ -36,6 +37,7 @@ _CELL_VALUES = 1 << 21
 _SCORES_AT_ONCE = 1 << 20
 # A matrix product shortlists the nearest. It is this close to the cosines that then decide.
 _ROUNDING = 1e-12
+_ENTRIES = "vec_id long, embedding array<double>, part int"
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -74,6 +76,19 @@ class LearnedIndex:
         router, probes = _learn(vectors.sparkSession, sample.astype(np.float32), parts, recall)
         return cls(_routed(usable, router, 1), router, probes)
 
+    def save(self, path: str) -> None:
+        """Write the index to a new folder, divided so that a search reads only what it visits."""
+        self.entries.hint("rebalance", "part").write.partitionBy("part").parquet(path)
+        note = {"layers": [layer.tolist() for layer in self.router.layers], "probes": self.probes}
+        Folder(self.entries.sparkSession, path).write_note(note)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LearnedIndex:
+        ship_package(spark)
+        note = Folder(spark, path).read_note()
+        router = Router([np.array(layer, np.float32) for layer in note["layers"]])
+        return cls(spark.read.schema(_ENTRIES).parquet(path), router, note["probes"])
+
     def search(self, queries: DataFrame, count: int, probes: int | None = None) -> DataFrame:
         """The nearest to each `vec_id` and `embedding`: `query_id`, `rank`, `vec_id`, `score`.
 
@@ -104,8 +119,9 @@ class LearnedIndex:
     def _visit(self, queries: DataFrame, count: int, probes: int) -> DataFrame:
         """Compare queries and entries part by part. Crowded parts are cut into a grid of cells."""
         visits, width = _routed(queries, self.router, probes), self.router.width
-        rows, columns = _cuts(visits, width), _cuts(self.entries, width)
-        grids = [(part, rows[part], columns[part]) for part in rows.keys() & columns.keys()]
+        rows = _cuts(visits, width)
+        entries = self.entries.where(F.col("part").isin(list(rows)))
+        grids = [(part, rows[part], columns) for part, columns in _cuts(entries, width).items()]
         grids = literal_table(queries.sparkSession, grids, "part int, n_row int, n_column int")
 
         def cells(side: DataFrame, own: str, across: str) -> DataFrame:
@@ -116,7 +132,7 @@ class LearnedIndex:
             )
 
         cell = ["part", "row", "column"]
-        asked, filed = cells(visits, "row", "column"), cells(self.entries, "column", "row")
+        asked, filed = cells(visits, "row", "column"), cells(entries, "column", "row")
         nearest = asked.groupBy(*cell).cogroup(filed.groupBy(*cell))
         nearest = nearest.applyInArrow(
             lambda queries, entries: _nearest(queries, entries, count, width),

@@ -17,6 +17,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotledger.sources.folders import Folder
 from lotledger.sources.scratch import new_folder, write_out
 
 ALLOW, BLOCK = "allow", "block"
@@ -122,6 +123,17 @@ class UrlModel:
         booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, seed=1).fit(vectors)
         return cls(suffixes, rate, _as_sql(labelled.sparkSession, booster, names))
 
+    def save(self, path: str) -> None:
+        """Write the suffix statistics and the trees to a new folder."""
+        self.suffixes.write.parquet(path)
+        note = {"block_rate": self.block_rate, "log_odds": self.log_odds}
+        Folder(self.suffixes.sparkSession, path).write_note(note)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> UrlModel:
+        """Read a saved model. Its trees are run as SQL, so the folder must be a trusted one."""
+        return cls(spark.read.parquet(path), **Folder(spark, path).read_note())
+
     def judge(
         self, pages: DataFrame, rules: Sequence[Rule] = (), threshold: float = 0.5
     ) -> DataFrame:

@@ -34,6 +34,14 @@ def test_held_out_labels_do_not_reach_the_model(spark, small_dir, tmp_path):
     assert queries.quality_classifier(docs.repartition(3), str(tmp_path)) == honest
 
 
+def test_a_saved_classifier_is_loaded_whole_and_never_overwritten(spark, tmp_path):
+    model = CompressionClassifier(bytes(range(256)), b"", level=5, weights=[0.1, -2.0, 1 / 3])
+    model.save(spark, f"{tmp_path}/model")
+    assert CompressionClassifier.load(spark, f"{tmp_path}/model") == model
+    with pytest.raises(FileExistsError):
+        model.save(spark, f"{tmp_path}/model")
+
+
 def test_platt_scaling_recovers_known_odds():
     draw = np.random.default_rng(1)
     design = np.column_stack([draw.normal(size=20_000), np.ones(20_000)])

@@ -61,6 +61,20 @@ def test_clustered_vectors_need_few_parts_also_from_a_small_sample(spark):
     assert tuples(index.recall(asked, 5), "true_neighbours", "recall") == [(1000, measured)]
 
 
+def test_a_saved_index_finds_the_same_and_reads_only_the_visited_parts(spark, tmp_path):
+    vectors = clustered(500)
+    rows = table(spark, vectors.tolist())
+    index, asked = LearnedIndex.build(rows, parts=4), rows.where("vec_id = 0")
+    index.save(f"{tmp_path}/index")
+    # The query's least probable part is damaged on purpose.
+    unvisited = index.router.most_probable(vectors[:1], 4)[0, -1]
+    next(tmp_path.glob(f"index/part={unvisited}/*.parquet")).write_bytes(b"damaged")
+    loaded = LearnedIndex.load(spark, f"{tmp_path}/index")
+    assert loaded.probes == index.probes
+    found = tuples(loaded.search(asked, 5, probes=2))
+    assert len(found) == 5 and found == tuples(index.search(asked, 5, probes=2))
+
+
 def test_a_crowded_part_is_cut_into_cells_and_ties_go_to_smaller_ids(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "_CELL_VALUES", 25 * 16)
     vectors = clustered(300)

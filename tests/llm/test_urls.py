@@ -49,7 +49,7 @@ def test_features_of_a_hand_worked_url_and_of_none(spark):
     assert set(blank.values()) == {0} and even["entropy"] == 1
 
 
-def test_trees_learn_noisy_labels_that_depend_on_several_features(spark):
+def test_trees_learn_noisy_labels_that_depend_on_several_features(spark, tmp_path):
     draw, rows = random.Random(1), []
     for seed in range(3000):
         suffix, digits = draw.choice(["com", "org", "top"]), draw.choice([0, 0, 6])
@@ -60,9 +60,14 @@ def test_trees_learn_noisy_labels_that_depend_on_several_features(spark):
     noisy = [(url, blocked != (draw.random() < 0.05)) for url, blocked in rows[500:]]
     labelled = frame(spark, LABELLED, [*noisy, (None, True), ("http://a.com/", None)])
     model = UrlModel.fit(labelled, trees=8, max_examples=2000)
-    found = bag(model.judge(frame(spark, LABELLED, rows[:500])), "blocked", "verdict")
+    held_out = frame(spark, LABELLED, rows[:500])
+    found = bag(model.judge(held_out), "blocked", "verdict")
     assert found[True, "block"] + found[False, "allow"] >= 0.95 * 500
 
+    model.save(f"{tmp_path}/model")
+    loaded = UrlModel.load(spark, f"{tmp_path}/model")
+    assert tuples(loaded.judge(held_out)) == tuples(model.judge(held_out))
+
 
 def test_the_case_expressions_equal_the_fitted_model(spark):
     rows = spark.range(500, numPartitions=1).select(F.rand(1).alias("a"), F.rand(2).alias("b"))
