@@ -1,6 +1,8 @@
 """Strict reading and plain writing of JSON payloads."""
 
+import operator
 import secrets
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +12,6 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 # A sender who knew this marker could make damaged text look whole.
 _END = f"_end_{secrets.token_hex(8)}"
 
-# How Spark spells a fraction, an overflow or -0 that it finds in a text field.
-_RESPELLED = r'^(-?[0-9]+\.[0-9]+(E-?[0-9]+)?|"-?Infinity"|0)\z'
 # In well-formed JSON: all that precedes the next number, whole strings included, and that number.
 _NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)([0-9.eE+-]++)'
 
@@ -30,15 +30,13 @@ def with_body(messages: DataFrame, fields: str = "") -> DataFrame:
     parsed = F.from_json(listed, f"items array<struct<{item}>>", _STANDARD_JSON)
     items = F.col("_parsed.items")
     is_whole = (F.size(items) == 2) & F.get(items, 1)[_END]
-    body = first = F.get(items, 0)
-    for field in StructType.fromDDL(item):
-        if field.dataType == StringType():
-            body = body.withField(field.name, _as_sent(first[field.name], field.name))
-    return (
+    decoded = (
         messages.withColumn("_parsed", computed_once(parsed))
-        .withColumn("body", computed_once(F.when(is_whole, body)))
+        .withColumn("body", F.when(is_whole, F.get(items, 0)))
         .drop("_parsed")
     )
+    texts = [field.name for field in StructType.fromDDL(item) if field.dataType == StringType()]
+    return _with_digits_as_sent(decoded, texts) if texts else decoded
 
 
 def computed_once(value: Column) -> Column:
@@ -51,7 +49,23 @@ def json_object(*fields: Column | str) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
-def _as_sent(text: Column, name: str) -> Column:
-    """A parsed text field. If it may have been a number, it is read again with numbers quoted."""
+def _with_digits_as_sent(decoded: DataFrame, texts: list[str]) -> DataFrame:
+    """Spark respells a number in a text field. Fetch such a field again, with numbers quoted."""
+    body = restored = F.col("body")
+    for name in texts:
+        is_number = body[name].rlike(r'^([0-9.E-]+|"-?Infinity")\z')
+        sent = F.get_json_object("_quoted", f"$.{name}")
+        restored = restored.withField(name, F.when(is_number, sent).otherwise(body[name]))
+    is_suspect = reduce(operator.or_, (_may_be_respelled(body[name]) for name in texts))
     quoted = F.regexp_replace("payload", _NEXT_NUMBER, '$1"$2"')
-    return F.when(text.rlike(_RESPELLED), F.get_json_object(quoted, f"$.{name}")).otherwise(text)
+    return (
+        decoded.withColumn("_quoted", F.when(is_suspect, quoted))
+        .withColumn("body", computed_once(F.when(F.isnull("_quoted"), body).otherwise(restored)))
+        .drop("_quoted")
+    )
+
+
+def _may_be_respelled(text: Column) -> Column:
+    """A cheap test that holds for Spark's spelling of a fraction, an overflow or -0."""
+    is_fraction = text.contains(".") & ~text.contains(":")
+    return is_fraction | text.isin('"Infinity"', '"-Infinity"', "0")

@@ -50,6 +50,12 @@ def test_a_number_in_a_text_field_keeps_its_digits(spark):
         assert tuples(decode(messages), "seq", "location") == list(enumerate(expected.values()))
 
 
+def test_restoring_digits_leaves_the_other_fields_alone(spark):
+    text = r'{"location":1.50,"status_code":{"location":2.5},"timestamp":"\"1","timestamp_unix":7}'
+    decoded = events.decode_events(payloads(spark, [text]))
+    assert tuples(decoded, *events.RAW_COLUMNS[2:]) == [('"1', 7, None, "1.50", '{"location":2.5}')]
+
+
 def test_results_take_defaults(spark):
     text = '{"action": null, "parked_blocks": 2147483648, "parked_duration_minutes": 1e999}'
     (decoded,) = tuples(results.decode_results(payloads(spark, [text, "[]"])))

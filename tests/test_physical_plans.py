@@ -72,6 +72,12 @@ def test_a_payload_is_parsed_once(spark, small_dir, explain):
     assert explain(events).count("from_json") == 1
 
 
+def test_decoding_stays_small_enough_for_the_jvm_to_compile(spark, small_dir, capsys):
+    usable_events(read_table(spark, small_dir, "event_messages")).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000
+
+
 def test_top_rows_are_limited_before_the_shuffle(spark, small_dir, explain):
     for query in (feeds.topic_first_messages, reports.top_paying_plates):
         assert re.search(r"WindowGroupLimit .*Partial", explain(query(spark, small_dir)))
