@@ -1,13 +1,13 @@
 """An interpolated modified Kneser-Ney model for each language, after Chen and Goodman (1998).
 
-The symbols are UTF-8 bytes. So no language needs a tokenizer, no context has more than 257
-continuations, and a text's own copies barely change how likely it looks. An n-gram is one number
-with its first byte lowest, and `seed`, a hash of the language, tells the models apart.
-
-Spark counts every n-gram of the corpus and estimates the model; nothing is pruned. The model is a
-table of shards, each a sorted array of 64-bit hashes and an array of their values. The value of an
-n-gram is its discounted share of its context, and that of a context is the share left for the
-next lower order.
+The symbols are UTF-8 bytes. So no language needs a tokenizer, and no context has more than 257
+continuations. An n-gram is one number with its first byte lowest, and `seed`, a hash of the
+language, tells the models apart.
+
+Spark counts every n-gram of the distinct texts and estimates the model; nothing is pruned. The
+model is a table of shards, each a sorted array of 64-bit hashes and an array of their values. The
+value of an n-gram is its discounted share of its context, and that of a context is the share left
+for the next lower order.
 """
 
 from __future__ import annotations
@@ -60,11 +60,15 @@ class KneserNey:
 
     @classmethod
     def fit(cls, docs: DataFrame, order: int = 4) -> KneserNey:
-        """Learn from every `text` and `lang`. A null text is empty, and null is a language."""
+        """Learn from each distinct `text` of a `lang` once, so that copies change no score.
+
+        A null text is empty, and null is a language.
+        """
         if not 1 <= order <= MAX_ORDER:
             raise ValueError(f"the order must be from 1 to {MAX_ORDER}")
         ship_package(docs.sparkSession)
-        partial = docs.select(_seed(), "text").mapInArrow(
+        texts = docs.select(_seed(), F.coalesce("text", F.lit("")).alias("text")).distinct()
+        partial = texts.mapInArrow(
             lambda batches: _count(batches, order), "seed long, gram long, count long"
         )
         longest = write_out(partial.groupBy("seed", "gram").agg(F.sum("count").alias("count")))

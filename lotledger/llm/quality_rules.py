@@ -33,8 +33,6 @@ _BIN_WIDTH = 0.0005
 _MAD_OF_NORMAL = 0.6745
 # However few or alike a language's texts are, their spread counts as this share of the median.
 _LEAST_SPREAD = {"bits_per_byte": 0.015, "bits_per_word": 0.03}
-# The model has learned a text by heart if its copies are this share of its language's bytes.
-_MEMORIZED_SHARE = 0.01
 
 
 def judge(
@@ -46,8 +44,8 @@ def judge(
     The others set their language's bands, from `below` robust standard deviations under the median
     log perplexity to `above` over it, and are kept if they lie within both.
 
-    Copies make good text look likelier to a model of its own corpus. So the lower side is wider,
-    copies count once in the bands, and a text that is a hundredth of its language has no lower one.
+    Exact copies count once, in the model and in the bands, so their number changes no verdict.
+    Near copies make good text look likelier to a model of its own corpus, so `below` is the wider.
 
     The model is fitted to `docs` unless one is given. A null text is empty, and a null `lang` is a
     language of its own. Every row gives one row, repeated ones too. Other columns are ignored.
@@ -64,16 +62,13 @@ def judge(
             }
         )
     )
-    texts = scored.where(~F.col("base_failed")).groupBy("lang", *_MEASURES)
-    texts = write_out(texts.agg(F.count("*").alias("copies"), F.sum("n_predicted").alias("bytes")))
-    bands = perplexity_bands(texts, below, above).withColumnRenamed("lang", "band_lang")
+    texts = scored.where(~F.col("base_failed")).select("lang", *_MEASURES).distinct()
+    bands = write_out(perplexity_bands(texts, below, above).withColumnRenamed("lang", "band_lang"))
     same_language = F.col("lang").eqNullSafe(F.col("band_lang"))
-    bands = write_out(bands.join(_memorized(texts), same_language, "left").drop("lang"))
     kept = ~F.col("base_failed")
-    is_memorized = F.array_contains("memorized", F.col("bits_per_byte")).eqNullSafe(True)
     for name in _MEASURES:
-        value, band = F.col(name), F.col("bands")[name]
-        kept &= (value <= band.highest) & ((value >= band.lowest) | is_memorized)
+        band = F.col("bands")[name]
+        kept &= F.col(name).between(band.lowest, band.highest)
     return scored.join(bands, same_language, "left").select(
         "doc_id", *COUNTS, "base_failed", kept.alias("kept"), "lang", "perplexity", *_MEASURES
     )
@@ -121,14 +116,6 @@ def text_counts(column: pa.Array) -> dict[str, np.ndarray]:
     }
 
 
-def _memorized(texts: DataFrame) -> DataFrame:
-    """For each `lang`, the scores by which its memorized texts are known: a hundred at most."""
-    totals = write_out(texts.groupBy("lang").sum("bytes").toDF("language", "total"))
-    copied = texts.where("copies > 1").join(totals, F.col("lang").eqNullSafe(F.col("language")))
-    common = copied.where(F.col("bytes") >= _MEMORIZED_SHARE * F.col("total"))
-    return common.groupBy("lang").agg(F.collect_list("bits_per_byte").alias("memorized"))
-
-
 def _duplicate_lines(text: bytes) -> int:
     lines = list(filter(bytes.strip, text.split(b"\n")))
     return len(lines) - len(set(lines))

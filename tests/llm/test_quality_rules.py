@@ -29,11 +29,12 @@ def plain_counts(text):
 
 
 class TextbookModel:
-    """Interpolated modified Kneser-Ney, from dictionaries of tuples."""
+    """Interpolated modified Kneser-Ney of the distinct texts, from dictionaries of tuples."""
 
     def __init__(self, texts, order):
         self.order, self.discounts, self.following = order, {}, defaultdict(dict)
-        counts = Counter(gram for text in texts for gram in self.grams(text))
+        distinct = {text or "" for text in texts}
+        counts = Counter(gram for text in distinct for gram in self.grams(text))
         for size in range(order, 0, -1):
             n = Counter(counts.values())
             self.discounts[size] = [0] + [self.discount(n, times) for times in (1, 2, 3)]
@@ -135,6 +136,20 @@ def test_each_language_rejects_on_both_sides_of_its_own_band(spark):
     assert bits[1] < bits[3] < bits[0]
 
 
+def test_copies_on_a_third_of_the_rows_change_no_score_and_no_verdict(spark):
+    # The spam is made up for the test.
+    draw = random.Random(1)
+    marks = ("".join(draw.choices("#$*%", k=3)) for _ in range(120))
+    spam = " ".join(f"{word} {mark}" for word, mark in zip(prose("spam").split(), marks))
+    texts = [spam, *(prose(seed, 200) for seed in range(60))]
+    once = dicts(quality_rules.judge(documents(spark, texts)))
+    ids = [*range(len(texts)), *[0, 1] * 58]
+    copied = dicts(quality_rules.judge(documents(spark, [texts[at] for at in ids], doc_id=ids)))
+    verdicts = bag(copied, "doc_id", "base_failed", "kept")
+    assert verdicts[0, False, False] == verdicts[1, False, True] == len(ids) / 3
+    assert set(bag(copied)) == set(bag(once))
+
+
 def test_the_base_rules_on_their_boundaries_and_on_odd_rows(spark):
     words = [f"w{number}" for number in range(60)]
     half = words[:15] * 2 + words[15:45]
