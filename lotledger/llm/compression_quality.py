@@ -1,11 +1,13 @@
 """A quality classifier that asks which of two zstandard dictionaries suits a text better.
 
-One dictionary is built from good text and one from bad. A text's margin is the difference of its
-two compressed sizes, over the square root of its length, as which chance differences grow. Platt
+One dictionary is built from good text and one from bad. A text is compressed in passages, because
+in one long frame its own history would take over from the dictionaries. A passage's margin is the
+difference of its two compressed sizes, over the square root of its length, as which chance
+differences grow. A text's margin is the mean over all its passages, weighted by length. Platt
 scaling, on labelled texts that neither dictionary has seen, turns it into the probability of good.
 
 A text that only repeats itself needs no dictionary, so its margin says nothing. The calibration
-therefore lets the break-even margin depend on how far the text shrinks.
+therefore lets the break-even margin depend on how far its passages shrink.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from lotledger.llm.workers import claim_folder, ship_package
 from lotledger.sources.folders import Folder
 from lotledger.sources.scratch import write_out
 
-# The trainer gets the texts in passages of this size, so that long ones count throughout.
+# Texts are learned and measured in passages of this size, so that long ones count throughout.
 _PASSAGE_BYTES = 4096
 # Added to the plain size, so that the fixed cost of a frame does not decide a short text's ratio.
 _DAMPING_BYTES = 200
@@ -95,17 +97,19 @@ class CompressionClassifier:
         return docs.withColumn("score", score).withColumn("predicted", predicted)
 
     def _evidence(self, text: str) -> Column:
-        """The whole text's margin, its ratio of compressed to plain size, and 1."""
+        """The margin and the ratio of compressed to plain size, over all passages, and 1."""
 
         def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             good, bad = _compressor(self.good, self.level), _compressor(self.bad, self.level)
 
             def evidence(text: bytes | None) -> list[float]:
-                if not text:
-                    return [0.0, 0.0, 1.0]
-                as_good, as_bad = len(good.compress(text)), len(bad.compress(text))
-                ratio = (as_good + as_bad) / 2 / (len(text) + _DAMPING_BYTES)
-                return [(as_bad - as_good) / len(text) ** 0.5, ratio, 1.0]
+                margin = ratio = 0.0
+                for passage in _passages(text or b""):
+                    as_good, as_bad = len(good.compress(passage)), len(bad.compress(passage))
+                    share = len(passage) / len(text)
+                    margin += share * (as_bad - as_good) / len(passage) ** 0.5
+                    ratio += share * (as_good + as_bad) / 2 / (len(passage) + _DAMPING_BYTES)
+                return [margin, ratio, 1.0]
 
             for texts in batches:
                 rows = [evidence(text.as_py()) for text in texts.cast(pa.large_binary())]
@@ -151,8 +155,11 @@ def _dictionary(texts: Sequence[bytes], size: int, level: int) -> bytes:
     joined = b"\n".join(texts)
     if len(joined) <= max(size, 16 * _PASSAGE_BYTES):
         return joined
-    passages = [joined[at : at + _PASSAGE_BYTES] for at in range(0, len(joined), _PASSAGE_BYTES)]
-    return zstandard.train_dictionary(size, passages, k=200, d=8, level=level).as_bytes()
+    return zstandard.train_dictionary(size, _passages(joined), k=200, d=8, level=level).as_bytes()
+
+
+def _passages(text: bytes) -> list[bytes]:
+    return [text[at : at + _PASSAGE_BYTES] for at in range(0, len(text), _PASSAGE_BYTES)]
 
 
 def _compressor(dictionary: bytes, level: int) -> zstandard.ZstdCompressor:

@@ -69,6 +69,18 @@ def test_odd_labels_and_texts_get_scores_and_the_whole_text_counts(spark):
     assert all(0 <= score <= 1 for score in scores)
 
 
+def test_a_long_text_is_judged_by_its_bulk_and_not_by_its_opening(spark):
+    # The texts are made up for the test, and the second language stands for junk.
+    docs = documents(spark, [prose(seed, 200, "de" if seed % 2 else "en") for seed in range(80)])
+    labels = frame(spark, SCHEMAS["labels"], [(doc_id, 1 - doc_id % 2) for doc_id in range(80)])
+    opening, junk, good = prose("start", 3000), prose("rest", 40_000, "de"), prose("good", 60_000)
+    texts = [f"{opening} {junk}", f"{junk} {opening}", good, f"{junk[:16_000]} {good}"]
+    scored = dicts(CompressionClassifier.fit(docs, labels).classify(documents(spark, texts)))
+    assert tuples(scored, "doc_id", "predicted") == [(0, 0), (1, 0), (2, 1), (3, 1)]
+    (_, good_first), (_, good_last), *_ = tuples(scored, "doc_id", "score")
+    assert good_first == pytest.approx(good_last, abs=0.05)
+
+
 def test_without_labels_every_score_is_one_half(spark):
     model = CompressionClassifier.fit(documents(spark, []), frame(spark, SCHEMAS["labels"], []))
     assert dicts(model.classify(documents(spark, []))) == []
