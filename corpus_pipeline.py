@@ -47,7 +47,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row, repeated rows included, in a sequence of 4096 tokens."""
+    """Place every piece of every row, repeated rows included, in a sequence of 4096 tokens.
+
+    The pieces hold their token `ids`, so `packing.assemble` can give one row for each sequence.
+    """
     return queries.training_pieces(docs)
 
 

@@ -16,14 +16,11 @@ from lotledger.llm.workers import ship_package
 from lotledger.sources.scratch import write_out
 
 
-def cut_into_pieces(
-    docs: DataFrame, tokenizer: str, end_id: int, capacity: int, with_ids: bool = True
-) -> DataFrame:
+def cut_into_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
     """Encode each `text`, append `end_id`, and cut only documents longer than `capacity`.
 
-    A piece has its `doc_id`, its number `piece`, its `start` in the document, its `length`, the
-    `ids_crc32` of its ids as little-endian 32-bit numbers, and the `ids` unless they are declined.
-    A null text is empty, so it is the end id alone. Other columns are ignored.
+    A piece has its `doc_id`, its number `piece`, its `start` in the document, its `length` and its
+    `ids`. A null text is empty, so it is the end id alone. Other columns are ignored.
     """
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -37,14 +34,12 @@ def cut_into_pieces(
                 "piece": numbers.astype(np.int32),
                 "start": numbers * capacity,
                 "length": np.diff(cuts),
-                "ids_crc32": [zlib.crc32(piece) for piece in np.split(ids, cuts[1:-1])],
+                "ids": pa.ListArray.from_arrays(cuts, ids.view(np.int32)),
             }
-            if with_ids:
-                columns["ids"] = pa.ListArray.from_arrays(cuts, ids.view(np.int32))
             yield pa.record_batch(columns)
 
     ship_package(docs.sparkSession)
-    added = "piece int, start long, length long, ids_crc32 long" + with_ids * ", ids array<int>"
+    added = "piece int, start long, length long, ids array<int>"
     return docs.select("doc_id", "text").mapInArrow(cut, schema_with(docs, ["doc_id"], added))
 
 
@@ -59,7 +54,8 @@ def pack(
     `doc_id` and `piece`, and no rows give no rows. Columns of the added names are replaced.
     """
     others = pieces.drop("sequence_id", "offset")
-    pieces = write_out(others.select(F.struct("*").alias("row"), "length", "doc_id", "piece"))
+    pieces = others.select(F.struct("*").alias("row"), "length", "doc_id", "piece")
+    pieces = write_out(pieces.withColumn("number", F.monotonically_increasing_id()))
     length = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(pieces.groupBy(length).count().collect())
     if None in histogram:
@@ -68,17 +64,28 @@ def pack(
     columns = placements.reshape(-1, len(Placement._fields)).T
     plan = pieces.sparkSession.createDataFrame(pa.table(dict(zip(Placement._fields, columns))))
 
-    ranked = running_total(pieces, ["length"], ["doc_id", "piece"], F.lit(1), "rank")
-    return (
+    # Places need only the lengths, so the ids cross the cluster just once, to meet their places.
+    ranked = running_total(pieces.drop("row"), ["length"], ["doc_id", "piece"], F.lit(1), "rank")
+    places = (
         ranked.join(F.broadcast(plan), "length")
         .withColumn("place", F.col("rank") - F.col("first_rank"))
         .where("place >= 0 AND place < n_pieces")
         .selectExpr(
-            "row.*",
+            "number",
             "first_sequence + place div each AS sequence_id",
             "first_offset + place % each * length AS offset",
         )
     )
+    return pieces.join(places, "number").select("row.*", "sequence_id", "offset")
+
+
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """Add the `ids_crc32` of each row's `ids`, as little-endian 32-bit numbers."""
+
+    def checksums(lists: pa.Array) -> pa.Array:
+        return pa.array([zlib.crc32(ids.values.to_numpy()) for ids in lists], pa.int64())
+
+    return pieces.withColumn("ids_crc32", F.arrow_udf(checksums, "long")("ids"))
 
 
 def assemble(packed: DataFrame) -> DataFrame:

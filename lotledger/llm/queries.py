@@ -48,12 +48,12 @@ def training_draws(docs: DataFrame) -> DataFrame:
 
 
 def training_pieces(docs: DataFrame) -> DataFrame:
-    """Where each piece of the documents lies in the training sequences."""
+    """Each piece of the documents, with its token `ids` and its place in the training sequences."""
     tokenizer = tokenizer_file(TRAINING_VOCABULARY)
-    pieces = packing.cut_into_pieces(
-        docs, tokenizer, TRAINING_END_ID, SEQUENCE_TOKENS, with_ids=False
+    pieces = packing.cut_into_pieces(docs, tokenizer, TRAINING_END_ID, SEQUENCE_TOKENS)
+    return packing.with_checksums(packing.pack(pieces, SEQUENCE_TOKENS)).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids"
     )
-    return packing.pack(pieces, SEQUENCE_TOKENS)
 
 
 def temperature_mix(spark: SparkSession, data_dir: str) -> DataFrame:

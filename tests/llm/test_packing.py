@@ -96,6 +96,18 @@ def test_sequences_hold_the_ids_of_odd_and_repeated_documents(spark):
     )
 
 
+def test_training_pieces_keep_their_ids_and_can_be_assembled(spark):
+    texts = [*ODD_TEXTS, prose(1, 6000), *[prose(2, 900)] * 5]
+    packed = queries.training_pieces(documents(spark, texts))
+    sequences = {row["sequence_id"]: row["ids"] for row in dicts(packing.assemble(packed))}
+    found = defaultdict(list)
+    for row in dicts(packed.sort("doc_id", "piece")):
+        ids = sequences[row["sequence_id"]][row["offset"] :][: row["length"]]
+        assert row["ids_crc32"] == checksum(ids)
+        found[row["doc_id"]] += ids
+    assert list(found.values()) == [plain_ids(text, WORD_BPE) + [1] for text in texts]
+
+
 def test_no_pieces_give_no_rows_and_overlong_ones_are_refused(spark):
     assert dicts(queries.training_pieces(documents(spark, []))) == []
     with pytest.raises(ValueError, match="no length"):
