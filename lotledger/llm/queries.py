@@ -10,7 +10,7 @@ from lotledger.llm import mixing, packing, quality_rules, warc
 from lotledger.llm.compression_quality import CompressionClassifier
 from lotledger.llm.jaccard import JaccardJoin
 from lotledger.llm.neighbours import LearnedIndex
-from lotledger.llm.sharding import assign_shards
+from lotledger.llm.sharding import assign_shards, write_shards
 from lotledger.llm.tables import read_table
 from lotledger.llm.token_shards import Shard, TokenShards
 from lotledger.llm.tokens import count_tokens, tokenizer_file
@@ -124,20 +124,20 @@ def normalized_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ring_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deal the documents into 40 shards whose row counts are at most one apart.
+    """Write the documents to 40 shards whose row counts are at most one apart, and read them back.
 
     The key is the text, so equal texts stay together unless their shard fills up among them.
     """
     content = F.coalesce("text", F.lit("")).cast("binary")
-    docs = read_table(spark, data_dir, "documents").select(
-        "doc_id",
-        (F.length(content).cast("long") + 16).alias("size"),
-        F.crc32(content).alias("text_crc32"),
-        F.xxhash64(content).alias("key"),
-    )
+    docs = read_table(spark, data_dir, "documents").withColumn("key", F.xxhash64(content))
+    assigned = assign_shards(docs, ["key"], shards=40).drop("key")
+    folder = new_folder(spark, "shards")
+    write_shards(assigned, folder)
+    written = spark.read.schema(assigned.schema).parquet(folder)
+    size = (F.length(content).cast("long") + 16).alias("size")
+    checksum = F.crc32(content).alias("text_crc32")
     law, grown = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
-    assigned = assign_shards(docs, ["key"], shards=40)
-    return assigned.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown, "hops")
+    return written.select("doc_id", size, checksum, law, "shard", "slot", grown, "hops")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

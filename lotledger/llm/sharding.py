@@ -7,20 +7,24 @@ executors run no Python.
 """
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.llm.frames import literal_table, running_total
+from lotledger.llm.frames import literal_table
+from lotledger.operators.slicing import shuffle_partitions
+from lotledger.session import temporary_settings
 from lotledger.sources.scratch import write_out
 
-# The ring's size bounds all that is fetched or broadcast.
+# The ring's size and the number of partitions bound all that is fetched or broadcast.
 MAX_NODES = 1 << 18
 
 _LEAST, _GREATEST = -(1 << 63), (1 << 63) - 1
 _ADDED = ("shard", "slot", "hops")
+_DENSE_FILES = {"spark.sql.parquet.compression.codec": "zstd"}
 
 
 class Move(NamedTuple):
@@ -60,12 +64,10 @@ def assign_shards(
         F.xxhash64(*keys).alias("point"),
         F.xxhash64(F.lit("tie"), *simple).alias("tie"),
     )
-    arrivals = write_out(_with_next_node(points, [point for point, _ in ring]))
-    counts = dict(arrivals.groupBy("node").count().collect())
+    ranked, counts = _ranked(_with_next_node(points, [point for point, _ in ring]))
     capacities = _capacities(sum(counts.values()), shards, slack)
     moves = literal_table(spark, walk([shard for _, shard in ring], counts, capacities), _MOVES)
 
-    ranked = running_total(arrivals, ["node"], ["point", "tie"], F.lit(1), "rank")
     place = F.col("rank") - F.col("first_rank")
     return (
         ranked.join(F.broadcast(moves), "node")
@@ -95,6 +97,30 @@ def walk(owners: Sequence[int], counts: dict[int, int], capacities: Sequence[int
     return moves
 
 
+def _ranked(arrivals: DataFrame) -> tuple[DataFrame, dict[int, int]]:
+    """The rows with their `rank` before their node, and the number of rows of each node.
+
+    Rows may hold whole texts, so they are shuffled once and stored once, numbered within ranges.
+    """
+    spark, order = arrivals.sparkSession, ("node", "point", "tie")
+    # Equal rows are spread by the partition they come from, which is the same in a repeated task.
+    marked = arrivals.withColumn("origin", F.spark_partition_id())
+    ranged = marked.repartitionByRange(shuffle_partitions(arrivals), *order, "origin")
+    part, number = F.spark_partition_id(), F.monotonically_increasing_id()
+    numbered = ranged.sortWithinPartitions(*order).withColumns({"part": part, "number": number})
+    with temporary_settings(spark, _DENSE_FILES):
+        stored = write_out(numbered.select("row", "node", "part", "number"))
+
+    runs = stored.groupBy("node", "part").agg(F.min("number"), F.count("*"))
+    counts, shifts = Counter(), []
+    for node, part, first, n_rows in sorted(runs.collect()):
+        shifts.append((node, part, counts[node] - first))
+        counts[node] += n_rows
+    shifts = literal_table(spark, shifts, "node int, part int, shift long")
+    shifted = stored.join(F.broadcast(shifts), ["node", "part"])
+    return shifted.withColumn("rank", F.col("number") + F.col("shift")), counts
+
+
 def _capacities(total: int, shards: int, slack: float) -> list[int]:
     if slack:
         return [math.ceil((1 + slack) * total / shards)] * shards

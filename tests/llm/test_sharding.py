@@ -1,5 +1,6 @@
 """The ring keeps loads bounded and moves few rows."""
 
+import zlib
 from bisect import bisect_left
 from collections import Counter
 
@@ -71,6 +72,24 @@ def test_the_query_measures_odd_texts_without_python_tasks(spark, tmp_path, caps
     assert set(loads(found).values()) == {1}
 
 
+def test_the_query_reports_on_shards_that_hold_whole_documents(spark, tmp_path, monkeypatch):
+    docs = documents(spark, ODD_TEXTS * 9, doc_id=[None, 1, 1] * 33)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(queries, "new_folder", lambda spark, purpose: f"{tmp_path}/shards")
+    found = dicts(queries.ring_shards(spark, str(tmp_path)))
+    written = dicts(spark.read.parquet(f"{tmp_path}/shards"))
+    assert bag(written, *docs.columns) == bag(docs, *docs.columns)
+    assert set(loads(written).values()) == {2, 3}
+    contents = {(row["shard"], row["slot"]): (row["text"] or "").encode() for row in written}
+    digests = [(*place, len(text) + 16, zlib.crc32(text)) for place, text in contents.items()]
+    assert tuples(found, "shard", "slot", "size", "text_crc32") == sorted(digests)
+
+
+def test_the_query_gives_no_rows_for_no_documents(spark, tmp_path):
+    documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
+    assert dicts(queries.ring_shards(spark, str(tmp_path))) == []
+
+
 def test_equal_keys_are_parted_only_where_a_shard_fills_up(spark):
     assigned = assign_shards(spark.range(5000).selectExpr("id % 500 AS key"), ["key"], shards=7)
     assert len(bag(assigned, "key", "shard")) < 500 + 7
