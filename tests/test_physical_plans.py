@@ -6,9 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotledger import read_table
+from lotledger.operators import misreads
 from lotledger.operators.events import usable_events
 from lotledger.plans import audits, billing, boards, feeds, inputs, reports
 from lotledger.session import temporary_settings
+from lotledger.sources.scratch import write_out
+from lotledger.sources.tables import KNOWN_PLATES
+from tests import support
 
 # The JVM does not compile a longer method to machine code.
 LONGEST_COMPILED_METHOD = 8000
@@ -93,3 +97,17 @@ def test_sliced_plans_shuffle_by_slice_and_compile(spark, medium_dir, sliced, ex
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", explain(rows, "codegen"))
     assert "_slice" in shuffle
     assert max(map(int, sizes)) < LONGEST_COMPILED_METHOD * 0.75
+
+
+def test_plates_and_their_masks_are_never_broadcast(spark, explain, monkeypatch):
+    plans = []
+
+    def explained(rows):
+        plans.append(explain(rows))
+        return write_out(rows)
+
+    monkeypatch.setattr(misreads, "write_out", explained)
+    known = write_out(support.frame(spark, KNOWN_PLATES, [("abc", 1), ("xyz", 1)]))
+    matches = explained(misreads.unknown_plate_matches(support.events(spark, "P@0:abd"), known))
+    assert support.tuples(matches) == [(1, "abd", "abc", 1, 1)]
+    assert not re.findall(r"BroadcastHashJoin .*(?:mask|license_plate)#", "".join(plans))
