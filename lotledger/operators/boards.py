@@ -25,9 +25,9 @@ def live_snapshot(
     return slot_map.withColumns(_live_measures(as_of, tariff))
 
 
-def message_counts(valid_results: DataFrame) -> DataFrame:
+def message_counts(valid_results: DataFrame, per_row: Column | int = 1) -> DataFrame:
     """How many results each site's board has processed, whether or not they changed a slot."""
-    return valid_results.groupBy("site_id").agg(F.count("*").alias("messages_processed"))
+    return valid_results.groupBy("site_id").agg(F.sum(F.lit(per_row)).alias("messages_processed"))
 
 
 def lot_statistics(
