@@ -13,6 +13,7 @@ from lotledger.sources.stored import LogTable
 from lotledger.sources.tables import CAMERA_EVENTS, RESULT_RECORDS
 from lotledger.streaming.billing import BillingStream
 from lotledger.streaming.boards import ReceiptStream
+from lotledger.streaming.system import EventsToBoard
 from tests.support import ACTION_OF, T0, assert_same_rows, frame, instant, raw_events, tuples
 
 
@@ -76,3 +77,13 @@ def test_a_board_sorts_few_of_a_long_stays_ticks(spark, locations, tmp_path, mon
     assert receipts == [(T0 + 30010, "a", 10_000), (T0 + 60030, "a", 500_000)]
     assert sender.result().count() == 1004
     assert sum(sorted_rows) < 50
+
+
+def test_the_whole_system_counts_every_tick_but_stores_few_rows(spark, locations, tmp_path):
+    sites = frame(spark, "site_id long, floors string, per_floor int", [(1, "A", 2)])
+    feed = LogTable(spark, str(tmp_path / "feed"), CAMERA_EVENTS)
+    feed.append(raw_events(spark, "P@0 ?@60060:b"))
+    system = EventsToBoard(spark, *locations, sites)
+    system.finish(feed.read_stream())
+    assert tuples(system.result()) == [(1, 2, 1, 1, 1_010_000, 1_010_000, 1002)]
+    assert spark.read.parquet(f"{system.board.checkpoint}/inbox").count() < 20
