@@ -76,8 +76,10 @@ def idle_feed_timers_job(
     # Ticks and alerts fire at their second; expiries and silences only once it has passed.
     columns = ("kind", "site_id", "license_plate", "due_unix", "total_cost")
     falls_silent = F.col("last_heard_unix") + silences.limit_seconds
+    # No tick is sent before it is due.
+    sent_while_idle = ticks.result(sent_since=as_of + 1)
     kinds = [
-        outputs("tick", ticks.result().where(is_tick()), F.col("event_unix"), as_of + 1),
+        outputs("tick", sent_while_idle.where(is_tick()), F.col("event_unix"), as_of + 1),
         outputs("overstay", overstays.result(), F.col("alert_unix"), as_of + 1),
         outputs("expiry", expiries.result(), F.col("expired_unix"), as_of),
         outputs("silence", silences.result(), falls_silent, as_of),

@@ -115,9 +115,15 @@ class ResultFeedJob(LedgerJob):
         settled = None if self.lateness is None else range(step.since, step.until)
         self.feed.write(messages, step.number, settled)
 
-    def result(self) -> DataFrame:
-        """The results sent so far. A batch that a broker got twice counts once."""
-        sent = decode_changelog(self.feed.read(self.spark))
+    def result(self, sent_since: int | None = None) -> DataFrame:
+        """The results sent so far, or since an epoch second, which spares decoding the others.
+
+        A batch that a broker got twice counts once.
+        """
+        messages = self.feed.read(self.spark)
+        if sent_since is not None:
+            messages = messages.where(F.unix_seconds("received_at") >= sent_since)
+        sent = decode_changelog(messages)
         return sent.distinct() if self.feed.may_repeat else sent
 
 

@@ -175,3 +175,13 @@ def test_timers_fire_while_the_feed_is_idle(spark, medium_dir):
             expected.append(("overstay", spell["site_id"], spell["license_plate"], alert, None))
     assert len({kind for kind, *_ in expected}) >= 3
     assert bag(streams.idle_feed_timers_job(spark, medium_dir)) == Counter(expected)
+
+
+def test_results_can_be_read_from_the_time_when_they_were_sent(spark, locations, feed):
+    job = billing.BillingStream(spark, *locations)
+    feed.append(raw_events(spark, "P@0 ?@750"))
+    job.run(feed.read_stream())
+    job.finish(feed.read_stream(), Pace(clock=lambda: T0 + 840))
+    times = [(T0 + second,) for second in range(0, 841, 60)]
+    assert tuples(job.result(sent_since=T0 + 750), "event_unix") == times
+    assert tuples(job.result(sent_since=T0 + 751), "event_unix") == times[3:]
