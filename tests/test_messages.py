@@ -164,3 +164,26 @@ def test_messages_survive_the_shape_of_kafka_records(spark):
 
     foreign = topic.from_records(records.withColumn("headers", F.slice("headers", 1, 0)))
     assert set(tuples(foreign, "seq", "site_id")) == {(5 * 2**16 + 2, 7)}
+
+
+def test_plain_payloads_are_read_as_the_parser_would_but_without_it(spark, monkeypatch):
+    # These payloads are made up for the test, and many are damaged on purpose.
+    usual = {"string": '"a"', "long": "7", "int": "7", "double": "0.5"}
+    base = {name: usual[kind] for name, kind in results.WIRE_FIELDS.items()}
+    values = ['""', '" a:b} "', '"a,b"', r'"a\"b"', r'"A"', '"Đ"', '"a\tb"', '"1.50"', '"0"']
+    values += ["0", "-0", "-0.0", "007", "-12", "1.", "1.0E7", "0.016666666666666666", "null", ""]
+    values += ["999999999", "2147483648", "9" * 18, "9" * 19, f"{'9' * 18}.{'9' * 20}", "+1"]
+    texts = [
+        "{" + comma.join(f'"{k}"{colon}{v}' for k, v in (base | {name: value}).items()) + end
+        for name in base
+        for value in values
+        for comma, colon, end in ((",", ":", "}"), (", ", ": ", "}"), (",", ":", "}}"))
+    ]
+    # White space in front leaves a payload to the parser.
+    parsed = results.decode_results(payloads(spark, [f" {text}" for text in texts]))
+    split = results.decode_results(payloads(spark, texts))
+    assert repr(tuples(split)) == repr(tuples(parsed))
+
+    from_json = F.from_json
+    monkeypatch.setattr(F, "from_json", lambda _, *rest: from_json(F.lit(""), *rest))
+    assert tuples(results.decode_results(payloads(spark, texts[:3])), "seq") == [(0,), (1,)]
