@@ -15,7 +15,7 @@ some kind, so two scans of a `Timeline` take the place of a row-by-row state mac
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -45,6 +45,9 @@ _SPELL = "struct<spell_seq long, site_id long, location string, start_unix long>
 _STATE = {"parked_blocks": "int", "spell": _SPELL, "slot": "struct<site_id long, location string>"}
 BALANCE_SCHEMA = ", ".join([EVENT_SCHEMA, *(f"{name} {kind}" for name, kind in _STATE.items())])
 
+# Makes rows of series, given their period and the columns that order the rows of one second.
+Unroll = Callable[[DataFrame, int, Sequence[str]], DataFrame]
+
 
 @dataclass(frozen=True)
 class Ledger:
@@ -112,22 +115,9 @@ class Ledger:
         PARKED entry lends its slot to the ticks from its own time up to the next entry. Balances
         that no event touched can be given as `resting`, and tick without being sorted.
         """
-        period, start = self.tariff.tick_seconds, F.col("start_unix")
-        entries = self._with_next().rows
-        if resting is not None:
-            entries = entries.unionByName(resting, allowMissingColumns=True)
-        stretches = entries.where(F.col("status_code") == Status.PARKED).select(
-            *PLATE,
-            *SLOT,
-            "spell.spell_seq",
-            "spell.start_unix",
-            F.greatest("event_unix", F.lit(since)).alias("from_unix"),
-            F.least(F.col("next_unix") - 1, F.lit(as_of)).alias("to_unix"),
-        )
-        first = F.greatest(F.ceil((F.col("from_unix") - start) / period), F.lit(1))
-        last = F.floor((F.col("to_unix") - start) / period)
-        numbered = expand_range(stretches, "tick_no", first, last)
-        return tick_results(numbered, F.col("tick_no") * period, self.tariff)
+        stretches = self._stretches(as_of, since, resting)
+        numbered = expand_range(stretches, "tick_no", F.col("first_tick"), F.col("last_tick"))
+        return tick_results(numbered, F.col("tick_no") * self.tariff.tick_seconds, self.tariff)
 
     def with_tick_prices(self, as_of: Column | int) -> Ledger:
         """The ledger as it is when ticks run up to `as_of`: a move carries a newer tick's price."""
@@ -145,11 +135,40 @@ class Ledger:
         return Ledger(self.entries.with_columns(parked_blocks=charged), self.tariff)
 
     def full_changelog(
-        self, as_of: Column | int, since: int = 0, resting: DataFrame | None = None
+        self,
+        as_of: Column | int,
+        since: int = 0,
+        resting: DataFrame | None = None,
+        unroll: Unroll | None = None,
     ) -> DataFrame:
-        """Event results and ticks together."""
-        ticks = self.ticks(as_of, since, resting)
-        return self.with_tick_prices(as_of).changelog().unionByName(ticks)
+        """Event results and ticks together.
+
+        A caller that has to order them can `unroll` them itself, from the far fewer series that
+        `operators.series` describes. The results keep the columns that it adds.
+        """
+        events = self.with_tick_prices(as_of).changelog()
+        if unroll is None:
+            return events.unionByName(self.ticks(as_of, since, resting))
+        period, start, unix = self.tariff.tick_seconds, F.col("start_unix"), F.col("event_unix")
+        of_tick = _tick_fields(unix - start, self.tariff)
+        singles = events.select(
+            "seq", *SLOT, *PLATE, unix, unix.alias("last_unix"), F.struct(*of_tick).alias("_event")
+        )
+        ticks = self._stretches(as_of, since, resting).select(
+            F.col("spell_seq").alias("seq"),
+            *SLOT,
+            *PLATE,
+            (start + F.col("first_tick") * period).alias("event_unix"),
+            (start + F.col("last_tick") * period).alias("last_unix"),
+            start,
+        )
+        series = singles.unionByName(ticks, allowMissingColumns=True)
+        rows = unroll(series.withColumn("_ticks", F.isnull("_event")), period, ["_ticks", "seq"])
+        fields = {
+            name: F.when(F.col("_ticks"), value).otherwise(F.col("_event")[name])
+            for name, value in of_tick.items()
+        }
+        return rows.withColumns(fields).drop("start_unix", "_event", "_ticks")
 
     def exit_bills(self, *event_columns: str) -> DataFrame:
         """What each departing vehicle paid, with any further columns of its exit event."""
@@ -230,6 +249,23 @@ class Ledger:
         """The vehicles still inside, in the shape of the saved states table."""
         return saved_states_from_balances(self.balances(), self.tariff)
 
+    def _stretches(self, as_of: Column | int, since: int, resting: DataFrame | None) -> DataFrame:
+        """Each PARKED entry with the numbers, within its spell, of its first and last tick."""
+        period, start = self.tariff.tick_seconds, F.col("spell.start_unix")
+        entries = self._with_next().rows
+        if resting is not None:
+            entries = entries.unionByName(resting, allowMissingColumns=True)
+        from_unix = F.greatest("event_unix", F.lit(since))
+        to_unix = F.least(F.col("next_unix") - 1, F.lit(as_of))
+        return entries.where(F.col("status_code") == Status.PARKED).select(
+            *PLATE,
+            *SLOT,
+            "spell.spell_seq",
+            "spell.start_unix",
+            F.greatest(F.ceil((from_unix - start) / period), F.lit(1)).alias("first_tick"),
+            F.floor((to_unix - start) / period).alias("last_tick"),
+        )
+
     def _is_computed(self) -> bool:
         return "next_unix" in self.entries.rows.columns
 
@@ -244,10 +280,7 @@ def tick_results(parked: DataFrame, elapsed: Column, tariff: Tariff) -> DataFram
     result = {
         "seq": F.col("spell_seq"),
         "event_unix": F.col("start_unix") + elapsed,
-        "status": F.lit(Status.PARKED),
-        "action": F.lit(Action.TICK),
-        "event_type": F.lit(EventType.TIMER),
-        **measures(elapsed, billing_blocks(elapsed, tariff), tariff),
+        **_tick_fields(elapsed, tariff),
     }
     return parked.withColumns(result).select(*CHANGELOG_COLUMNS)
 
@@ -298,6 +331,15 @@ def balances_from_saved_states(saved: DataFrame) -> DataFrame:
     )
 
 
+def _tick_fields(elapsed: Column, tariff: Tariff) -> dict[str, Column]:
+    return {
+        "status": F.lit(Status.PARKED),
+        "action": F.lit(Action.TICK),
+        "event_type": F.lit(EventType.TIMER),
+        **measures(elapsed, billing_blocks(elapsed, tariff), tariff),
+    }
+
+
 def _by_plate(events: DataFrame, order: Sequence[str]) -> Timeline:
     return Timeline.of(events, PLATE, order, resets=F.col("status_code") == Status.EXITING)
 

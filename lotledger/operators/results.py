@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lotledger.domain import MEASURES, SLOT, UTC_OFFSET, Action, EventType, Op
 from lotledger.functions.clock import iso_text, plausible, result_text_time, result_wall_clock
-from lotledger.functions.payloads import computed_once, json_object, with_body
+from lotledger.functions.payloads import computed_once, flat_json_object, with_body
 from lotledger.functions.plates import clean_plate
 from lotledger.functions.pricing import is_finite
 
@@ -61,8 +61,10 @@ def is_tick() -> Column:
     return F.col("event_type").eqNullSafe(EventType.TIMER)
 
 
-def encode_results(changelog: DataFrame, utc_offset: int = UTC_OFFSET) -> DataFrame:
-    """One JSON message per changelog row, keyed by its plate."""
+def encode_results(
+    changelog: DataFrame, utc_offset: int = UTC_OFFSET, kept: Sequence[str] = ()
+) -> DataFrame:
+    """One JSON message per changelog row, keyed by its plate, with any `kept` columns."""
     unix = F.col("event_unix")
     timed = changelog.withColumns({"timestamp": iso_text(unix, utc_offset), "timestamp_unix": unix})
     return timed.select(
@@ -70,8 +72,9 @@ def encode_results(changelog: DataFrame, utc_offset: int = UTC_OFFSET) -> DataFr
         "site_id",
         F.col("license_plate").alias("message_key"),
         F.col("timestamp").alias("timestamp_iso"),
-        json_object(*WIRE_FIELDS).alias("payload"),
+        flat_json_object(timed.select(*WIRE_FIELDS).schema).alias("payload"),
         F.struct(unix, is_tick(), "seq").alias("send_order"),
+        *kept,
     )
 
 

@@ -9,6 +9,7 @@ then reach a stream with `settled_unix`: once one is read, its `lane` has nothin
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import parse_qsl, urlsplit
 
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lotledger.domain import EVENT_TOPIC, TOPIC_PARTITIONS
+from lotledger.operators.series import unroll_numbered
 from lotledger.operators.timeline import Timeline, Total
 from lotledger.sources.stored import LogTable
 from lotledger.sources.tables import MESSAGES
@@ -27,6 +29,8 @@ _MAX_PARTITIONS = 2**16
 
 _PARTITION = ["site_id", "partition_no"]
 _NEXT_OFFSETS = "site_id long, partition_no int, next_offset long"
+# Messages with this column have been numbered already, for a folder's next version.
+RESERVED_OFFSET = "reserved_offset"
 
 # A message counts as sent once all replicas have it, and a retry cannot overtake another message.
 _PRODUCER_OPTIONS = {
@@ -68,24 +72,39 @@ class FolderFeed:
         A key has the same partition at every site. Offsets go on from those stored, in send order.
         """
         log = self._log(messages.sparkSession)
-        starts = log.summary(_NEXT_OFFSETS)
-        starts = _next_offsets(log.read()) if starts is None else starts
-        partition = F.pmod(F.xxhash64(_sender()), F.lit(self.partitions)).cast("int")
-        divided = messages.withColumn("partition_no", partition)
-        queues = Timeline.of(divided, _PARTITION, ["send_order"])
-        numbered = queues.before(place=Total(F.lit(1))).rows.join(starts, _PARTITION, "left")
+        starts = _starts(log)
+        divided = messages.withColumn("partition_no", self._partition("message_key"))
+        if RESERVED_OFFSET in messages.columns:
+            numbered, offset = divided, F.col(RESERVED_OFFSET)
+        else:
+            queues = Timeline.of(divided, _PARTITION, ["send_order"])
+            numbered = queues.before(place=Total(F.lit(1))).rows.join(starts, _PARTITION, "left")
+            offset = F.zeroifnull("next_offset") + F.col("place")
         stamps = {
             "topic": F.lit(self.topic),
-            "offset_no": F.zeroifnull("next_offset") + F.col("place"),
+            "offset_no": offset,
             "settled_unix": F.lit(None if settled is None else settled.stop).cast("long"),
         }
         stamped = numbered.withColumns(stamps).select(*StructType.fromDDL(log.schema).names)
         log.append(stamped, version, summarize=lambda written: _next_offsets(written, starts))
 
+    def reserve(self, series: DataFrame, period: int, ties: Sequence[str], key: str) -> DataFrame:
+        """Unroll series into rows with a `RESERVED_OFFSET`, in order of time and then of `ties`.
+
+        The next `write` must bring one message for each, keyed by `key`. It then needs no shuffle.
+        """
+        starts = _starts(self._log(series.sparkSession))
+        starts = starts.withColumnRenamed("next_offset", RESERVED_OFFSET)
+        divided = series.withColumn("partition_no", self._partition(key))
+        return unroll_numbered(divided, period, _PARTITION, ties, starts, RESERVED_OFFSET)
+
     def stored_tables(self, spark: SparkSession) -> list[LogTable]:
         """The tables in which versions written to this feed are kept."""
         return [self._log(spark)]
 
+    def _partition(self, key: str) -> Column:
+        return F.pmod(F.xxhash64(_sender(key)), F.lit(self.partitions)).cast("int")
+
     def _log(self, spark: SparkSession) -> LogTable:
         return LogTable(spark, self.path, f"{MESSAGES}, settled_unix long")
 
@@ -206,8 +225,14 @@ def open_feed(
     return KafkaFeed(parts.netloc, topic, site_id, start, max_per_trigger)
 
 
-def _sender() -> Column:
-    return F.coalesce("message_key", F.col("seq").cast("string"))
+def _sender(key: str = "message_key") -> Column:
+    return F.coalesce(key, F.col("seq").cast("string"))
+
+
+def _starts(log: LogTable) -> DataFrame:
+    """The next offset of each partition that has messages."""
+    summary = log.summary(_NEXT_OFFSETS)
+    return _next_offsets(log.read()) if summary is None else summary
 
 
 def _next_offsets(messages: DataFrame, earlier: DataFrame | None = None) -> DataFrame:

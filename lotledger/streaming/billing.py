@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ from lotledger.operators.ledger import (
 )
 from lotledger.operators.relational import lookup
 from lotledger.operators.results import CHANGELOG_SCHEMA, decode_changelog, encode_results
-from lotledger.sources.feeds import open_feed
+from lotledger.sources.feeds import RESERVED_OFFSET, FolderFeed, open_feed
 from lotledger.sources.scratch import materialize
 from lotledger.sources.stored import LogTable, StoredTable
 from lotledger.streaming.ordered import OrderedJob, Step
@@ -111,7 +112,8 @@ class ResultFeedJob(LedgerJob):
 
     def send(self, results: DataFrame, step: Step) -> None:
         sent_at = F.timestamp_seconds(F.lit(step.clock))
-        messages = encode_results(results).withColumn("received_at", sent_at)
+        kept = [name for name in results.columns if name == RESERVED_OFFSET]
+        messages = encode_results(results, kept=kept).withColumn("received_at", sent_at)
         settled = None if self.lateness is None else range(step.since, step.until)
         self.feed.write(messages, step.number, settled)
 
@@ -138,7 +140,10 @@ class BillingStream(ResultFeedJob):
         return ledger.with_tick_prices(step.as_of).balances()
 
     def emit(self, ledger: Ledger, step: LedgerStep) -> None:
-        self.send(ledger.full_changelog(step.as_of, step.since, step.resting), step)
+        # A broker numbers its messages itself.
+        is_folder = isinstance(self.feed, FolderFeed)
+        unroll = partial(self.feed.reserve, key="license_plate") if is_folder else None
+        self.send(ledger.full_changelog(step.as_of, step.since, step.resting, unroll), step)
 
 
 class WallClockBillingStream(ResultFeedJob):

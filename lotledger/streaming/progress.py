@@ -101,8 +101,13 @@ class Progress:
         """Note a batch's messages. The partitions and the cap on a batch bound what is fetched."""
         lane = F.coalesce(_column(batch, "lane", "partition_no").cast("string"), F.lit(_UNDIVIDED))
         settled = F.zeroifnull(F.max(_column(batch, "settled_unix").cast("long")))
-        groups = batch.groupBy(_column(batch, "delivery").cast("string"), lane)
-        summary = groups.agg(F.count("*"), F.max(arrival_position()), settled).collect()
+        delivery = _column(batch, "delivery").cast("string")
+        # Spark sorts rows to find a greatest struct, so those that came together are reduced first.
+        arrivals = batch.groupBy(delivery.alias("delivery"), lane.alias("lane"), "received_at").agg(
+            F.count("*").alias("rows"), F.max("seq").alias("seq"), settled.alias("settled")
+        )
+        groups = arrivals.groupBy("delivery", "lane")
+        summary = groups.agg(F.sum("rows"), F.max(arrival_position()), F.max("settled")).collect()
 
         deliveries, touched = dict(self.deliveries), {row[0] for row in summary}
         lanes = _merged(self.lanes, {})
