board_follows_billing_job: read billing's feed once in each batch

Symptom: The board read every result message twice and derived the same slot changes again for each use.
Evidence: With 83,712 raw messages the job read 6,166,695 rows: 1,441,590 only to find the board's progress, and about a million in 20 scans of its inbox.
Fix: Progress is observed while the inbox is written; capped feeds, brokers and batches with rows that must wait keep the separate pass. Deciding changes and opening slots are computed once, and both slot maps are filters of the condensed history.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3096 -> 2870 s, shuffle 4.17 -> 3.74 GB, spill 0.00 -> 0.00 GB, read 12.52 -> 7.61 GB, longest task 34 -> 33 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 14172 -> 13553 s, shuffle 25.46 -> 22.85 GB, spill 2.42 -> 2.42 GB, read 75.28 -> 45.29 GB, longest task 31 -> 37 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 3442 -> 3143 s, shuffle 5.20 -> 4.19 GB, spill 0.00 -> 0.00 GB, read 13.93 -> 8.21 GB, longest task 32 -> 29 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -32,6 +32,7 @@ RECEIPT_SCHEMA = """
     seq long, site_id long, location string, license_plate string, exit_unix long,
     final_duration_minutes double, final_blocks int, final_cost long
 """
+_OF_LAST_CHANGE = (*SLOT, *PLATE, "op", "event_unix", *MEASURES, "tenancy.start_unix")
 
 
 @dataclass(frozen=True)
@@ -71,17 +72,18 @@ class SlotHistory:
             .through(tenancy=Nearest(F.when(opens, tenancy)))
         )
 
-    def condensed(self, cut_unix: int) -> SlotHistory:
+    def condensed(self, cut_unix: int) -> CondensedHistory:
         """The changes that matter to slot map, receipts and registry, computed once for them all.
 
         A change drops out if the next one updates the same vehicle, as most minute ticks do.
         The three views stay the same, also for the part `before` the given time.
         """
         stay = F.struct(*PLATE, (F.col("event_unix") < cut_unix).alias("is_before_cut"))
-        changes = self.changes.ahead(next=F.struct("op", stay.alias("stay")))
+        changes = self.changes.ahead(next=F.struct("op", "event_unix", stay.alias("stay")))
         is_updated = (F.col("next.op") == Op.UPSERT) & (F.col("next.stay") == stay)
         kept = changes.rows.where((F.col("op") == Op.DELETE) | ~is_updated.eqNullSafe(True))
-        return SlotHistory(replace(changes, rows=materialize(kept.drop("next"))))
+        kept = kept.withColumn("next_unix", F.col("next.event_unix")).drop("next")
+        return CondensedHistory(replace(changes, rows=materialize(kept)))
 
     def before(self, unix: int) -> SlotHistory:
         """The history up to, but not including, an event time."""
@@ -89,8 +91,7 @@ class SlotHistory:
 
     def slot_map(self) -> DataFrame:
         """Who is in each occupied slot, since when, and the charge last reported."""
-        columns = (*SLOT, *PLATE, "op", "event_unix", *MEASURES, "tenancy.start_unix")
-        return occupants(self.changes.last_rows(*columns), "start_unix")
+        return occupants(self.changes.last_rows(*_OF_LAST_CHANGE), "start_unix")
 
     def tenancies(self) -> DataFrame:
         """Every period in which a slot was held under one start."""
@@ -183,6 +184,27 @@ class SlotHistory:
         return exits.withColumn("receipt", F.when(_found_taken(), receipt))
 
 
+class CondensedHistory(SlotHistory):
+    """A history whose changes know their slot's `next_unix`, so a slot map needs no further sort.
+
+    That time is also null at an exit that ends a slice, which leaves no occupant either way.
+    """
+
+    def before(self, unix: int) -> CondensedHistory:
+        next_unix = F.when(F.col("next_unix") < unix, F.col("next_unix"))
+        return CondensedHistory(super().before(unix).changes.with_columns(next_unix=next_unix))
+
+    def slot_map(self) -> DataFrame:
+        return occupants(self._ends().select(*_OF_LAST_CHANGE), "start_unix")
+
+    def slots_concerned(self) -> DataFrame:
+        """The slots that this history covers: once each, or a busy one once for each slice."""
+        return self._ends().select(*SLOT)
+
+    def _ends(self) -> DataFrame:
+        return self.changes.rows.where(F.isnull("next_unix"))
+
+
 def last_changes(changes: DataFrame, keys: Sequence[str] = SLOT) -> DataFrame:
     """The deciding change of each slot, or of each plate. Deletes stay, to outrank older news."""
     return latest(changes.select(*SLOT, *PLATE, *EVENT_ORDER, "op", *MEASURES), keys, EVENT_ORDER)

@@ -27,7 +27,7 @@ from lotledger.operators.slots import (
 )
 from lotledger.operators.tick_runs import deciding_changes, distinct_runs, run_length
 from lotledger.session import temporary_settings
-from lotledger.sources.scratch import write_out
+from lotledger.sources.scratch import materialize, write_out
 from lotledger.sources.stored import KeyedTable, LogTable, SnapshotTable
 from lotledger.streaming.job import StreamingJob, heartbeat
 from lotledger.streaming.ordered import OrderedJob, Step
@@ -116,13 +116,16 @@ class ReceiptStream(OrderedJob):
 
     def _history(self, results: DataFrame, number: int) -> tuple[SlotHistory, DataFrame]:
         """The history of just the slots that the results change, and those slots."""
-        changes = slot_changes(results)
-        slots = changes.select(*SLOT).distinct()
-        opening = self._settled_slots.read(before=number).join(slots, list(SLOT), "semi")
+        changes, columns = slot_changes(results), (*SLOT, *PLATE, *self.order, "op", *MEASURES)
+        # A history samples its rows before it sorts them, which would run each join twice.
         if self.progress(before=number + 1).is_vouched_for:
-            changes = deciding_changes(changes, self.tariff.tick_seconds)
-        changes = changes.select(*SLOT, *PLATE, *self.order, "op", *MEASURES)
-        return SlotHistory.of(changes, self.order, opening), slots
+            deciding = deciding_changes(changes, self.tariff.tick_seconds)
+            changes = materialize(deciding.select(*columns))
+        slots, opening = changes.select(*SLOT).distinct(), None
+        if self._settled_slots.versions(before=number):
+            settled = self._settled_slots.read(before=number)
+            opening = materialize(settled.join(slots, list(SLOT), "semi"))
+        return SlotHistory.of(changes.select(*columns), self.order, opening), slots
 
     def _settle(self, history: SlotHistory, slots: DataFrame, number: int) -> None:
         self.together(
@@ -156,9 +159,9 @@ class LiveBoardStream(ReceiptStream):
 
     def apply(self, step: Step) -> None:
         number = step.number
-        history, slots = self._history(step.due.union(step.waiting), number)
+        history, _ = self._history(step.timely, number)
         history = history.condensed(step.until)
-        settled = history.before(step.until)
+        settled, slots = history.before(step.until), history.slots_concerned()
         counts = boards.message_counts(step.arrived, run_length())
         counts = counts.unionByName(self.counts.read(before=number))
         self.together(

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import logging
 from abc import abstractmethod
-from dataclasses import asdict, dataclass
+from collections.abc import Callable
+from contextlib import suppress
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from lotledger.domain import LATENESS
 from lotledger.sources.stored import LogTable, StoredTable
 from lotledger.streaming.job import StreamingJob, await_all, heartbeat
-from lotledger.streaming.progress import Pace, Progress, arrival_position
+from lotledger.streaming.progress import ALL_DUE, Pace, Progress, WatchedBatch, arrival_position
 
 logger = logging.getLogger(__name__)
 
@@ -21,11 +23,15 @@ class MissedRowsError(RuntimeError):
     """Rows that had arrived in time were delivered only after their time was settled."""
 
 
+class _NotAllDueError(Exception):
+    """A batch that was admitted as due has rows that must wait."""
+
+
 @dataclass(frozen=True)
 class Step:
     """The work of one micro-batch, which settles the time from `since` to before `until`.
 
-    `due` holds all timely rows of that span, and `waiting` the later ones known so far. `arrived`
+    `due` holds all timely rows of that span. `timely` adds the later ones known so far. `arrived`
     holds the valid rows of this `batch`, late ones too. The clocks are those of `Progress`.
     """
 
@@ -37,7 +43,7 @@ class Step:
     batch: DataFrame
     arrived: DataFrame
     due: DataFrame
-    waiting: DataFrame
+    timely: DataFrame
 
     @property
     def as_of(self) -> int:
@@ -111,9 +117,9 @@ class OrderedJob(StreamingJob):
                 " Check the feed's partitions and lag. A restart goes on without these rows."
             )
         timely = inbox.where(F.col("is_timely") & ~self._is_missed(earlier))
-        due, waiting = timely.where(self._is_due(now)), timely.where(~self._is_due(now))
+        due = timely.where(self._is_due(now))
         times = earlier.until, now.until, now.clock, now.wall_clock
-        self.apply(Step(number, *times, batch, inbox.where("is_fresh"), due, waiting))
+        self.apply(Step(number, *times, batch, inbox.where("is_fresh"), due, timely))
 
     def admit(self, rows: DataFrame, held: DataFrame, since: int, now: Progress) -> DataFrame:
         """The prepared rows that count, with `is_timely`. `held` are those that still wait."""
@@ -124,17 +130,55 @@ class OrderedJob(StreamingJob):
 
     def _take_in(self, batch: DataFrame, number: int, earlier: Progress) -> None:
         """Store the batch's rows with those still waiting, and note the progress that it makes."""
+        if self.lateness is not None and earlier.expects_all_due(batch):
+            with suppress(_NotAllDueError):
+                self._take_in_as_due(batch, number, earlier)
+                return
         now = earlier.after(batch, self.lateness, self.pace, self._is_last_batch)
+        self._store(batch, number, earlier, now, lambda newest_unix: now)
+
+    def _take_in_as_due(self, batch: DataFrame, number: int, earlier: Progress) -> None:
+        """Read the batch once, for its rows and its progress. If a row must wait, store nothing."""
+        watched, pace = WatchedBatch(batch), self.pace
+        if pace.clock:
+            # A batch says nothing about the time that passes while it is read.
+            began = pace.clock()
+            pace = replace(pace, clock=lambda: began)
+
+        def confirm(newest_unix: int) -> Progress:
+            now = earlier.after(batch, self.lateness, pace, self._is_last_batch, watched.summary())
+            if newest_unix >= now.until or not now.is_vouched_for:
+                raise _NotAllDueError
+            return now
+
+        self._store(watched.rows, number, earlier, ALL_DUE, confirm)
+
+    def _store(
+        self,
+        batch: DataFrame,
+        number: int,
+        earlier: Progress,
+        expected: Progress,
+        confirm: Callable[[int], Progress],
+    ) -> None:
+        """Write the inbox, with the progress that `confirm` gives for its newest event time."""
         held, verdicts = self.waiting(before=number), Observation()
-        fresh = self.admit(self.prepare(batch), held, earlier.until, now)
+        fresh = self.admit(self.prepare(batch), held, earlier.until, expected)
         inbox = fresh.withColumn("is_fresh", F.lit(True))
         inbox = inbox.unionByName(held.withColumn("is_fresh", F.lit(False))).observe(
             verdicts,
             F.count_if(~F.col("is_timely")).alias("late"),
             F.count_if(self._is_missed(earlier)).alias("missed"),
+            F.zeroifnull(F.max("event_unix")).alias("newest_unix"),
         )
-        self._inbox.replace(inbox, number, lambda: verdicts.get | {"progress": asdict(now)})
-        logger.info("batch %d: settled until %d, rows %s", number, now.until, verdicts.get)
+
+        def note() -> dict:
+            seen = verdicts.get
+            now = confirm(seen.pop("newest_unix"))
+            logger.info("batch %d: settled until %d, rows %s", number, now.until, seen)
+            return seen | {"progress": asdict(now)}
+
+        self._inbox.replace(inbox, number, note)
 
     def _is_due(self, progress: Progress) -> Column:
         if self.lateness is None:

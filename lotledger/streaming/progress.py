@@ -12,7 +12,8 @@ from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lotledger.domain import MINUTE, TOPIC_PARTITIONS
@@ -70,10 +71,25 @@ class Progress:
         """Whether the sender has waited for late events itself, as billing does."""
         return any(Lane(*lane).settled for lane in self._all_lanes())
 
-    def after(self, batch: DataFrame, lateness: int | None, pace: Pace, is_last: bool) -> Progress:
-        """The progress that a batch makes."""
+    def expects_all_due(self, batch: DataFrame) -> bool:
+        """Whether a batch begins like whole versions of a folder, each settled by its sender."""
+        if not {"lane", "settled_unix"} <= set(batch.columns) or "delivery" in batch.columns:
+            return False
+        if self.deliveries or self.lanes.keys() - {_UNDIVIDED}:
+            return False
+        return any(settled for (settled,) in batch.select("settled_unix").take(1))
+
+    def after(
+        self,
+        batch: DataFrame,
+        lateness: int | None,
+        pace: Pace,
+        is_last: bool,
+        summary: list[tuple] | None = None,
+    ) -> Progress:
+        """The progress that a batch makes. A `WatchedBatch`'s summary spares reading it again."""
         now = int(pace.clock()) if pace.clock else 0
-        read = self._with_batch(batch, now)
+        read = self._with_batch(batch, summary or _summarize(batch), now)
         lanes = read.lanes
         if lanes.keys() - {_UNDIVIDED}:
             lanes = {str(number): Lane(heard=now) for number in range(pace.partitions)} | lanes
@@ -97,18 +113,8 @@ class Progress:
             until = horizon[0] // _MICROS - lateness
         return replace(read, horizon=horizon, until=max(self.until, until))
 
-    def _with_batch(self, batch: DataFrame, now: int) -> Progress:
-        """Note a batch's messages. The partitions and the cap on a batch bound what is fetched."""
-        lane = F.coalesce(_column(batch, "lane", "partition_no").cast("string"), F.lit(_UNDIVIDED))
-        settled = F.zeroifnull(F.max(_column(batch, "settled_unix").cast("long")))
-        delivery = _column(batch, "delivery").cast("string")
-        # Spark sorts rows to find a greatest struct, so those that came together are reduced first.
-        arrivals = batch.groupBy(delivery.alias("delivery"), lane.alias("lane"), "received_at").agg(
-            F.count("*").alias("rows"), F.max("seq").alias("seq"), settled.alias("settled")
-        )
-        groups = arrivals.groupBy("delivery", "lane")
-        summary = groups.agg(F.sum("rows"), F.max(arrival_position()), F.max("settled")).collect()
-
+    def _with_batch(self, batch: DataFrame, summary: list[tuple], now: int) -> Progress:
+        """Note a batch's messages."""
         deliveries, touched = dict(self.deliveries), {row[0] for row in summary}
         lanes = _merged(self.lanes, {})
         for folder, name, count, position, vouched in sorted(summary, key=lambda row: row[3]):
@@ -136,11 +142,56 @@ class Progress:
         return [lane for group in groups for lane in group.values()]
 
 
+# The progress by which a sender has settled all that it sent.
+ALL_DUE = Progress(until=END_OF_TIME, lanes={_UNDIVIDED: Lane(settled=END_OF_TIME)})
+
+
+class WatchedBatch:
+    """A batch from a folder, which is summed up while something else reads its `rows`."""
+
+    def __init__(self, batch: DataFrame) -> None:
+        self._seen = Observation()
+        self.rows = batch.observe(
+            self._seen,
+            F.count("*").alias("rows"),
+            F.count("lane").alias("divided"),
+            F.max(arrival_position()).alias("position"),
+            F.zeroifnull(F.max("settled_unix")).alias("settled"),
+        )
+
+    def summary(self) -> list[tuple] | None:
+        """What `Progress.after` needs to know, or None if it has to read the batch itself."""
+        try:
+            seen = self._seen.get
+        except Py4JJavaError:
+            # Spark drops a stage that passes on no rows from the plan, and its metrics with it.
+            return None
+        if seen["divided"] or not seen["rows"]:
+            return None
+        return [(None, _UNDIVIDED, seen["rows"], seen["position"], seen["settled"])]
+
+
 def arrival_position() -> Column:
     """A message's place in arrival order: its arrival in epoch microseconds, and its number."""
     return F.struct(F.unix_micros("received_at").alias("micros"), "seq")
 
 
+def _summarize(batch: DataFrame) -> list[tuple]:
+    """Each delivery and lane of a batch, with its rows, last position and settled time.
+
+    The partitions and the cap on a batch bound what is fetched.
+    """
+    lane = F.coalesce(_column(batch, "lane", "partition_no").cast("string"), F.lit(_UNDIVIDED))
+    settled = F.zeroifnull(F.max(_column(batch, "settled_unix").cast("long")))
+    delivery = _column(batch, "delivery").cast("string")
+    # Spark sorts rows to find a greatest struct, so those that came together are reduced first.
+    arrivals = batch.groupBy(delivery.alias("delivery"), lane.alias("lane"), "received_at").agg(
+        F.count("*").alias("rows"), F.max("seq").alias("seq"), settled.alias("settled")
+    )
+    groups = arrivals.groupBy("delivery", "lane")
+    return groups.agg(F.sum("rows"), F.max(arrival_position()), F.max("settled")).collect()
+
+
 def _column(rows: DataFrame, *names: str) -> Column:
     """The first of the columns that the rows have, or null."""
     return next((F.col(name) for name in names if name in rows.columns), F.lit(None))

@@ -114,3 +114,14 @@ def duck(data_dir, statement):
     for name in SCHEMAS:
         connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
     return pa.table(connection.sql(statement))
+
+
+def rows_read(spark, work):
+    """How many rows Spark's tasks read from files while `work` runs."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    work()
+    context.listenerBus().waitUntilEmpty()
+    stages = range(first, context.dagScheduler().nextStageId())
+    known = (stage for stage in stages if context.statusTracker().getStageInfo(stage).isDefined())
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in known)
