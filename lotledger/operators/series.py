events_to_board_job: reuse offsets, balances and totals already computed

Symptom: Billing read back every message it had sent and scanned its events again for the resting vehicles, and the final totals were worked out twice.
Evidence: With 825,067 raw messages the job read 46,663,688 rows, 9.6 million of them only to learn where each partition ends.
Fix: Partition ends and the number of messages come from the reserved spans, resting vehicles from the opening balances, and the totals from the stored statistics when those are priced at the same moment.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2708 -> 2497 s, shuffle 4.18 -> 3.74 GB, spill 0.00 -> 0.00 GB, read 8.87 -> 5.07 GB, longest task 37 -> 31 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 11870 -> 11752 s, shuffle 25.50 -> 22.84 GB, spill 2.42 -> 2.42 GB, read 53.30 -> 30.49 GB, longest task 32 -> 38 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 2806 -> 2955 s, shuffle 5.20 -> 4.48 GB, spill 0.00 -> 0.02 GB, read 9.94 -> 5.44 GB, longest task 31 -> 30 s, peak JVM execution memory of a task 302 -> 940 MB.

@@ -5,9 +5,9 @@ Series are cut at fixed spans of time. Their lengths tell with which number each
 begins, so the task that gets a span can unroll and number it on its own.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from lotledger.functions.clock import period_start
@@ -25,23 +25,28 @@ def unroll_numbered(
     ties: Sequence[str],
     starts: DataFrame,
     number: str,
+    report: Callable[[DataFrame], object] | None = None,
 ) -> DataFrame:
     """A row for each time of each series, numbered within its key by time and then by `ties`.
 
-    A key counts on from the `number` that it has in `starts`, or else from 0.
+    A key counts on from the `number` that it has in `starts`, or else from 0. `report` gets the
+    keys with the last `number` of each of their spans, which are known before any row is made.
     """
     unix, group = F.col("event_unix"), [*keys, "_span"]
     pieces = _cut_at_spans(series, period)
     length = F.floor((F.col("last_unix") - unix) / period) + 1
     passed = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_span")) - F.col("_rows")
+    counted = Observation()
     spans = materialize(
         pieces.groupBy(group)
         .agg(F.sum(length).alias("_rows"))
         .join(starts, list(keys), "left")
         .select(*group, "_rows", (F.zeroifnull(number) + passed).alias("_first"))
+        .observe(counted, F.zeroifnull(F.sum("_rows")).alias("total"))
     )
-    (total,) = spans.agg(F.zeroifnull(F.sum("_rows"))).first()
-    cores = series.sparkSession.sparkContext.defaultParallelism
+    if report:
+        report(spans.select(*keys, (F.col("_first") + F.col("_rows") - 1).alias(number)))
+    total, cores = counted.get["total"], series.sparkSession.sparkContext.defaultParallelism
     in_span = Window.partitionBy(*group).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     place = F.row_number().over(in_span.orderBy(unix, *ties)) - 1
     # A span's own row has no time, so it sorts before its pieces and unrolls to nothing.

@@ -10,7 +10,7 @@ then reach a stream with `settled_unix`: once one is read, its `lane` has nothin
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,6 +48,8 @@ class FolderFeed:
     max_per_trigger: int | None = None
     topic: str = EVENT_TOPIC
     partitions: int = TOPIC_PARTITIONS
+    # The last offsets that `reserve` has given out, until `write` has used them.
+    _reserved: list[DataFrame] = field(default_factory=list, init=False, repr=False, compare=False)
 
     may_repeat = False
 
@@ -72,10 +74,12 @@ class FolderFeed:
         A key has the same partition at every site. Offsets go on from those stored, in send order.
         """
         log = self._log(messages.sparkSession)
-        starts = _starts(log)
+        starts, ends = _starts(log), None
         divided = messages.withColumn("partition_no", self._partition("message_key"))
         if RESERVED_OFFSET in messages.columns:
             numbered, offset = divided, F.col(RESERVED_OFFSET)
+            if self._reserved:
+                ends = self._reserved.pop().withColumnRenamed(RESERVED_OFFSET, "offset_no")
         else:
             queues = Timeline.of(divided, _PARTITION, ["send_order"])
             numbered = queues.before(place=Total(F.lit(1))).rows.join(starts, _PARTITION, "left")
@@ -86,17 +90,25 @@ class FolderFeed:
             "settled_unix": F.lit(None if settled is None else settled.stop).cast("long"),
         }
         stamped = numbered.withColumns(stamps).select(*StructType.fromDDL(log.schema).names)
-        log.append(stamped, version, summarize=lambda written: _next_offsets(written, starts))
+
+        def summarize(written: DataFrame) -> DataFrame:
+            return _next_offsets(written if ends is None else ends, starts)
+
+        log.append(stamped, version, summarize=summarize)
 
     def reserve(self, series: DataFrame, period: int, ties: Sequence[str], key: str) -> DataFrame:
         """Unroll series into rows with a `RESERVED_OFFSET`, in order of time and then of `ties`.
 
-        The next `write` must bring one message for each, keyed by `key`. It then needs no shuffle.
+        The next `write` must bring one message for each, keyed by `key`. It then needs no shuffle,
+        and does not read the messages back to learn where each partition ends.
         """
         starts = _starts(self._log(series.sparkSession))
         starts = starts.withColumnRenamed("next_offset", RESERVED_OFFSET)
         divided = series.withColumn("partition_no", self._partition(key))
-        return unroll_numbered(divided, period, _PARTITION, ties, starts, RESERVED_OFFSET)
+        self._reserved.clear()
+        return unroll_numbered(
+            divided, period, _PARTITION, ties, starts, RESERVED_OFFSET, self._reserved.append
+        )
 
     def stored_tables(self, spark: SparkSession) -> list[LogTable]:
         """The tables in which versions written to this feed are kept."""

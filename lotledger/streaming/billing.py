@@ -67,10 +67,13 @@ class LedgerJob(OrderedJob):
 
     def apply(self, step: Step) -> None:
         held, has_timer = self.balances.read(before=step.number), self.has_timer(step)
-        quiet, plates = held.where(~has_timer), step.due.select(*PLATE).distinct()
-        opening = held.where(has_timer).unionByName(quiet.join(plates, list(PLATE), "semi"))
-        resting = quiet.join(plates, list(PLATE), "anti")
-        step = LedgerStep(**vars(step), opening=materialize(opening), resting=resting)
+        opening = resting = held
+        if self.balances.versions(before=step.number):
+            quiet, plates = held.where(~has_timer), step.due.select(*PLATE).distinct()
+            touched = quiet.join(plates, list(PLATE), "semi")
+            opening = materialize(held.where(has_timer).unionByName(touched))
+            resting = quiet.join(opening.where(~has_timer), list(PLATE), "anti")
+        step = LedgerStep(**vars(step), opening=opening, resting=resting)
         ledger = self.ledger(step).computed()
         closing = self.closing_balances(ledger, step)
         self.together(

@@ -156,9 +156,11 @@ class LiveBoardStream(ReceiptStream):
         self.registry = KeyedTable(spark, f"{output}/registry", REGISTRY_SCHEMA, PLATE)
         self.counts = SnapshotTable(spark, f"{output}/message_counts", _COUNTS_SCHEMA)
         self.statistics = SnapshotTable(spark, f"{output}/statistics", _LIVE_STATISTICS_SCHEMA)
+        # The moment at which this object has priced the stored statistics, while they are current.
+        self._priced_at: int | None = None
 
     def apply(self, step: Step) -> None:
-        number = step.number
+        number, self._priced_at = step.number, None
         history, _ = self._history(step.timely, number)
         history = history.condensed(step.until)
         settled, slots = history.before(step.until), history.slots_concerned()
@@ -171,9 +173,12 @@ class LiveBoardStream(ReceiptStream):
             lambda: self.counts.replace(_summed(counts, "messages_processed"), number),
         )
         self.statistics.replace(self.statistics_at(step.clock), number)
+        self._priced_at = step.clock
 
     def statistics_at(self, as_of: int) -> DataFrame:
         """Each site's figures from the stored tables, priced at any moment."""
+        if self._priced_at is not None and as_of == self._priced_at:
+            return self.statistics.read()
         slot_map, counts = self.slot_map.read(), self.counts.read()
         return boards.lot_statistics(self.sites, slot_map, counts, as_of, self.tariff)
 
