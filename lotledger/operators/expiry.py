idle_feed_timers_job: decode the feed once for all vehicle timers

Symptom: Ticks, overstay alerts and write-offs each decoded, stored and sorted the same events, and the result read every message ever sent.
Evidence: With 83,712 raw messages the job scanned the feed eight times and read 4,414,826 rows, 1,060,818 of them sent messages for a result of 54,995 rows.
Fix: One job takes the feed in for all three. Alerts use billing's ledger, write-offs keep their own balances and share their ledger's sort, and the result skips batches settled before the idle time.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2143 -> 1690 s, shuffle 3.29 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 8.92 -> 3.50 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 9123 -> 6830 s, shuffle 19.92 -> 14.34 GB, spill 2.42 -> 2.42 GB, read 54.18 -> 21.25 GB, longest task 26 -> 27 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 2251 -> 1849 s, shuffle 3.31 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 9.15 -> 3.48 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -62,10 +62,19 @@ def forced_exits(events: DataFrame, balances: DataFrame, limit: int, before: int
     )
 
 
+def with_last_entries(ledger: Ledger) -> Ledger:
+    """Give each forced exit the `last` entry before it. This shares an uncomputed ledger's sort."""
+    if "last" in ledger.entries.rows.columns:
+        return ledger
+    entry = F.struct("seq", "site_id", "status_code", "parked_blocks")
+    entries = ledger.entries.before(last=Nearest(entry))
+    forced = F.when(F.isnull("site_id"), F.col("last"))
+    return Ledger(entries.with_columns(last=forced), ledger.tariff)
+
+
 def write_offs(ledger: Ledger) -> DataFrame:
     """For each forced exit in a ledger, the vehicle's last entry before it."""
-    last = F.struct("seq", "site_id", "status_code", "parked_blocks")
-    expired = ledger.entries.before(last=Nearest(last)).rows.where(F.isnull("site_id"))
+    expired = with_last_entries(ledger).entries.rows.where(F.isnull("site_id"))
     return expired.select(
         F.col("last.seq").alias("last_seq"),
         *PLATE,

@@ -15,6 +15,7 @@ from lotledger.streaming.partitions import AccountedBillingStream
 from lotledger.streaming.playback import Playback, play_back
 from lotledger.streaming.progress import Pace
 from lotledger.streaming.system import EventsToBoard
+from lotledger.streaming.timers import VehicleTimersStream
 
 
 def billing_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,9 +55,7 @@ def idle_feed_timers_job(
     """The ticks, overstays, write-offs and silences that fall due in two hours without messages."""
     topic = read_table(spark, data_dir, "event_messages")
     (as_of,) = topic.agg(F.zeroifnull(F.unix_seconds(F.max("received_at")))).first()
-    ticks = billing.BillingStream(spark, *_locations(spark))
-    overstays = accounts.OverstayAlertStream(spark, *_locations(spark))
-    expiries = accounts.StateExpiryStream(spark, *_locations(spark))
+    vehicles = VehicleTimersStream(spark, *_locations(spark))
     silences = traffic.FeedSilenceStream(spark, *_locations(spark))
 
     def follow(job: StreamingJob) -> None:
@@ -66,7 +65,7 @@ def idle_feed_timers_job(
 
     with Playback(topic, legs=1) as playback:
         playback.deliver()
-        jobs = ticks, overstays, expiries, silences
+        jobs = vehicles, silences
         side_by_side(spark, *(partial(follow, job) for job in jobs))
 
     def outputs(kind: str, rows: DataFrame, due: Column, first: int) -> DataFrame:
@@ -77,11 +76,11 @@ def idle_feed_timers_job(
     columns = ("kind", "site_id", "license_plate", "due_unix", "total_cost")
     falls_silent = F.col("last_heard_unix") + silences.limit_seconds
     # No tick is sent before it is due.
-    sent_while_idle = ticks.result(sent_since=as_of + 1)
+    sent_while_idle = vehicles.result(sent_since=as_of + 1, timed_since=as_of + 1)
     kinds = [
         outputs("tick", sent_while_idle.where(is_tick()), F.col("event_unix"), as_of + 1),
-        outputs("overstay", overstays.result(), F.col("alert_unix"), as_of + 1),
-        outputs("expiry", expiries.result(), F.col("expired_unix"), as_of),
+        outputs("overstay", vehicles.overstays.result(), F.col("alert_unix"), as_of + 1),
+        outputs("expiry", vehicles.expiries.result(), F.col("expired_unix"), as_of),
         outputs("silence", silences.result(), falls_silent, as_of),
     ]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), kinds)

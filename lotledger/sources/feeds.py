@@ -53,12 +53,15 @@ class FolderFeed:
 
     may_repeat = False
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All messages as a table."""
+    def read(self, spark: SparkSession, timed_since: int | None = None) -> DataFrame:
+        """All messages as a table, or without those that settled only time before `timed_since`."""
         log = self._log(spark)
         if not log.folder.exists():
             raise FileNotFoundError(f"there is no feed at {self.path}")
-        return log.read().drop("settled_unix")
+        messages, settled = log.read(), F.col("settled_unix")
+        if timed_since is not None:
+            messages = messages.where(settled.isNull() | (settled > timed_since))
+        return messages.drop("settled_unix")
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream, at most `max_per_trigger` files at a time."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lotledger.domain import DAY, HOUR, PLATE, SLOT, STANDARD_TARIFF, Tariff
 from lotledger.functions.clock import local_date, period_start
-from lotledger.operators.expiry import WRITE_OFF_SCHEMA, forced_exits, write_offs
+from lotledger.operators.expiry import WRITE_OFF_SCHEMA, forced_exits, with_last_entries, write_offs
 from lotledger.operators.ledger import Ledger
 from lotledger.operators.revenue import takings
 from lotledger.sources.scratch import materialize
@@ -87,7 +87,9 @@ class StateExpiryStream(LedgerJob):
         before = min(step.until, step.clock)
         exits = forced_exits(step.due, step.opening, self.limit_seconds, before)
         events = step.due.unionByName(materialize(exits), allowMissingColumns=True)
-        return Ledger.of(events, self.tariff, balances=step.opening)
+        ledger = Ledger.of(events, self.tariff, balances=step.opening)
+        # Summaries of slices are cheaper to take once the ledger has been computed.
+        return ledger if ledger.entries.needs_summaries else with_last_entries(ledger)
 
     def emit(self, ledger: Ledger, step: LedgerStep) -> None:
         self.write_offs.append(write_offs(ledger), step.number)

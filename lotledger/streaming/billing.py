@@ -120,15 +120,21 @@ class ResultFeedJob(LedgerJob):
         settled = None if self.lateness is None else range(step.since, step.until)
         self.feed.write(messages, step.number, settled)
 
-    def result(self, sent_since: int | None = None) -> DataFrame:
+    def result(self, sent_since: int | None = None, timed_since: int | None = None) -> DataFrame:
         """The results sent so far, or since an epoch second, which spares decoding the others.
 
+        `timed_since` bounds their own time, which spares even reading a folder's older batches.
         A batch that a broker got twice counts once.
         """
-        messages = self.feed.read(self.spark)
+        if timed_since is not None and isinstance(self.feed, FolderFeed):
+            messages = self.feed.read(self.spark, timed_since)
+        else:
+            messages = self.feed.read(self.spark)
         if sent_since is not None:
             messages = messages.where(F.unix_seconds("received_at") >= sent_since)
         sent = decode_changelog(messages)
+        if timed_since is not None:
+            sent = sent.where(F.col("event_unix") >= timed_since)
         return sent.distinct() if self.feed.may_repeat else sent
 
 
